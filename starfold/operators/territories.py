@@ -1,0 +1,167 @@
+"""Grouping located businesses by place: dense districts, and service hubs per state."""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starfold.functions.geo import (
+    AXES,
+    CHORD_TOLERANCE,
+    chord,
+    direction,
+    is_located,
+    miles_between,
+    point,
+    unit_vector,
+)
+from starfold.functions.numbers import MILE_DECIMALS, rank_key
+from starfold.plans import grid
+from starfold.plans.components import connected_components
+from starfold.plans.joins import lookup, union_all
+from starfold.plans.parallel import widen
+from starfold.plans.ranking import top_per_group
+from starfold.plans.staging import iterate, materialize
+
+_PLACE = ["latitude", "longitude"]
+
+
+def find_districts(
+    businesses: DataFrame, max_miles: float = 0.25, min_neighbours: int = 5
+) -> DataFrame:
+    """Cluster businesses by density (DBSCAN), giving each a ``kind`` and a ``district_id``.
+
+    A ``core`` business has ``min_neighbours`` within ``max_miles``, itself included. Chains of
+    neighbouring core businesses form a district, named after their lowest id. Others next to a
+    core business are ``border`` and take the lowest such district. The rest are ``noise``.
+
+    As in Gan and Tao, "DBSCAN Revisited" (SIGMOD 2015), space is cut into *blocks* so small that
+    all businesses in one are neighbours. A full block is core without any distance being taken,
+    and the graph to connect has a node per block, not per business.
+    """
+    if chord(max_miles) <= 2 * CHORD_TOLERANCE:
+        raise ValueError(f"max_miles must be positive, not {max_miles}")
+    located = grid.locate(businesses.select("business_id", *_PLACE))
+    places = _classify_places(located, max_miles, min_neighbours)
+    core = places.where("is_core")
+
+    components = connected_components(_block_links(core, max_miles))
+    blocks = core.groupBy("block").agg(F.min("place").alias("lowest"))
+    blocks = blocks.join(components.withColumnRenamed("node", "block"), "block", "left")
+    blocks = blocks.withColumn("component", F.coalesce("component", "block"))
+    names = blocks.groupBy("component").agg(F.min("lowest").alias("district_id"))
+    districts = lookup(blocks, names, "component").select("block", "district_id")
+    inner = materialize(lookup(core, districts, "block"))
+
+    border = (
+        grid.pairs_within(places.where(~F.col("is_core")), grid.as_sites(inner), max_miles)
+        .groupBy(_PLACE)
+        .agg(F.min("site_district_id").alias("district_id"), F.lit("border").alias("kind"))
+    )
+    members = border.unionByName(inner.select(*_PLACE, "district_id", F.lit("core").alias("kind")))
+    result = lookup(located, members, _PLACE, "left").fillna({"kind": "noise"})
+    return result.select("business_id", "kind", "district_id")
+
+
+def _classify_places(located: DataFrame, max_miles: float, min_neighbours: int) -> DataFrame:
+    """One row per distinct place, named after its lowest business, with ``block`` and ``is_core``."""
+    side = (chord(max_miles) - CHORD_TOLERANCE) / math.sqrt(3)
+    places = materialize(
+        located.groupBy(*_PLACE, *AXES)
+        .agg(F.min("business_id").alias("place"), F.count("*").alias("weight"))
+        .withColumn("cube", F.array(*(F.floor(F.col(axis) / side) for axis in AXES)))
+    )
+    blocks = places.groupBy("cube").agg(
+        F.min("place").alias("block"), (F.sum("weight") >= min_neighbours).alias("is_full")
+    )
+    in_blocks = lookup(places, blocks, "cube").drop("cube")
+    # Blocks that are not full hold few places, so this join is linear even next to a crowd.
+    neighbours = (
+        grid.pairs_within(in_blocks.where(~F.col("is_full")), grid.as_sites(places), max_miles)
+        .groupBy("place")
+        .agg(F.sum("site_weight").alias("neighbours"))
+    )
+    is_core = F.col("is_full") | (F.col("neighbours") >= min_neighbours)
+    classified = in_blocks.join(neighbours, "place", "left").withColumn("is_core", is_core)
+    return materialize(classified.drop("is_full", "neighbours"))
+
+
+def _block_links(core: DataFrame, max_miles: float) -> DataFrame:
+    """The pairs of blocks that hold neighbouring core places. One witness settles a pair."""
+    ends = ["block", "site_block"]
+    onward = F.col("block") < F.col("site_block")
+    proven = []
+
+    def open_unproven(probes: DataFrame, boxes: grid.Boxes) -> DataFrame:
+        met = boxes.meet(probes).where(onward & (F.col("near") <= chord(max_miles)))
+        in_range = met.where(F.col("far") <= chord(max_miles))
+        proven.append(materialize(in_range.select(ends).distinct()))
+        return met.join(proven[-1], ends, "left_anti")
+
+    pairs = grid.pairs_within(
+        widen(core), grid.as_sites(core), max_miles, (), open_unproven, box_by=["site_block"]
+    )
+    return union_all([pairs.where(onward).select(ends), *proven])
+
+
+class Hubs(NamedTuple):
+    """``places`` has a row per hub, and ``members`` a row per business."""
+
+    places: DataFrame
+    members: DataFrame
+
+
+def place_hubs(businesses: DataFrame, hubs_per_state: int = 4, passes: int = 10) -> Hubs:
+    """Place hubs in every state by spherical k-means, all states at once.
+
+    Hubs start at the state's first distinct places by business id. In each pass a business joins
+    its nearest hub, ties to the lower number, and hubs move to their members' mean direction.
+    A pass is one lookup and one pre-aggregated sum, so a large state spreads over all tasks.
+    """
+    usable = businesses.where(is_located() & F.col("state").isNotNull())
+    points = usable.select("business_id", "state", *_PLACE).withColumns(unit_vector(point()))
+    numbers = range(1, hubs_per_state + 1)
+
+    def hub_at(number: int) -> Column:
+        return F.get("hubs", number - 1)
+
+    def preference(number: int) -> Column:
+        miles = miles_between((hub_at(number)["latitude"], hub_at(number)["longitude"]), point())
+        return rank_key(miles, MILE_DECIMALS) * hubs_per_state + (number - 1)
+
+    nearest = (F.least(*map(preference, numbers), F.lit(None)) % hubs_per_state + 1).cast("int")
+    means = [
+        F.avg(F.when(F.col("hub") == number, F.col(axis))).alias(f"{axis}{number}")
+        for number in numbers
+        for axis in AXES
+    ]
+    moved = [
+        F.coalesce(direction(*(F.col(f"{axis}{number}") for axis in AXES)), hub_at(number))
+        for number in numbers
+    ]
+
+    def assign(hubs: DataFrame) -> DataFrame:
+        return lookup(points, hubs, "state").withColumn("hub", nearest)
+
+    def move(hubs: DataFrame) -> DataFrame:
+        summed = assign(hubs).groupBy("state", "hubs").agg(*means)
+        return summed.select("state", F.array(moved).alias("hubs"))
+
+    hubs = materialize(iterate(_starting_hubs(points, hubs_per_state), move, passes))
+    members = assign(hubs).select("business_id", "state", "hub")
+    sizes = members.groupBy("state", "hub").agg(F.count("*").alias("hub_size"))
+    listed = hubs.select("state", F.posexplode("hubs").alias("index", "place")).dropna()
+    return Hubs(
+        places=listed.select("state", (F.col("index") + 1).alias("hub"), "place.*"),
+        members=lookup(members, sizes, ["state", "hub"]),
+    )
+
+
+def _starting_hubs(points: DataFrame, hubs_per_state: int) -> DataFrame:
+    places = points.groupBy("state", *_PLACE).agg(F.min("business_id").alias("lowest"))
+    first = top_per_group(places, ["state"], ["lowest"], hubs_per_state)
+    in_order = F.sort_array(F.collect_list(F.struct("lowest", F.struct(_PLACE).alias("at"))))
+    return first.groupBy("state").agg(in_order["at"].alias("hubs"))
