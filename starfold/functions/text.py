@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +25,10 @@ def unpadded_length(text: Column) -> Column:
 
 def escape(text: Column, delimiter: str) -> Column:
     """Protect backslashes, the delimiter and control characters, so that text fits one field."""
-    text = F.regexp_replace(text, rf"[\\{re.escape(delimiter)}]", r"\\$0")
-    for letter, control in CONTROL_ESCAPES.items():
-        text = F.replace(text, F.lit(control), F.lit("\\" + letter))
+    spellings = {"\\": "\\", delimiter: delimiter}
+    spellings |= {control: letter for letter, control in CONTROL_ESCAPES.items()}
+    for character, spelling in spellings.items():
+        text = F.replace(text, F.lit(character), F.lit("\\" + spelling))
     return text
 
 

@@ -10,23 +10,24 @@ from pyspark.sql import functions as F
 
 from starfold.operators.splits import FOLDS, HOLDOUTS, assign_folds, hold_out_lines
 from starfold.plans.parallel import map_concurrently
-from starfold.plans.staging import materialize
+from starfold.plans.staging import checkpoint_sorted
 from starfold.sources.delimited import RATINGS_DELIMITER, format_line
 from starfold.sources.lines import read_lines, write_lines
 
 
+def export_table(rows: DataFrame, output: str, delimiter: str = ",") -> DataFrame:
+    """Write rows to a folder in the dump format, and return the lines as written."""
+    write_lines(rows.select(format_line(rows.schema, delimiter)), output)
+    return rows.sparkSession.read.text(output).toDF("line")
+
+
 def export_tables(
-    tables: Mapping[str, DataFrame], output: str, delimiter: str = ","
+    spark: SparkSession, tables: Mapping[str, DataFrame], output: str, delimiter: str = ","
 ) -> dict[str, DataFrame]:
-    """Write each table to ``<output>/<name>`` in the dump format, and return its written lines."""
-    if not tables:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
+    """Export each table to ``<output>/<name>``, all at the same time."""
 
     def export(name: str) -> DataFrame:
-        rows, folder = tables[name], f"{output}/{name}"
-        write_lines(rows.select(format_line(rows.schema, delimiter)), folder)
-        return spark.read.text(folder).toDF("line")
+        return export_table(tables[name], f"{output}/{name}", delimiter)
 
     return dict(zip(tables, map_concurrently(spark, export, tables)))
 
@@ -48,13 +49,12 @@ def split_ratings_file(
 ) -> FileSplit:
     """Write ``.train`` and ``.test`` text for each fold (``r1``, ``r2``, ...) and each holdout.
 
-    Lines are not parsed or changed, so malformed ones count too. A line's user is its text before
-    the first ``::``.
+    Lines are not parsed, changed or reordered, so malformed ones count too. A line's user is its
+    text before the first ``::``.
     """
     user = F.substring_index("line", RATINGS_DELIMITER, 1)
     in_folds = assign_folds(read_lines(spark, path), ["line_no"], folds).drop("ordinal")
-    flagged = hold_out_lines(in_folds, user, holdouts, max_test)
-    assignments = materialize(flagged)
+    assignments = checkpoint_sorted(hold_out_lines(in_folds, user, holdouts, max_test), "line_no")
 
     tests = {f"r{fold}": F.col("fold") == fold for fold in range(1, folds + 1)}
     tests |= {name: F.col(f"{name}_test") for name in holdouts}

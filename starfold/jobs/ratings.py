@@ -225,4 +225,4 @@ def load_query_and_export(
         "RangeQueryOut": query_range(change, low, high),
         "PointQueryOut": query_point(change, value),
     }
-    return export_tables(answers, output)
+    return export_tables(spark, answers, output)

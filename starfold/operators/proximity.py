@@ -30,7 +30,9 @@ def duplicate_listings(businesses: DataFrame, max_miles: float = 0.1) -> DataFra
     listings = grid.locate(named)
     pairs = grid.pairs_within(listings, grid.as_sites(listings, ["name"]), max_miles, ["name"])
     return pairs.where(F.col("business_id") < F.col("site_business_id")).select(
-        "business_id", F.col("site_business_id").alias("other_id"), "miles"
+        "business_id",
+        F.col("site_business_id").alias("other_id"),
+        grid.miles_to_site().alias("miles"),
     )
 
 
@@ -112,7 +114,7 @@ def count_competitors(businesses: DataFrame, max_miles: float = 0.5) -> DataFram
     singly = pairs.where(_is_first_shared_category()).select(
         "shop",
         F.when(~counted, F.col("site_weight")).alias("found"),
-        F.when(is_another, F.col("miles")).alias("miles"),
+        F.when(is_another, grid.miles_to_site()).alias("miles"),
     )
     # Every business with a category has found itself once.
     per_shop = (
@@ -128,8 +130,8 @@ def count_competitors(businesses: DataFrame, max_miles: float = 0.5) -> DataFram
 def nearest_in_category(businesses: DataFrame, category: str, limit: int = 3) -> DataFrame:
     """The ``limit`` nearest other businesses of a category to every business, however far away.
 
-    The search starts from the whole globe. Any box that holds enough candidates bounds how far the
-    answer can be, and boxes beyond the tightest bound stay shut. Ties go to the lower id.
+    The search starts from the whole globe. Boxes that hold enough candidates bound how far the
+    answer can be, and those beyond the tightest bound stay shut. Ties go to the lower id.
     """
     columns = ["business_id", *_PLACE]
     offering = grid.locate(businesses.where(F.array_contains("categories", category)).select(columns))
@@ -138,25 +140,44 @@ def nearest_in_category(businesses: DataFrame, category: str, limit: int = 3) ->
     sites = materialize(grid.as_sites(eligible.withColumn("weight", F.lit(1))))
     tie_margin = 2 * chord(10**-MILE_DECIMALS)
 
-    def open_within_bound(probes: DataFrame, boxes: grid.Boxes) -> DataFrame:
-        enough = boxes.meet(probes).where(F.col("box_weight") > limit)
-        bounds = enough.groupBy("business_id").agg((F.min("far") + tie_margin).alias("tighter"))
+    def tighten(probes: DataFrame, met: DataFrame, bound: Column) -> DataFrame:
+        bounds = met.groupBy("business_id").agg((bound + tie_margin).alias("tighter"))
         bounded = probes.join(bounds, "business_id", "left")
-        bounded = bounded.withColumn("bound", F.least("bound", "tighter"))
+        return bounded.withColumn("bound", F.least("bound", "tighter")).drop("tighter")
+
+    one_full_box = F.min(F.when(F.col("box_weight") > limit, F.col("far")))
+    by_boxes = F.least(one_full_box, _reach_of_several(F.col("far"), grid.BOX, limit + 1))
+    by_sites = _reach_of_several(grid.chord_to_site(), "site_business_id", limit + 1)
+
+    def open_within_bound(probes: DataFrame, boxes: grid.Boxes) -> DataFrame:
+        bounded = tighten(probes, boxes.meet(probes), by_boxes)
         return boxes.meet(bounded).where(F.col("near") <= F.col("bound"))
 
     probes = grid.locate(widen(businesses.select(columns))).withColumn("bound", F.lit(math.inf))
+    visits, leaves = grid.descend(probes, sites, math.inf, opening_rule=open_within_bound)
     candidates = (
-        grid.pairs_within(probes, sites, math.inf, opening_rule=open_within_bound)
+        tighten(visits, visits.join(leaves, grid.CELL), by_sites)
+        .join(leaves, grid.CELL)
         .where(grid.chord_to_site() <= F.col("bound"))
         .where(F.col("business_id") != F.col("site_business_id"))
-        .select("business_id", F.col("site_business_id").alias("other_id"), "miles")
+        .withColumns({"other_id": F.col("site_business_id"), "miles": grid.miles_to_site()})
     )
     order = [rank_key(F.col("miles"), MILE_DECIMALS), "other_id"]
     nearest = top_per_group(candidates, ["business_id"], order, limit)
     return nearest.select("business_id", "place", "other_id", "miles")
 
 
+def _reach_of_several(distance: Column, identity: str, count: int) -> Column:
+    """An aggregate: a distance within which ``count`` different things lie, or infinity.
+
+    Things are hashed into ``count`` classes, and it reaches the nearest of each. That is nearly as
+    tight as the exact answer, which would take a sort of everything in sight.
+    """
+    lot = F.pmod(F.xxhash64(identity), count)
+    nearest = (F.min(F.when(lot == number, distance).otherwise(math.inf)) for number in range(count))
+    return F.greatest(*nearest)
+
+
 def _category_set() -> Column:
     return F.sort_array(F.array_distinct(F.array_compact("categories"))).alias("categories")
 

@@ -78,7 +78,8 @@ def heavy_movies(ratings: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Spark cannot combine zero sketches. A grouped aggregation is never asked to.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("rows"),
     )

@@ -70,15 +70,15 @@ def _dense_mix(genres: list[int]) -> Column:
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's ``size`` and its ``centre``: the mean mix of its users."""
-    sizes = segmented.groupBy("segment").agg(F.count("*").alias("size"))
-    entry = F.struct("genreid", F.col("total") / F.col("size"))
+    entries = F.sort_array(F.collect_list(F.struct("genreid", "total")))
+    centre = F.transform_values("totals", lambda _, total: total / F.col("size"))
     return (
-        segmented.select("segment", F.explode("mix").alias("genreid", "share"))
+        segmented.select("segment", F.posexplode("mix").alias("position", "genreid", "share"))
         .groupBy("segment", "genreid")
-        .agg(F.sum("share").alias("total"))
-        .join(sizes, "segment")
-        .groupBy("segment", "size")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("centre"))
+        .agg(F.sum("share").alias("total"), F.count_if(F.col("position") == 0).alias("users"))
+        .groupBy("segment")
+        .agg(F.sum("users").alias("size"), F.map_from_entries(entries).alias("totals"))
+        .select("segment", "size", centre.alias("centre"))
     )
 
 

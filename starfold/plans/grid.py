@@ -31,6 +31,7 @@ from starfold.plans.parallel import widen
 from starfold.plans.staging import materialize
 
 CELL = "_cell"
+BOX = "_box"
 
 # A cell with more sites than this is crowded, and is cut into this many parts along each axis.
 MAX_SITES_PER_CELL = 128
@@ -106,52 +107,73 @@ def pairs_within(
     opening_rule: OpeningRule | None = None,
     box_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join probes to the sites at most ``max_miles`` away that agree on ``scope``; add ``miles``.
+    """Join probes to the sites at most ``max_miles`` away that agree on ``scope``.
 
     Without an ``opening_rule`` every such pair is returned. With one, sites in crowded cells are
-    returned only for the boxes it opens. Sites that differ in ``box_by`` never share a box.
+    returned only for the boxes it opens.
+    """
+    visits, leaves = descend(probes, sites, max_miles, scope, opening_rule, box_by)
+    distance, limit = chord_to_site(), chord(max_miles)
+    # The chord decides all but the closest calls, which are left to the haversine formula.
+    close_call = (distance <= limit + CHORD_TOLERANCE) & (miles_to_site() <= max_miles)
+    return visits.join(leaves, [*scope, CELL]).where((distance < limit - CHORD_TOLERANCE) | close_call)
+
+
+def descend(
+    probes: DataFrame,
+    sites: DataFrame,
+    max_miles: float,
+    scope: Sequence[str] = (),
+    opening_rule: OpeningRule | None = None,
+    box_by: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Return the probes once per ``CELL`` that they visit, and the sites with their ``CELL``.
+
+    Given an ``opening_rule``, none of these cells is crowded. Sites that differ in ``box_by``
+    never share a box.
     """
     reach = chord(max_miles) + CHORD_TOLERANCE
-    side = min(2 * reach, 2.0)
-    key = [*scope, CELL]
+    side, key = min(2 * reach, 2.0), [*scope, CELL]
     probes = visit_cells(probes, reach, side)
     sites = sites.withColumn(CELL, site_cell(side))
-    levels = []
+    visits, leaves = [], []
     while opening_rule and not (crowded := _crowded_cells(sites, key)).isEmpty():
-        levels.append(probes.join(lookup(sites, crowded, key, "left_anti"), key))
-        side /= CUTS_PER_AXIS
-        inside = lookup(sites, crowded, key, "left_semi")
-        sites = materialize(inside.withColumn("_part", site_cell(side)))
+        visits.append(probes)
+        leaves.append(lookup(sites, crowded, key, "left_anti"))
+        sites = materialize(lookup(sites, crowded, key).select(*sites.columns, _part(box_by)))
         opened = opening_rule(probes, _boxes(sites, key, box_by))
         probes = widen(materialize(_step_into_part(opened).select(probes.columns)))
         sites = _step_into_part(sites)
-    levels.append(probes.join(sites, key))
-    close = union_all(levels).where(chord_to_site() <= reach).withColumn("miles", miles_to_site())
-    return close.where(_surely_within(max_miles) | (F.col("miles") <= max_miles))
+    return union_all([*visits, probes]), union_all([*leaves, sites])
 
 
-def _surely_within(max_miles: float) -> Column:
-    return chord_to_site() < chord(max_miles) - CHORD_TOLERANCE
+def _crowded_cells(sites: DataFrame, key: list[str]) -> DataFrame:
+    """Cells with too many sites and the box around those, unless no cut could separate them."""
+    extent = F.greatest(*(F.col(f"_high_{axis}") - F.col(f"_low_{axis}") for axis in AXES))
+    cells = sites.groupBy(key).agg(F.count("*").alias("_sites"), *_bounds())
+    crowded = (F.col("_sites") > MAX_SITES_PER_CELL) & (F.col("_extent") > CHORD_TOLERANCE)
+    return materialize(cells.withColumn("_extent", extent).where(crowded))
 
 
-def _crowded_cells(sites: DataFrame, key: list[str]) -> DataFrame:
-    """Cells with too many sites, except those whose sites no cut could separate."""
-    extent = F.greatest(*(F.max(f"site_{axis}") - F.min(f"site_{axis}") for axis in AXES))
-    crowded = (F.count("*") > MAX_SITES_PER_CELL) & (extent > CHORD_TOLERANCE)
-    return materialize(sites.groupBy(key).agg(crowded.alias("full")).where("full").select(key))
+def _part(box_by: Sequence[str]) -> Column:
+    """A site's part of its crowded cell. Only the occupied box is cut, so no level is wasted."""
+    width = F.col("_extent") / CUTS_PER_AXIS
+    steps = (F.floor((F.col(f"site_{axis}") - F.col(f"_low_{axis}")) / width) for axis in AXES)
+    return F.xxhash64(CELL, *steps, *box_by).alias(BOX)
+
+
+def _bounds() -> list[Column]:
+    lows = [F.min(f"site_{axis}").alias(f"_low_{axis}") for axis in AXES]
+    return lows + [F.max(f"site_{axis}").alias(f"_high_{axis}") for axis in AXES]
 
 
 def _boxes(sites: DataFrame, key: list[str], box_by: Sequence[str]) -> Boxes:
-    rows = sites.groupBy(*key, "_part", *box_by).agg(
-        F.sum("site_weight").alias("box_weight"),
-        *(F.min(f"site_{axis}").alias(f"_low_{axis}") for axis in AXES),
-        *(F.max(f"site_{axis}").alias(f"_high_{axis}") for axis in AXES),
-    )
-    return Boxes(rows, key)
+    weight = F.sum("site_weight").alias("box_weight")
+    return Boxes(sites.groupBy(*key, BOX, *box_by).agg(weight, *_bounds()), key)
 
 
 def _step_into_part(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(CELL, F.col("_part")).drop("_part")
+    return rows.withColumn(CELL, F.col(BOX)).drop(BOX)
 
 
 def _length(components: Sequence[Column]) -> Column:

@@ -65,6 +65,18 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_sorted(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort once for several writes that must each keep the order, across files and within them.
+
+    A Parquet scan regroups files by size, so this takes a reliable RDD checkpoint instead.
+    """
+    context = rows.sparkSession.sparkContext
+    root = _checkpoint_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.sort(*order).checkpoint()
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step``, which must use its input only once, a fixed number of times.
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starfold.functions.ratings import RATING_ORDER
+from starfold.jobs.ratings import partition_base, replace_base
 from starfold.operators.directory import NearbySearch
 from starfold.operators.genres import genre_links
+from starfold.operators.partitioning import Scheme
 from starfold.plans.staging import scratch_folder
 from starfold.sources.database import Database
 from starfold.sources.tables import read_tables, table_files
@@ -32,6 +35,15 @@ def database_of(spark: SparkSession, data_dir: str, *names: str) -> Database:
     return database
 
 
+def partitioned_ratings(spark: SparkSession, data_dir: str, *schemes: Scheme) -> Database:
+    """A new database with the ratings as its base table and a layout per scheme."""
+    database = scratch_database(spark)
+    with database.change() as change:
+        replace_base(change, table_files(data_dir, "ratings"))
+        partition_base(change, schemes, RATING_ORDER)
+    return database
+
+
 def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links of movies to known genres."""
     return genre_links(*read_tables(spark, data_dir, "hasagenre", "genres"))
@@ -40,7 +52,7 @@ def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
 VALID = "rating BETWEEN 0 AND 5"
 TIMELY = f"ts BETWEEN 0 AND {NOW}"
 HAS_IDS = "userid IS NOT NULL AND movieid IS NOT NULL"
-RATING_ORDER = "userid NULLS LAST, movieid NULLS LAST, ts NULLS LAST, rating NULLS LAST"
+IN_ORDER = "userid NULLS LAST, movieid NULLS LAST, ts NULLS LAST, rating NULLS LAST"
 ARRIVAL = "CAST(round(epoch_us(received_at) * 0.000001) AS BIGINT)"
 RANGE_PART = """
     CASE WHEN rating <= 1 THEN 0 WHEN rating <= 2 THEN 1 WHEN rating <= 3 THEN 2
@@ -51,7 +63,7 @@ LINKS = """(
     WHERE movieid IS NOT NULL)"""
 USABLE_RATINGS = f"(SELECT * FROM ratings WHERE {HAS_IDS} AND {VALID})"
 USABLE_REQUESTS = f"(SELECT DISTINCT * FROM rating_inserts WHERE {HAS_IDS} AND {VALID})"
-NUMBERED_RATINGS = f"(SELECT *, row_number() OVER (ORDER BY {RATING_ORDER}) - 1 AS ordinal FROM ratings)"
+NUMBERED_RATINGS = f"(SELECT *, row_number() OVER (ORDER BY {IN_ORDER}) - 1 AS ordinal FROM ratings)"
 VIEWINGS = f"(SELECT DISTINCT userid, movieid FROM ratings WHERE {HAS_IDS})"
 
 

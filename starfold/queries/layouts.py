@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.functions.ratings import RATING_ORDER
 from starfold.jobs import ratings
-from starfold.jobs.exports import export_tables
+from starfold.jobs.exports import export_table
 from starfold.jobs.layouts import change_ranges
 from starfold.jobs.ratings import VALUES, layout_name
 from starfold.operators.partitioning import PART_ID, EqualRanges, RoundRobin, Scheme
@@ -19,11 +18,11 @@ from starfold.queries.common import (
     RANGE_PART,
     USABLE_REQUESTS,
     VALID,
-    scratch_database,
+    partitioned_ratings,
 )
 from starfold.queries.loading import LOAD_RATINGS_SQL, PLAIN_RATING
 from starfold.sources.database import Database
-from starfold.sources.tables import read_table, table_files, table_path
+from starfold.sources.tables import read_table, table_path
 
 RANGES = EqualRanges(PARTITIONS)
 ROUND_ROBIN = RoundRobin(PARTITIONS)
@@ -32,15 +31,6 @@ ROUND_ROBIN = RoundRobin(PARTITIONS)
 LOW, HIGH, POINT = 1.5, 3.5, 4.5
 
 
-def partitioned_ratings(spark: SparkSession, data_dir: str, *schemes: Scheme) -> Database:
-    """A new database with the ratings as its base table and a layout per scheme."""
-    database = scratch_database(spark)
-    with database.change() as change:
-        ratings.replace_base(change, table_files(data_dir, "ratings"))
-        ratings.partition_base(change, schemes, RATING_ORDER)
-    return database
-
-
 def _with_inserts(spark: SparkSession, data_dir: str, *schemes: Scheme) -> Database:
     database = partitioned_ratings(spark, data_dir, *schemes)
     with database.change() as change:
@@ -162,7 +152,7 @@ def range_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and export the ratings from 1.5 to 3.5 in both layouts, labelled by partition."""
     stored = partitioned_ratings(spark, data_dir, RANGES, ROUND_ROBIN).snapshot()
     matches = ratings.query_range(stored, LOW, HIGH)
-    export_tables({"RangeQueryOut": matches}, scratch_folder(spark, "export"))
+    export_table(matches, scratch_folder(spark, "export"))
     return matches
 
 
@@ -173,7 +163,7 @@ def point_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the requests to both layouts, then find and export the ratings of exactly 4.5."""
     stored = _with_inserts(spark, data_dir, RANGES, ROUND_ROBIN).snapshot()
     matches = ratings.query_point(stored, POINT)
-    export_tables({"PointQueryOut": matches}, scratch_folder(spark, "export"))
+    export_table(matches, scratch_folder(spark, "export"))
     return matches
 
 

@@ -173,7 +173,8 @@ SCAN_DOCUMENTS_SQL = f"SELECT * FROM {PARSED_DOCUMENTS}"
 def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export movies and ratings as lossless comma-separated text, and give the written lines."""
     tables = {name: read_table(spark, data_dir, name) for name in ("movies", "ratings")}
-    return union_labelled(export_tables(tables, scratch_folder(spark, "export")), "table_name")
+    written = export_tables(spark, tables, scratch_folder(spark, "export"))
+    return union_labelled(written, "table_name")
 
 
 # The stored ratings need no exponent, so dropping ".0" is all that their plain form takes.

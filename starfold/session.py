@@ -6,12 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs give the same results in any session; these settings only make them faster.
+# The jobs give the same results in any session; these settings only make them faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -48,7 +48,10 @@ def parse_businesses(documents: DataFrame, fields: Sequence[str] | None = None)
     wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":['), "doc", F.lit(f',{{"{_ENVELOPE}":true}}]}}'))
 
     document, marker = F.get(_ENVELOPE, 0), F.get(_ENVELOPE, 1)
-    readable = F.col("corrupt").isNull() & document.isNotNull() & marker[_ENVELOPE].isNotNull()
+    # Variants also reject valid JSON, an object with a repeated key, so errors get a second opinion.
+    is_json = F.json_array_length(F.concat(F.lit("["), "doc", F.lit("]"))).isNotNull()
+    complete = document.isNotNull() & marker[_ENVELOPE].isNotNull()
+    readable = complete & (F.col("corrupt").isNull() | is_json)
     typed = [
         F.when(readable, _of_type(document[name], BUSINESSES[name].dataType)).alias(name)
         for name in fields

@@ -6,6 +6,8 @@ of the same lines with their numbers already attached.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from starfold.plans.staging import materialize
 from starfold.schema import DUMP_LINES, LINES, MOVIE_TABLES
 from starfold.sources.files import Location
 
-# What the files in a folder written by Spark are called, checksums included.
-_SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+# What the files in a folder of text written by Spark are called, checksums included.
+_EXPORT_FILE = re.compile(r"\.?(part-\d+-[-0-9a-f]+\.txt|_SUCCESS|_temporary)(\.crc)?")
 
 
 def is_archive(path: str) -> bool:
@@ -66,9 +68,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
     argument cannot cost any data.
     """
     target = Location(lines.sparkSession, path)
-    foreign = [
-        name for name in target.names() if not name.startswith(_SPARK_OUTPUT) or ".parquet" in name
-    ]
-    if foreign or target.is_file():
+    if target.is_file() or not all(map(_EXPORT_FILE.fullmatch, target.names())):
         raise FileExistsError(f"{path} exists and is not an earlier text export")
     lines.select("line").write.mode("overwrite").text(path)

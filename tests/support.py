@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -43,6 +45,18 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stopping(owner: type, method: str, afterwards: bool = False) -> AbstractContextManager:
+    """Make the run die with ``InterruptedError`` just before, or just after, a method's work."""
+    original = getattr(owner, method)
+
+    def die(*args: object) -> None:
+        if afterwards:
+            original(*args)
+        raise InterruptedError
+
+    return mock.patch.object(owner, method, die)
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows)
     return sorted(rows, key=_sort_key)
