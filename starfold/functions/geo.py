@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,12 @@ def unit_vector(place: Point) -> dict[str, Column]:
     }
 
 
+def length(vector: Sequence[Column]) -> Column:
+    """The length of a vector given by axis."""
+    x, y, z = vector
+    return F.sqrt(x * x + y * y + z * z)
+
+
 def direction(x: Column, y: Column, z: Column) -> Column:
     """The ``latitude`` and ``longitude`` that a vector points to, or null for the zero vector."""
     equatorial = F.hypot(x, y)
@@ -62,3 +69,8 @@ def direction(x: Column, y: Column, z: Column) -> Column:
 def chord(miles: float) -> float:
     """The straight-line length, on the unit sphere, between places this far apart."""
     return 2 * math.sin(min(miles / EARTH_RADIUS_MILES, math.pi) / 2)
+
+
+def miles_of_chord(straight: Column) -> Column:
+    """The inverse of ``chord``. Rounding can make a chord a hair longer than the diameter."""
+    return 2 * EARTH_RADIUS_MILES * F.nanvl(F.asin(straight / 2), F.lit(math.pi / 2))

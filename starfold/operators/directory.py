@@ -113,7 +113,7 @@ def misplaced(businesses: DataFrame, max_miles: float = 50, min_businesses: int
         .when(F.col("miles") > max_miles, "far_from_city")
     )
     return (
-        lookup(_with_folded_city(businesses), centres, _CITY, "left")
+        lookup(_with_folded_city(businesses), centres, _CITY)
         .withColumn("miles", miles)
         .select("business_id", problem.alias("problem"), "miles")
         .dropna(subset="problem")

@@ -68,7 +68,7 @@ def answer_searches(searches: DataFrame, businesses: DataFrame, key: Sequence[st
         .groupBy(*key)
         .agg(F.count("*").alias("matches"), F.avg("miles").alias("mean_miles"))
     )
-    return lookup(searches.select(*key), found, key, "left").fillna({"matches": 0})
+    return lookup(searches.select(*key), found, key, null_safe=True).fillna({"matches": 0})
 
 
 def count_competitors(businesses: DataFrame, max_miles: float = 0.5) -> DataFrame:
@@ -123,7 +123,7 @@ def count_competitors(businesses: DataFrame, max_miles: float = 0.5) -> DataFram
         .agg((F.sum("found") - 1).alias("competitors"), F.min("miles").alias("nearest_miles"))
     )
     answers = shops.select(*alike, "shop").join(per_shop, "shop")
-    result = lookup(located, answers, alike, "left").fillna({"competitors": 0})
+    result = lookup(located, answers, alike).fillna({"competitors": 0})
     return result.select("business_id", "competitors", "nearest_miles")
 
 

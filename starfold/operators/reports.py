@@ -20,7 +20,7 @@ from starfold.functions.ratings import (
 )
 from starfold.functions.times import utc_date
 from starfold.operators.genres import genre_matrix, genre_names
-from starfold.plans.ordering import sort_into_slices, with_running_sums
+from starfold.plans.ordering import with_running_sums
 from starfold.plans.ranking import top_per_group
 from starfold.plans.staging import materialize
 
@@ -165,11 +165,9 @@ def genre_monthly_trend(
 
 def running_averages(ratings: DataFrame, now: int) -> DataFrame:
     """The count and mean that each movie showed after every second in which it was rated."""
-    moments = (
-        ratings.where(F.col("movieid").isNotNull() & valid_rating() & valid_time(now))
-        .groupBy("movieid", "ts")
-        .agg(*rating_totals())
-    )
+    dated = ratings.where(F.col("movieid").isNotNull() & valid_rating() & valid_time(now))
+    moments = dated.groupBy("movieid", "ts").agg(*rating_totals())
     amounts = {name: F.col(name) for name in ("rating_count", "rating_sum")}
-    running = with_running_sums(sort_into_slices(moments, ["movieid", "ts"]), ["movieid"], amounts)
+    sizes = dated.groupBy("movieid").count()
+    running = with_running_sums(moments, ["movieid"], ["ts"], amounts, sizes)
     return running.select("movieid", "ts", "rating_count", mean_rating().alias("average"))

@@ -25,7 +25,7 @@ def genre_audiences(ratings: DataFrame, links: DataFrame) -> DataFrame:
     The ratings are read once into one sketch per genre; pairs are unions of two sketches.
     """
     sketches = materialize(
-        lookup(ratings.where(F.col("userid").isNotNull()), links, "movieid")
+        lookup(ratings.where(F.col("userid").isNotNull()), links, "movieid", "inner")
         .groupBy("genreid")
         .agg(F.hll_sketch_agg("userid", REGISTER_BITS).alias("users"))
     )

@@ -27,7 +27,7 @@ def genre_mixes(ratings: DataFrame, links: DataFrame, min_movies: int = 10) -> D
     genres_and_overall = F.concat(F.coalesce("genres", F.array()), F.array(F.lit(None)))
     is_genre, movies = F.col("genreid").isNotNull(), F.col("count")
     per_user = (
-        lookup(viewings(ratings), per_movie, "movieid", "left")
+        lookup(viewings(ratings), per_movie, "movieid")
         .select("userid", F.explode(genres_and_overall).alias("genreid"))
         .groupBy("userid", "genreid")
         .count()

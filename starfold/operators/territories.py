@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.errors import require_positive_int
 from starfold.functions.geo import (
     AXES,
     CHORD_TOLERANCE,
     chord,
     direction,
     is_located,
-    miles_between,
+    length,
+    miles_of_chord,
     point,
     unit_vector,
 )
@@ -62,7 +64,7 @@ def find_districts(
         .agg(F.min("site_district_id").alias("district_id"), F.lit("border").alias("kind"))
     )
     members = border.unionByName(inner.select(*_PLACE, "district_id", F.lit("core").alias("kind")))
-    result = lookup(located, members, _PLACE, "left").fillna({"kind": "noise"})
+    result = lookup(located, members, _PLACE).fillna({"kind": "noise"})
     return result.select("business_id", "kind", "district_id")
 
 
@@ -121,47 +123,45 @@ def place_hubs(businesses: DataFrame, hubs_per_state: int = 4, passes: int = 10)
     its nearest hub, ties to the lower number, and hubs move to their members' mean direction.
     A pass is one lookup and one pre-aggregated sum, so a large state spreads over all tasks.
     """
+    require_positive_int("hubs_per_state", hubs_per_state)
     usable = businesses.where(is_located() & F.col("state").isNotNull())
     points = usable.select("business_id", "state", *_PLACE).withColumns(unit_vector(point()))
-    numbers = range(1, hubs_per_state + 1)
-
-    def hub_at(number: int) -> Column:
-        return F.get("hubs", number - 1)
-
-    def preference(number: int) -> Column:
-        miles = miles_between((hub_at(number)["latitude"], hub_at(number)["longitude"]), point())
-        return rank_key(miles, MILE_DECIMALS) * hubs_per_state + (number - 1)
-
-    nearest = (F.least(*map(preference, numbers), F.lit(None)) % hubs_per_state + 1).cast("int")
-    means = [
-        F.avg(F.when(F.col("hub") == number, F.col(axis))).alias(f"{axis}{number}")
-        for number in numbers
-        for axis in AXES
-    ]
-    moved = [
-        F.coalesce(direction(*(F.col(f"{axis}{number}") for axis in AXES)), hub_at(number))
-        for number in numbers
-    ]
+
+    def preference(index: int) -> Column:
+        hub = F.get("hubs", index)
+        miles = miles_of_chord(length([F.col(axis) - hub[axis] for axis in AXES]))
+        return rank_key(miles, MILE_DECIMALS) * hubs_per_state + index
+
+    best = F.least(*map(preference, range(hubs_per_state)), F.lit(None))
+    nearest = (best % hubs_per_state + 1).cast("int").alias("hub")
+    pull = [F.col(axis) for axis in AXES]
+    heading = F.struct(*((part / length(pull)).alias(axis) for axis, part in zip(AXES, pull)))
+    target = F.when(length(pull) > CHORD_TOLERANCE, F.struct("hub", heading))
+    targets = F.map_from_entries(F.collect_list(target)).alias("targets")
+    moved = F.transform("hubs", lambda at, i: F.coalesce(F.try_element_at("targets", i + 1), at))
 
     def assign(hubs: DataFrame) -> DataFrame:
-        return lookup(points, hubs, "state").withColumn("hub", nearest)
+        return lookup(points, hubs, "state").select("*", nearest)
 
     def move(hubs: DataFrame) -> DataFrame:
-        summed = assign(hubs).groupBy("state", "hubs").agg(*means)
-        return summed.select("state", F.array(moved).alias("hubs"))
+        means = assign(hubs).groupBy("state", "hub").agg(*(F.avg(a).alias(a) for a in AXES))
+        per_state = means.groupBy("state").agg(targets).join(hubs, "state")
+        return per_state.select("state", moved.alias("hubs"))
 
     hubs = materialize(iterate(_starting_hubs(points, hubs_per_state), move, passes))
     members = assign(hubs).select("business_id", "state", "hub")
     sizes = members.groupBy("state", "hub").agg(F.count("*").alias("hub_size"))
-    listed = hubs.select("state", F.posexplode("hubs").alias("index", "place")).dropna()
-    return Hubs(
-        places=listed.select("state", (F.col("index") + 1).alias("hub"), "place.*"),
-        members=lookup(members, sizes, ["state", "hub"]),
+    listed = hubs.select("state", F.posexplode("hubs").alias("index", "at")).select(
+        "state",
+        (F.col("index") + 1).alias("hub"),
+        direction(*(F.col("at")[axis] for axis in AXES)).alias("place"),
     )
+    return Hubs(listed.select("state", "hub", "place.*"), lookup(members, sizes, ["state", "hub"]))
 
 
 def _starting_hubs(points: DataFrame, hubs_per_state: int) -> DataFrame:
-    places = points.groupBy("state", *_PLACE).agg(F.min("business_id").alias("lowest"))
+    """Per state, the array ``hubs`` of unit vectors."""
+    places = points.groupBy("state", *_PLACE, *AXES).agg(F.min("business_id").alias("lowest"))
     first = top_per_group(places, ["state"], ["lowest"], hubs_per_state)
-    in_order = F.sort_array(F.collect_list(F.struct("lowest", F.struct(_PLACE).alias("at"))))
+    in_order = F.sort_array(F.collect_list(F.struct("lowest", F.struct(*AXES).alias("at"))))
     return first.groupBy("state").agg(in_order["at"].alias("hubs"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starfold.operators.affinity import viewings
 from starfold.plans.joins import lookup, prefixed
-from starfold.plans.ordering import sort_into_slices, with_running_sums
+from starfold.plans.ordering import with_running_sums
 from starfold.plans.parallel import widen
 from starfold.plans.staging import materialize
 
@@ -37,7 +37,7 @@ def similar_users(
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     seen = materialize(viewings(ratings))
     sizes = seen.groupBy("userid").agg(F.count("*").alias("size"))
-    active = materialize(lookup(seen, sizes.where(F.col("size") >= min_movies), "userid"))
+    active = materialize(lookup(seen, sizes.where(F.col("size") >= min_movies), "userid", "inner"))
     pairs = _candidates(active, min_similarity, min(_WITNESSES, max(int(min_similarity * min_movies), 1)))
 
     movies = active.select("userid", "movieid")
@@ -66,9 +66,9 @@ def _candidates(active: DataFrame, min_similarity: float, witnesses: int) -> Dat
         return F.col(f"{side}size") - F.col(f"{side}position") + witnesses >= overlap - _SLACK
 
     audiences = active.groupBy("movieid").agg(F.count("*").alias("audience"))
-    listed = sort_into_slices(lookup(active, audiences, "movieid"), ["userid", "audience", "movieid"])
+    listed, sizes = lookup(active, audiences, "movieid"), active.groupBy("userid").count()
     early = materialize(
-        with_running_sums(listed, ["userid"], {"position": F.lit(1)})
+        with_running_sums(listed, ["userid"], ["audience", "movieid"], {"position": F.lit(1)}, sizes)
         .where(leaves_room("", min_similarity * size) & (F.col("audience") > 1))
         .select("userid", "movieid", "size", "position", "audience")
     )

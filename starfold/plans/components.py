@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = contractions.pop()
     for earlier in reversed(contractions):
-        followed = lookup(earlier, labels.toDF("root", "final"), "root", "left")
+        followed = lookup(earlier, labels.toDF("root", "final"), "root")
         labels = followed.select("node", F.coalesce("final", "root").alias("root"))
     summary = labels.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

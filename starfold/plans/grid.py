@@ -22,6 +22,7 @@ from starfold.functions.geo import (
     CHORD_TOLERANCE,
     chord,
     is_located,
+    length,
     miles_between,
     point,
     unit_vector,
@@ -52,10 +53,10 @@ class Boxes(NamedTuple):
         """
         below = [F.col(f"_low_{axis}") - F.col(axis) for axis in AXES]
         above = [F.col(axis) - F.col(f"_high_{axis}") for axis in AXES]
-        near = _length([F.greatest(*gaps, F.lit(0.0)) for gaps in zip(below, above)])
-        far = _length([F.least(*gaps) for gaps in zip(below, above)])
+        near = length([F.greatest(*gaps, F.lit(0.0)) for gaps in zip(below, above)])
+        far = length([F.least(*gaps) for gaps in zip(below, above)])
         chords = {"near": near - CHORD_TOLERANCE, "far": far + CHORD_TOLERANCE}
-        return lookup(probes, self.rows, self.key).withColumns(chords)
+        return lookup(probes, self.rows, self.key, "inner").withColumns(chords)
 
 
 # Takes the probes and the boxes of one level, and returns the rows of ``Boxes.meet`` to open.
@@ -92,7 +93,7 @@ def visit_cells(probes: DataFrame, reach: float | Column, side: float | Column)
 
 def chord_to_site() -> Column:
     """The straight distance from probe to site: a test that needs no trigonometry."""
-    return _length([F.col(axis) - F.col(f"site_{axis}") for axis in AXES])
+    return length([F.col(axis) - F.col(f"site_{axis}") for axis in AXES])
 
 
 def miles_to_site() -> Column:
@@ -140,7 +141,7 @@ def descend(
     while opening_rule and not (crowded := _crowded_cells(sites, key)).isEmpty():
         visits.append(probes)
         leaves.append(lookup(sites, crowded, key, "left_anti"))
-        sites = materialize(lookup(sites, crowded, key).select(*sites.columns, _part(box_by)))
+        sites = materialize(lookup(sites, crowded, key, "inner").select(*sites.columns, _part(box_by)))
         opened = opening_rule(probes, _boxes(sites, key, box_by))
         probes = widen(materialize(_step_into_part(opened).select(probes.columns)))
         sites = _step_into_part(sites)
@@ -169,13 +170,8 @@ def _bounds() -> list[Column]:
 
 def _boxes(sites: DataFrame, key: list[str], box_by: Sequence[str]) -> Boxes:
     weight = F.sum("site_weight").alias("box_weight")
-    return Boxes(sites.groupBy(*key, BOX, *box_by).agg(weight, *_bounds()), key)
+    return Boxes(materialize(sites.groupBy(*key, BOX, *box_by).agg(weight, *_bounds())), key)
 
 
 def _step_into_part(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CELL, F.col(BOX)).drop(BOX)
-
-
-def _length(components: Sequence[Column]) -> Column:
-    x, y, z = components
-    return F.sqrt(x * x + y * y + z * z)

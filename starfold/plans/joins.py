@@ -7,23 +7,32 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     Spark broadcasts ``table`` when it measures it as small, and otherwise splits the hot keys of
-    ``rows`` over many tasks. It does that only for a join that shares no shuffle with a
-    neighbouring aggregation or join on the same key, which is just how per-key tables are made
-    and used. Null-safe equality is partitioned differently from plain equality, so it gives this
-    join shuffles of its own. It also means that a null key matches a null key.
+    ``rows`` over many tasks. It splits only a join that shares no shuffle with a neighbouring
+    aggregation on the same key, which is just how per-key tables are made and used. Comparing an
+    equivalent of the key, and not the key itself, gives this join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    if len(keys) == 1 and not null_safe and table.schema[keys[0]].dataType == LongType():
+        # The complement is still one long, for which Spark has its fastest hash tables.
+        matches = [F.bitwise_not(key) == F.bitwise_not(alias) for key, alias in aliases.items()]
+    else:
+        table = table if null_safe else table.dropna(subset=keys)
+        matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def mark_present(
@@ -31,7 +40,7 @@ def mark_present(
 ) -> DataFrame:
     """Add the boolean column ``flag``: whether ``table`` holds the row's key."""
     present = table.select(on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, present, on).withColumn(flag, F.col(flag).isNotNull())
 
 
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:

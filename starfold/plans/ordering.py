@@ -1,8 +1,8 @@
-"""Positions, running sums and medians over a total order, without a single-task window.
+"""Positions, running sums and medians over an order, without an unbounded window.
 
-Everything starts from ``sort_into_slices``: consecutive runs of the sorted rows, of about equal
-size however the keys are distributed. Work happens inside a slice, and only a few numbers per
-slice travel between them.
+What is too large for one task goes through ``sort_into_slices``: consecutive runs of the sorted
+rows, of about equal size however the keys are distributed. Work happens inside a slice, and only a
+few numbers per slice travel between them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starfold.functions.literals import array_literal
@@ -21,6 +21,9 @@ from starfold.plans.staging import materialize
 SLICE = "_slice"
 INDEX = "_index"
 
+# A group with more rows than this is hot, and is never given to a single task.
+MAX_GROUP_ROWS = 1_000_000
+
 # monotonically_increasing_id keeps a row's number within its partition in the low 33 bits.
 _ROW_BITS = (1 << 33) - 1
 
@@ -39,7 +42,7 @@ def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The result is materialized because slice borders come from a sample and would otherwise differ
     between two uses.
     """
-    keys = [F.col(name).asc_nulls_last() for name in order]
+    keys = [F.asc_nulls_last(name) for name in order]
     return materialize(
         rows.withColumn(SLICE, F.spark_partition_id())
         .repartitionByRange(*keys, SLICE)
@@ -49,69 +52,103 @@ def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_before_slice(sliced: DataFrame, counted: Column) -> tuple[Column, int]:
-    """The number of ``counted`` rows in earlier slices, and in all. Collects a row per slice."""
-    sizes = dict(sliced.groupBy(SLICE).agg(F.count_if(counted)).collect())
-    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
-    return array_literal(starts, "bigint")[F.col(SLICE)], starts[-1]
-
-
 def with_ordinal(rows: DataFrame, order: Sequence[str], name: str = "ordinal") -> Numbered:
     """Add each row's position from 0, without gaps. Equal rows take neighbouring positions."""
     sliced = sort_into_slices(rows, order)
-    earlier, total = _count_before_slice(sliced, F.lit(True))
-    return Numbered(sliced.withColumn(name, earlier + F.col(INDEX)).drop(SLICE, INDEX), total)
+    starts = _slice_starts(sliced, F.lit(1))
+    ordinal = array_literal(starts, "bigint")[F.col(SLICE)] + F.col(INDEX)
+    return Numbered(sliced.withColumn(name, ordinal).drop(SLICE, INDEX), starts[-1])
 
 
-def with_running_count(sliced: DataFrame, counted: Column, name: str) -> DataFrame:
-    """Add the number of ``counted`` rows from the very first row up to this one."""
-    earlier, _ = _count_before_slice(sliced, counted)
-    so_far = Window.partitionBy(SLICE).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.withColumn(name, earlier + F.count_if(counted).over(so_far))
+def row_reaching(rows: DataFrame, order: Sequence[str], amount: Column, target: int) -> Row | None:
+    """The row at which the running sum of a non-negative amount reaches a positive ``target``.
+
+    Its field ``needed`` says how much of its own amount that takes. ``None`` if the sum falls short.
+    """
+    sliced = sort_into_slices(rows, order)
+    starts = _slice_starts(sliced, amount)
+    last = sum(start < target for start in starts) - 1
+    before = starts[last] + F.sum(amount).over(_so_far([SLICE], [INDEX])) - amount
+    in_last = sliced.where(F.col(SLICE) == last).withColumn("needed", target - before)
+    return in_last.where(F.col("needed").between(1, amount)).first()
+
+
+def hot_groups(sizes: DataFrame, max_rows: int | None = None) -> DataFrame | None:
+    """The keys in a ``groupBy(...).count()`` that have too many rows, or ``None`` if none has."""
+    hot = materialize(sizes.where(F.col("count") > (max_rows or MAX_GROUP_ROWS)).drop("count"))
+    return None if hot.isEmpty() else hot
 
 
 def with_running_sums(
-    sliced: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each named non-null amount, its sum from the group's first row up to this one.
 
-    The sort order of ``sliced`` must begin with ``group``. Then only the group that opens a slice
-    can have rows in earlier slices, so both broadcasts hold at most two rows per slice.
+    Groups of a checked size take a plain window, and hot ones are summed slice by slice. Pass
+    ``sizes``, each group's ``count`` or an upper bound, where that is cheaper than counting rows.
     """
-    rows = sliced.withColumns(dict(amounts))
-    openers = sliced.where(F.col(INDEX) == 0).select(*group)
-    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        lookup(rows, F.broadcast(openers), group, "left_semi")
-        .groupBy(SLICE, *group)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            SLICE,
-            *group,
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("_carry"),
-        )
-    )
-    so_far = (
-        Window.partitionBy(SLICE, *group).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    sums = {
-        name: F.sum(name).over(so_far) + F.coalesce(F.col("_carry")[name], F.lit(0))
-        for name in amounts
-    }
-    joined = lookup(rows, F.broadcast(carried), [SLICE, *group], "left")
-    return joined.withColumns(sums).drop("_carry")
+    rows = rows.withColumns(dict(amounts))
+    plain_sums = {name: F.sum(name).over(_so_far(group, order)) for name in amounts}
+    hot = hot_groups(rows.groupBy(*group).count() if sizes is None else sizes)
+    if hot is None:
+        return rows.withColumns(plain_sums)
+    ordinary, crowded = _separate(rows, hot)
+    sliced = sort_into_slices(crowded, [*group, *order])
+    return ordinary.withColumns(plain_sums).unionByName(_sum_across_slices(sliced, group, [*amounts]))
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group with the median of the non-null ``value``, in the column ``name``.
 
-    Spark's own ``median`` holds all distinct values of a group in one task's memory. Here they
-    are sorted across tasks, and the middle ones are picked by their running count.
+    Spark's own percentile holds all distinct values of a group in one task's memory. A group with
+    too many has them sorted across tasks instead, and the middle ones picked by running count.
+    """
+    present = rows.where(F.col(value).isNotNull())
+    counted = materialize(present.groupBy(*group, value).agg(F.count("*").alias("_copies")))
+    in_memory = F.percentile(value, 0.5, F.col("_copies")).alias(name)
+    hot = hot_groups(counted.groupBy(*group).count())
+    if hot is None:
+        return counted.groupBy(*group).agg(in_memory)
+    ordinary, crowded = _separate(counted, hot)
+    sliced = sort_into_slices(crowded.withColumn("_through", F.col("_copies")), [*group, value])
+    halves = sliced.groupBy(*group).agg((F.sum("_copies") / 2).alias("_half"))
+    ranked = lookup(_sum_across_slices(sliced, group, ["_through"]), halves, group, null_safe=True)
+    in_middle = F.col("_half").between(F.col("_through") - F.col("_copies"), F.col("_through"))
+    middles = ranked.where(in_middle).groupBy(*group).agg(F.avg(value).alias(name))
+    return ordinary.groupBy(*group).agg(in_memory).unionByName(middles)
+
+
+def _so_far(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _slice_starts(sliced: DataFrame, amount: Column) -> list[int]:
+    """The sum of an amount before each slice, and finally in all. Collects a row per slice."""
+    sums = dict(sliced.groupBy(SLICE).agg(F.sum(amount)).collect())
+    return [0, *accumulate(sums.get(number, 0) for number in range(max(sums, default=0) + 1))]
+
+
+def _separate(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        lookup(rows, hot, hot.columns, "left_anti", null_safe=True),
+        lookup(rows, hot, hot.columns, "left_semi", null_safe=True),
+    )
+
+
+def _sum_across_slices(sliced: DataFrame, group: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Replace columns by their running sums, in slices whose order begins with ``group``.
+
+    Only hot groups come here, so there are few totals per slice and group to carry forward.
     """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    sliced = sort_into_slices(counted, [*group, value])
-    halves = sliced.groupBy(*group).agg((F.sum("count") / 2).alias("_half"))
-    ranked = with_running_sums(sliced, group, {"_through": F.col("count")})
-    in_middle = F.col("_half").between(F.col("_through") - F.col("count"), F.col("_through"))
-    middles = lookup(ranked, halves, group).where(in_middle)
-    return middles.groupBy(*group).agg(F.avg(value).alias(name))
+    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in names)).alias("_carry")
+    totals = sliced.groupBy(SLICE, *group).agg(*(F.sum(name).alias(name) for name in names))
+    joined = lookup(sliced, totals.select(SLICE, *group, carry), [SLICE, *group], null_safe=True)
+    in_slice = _so_far([SLICE, *group], [INDEX])
+    sums = {name: F.sum(name).over(in_slice) + F.zeroifnull(F.col("_carry")[name]) for name in names}
+    return joined.withColumns(sums).drop("_carry", SLICE, INDEX)

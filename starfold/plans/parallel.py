@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,18 +17,23 @@ Result = TypeVar("Result")
 _JOBS_AT_ONCE = 8
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit one independent Spark action per item at the same time, and return their results."""
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
         ]
         return [future.result() for future in running]
 
 
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``run_concurrently`` with one action per item."""
+    return run_concurrently(spark, *(partial(action, item) for item in items))
+
+
 def widen(scan: DataFrame) -> DataFrame:
     """Spread a scan of few splits over all cores before costly per-row work.
 

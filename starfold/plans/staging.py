@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfold.sources.files import FreshFolder
 
-_STEPS_PER_STAGE = 5
-
 _made_in_scope: ContextVar[list[FreshFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -78,13 +76,11 @@ def checkpoint_sorted(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step``, which must use its input only once, a fixed number of times.
+    """Apply ``step`` a fixed number of times, materializing the state before each.
 
-    The state is materialized every few steps. That bounds both the size of the plan and the work
-    that a lost executor undoes.
+    A lost executor then undoes one step at most, Spark knows how large the state is, and every
+    step runs the same compiled plan.
     """
-    for done in range(times):
-        if done and done % _STEPS_PER_STAGE == 0:
-            state = materialize(state)
-        state = step(state)
+    for _ in range(times):
+        state = step(materialize(state))
     return state

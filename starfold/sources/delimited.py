@@ -32,6 +32,11 @@ INTEGER = r"-?[0-9]{1,18}"
 NUMBER = INTEGER + r"(?:\.[0-9]+)?"
 _SPELLING = {BIGINT: INTEGER, DOUBLE: NUMBER}
 
+# The same in the dump format, where a field may be null and any character may have a backslash.
+_DUMP_INTEGER = r"(?:\\?-)?+(?:\\?[0-9]){1,18}+"
+_DUMP_NUMBER = _DUMP_INTEGER + r"(?:\\?\.(?:\\?[0-9])++)?+"
+_DUMP_SPELLING = {BIGINT: rf"(?:\\N|{_DUMP_INTEGER})", DOUBLE: rf"(?:\\N|{_DUMP_NUMBER})"}
+
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Parse ``line`` in the ratings format. The values of a malformed line are null."""
@@ -51,21 +56,27 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 
 def parse_dump(lines: DataFrame, spec: TableSpec, delimiter: str = DUMP_DELIMITER) -> DataFrame:
     """Parse ``line`` as a row of ``spec``. Blank-padded columns lose their trailing spaces."""
-    line, fields = F.col("line"), F.col("_fields")
-    texts, values = {}, {}
-    checks = [F.size(fields) == len(spec.columns), ~ends_mid_escape(line)]
+    _check_delimiter(delimiter)
+    mark = re.escape(delimiter)
+    # Possessive quantifiers keep the regex engine's stack flat on very long fields.
+    any_field = rf"(?:[^\\{mark}]++|\\.)*+"
+    line = F.col("line")
+    closed = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(rf"(?s)({any_field}){mark}"))
+    fields = F.when(line.contains("\\"), closed).otherwise(F.split(line, mark))
+
+    shapes, values = [], {}
     for position, column in enumerate(spec.schema):
-        raw, text = F.get(fields, position), F.col(column.name)
-        texts[column.name] = F.when(raw != NULL_FIELD, unescape(raw))
-        if column.dataType in _SPELLING:
-            checks.append(text.isNull() | text.rlike(rf"\A{_SPELLING[column.dataType]}\z"))
-            values[column.name] = text.try_cast(column.dataType)
-        elif column.name in spec.max_lengths:
-            values[column.name] = F.rtrim(text)
+        raw = F.col("_fields")[position]
+        if column.dataType == STRING:
+            text = F.when(raw != NULL_FIELD, unescape(raw))
+            values[column.name] = F.rtrim(text) if column.name in spec.max_lengths else text
+            shapes.append(any_field)
+        else:
+            values[column.name] = F.replace(raw, F.lit("\\")).try_cast(column.dataType)
+            shapes.append(_DUMP_SPELLING[column.dataType])
     return (
-        lines.withColumn("_fields", _split_fields(line, delimiter))
-        .withColumns(texts)
-        .withColumn("well_formed", reduce(and_, checks))
+        lines.withColumn("well_formed", line.rlike(rf"(?s)\A{mark.join(shapes)}\z"))
+        .withColumn("_fields", F.when(F.col("well_formed"), fields))
         .withColumns(values)
         .drop("_fields")
     )
@@ -86,15 +97,6 @@ def _format_field(column: StructField, delimiter: str) -> Column:
     return text if column.dataType == BIGINT else escape(text, delimiter)
 
 
-def _split_fields(line: Column, delimiter: str) -> Column:
-    _check_delimiter(delimiter)
-    mark = re.escape(delimiter)
-    # Possessive quantifiers keep the regex engine's stack flat on very long fields.
-    closed_field = rf"(?s)\G((?:[^\\{mark}]++|\\.)*+){mark}"
-    escaped = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(closed_field))
-    return F.when(line.contains("\\"), escaped).otherwise(F.split(line, mark))
-
-
 def _check_delimiter(delimiter: str) -> None:
     if len(delimiter) != 1 or delimiter.isalnum() or delimiter in "\\.-\n\r":
         raise ValueError(f"{delimiter!r} cannot separate fields")

@@ -6,7 +6,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from starfold.plans import components, cooccurrence
+from starfold.plans import components, cooccurrence, products
 from starfold.plans.components import connected_components
 from starfold.plans.cooccurrence import both_directions, co_occurrences
 from starfold.queries.catalogue import all_queries
@@ -51,9 +51,11 @@ def test_a_basket_with_the_whole_catalogue_costs_no_quadratic_work(spark):
     assert_same_rows(pairs.groupBy("shared").count(), [(2, 100_000)])
 
 
-def test_rules_stay_exact_when_busy_users_are_set_aside(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("name", ["liked_movie_rules", "movie_similarity", "neighbour_recommendations"])
+def test_results_stay_exact_with_tiny_tiles_and_many_busy_users(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(cooccurrence, "GIANT_PRODUCTS", 5)
-    query = all_queries()["liked_movie_rules"]
+    monkeypatch.setattr(products, "PRODUCTS_PER_TILE", 600)
+    query = all_queries()[name]
     expected = duckdb_over(odd_dir).execute(query.sql).fetchall()
-    assert any("," in given for given, *_ in expected)
+    assert len(expected) > 50
     assert_same_rows(query.run(spark, odd_dir), expected)

@@ -47,19 +47,30 @@ def test_identical_rows_are_sorted_by_several_tasks(spark):
     assert largest_share(ordering.sort_into_slices(copies, ["same"]), ordering.SLICE) < 0.3
 
 
-def test_running_sums_carry_across_slices(frame, rows):
+@pytest.fixture(params=[10**6, 200, 1], ids=["none hot", "one hot", "most hot"])
+def group_limit(request, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", request.param)
+
+
+def test_running_sums_carry_across_slices(frame, rows, group_limit):
     sums, counts, expected = Counter(), Counter(), []
     for key, value in sorted(rows, key=nulls_last):
         sums[key] += value
         counts[key] += 1
         expected.append((key, counts[key], sums[key]))
-    sliced = ordering.sort_into_slices(frame, ["key", "value"])
-    assert largest_share(sliced, ordering.SLICE) < 0.3
-    running = ordering.with_running_sums(sliced, ["key"], {"n": F.lit(1), "total": F.col("value")})
+    amounts = {"n": F.lit(1), "total": F.col("value")}
+    running = ordering.with_running_sums(frame, ["key"], ["value"], amounts)
     assert_same_rows(running["key", "n", "total"], expected)
 
 
-def test_medians_are_exact(spark, rows):
+def test_a_hot_group_is_summed_by_several_tasks(frame, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 200)
+    running = ordering.with_running_sums(frame, ["key"], ["value"], {"n": F.lit(1)})
+    placed = running.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.key == 5}) > 3
+
+
+def test_medians_are_exact(spark, rows, group_limit):
     rows += [(20, 1.0), (21, 1.0), (21, 2.0), (22, 1.0), (22, 1.0), (22, 4.0), (22, 4.0)]
     groups = defaultdict(list)
     for key, value in rows:
