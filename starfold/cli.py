@@ -85,6 +85,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
     exports.export_table(Database(spark, args.database).read(args.table), args.output, args.delimiter)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table into one folder, and list the folders that are no longer needed."""
+    database = Database(spark, args.database)
+    with database.change() as change:
+        change.compact(args.table)
+    print(*database.unused_folders(), sep="\n")
+
+
 def split(spark: SparkSession, args: Namespace) -> None:
     """Split a ratings file into train and test sets."""
     result = exports.split_ratings_file(
@@ -156,6 +164,8 @@ def build_parser() -> ArgumentParser:
 
     command(export, "database", "table", "output").add_argument("--delimiter", default=",")
 
+    command(compact, "database", "table")
+
     options = command(split, "file", "output")
     options.add_argument("--folds", type=int, default=FOLDS)
     options.add_argument("--max-test", type=int, default=0, help="most lines per holdout test set")

@@ -41,11 +41,6 @@ def unescape(text: Column) -> Column:
     return F.when(text.contains("\\"), decoded).otherwise(text)
 
 
-def ends_mid_escape(text: Column) -> Column:
-    """Whether the text ends in a backslash that escapes nothing."""
-    return text.endswith("\\") & text.rlike(_BEFORE_ESCAPE + r"\z")
-
-
 def plain_number(number: Column) -> Column:
     """The shortest decimal text without an exponent that reads back as the same double.
 

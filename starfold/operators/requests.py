@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starfold.functions.ratings import has_ids, usable_rating, valid_rating, valid_time
 from starfold.functions.times import epoch_seconds
 from starfold.operators.quality import first_broken
-from starfold.plans.joins import mark_present
+from starfold.plans.joins import keep_present, mark_present
 from starfold.plans.ranking import mark_first
 from starfold.schema import RATINGS
 
@@ -55,7 +55,7 @@ def admit(
     request holds the user and movie; else ``inserted``.
     """
     # Narrowing to the requested pairs first spares a small batch the shuffle of a huge table.
-    taken = ratings.join(requests, _PAIR, "left_semi")
+    taken = keep_present(ratings, requests, _PAIR)
     looked_up = _look_up_ids(distinct_requests(requests), users, movies)
     verdict = first_broken({**_rules(), "duplicate_key": F.col("_taken")})
     checked = mark_present(looked_up, taken, _PAIR, "_taken").withColumn("verdict", verdict)

@@ -43,6 +43,11 @@ def mark_present(
     return lookup(rows, present, on).withColumn(flag, F.col(flag).isNotNull())
 
 
+def keep_present(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key ``table`` holds. The key may be hot on both sides."""
+    return lookup(rows, table.select(on).distinct(), on, "left_semi")
+
+
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rename all columns except ``keep``, to tell the two sides of a self-join apart."""
     return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))

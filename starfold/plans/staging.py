@@ -14,12 +14,17 @@ from starfold.sources.files import FreshFolder
 _made_in_scope: ContextVar[list[FreshFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starfold-"))
     return context.getCheckpointDir()

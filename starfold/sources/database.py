@@ -171,15 +171,22 @@ class Change(Snapshot):
         the size of the change and not that of the table. ``rows`` may hold a key only once.
         """
         if name in self and len(self.paths(name)) >= MAX_PENDING_UPSERTS:
-            settled = {_VERSION: F.lit(self.version).cast("bigint"), _WITHDRAWN: F.lit(False)}
-            self.replace(name, self.read(name).withColumns(settled))
+            self.compact(name)
         if withdrawn is None:
             rows = rows.withColumn(_WITHDRAWN, F.lit(False))
         else:
             rows = rows.withColumnRenamed(withdrawn, _WITHDRAWN)
-        self.append(name, rows.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint")))
+        earlier_writes = len(self.paths(name)) if name in self else 0
+        self.append(name, rows.withColumn(_VERSION, F.lit(earlier_writes)))
         self._tables[name] = replace(self._entry(name), upsert_key=list(key))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends or upserts have spread over many folders."""
+        entry, rows = self._entry(name), self.read(name)
+        if entry.upsert_key:
+            rows = rows.withColumns({_WITHDRAWN: F.lit(False), _VERSION: F.lit(0)})
+        self._tables[name] = replace(entry, paths=list(self.write(rows, entry.partition_by).paths))
+
     def set_properties(self, name: str, **properties: Any) -> None:
         """Save JSON values with a table. Replacing the table clears them."""
         entry = self._entry(name)

@@ -12,14 +12,12 @@ The parsers keep every input row and add the typed columns and the flag ``well_f
 from __future__ import annotations
 
 import re
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starfold.functions.text import ends_mid_escape, escape, plain_number, unescape
+from starfold.functions.text import escape, plain_number, unescape
 from starfold.schema import BIGINT, DOUBLE, RATINGS, STRING, TableSpec
 
 # Separators and the null marker of the two formats.

@@ -41,15 +41,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    split = ["file_path", "file_block_start"]
-    sizes = scanned.groupBy(split).agg(F.min("scan_id"), F.count("*")).collect()
+    split = F.xxhash64("file_path", "file_block_start").alias("split")
+    sizes = scanned.groupBy("file_path", "file_block_start", split).agg(F.min("scan_id"), F.count("*"))
     shifts, next_line = [], 1
-    for file_path, block_start, first_id, size in sorted(sizes):
-        shifts.append((file_path, block_start, next_line - first_id))
+    for *_, split_id, first_scan_id, size in sorted(sizes.collect()):
+        shifts.append((split_id, next_line - first_scan_id))
         next_line += size
-    shifted = literal_table(spark, shifts, dict(zip([*split, "shift"], ["string", "long", "long"])))
+    per_split = literal_table(spark, shifts, {"split": "bigint", "shift": "bigint"})
     line_no = (F.col("scan_id") + F.col("shift")).alias("line_no")
-    return scanned.join(F.broadcast(shifted), split).select(line_no, "line")
+    return scanned.select("*", split).join(F.broadcast(per_split), "split").select(line_no, "line")
 
 
 def read_dump(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from starfold.operators.directory import NearbySearch
 from starfold.operators.reports import FREQUENT_FROM, genre_totals, movie_totals
 from starfold.operators.requests import usable_requests
 from starfold.operators.sessions import MAX_PAUSE_SECONDS, merge_sessions, single_sessions
-from starfold.plans.joins import union_all
+from starfold.plans.joins import keep_present, union_all
 from starfold.plans.ranking import top_per_group
 from starfold.plans.staging import materialize
 from starfold.sources.database import Change, Database
@@ -134,7 +134,7 @@ def track_sessions(
         if table not in change:
             change.upsert(table, merge_sessions(pieces, max_pause), key)
             return
-        before = materialize(change.read(table).join(requests, "userid", "left_semi"))
+        before = materialize(keep_present(change.read(table), requests, "userid"))
         after = materialize(merge_sessions(pieces.unionByName(before), max_pause))
         grown = after.join(before, [*key, "rating_count"], "left_anti")
         absorbed = before.join(after, key, "left_anti").withColumn("gone", F.lit(True))

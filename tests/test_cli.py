@@ -13,6 +13,7 @@ def test_from_a_ratings_file_to_exported_answers(spark, database, odd_dir, tmp_p
     assert main(["partition", database.root, "range", "2"]) == 0
     assert main(["insert", database.root, f"{odd_dir}/rating_inserts.parquet"]) == 0
     assert main(["partition", database.root, "round-robin", "3"]) == 0
+    assert main(["compact", database.root, "ratings_range"]) == 0
     assert main(["find-ratings", database.root, out, "0.25"]) == 0
     expected = ["RangeRatingsPart0,1,1,0.25", "RoundRobinRatingsPart0,1,1,0.25"]
     assert_same_rows(spark.read.text(out), zip(expected))
