@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_MILES = 3959
 
+PLACE = ["latitude", "longitude"]
 AXES = ("x", "y", "z")
 
 # Far above the rounding error of unit vectors, far below any real distance (6 micrometres).

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starfold.errors import IntegrityError
 from starfold.functions.literals import literal_table
 from starfold.functions.ratings import usable_rating
+from starfold.jobs.exports import export_tables
 from starfold.jobs.reports import write_standard_reports
 from starfold.operators.quality import judge
 from starfold.operators.requests import admit, merge_requests, stamp_missing_times
@@ -121,6 +122,12 @@ def load_strictly(spark: SparkSession, path: str, output: str, now: int) -> Data
     return change.read("load_status")
 
 
+def dump(spark: SparkSession, read: Callable[[str], DataFrame], path: str) -> None:
+    """Export the seven tables that ``read`` gives by name as a folder that ``load`` can read."""
+    tables = {f"{spec.name}.dat": read(spec.name).select(spec.columns) for spec in MOVIE_TABLES}
+    export_tables(spark, tables, path, DUMP_DELIMITER)
+
+
 def enforce_rules(
     database: Database, read: Callable[[str], DataFrame], now: int, strict: bool = False
 ) -> DataFrame:

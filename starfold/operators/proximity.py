@@ -11,23 +11,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.geo import AXES, CHORD_TOLERANCE, EARTH_RADIUS_MILES, chord
+from starfold.errors import require_positive_int
+from starfold.functions.geo import (
+    AXES,
+    CHORD_TOLERANCE,
+    EARTH_RADIUS_MILES,
+    PLACE,
+    chord,
+    miles_of_chord,
+)
 from starfold.functions.literals import array_literal
 from starfold.functions.numbers import MILE_DECIMALS, rank_key
 from starfold.functions.text import folded
 from starfold.plans import grid
-from starfold.plans.joins import lookup, union_all
+from starfold.plans.joins import lookup, salted_join, union_all
 from starfold.plans.parallel import widen
 from starfold.plans.ranking import top_per_group
 from starfold.plans.staging import materialize
 
-_PLACE = ["latitude", "longitude"]
-
 
 def duplicate_listings(businesses: DataFrame, max_miles: float = 0.1) -> DataFrame:
-    """Pairs of listings within ``max_miles`` whose names are equal but for case and padding."""
-    named = businesses.select("business_id", folded(F.col("name")).alias("name"), *_PLACE)
-    listings = grid.locate(named)
+    """Pairs of listings within ``max_miles`` whose names are equal but for case and padding.
+
+    Listings meet only if they share both the name and a cell, so a large chain costs nothing extra.
+    """
+    named = businesses.select("business_id", folded(F.col("name")).alias("name"), *PLACE)
+    listings = grid.locate(named.dropna(subset="name"))
     pairs = grid.pairs_within(listings, grid.as_sites(listings, ["name"]), max_miles, ["name"])
     return pairs.where(F.col("business_id") < F.col("site_business_id")).select(
         "business_id",
@@ -48,20 +57,20 @@ def answer_searches(searches: DataFrame, businesses: DataFrame, key: Sequence[st
     reach = F.least(radius / EARTH_RADIUS_MILES, F.lit(2.0)) + CHORD_TOLERANCE
     side = F.pow(2.0, F.col("scale"))
     valid = searches.where(radius.between(0, math.inf))
-    probes = grid.locate(valid.select(*key, *_PLACE, radius, _category_set()))
-    probes = probes.withColumn("scale", F.ceil(F.log2(reach)))
+    probes = grid.locate(valid.select(*key, *PLACE, radius, _category_set()))
+    probes = materialize(probes.withColumn("scale", F.ceil(F.log2(reach))))
     # Reaches span about forty powers of two, which bounds this list.
     scales = probes.agg(F.collect_set("scale")).first()[0]
 
-    offers = _per_category(grid.locate(widen(businesses.select(*_PLACE, _category_set()))))
+    offers = _per_category(grid.locate(businesses.select(*PLACE, _category_set())))
     sites = (
         grid.as_sites(offers, ["category"])
         .withColumn("scale", F.explode(array_literal(scales, "bigint")))
         .withColumn(grid.CELL, grid.site_cell(side))
     )
+    visits = grid.visit_cells(_per_category(probes), reach, side)
     found = (
-        grid.visit_cells(_per_category(probes), reach, side)
-        .join(sites, ["category", "scale", grid.CELL])
+        salted_join(sites, visits, ["category", "scale", grid.CELL])
         .where((grid.chord_to_site() <= reach) & _is_first_shared_category())
         .withColumn("miles", grid.miles_to_site())
         .where(F.col("miles") <= radius)
@@ -74,23 +83,41 @@ def answer_searches(searches: DataFrame, businesses: DataFrame, key: Sequence[st
 def count_competitors(businesses: DataFrame, max_miles: float = 0.5) -> DataFrame:
     """Count the others within ``max_miles`` that share a category, and give ``nearest_miles``.
 
-    Businesses alike in place and categories are handled once, with a weight. In crowded areas, a
-    box that lies wholly in range is counted by its weight, and opened only if it could hold the
-    nearest competitor.
+    Businesses alike in place and categories are handled once, as a *shop* with a weight.
     """
-    alike = [*_PLACE, "categories"]
-    located = grid.locate(businesses.select("business_id", *_PLACE, _category_set()))
+    alike = [*PLACE, "categories"]
+    located = grid.locate(businesses.select("business_id", *PLACE, _category_set()))
     shops = materialize(
         located.groupBy(*alike, *AXES).agg(
             F.min("business_id").alias("shop"), F.count("*").alias("weight")
         )
     )
+    # Every business with a category has found itself once.
+    per_shop = (
+        _find_competitors(shops, max_miles)
+        .groupBy("shop")
+        .agg(
+            (F.sum("found") - 1).alias("competitors"),
+            miles_of_chord(F.min("chord")).alias("nearest_miles"),
+        )
+    )
+    answers = shops.select(*alike, "shop").join(per_shop, "shop")
+    result = lookup(located, answers, alike).fillna({"competitors": 0})
+    return result.select("business_id", "competitors", "nearest_miles")
+
+
+def _find_competitors(shops: DataFrame, max_miles: float) -> DataFrame:
+    """Rows of a ``shop``, a number of businesses ``found`` in range, and the ``chord`` to another.
+
+    In crowded areas, a box that lies wholly in range is counted by its weight. It is then opened
+    only if it could hold the nearest competitor, by a probe that is marked as ``counted``.
+    """
     counted, in_range = F.col("counted"), F.col("far") <= chord(max_miles)
+    relevant = (F.col("near") <= chord(max_miles)) & _is_first_shared_category()
+    holds_another = (F.col("box_weight") > 1) | (F.col("near") > 0)
     tallies = []
 
     def open_undecided(probes: DataFrame, boxes: grid.Boxes) -> DataFrame:
-        relevant = (F.col("near") <= chord(max_miles)) & _is_first_shared_category()
-        holds_another = (F.col("box_weight") > 1) | (F.col("near") > 0)
         tally = materialize(
             boxes.meet(probes)
             .where(relevant)
@@ -107,24 +134,15 @@ def count_competitors(businesses: DataFrame, max_miles: float = 0.5) -> DataFram
 
     probes = _per_category(widen(shops)).withColumn("counted", F.lit(False))
     sites = grid.as_sites(_per_category(shops), ["category"])
-    pairs = grid.pairs_within(
-        probes, sites, max_miles, ["category"], open_undecided, box_by=["site_earlier"]
-    )
+    descent = grid.descend(probes, sites, max_miles, open_undecided, ["category"], ["site_earlier"])
+    pairs = descent.pairs().where(grid.is_within(max_miles) & _is_first_shared_category())
     is_another = (F.col("shop") != F.col("site_shop")) | (F.col("weight") > 1)
-    singly = pairs.where(_is_first_shared_category()).select(
+    one_by_one = pairs.select(
         "shop",
         F.when(~counted, F.col("site_weight")).alias("found"),
-        F.when(is_another, grid.miles_to_site()).alias("miles"),
+        F.when(is_another, grid.chord_to_site()).alias("chord"),
     )
-    # Every business with a category has found itself once.
-    per_shop = (
-        union_all([singly, *tallies])
-        .groupBy("shop")
-        .agg((F.sum("found") - 1).alias("competitors"), F.min("miles").alias("nearest_miles"))
-    )
-    answers = shops.select(*alike, "shop").join(per_shop, "shop")
-    result = lookup(located, answers, alike).fillna({"competitors": 0})
-    return result.select("business_id", "competitors", "nearest_miles")
+    return union_all([one_by_one, *tallies])
 
 
 def nearest_in_category(businesses: DataFrame, category: str, limit: int = 3) -> DataFrame:
@@ -133,31 +151,28 @@ def nearest_in_category(businesses: DataFrame, category: str, limit: int = 3) ->
     The search starts from the whole globe. Boxes that hold enough candidates bound how far the
     answer can be, and those beyond the tightest bound stay shut. Ties go to the lower id.
     """
-    columns = ["business_id", *_PLACE]
-    offering = grid.locate(businesses.where(F.array_contains("categories", category)).select(columns))
-    # At one place only the lowest ids can be chosen: as many as asked for, and the asker itself.
-    eligible = top_per_group(offering, _PLACE, ["business_id"], limit + 1).drop("place")
+    require_positive_int("limit", limit)
+    # One candidate may be the asking business itself.
+    enough = limit + 1
+    columns = ["business_id", *PLACE]
+    offering = businesses.where(F.array_contains("categories", category)).select(columns)
+    # At one and the same place, only the lowest ids can ever be chosen.
+    eligible = top_per_group(grid.locate(offering), PLACE, ["business_id"], enough).drop("place")
     sites = materialize(grid.as_sites(eligible.withColumn("weight", F.lit(1))))
-    tie_margin = 2 * chord(10**-MILE_DECIMALS)
-
-    def tighten(probes: DataFrame, met: DataFrame, bound: Column) -> DataFrame:
-        bounds = met.groupBy("business_id").agg((bound + tie_margin).alias("tighter"))
-        bounded = probes.join(bounds, "business_id", "left")
-        return bounded.withColumn("bound", F.least("bound", "tighter")).drop("tighter")
 
-    one_full_box = F.min(F.when(F.col("box_weight") > limit, F.col("far")))
-    by_boxes = F.least(one_full_box, _reach_of_several(F.col("far"), grid.BOX, limit + 1))
-    by_sites = _reach_of_several(grid.chord_to_site(), "site_business_id", limit + 1)
+    one_full_box = F.min(F.when(F.col("box_weight") >= enough, F.col("far")))
+    by_boxes = F.least(one_full_box, _reach_of_several(F.col("far"), grid.BOX, enough))
+    by_sites = _reach_of_several(grid.chord_to_site(), "site_business_id", enough)
 
     def open_within_bound(probes: DataFrame, boxes: grid.Boxes) -> DataFrame:
-        bounded = tighten(probes, boxes.meet(probes), by_boxes)
+        bounded = _tighten(probes, boxes.meet(probes), by_boxes)
         return boxes.meet(bounded).where(F.col("near") <= F.col("bound"))
 
     probes = grid.locate(widen(businesses.select(columns))).withColumn("bound", F.lit(math.inf))
-    visits, leaves = grid.descend(probes, sites, math.inf, opening_rule=open_within_bound)
+    descent = grid.descend(probes, sites, math.inf, open_within_bound)
     candidates = (
-        tighten(visits, visits.join(leaves, grid.CELL), by_sites)
-        .join(leaves, grid.CELL)
+        descent._replace(visits=_tighten(descent.visits, descent.pairs(), by_sites))
+        .pairs()
         .where(grid.chord_to_site() <= F.col("bound"))
         .where(F.col("business_id") != F.col("site_business_id"))
         .withColumns({"other_id": F.col("site_business_id"), "miles": grid.miles_to_site()})
@@ -167,15 +182,23 @@ def nearest_in_category(businesses: DataFrame, category: str, limit: int = 3) ->
     return nearest.select("business_id", "place", "other_id", "miles")
 
 
+def _tighten(probes: DataFrame, met: DataFrame, reach: Column) -> DataFrame:
+    """Lower each business's ``bound`` to an aggregate of what it met, leaving room for ties."""
+    tie_margin = 2 * chord(10**-MILE_DECIMALS)
+    bounds = met.groupBy("business_id").agg((reach + tie_margin).alias("tighter"))
+    bounded = probes.join(bounds, "business_id", "left")
+    return bounded.withColumn("bound", F.least("bound", "tighter")).drop("tighter")
+
+
 def _reach_of_several(distance: Column, identity: str, count: int) -> Column:
     """An aggregate: a distance within which ``count`` different things lie, or infinity.
 
-    Things are hashed into ``count`` classes, and it reaches the nearest of each. That is nearly as
+    Things are hashed into ``count`` lots, and it reaches the nearest of each. That is nearly as
     tight as the exact answer, which would take a sort of everything in sight.
     """
     lot = F.pmod(F.xxhash64(identity), count)
-    nearest = (F.min(F.when(lot == number, distance).otherwise(math.inf)) for number in range(count))
-    return F.greatest(*nearest)
+    in_lot = (F.when(lot == number, distance).otherwise(math.inf) for number in range(count))
+    return F.greatest(*map(F.min, in_lot))
 
 
 def _category_set() -> Column:

@@ -111,16 +111,19 @@ def top_movies_per_genre(
 def genre_pair_ratings(totals: DataFrame, links: DataFrame) -> DataFrame:
     """For each ordered pair of genres, count and rate the movies in both and in the first only.
 
-    Only overlaps are aggregated, from each movie's own few genres. A genre's overlap with itself
-    is its total, and "first only" is the total less the overlap.
+    Movies are first added up by their combination of genres, so overlaps are listed per
+    combination and not per movie. A genre's overlap with itself is its total, and "first only" is
+    the total less the overlap.
     """
-    per_movie = links.groupBy("movieid").agg(F.collect_list("genreid").alias("genres"))
+    genres = F.sort_array(F.collect_list("genreid")).alias("genres")
+    per_movie = links.groupBy("movieid").agg(genres).join(totals, "movieid", "left")
     overlaps = materialize(
-        per_movie.join(totals, "movieid", "left")
+        per_movie.groupBy("genres")
+        .agg(F.count("*").alias("movies"), *merged_totals())
         .withColumn("a_genreid", F.explode("genres"))
         .withColumn("b_genreid", F.explode("genres"))
         .groupBy("a_genreid", "b_genreid")
-        .agg(F.count("*").alias("movies"), *merged_totals())
+        .agg(F.sum("movies").alias("movies"), *merged_totals())
     )
     measures = ["movies", "rating_count", "rating_sum"]
     same_genre = F.col("a_genreid") == F.col("b_genreid")

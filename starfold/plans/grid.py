@@ -4,9 +4,10 @@
 ``site_``. A site lies in one cell, a probe visits the few cells within its reach, and an equi-join
 on the cell brings them together. Cubes have no seam at the 180th meridian and no pinch at a pole.
 
-In a crowded cell, meeting every site would be quadratic. Such a cell is cut into smaller ones, and
-probes first meet only the bounding *boxes* of those. A caller's rule settles what it can from the
-boxes and picks the few that must be opened, level by level, until no cell is crowded.
+Where many probes visit a cell of many sites, meeting them all would be quadratic. Such a *crowded*
+cell is cut into smaller ones, and probes first meet only the bounding *boxes* of those. A caller's
+rule settles what it can from the boxes and picks the few that must be opened, level by level,
+until no cell is crowded.
 """
 
 from __future__ import annotations
@@ -27,15 +28,15 @@ from starfold.functions.geo import (
     point,
     unit_vector,
 )
-from starfold.plans.joins import lookup, prefixed, union_all
+from starfold.plans.joins import lookup, prefixed, salted_join, union_all
 from starfold.plans.parallel import widen
 from starfold.plans.staging import materialize
 
 CELL = "_cell"
 BOX = "_box"
 
-# A cell with more sites than this is crowded, and is cut into this many parts along each axis.
-MAX_SITES_PER_CELL = 128
+# A cell is crowded if it has more sites and also more probes than this.
+CROWD_SIZE = 256
 CUTS_PER_AXIS = 8
 
 
@@ -48,13 +49,12 @@ class Boxes(NamedTuple):
     def meet(self, probes: DataFrame) -> DataFrame:
         """Join probes to the boxes in their cells.
 
-        Adds ``box_weight`` (the sum of ``site_weight``), and the chords ``near`` and ``far``
-        between which the distance to each of the box's sites is sure to lie.
+        Adds the ``BOX``, its ``box_weight`` (the sum of ``site_weight``), and the chords ``near``
+        and ``far`` between which the distance to each of its sites is sure to lie.
         """
-        below = [F.col(f"_low_{axis}") - F.col(axis) for axis in AXES]
-        above = [F.col(axis) - F.col(f"_high_{axis}") for axis in AXES]
-        near = length([F.greatest(*gaps, F.lit(0.0)) for gaps in zip(below, above)])
-        far = length([F.least(*gaps) for gaps in zip(below, above)])
+        gaps = [(_low(axis) - F.col(axis), F.col(axis) - _high(axis)) for axis in AXES]
+        near = length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps])
+        far = length([F.least(below, above) for below, above in gaps])
         chords = {"near": near - CHORD_TOLERANCE, "far": far + CHORD_TOLERANCE}
         return lookup(probes, self.rows, self.key, "inner").withColumns(chords)
 
@@ -63,6 +63,18 @@ class Boxes(NamedTuple):
 OpeningRule = Callable[[DataFrame, Boxes], DataFrame]
 
 
+class Descent(NamedTuple):
+    """Probes once per cell that they still visit, and sites with their cell. None is crowded."""
+
+    visits: DataFrame
+    sites: DataFrame
+    key: list[str]
+
+    def pairs(self) -> DataFrame:
+        """Join the two. One side of each cell is small, so the result is linear in their size."""
+        return self.visits.join(self.sites, self.key)
+
+
 def locate(rows: DataFrame) -> DataFrame:
     """Keep the rows with valid coordinates, spell equal places alike and add the unit vector."""
     latitude, longitude = point()
@@ -78,100 +90,112 @@ def as_sites(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def site_cell(side: float | Column) -> Column:
     """The cell that holds a site, on the grid of cubes with this side."""
-    return F.xxhash64(*(F.floor(F.col(f"site_{axis}") / side) for axis in AXES))
+    return F.xxhash64(*(F.floor((_site(axis) + 1) / side) for axis in AXES))
 
 
 def visit_cells(probes: DataFrame, reach: float | Column, side: float | Column) -> DataFrame:
     """One copy of each probe per ``CELL`` that lies within the chord ``reach`` of it."""
     steps = [f"_step_{axis}" for axis in AXES]
     for axis, step in zip(AXES, steps):
-        first = F.floor(F.greatest(F.col(axis) - reach, F.lit(-1.0)) / side)
-        last = F.floor(F.least(F.col(axis) + reach, F.lit(1.0)) / side)
+        from_corner = F.col(axis) + 1
+        first = F.floor(F.greatest(from_corner - reach, F.lit(0.0)) / side)
+        last = F.floor(F.least(from_corner + reach, F.lit(2.0)) / side)
         probes = probes.withColumn(step, F.explode(F.sequence(first, last)))
     return probes.withColumn(CELL, F.xxhash64(*steps)).drop(*steps)
 
 
 def chord_to_site() -> Column:
-    """The straight distance from probe to site: a test that needs no trigonometry."""
-    return length([F.col(axis) - F.col(f"site_{axis}") for axis in AXES])
+    """The straight distance from probe to site, which needs no trigonometry."""
+    return length([F.col(axis) - _site(axis) for axis in AXES])
 
 
 def miles_to_site() -> Column:
+    """The great-circle distance from probe to site."""
     return miles_between(point(), point("site_"))
 
 
-def pairs_within(
-    probes: DataFrame,
-    sites: DataFrame,
-    max_miles: float,
-    scope: Sequence[str] = (),
-    opening_rule: OpeningRule | None = None,
-    box_by: Sequence[str] = (),
-) -> DataFrame:
-    """Join probes to the sites at most ``max_miles`` away that agree on ``scope``.
-
-    Without an ``opening_rule`` every such pair is returned. With one, sites in crowded cells are
-    returned only for the boxes it opens.
-    """
-    visits, leaves = descend(probes, sites, max_miles, scope, opening_rule, box_by)
+def is_within(max_miles: float) -> Column:
+    """Whether the site is at most this far. The chord decides all but the closest calls."""
     distance, limit = chord_to_site(), chord(max_miles)
-    # The chord decides all but the closest calls, which are left to the haversine formula.
     close_call = (distance <= limit + CHORD_TOLERANCE) & (miles_to_site() <= max_miles)
-    return visits.join(leaves, [*scope, CELL]).where((distance < limit - CHORD_TOLERANCE) | close_call)
+    return (distance < limit - CHORD_TOLERANCE) | close_call
+
+
+def pairs_within(
+    probes: DataFrame, sites: DataFrame, max_miles: float, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Every pair of a probe and a site at most ``max_miles`` apart that agree on ``scope``."""
+    visits, placed = _first_level(probes, sites, max_miles)
+    return salted_join(visits, placed, [*scope, CELL]).where(is_within(max_miles))
 
 
 def descend(
     probes: DataFrame,
     sites: DataFrame,
     max_miles: float,
+    opening_rule: OpeningRule,
     scope: Sequence[str] = (),
-    opening_rule: OpeningRule | None = None,
     box_by: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Return the probes once per ``CELL`` that they visit, and the sites with their ``CELL``.
+) -> Descent:
+    """Lead probes to the sites within ``max_miles``, except those in boxes that stay shut.
 
-    Given an ``opening_rule``, none of these cells is crowded. Sites that differ in ``box_by``
-    never share a box.
+    Probes and sites must agree on ``scope``. Sites that differ in ``box_by`` never share a box.
     """
+    key = [*scope, CELL]
+    visits, sites = _first_level(probes, sites, max_miles)
+    all_visits, settled_sites = [visits], []
+    while not (crowded := _crowded_cells(visits, sites, key)).isEmpty():
+        settled_sites.append(lookup(sites, crowded, key, "left_anti"))
+        inside = lookup(sites, crowded, key, "inner")
+        boxed = materialize(inside.select(*sites.columns, _box_of_site(box_by)))
+        weight = F.sum("site_weight").alias("box_weight")
+        boxes = materialize(boxed.groupBy(*key, BOX, *box_by).agg(weight, *_bounds()))
+        opened = opening_rule(visits, Boxes(boxes, key))
+        visits = widen(materialize(_step_into_box(opened).select(visits.columns)))
+        sites = _step_into_box(boxed)
+        all_visits.append(visits)
+    return Descent(union_all(all_visits), union_all([*settled_sites, sites]), key)
+
+
+def _first_level(
+    probes: DataFrame, sites: DataFrame, max_miles: float
+) -> tuple[DataFrame, DataFrame]:
     reach = chord(max_miles) + CHORD_TOLERANCE
-    side, key = min(2 * reach, 2.0), [*scope, CELL]
-    probes = visit_cells(probes, reach, side)
-    sites = sites.withColumn(CELL, site_cell(side))
-    visits, leaves = [], []
-    while opening_rule and not (crowded := _crowded_cells(sites, key)).isEmpty():
-        visits.append(probes)
-        leaves.append(lookup(sites, crowded, key, "left_anti"))
-        sites = materialize(lookup(sites, crowded, key, "inner").select(*sites.columns, _part(box_by)))
-        opened = opening_rule(probes, _boxes(sites, key, box_by))
-        probes = widen(materialize(_step_into_part(opened).select(probes.columns)))
-        sites = _step_into_part(sites)
-    return union_all([*visits, probes]), union_all([*leaves, sites])
-
-
-def _crowded_cells(sites: DataFrame, key: list[str]) -> DataFrame:
-    """Cells with too many sites and the box around those, unless no cut could separate them."""
-    extent = F.greatest(*(F.col(f"_high_{axis}") - F.col(f"_low_{axis}") for axis in AXES))
-    cells = sites.groupBy(key).agg(F.count("*").alias("_sites"), *_bounds())
-    crowded = (F.col("_sites") > MAX_SITES_PER_CELL) & (F.col("_extent") > CHORD_TOLERANCE)
-    return materialize(cells.withColumn("_extent", extent).where(crowded))
-
-
-def _part(box_by: Sequence[str]) -> Column:
-    """A site's part of its crowded cell. Only the occupied box is cut, so no level is wasted."""
-    width = F.col("_extent") / CUTS_PER_AXIS
-    steps = (F.floor((F.col(f"site_{axis}") - F.col(f"_low_{axis}")) / width) for axis in AXES)
+    return visit_cells(probes, reach, 2 * reach), sites.withColumn(CELL, site_cell(2 * reach))
+
+
+def _crowded_cells(visits: DataFrame, sites: DataFrame, key: list[str]) -> DataFrame:
+    """Crowded cells with the box around their sites, unless no cut could separate those."""
+    site_count = F.count("site_x")
+    fewer = F.least(site_count, F.count("*") - site_count).alias("_fewer")
+    cells = union_all([sites, visits.select(key)]).groupBy(key).agg(fewer, *_bounds())
+    extent = F.greatest(*(_high(axis) - _low(axis) for axis in AXES))
+    crowded = cells.where((F.col("_fewer") > CROWD_SIZE) & (extent > CHORD_TOLERANCE))
+    return materialize(crowded.withColumn("_box_side", extent / CUTS_PER_AXIS))
+
+
+def _box_of_site(box_by: Sequence[str]) -> Column:
+    """Only the occupied part of a crowded cell is cut, so no level is spent on empty space."""
+    steps = (F.floor((_site(axis) - _low(axis)) / F.col("_box_side")) for axis in AXES)
     return F.xxhash64(CELL, *steps, *box_by).alias(BOX)
 
 
+def _step_into_box(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(CELL, F.col(BOX)).drop(BOX)
+
+
 def _bounds() -> list[Column]:
-    lows = [F.min(f"site_{axis}").alias(f"_low_{axis}") for axis in AXES]
-    return lows + [F.max(f"site_{axis}").alias(f"_high_{axis}") for axis in AXES]
+    lows = [F.min(_site(axis)).alias(f"_low_{axis}") for axis in AXES]
+    return lows + [F.max(_site(axis)).alias(f"_high_{axis}") for axis in AXES]
 
 
-def _boxes(sites: DataFrame, key: list[str], box_by: Sequence[str]) -> Boxes:
-    weight = F.sum("site_weight").alias("box_weight")
-    return Boxes(materialize(sites.groupBy(*key, BOX, *box_by).agg(weight, *_bounds())), key)
+def _site(axis: str) -> Column:
+    return F.col(f"site_{axis}")
 
 
-def _step_into_part(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(CELL, F.col(BOX)).drop(BOX)
+def _low(axis: str) -> Column:
+    return F.col(f"_low_{axis}")
+
+
+def _high(axis: str) -> Column:
+    return F.col(f"_high_{axis}")

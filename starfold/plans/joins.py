@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from starfold.plans.staging import materialize
+
+ROWS_PER_LANE = 2000
+
 
 def lookup(
     rows: DataFrame,
@@ -35,6 +39,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution goes by the bytes that enter a task, and misses keys whose output explodes.
+    So the right rows of such a key are dealt over lanes, the left ones are copied to each lane,
+    and that part of the join gets a fixed number of tasks.
+    """
+    lanes = F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes")
+    wide = materialize(right.groupBy(*on).agg(lanes).where(F.col("_lanes") > 1))
+    if wide.isEmpty():
+        return left.join(right, list(on))
+    ordinary = left.join(lookup(right, wide, on, "left_anti"), list(on))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = lookup(rows, wide, on, "inner").select(*rows.columns, lane.alias("_lane"))
+        return salted.repartition(tasks, *on, "_lane")
+
+    copied = in_lanes(left, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    dealt = in_lanes(right, F.pmod(F.xxhash64(*right.columns), "_lanes"))
+    return ordinary.unionByName(copied.join(dealt, [*on, "_lane"]).drop("_lane"))
+
+
 def mark_present(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str
 ) -> DataFrame:

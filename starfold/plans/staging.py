@@ -64,7 +64,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    # Plain encoding is faster to write, and keeps the size on disk close to that in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfold.jobs.directory import export_city, export_nearby, upsert_businesses
 from starfold.jobs.reports import publish_report
-from starfold.operators import directory, proximity, territories
+from starfold.operators import directory, proximity
+from starfold.operators.districts import find_districts
+from starfold.operators.hubs import place_hubs
 from starfold.plans.staging import scratch_folder
 from starfold.queries.common import (
     FOOD_SEARCH,
@@ -182,7 +184,7 @@ QUALIFY place <= 3
 
 def business_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the connected areas in which businesses stand densely together."""
-    return territories.find_districts(read_table(spark, data_dir, "businesses"))
+    return find_districts(read_table(spark, data_dir, "businesses"))
 
 
 BUSINESS_DISTRICTS_SQL = f"""
@@ -203,7 +205,7 @@ LEFT JOIN (SELECT business_id, min(origin) AS district_id FROM reached GROUP BY
 
 def business_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place up to four service hubs per state, store their places, and assign each business."""
-    hubs = territories.place_hubs(read_table(spark, data_dir, "businesses"))
+    hubs = place_hubs(read_table(spark, data_dir, "businesses"))
     publish_report(scratch_database(spark), "hubs", hubs.places)
     return hubs.members
 

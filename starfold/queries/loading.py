@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,30 +78,33 @@ HAVING bool_and(v IS NULL OR field = 'text' OR regexp_full_match(v, '-?\d{1,18}'
                 OR (field = 'rating' AND regexp_full_match(v, '-?\d{1,18}\.\d+')))
 """
 
-_JUDGED_LINES = f"""
-parsed AS ({LOAD_DELIMITED_SQL}),
-checked AS (
-    SELECT *, CASE
-        WHEN list_count([userid, movieid, tagid, genreid])
-             < CASE file_name WHEN 'tags' THEN 3 WHEN 'ratings' THEN 2 WHEN 'hasagenre' THEN 2 ELSE 1 END
-            THEN 'null_key'
-        WHEN file_name <> 'movies' AND length(text_value) > if(file_name = 'taginfo', 255, 20)
-            THEN 'too_long'
-        WHEN NOT ({VALID} AND {TIMELY}) THEN 'out_of_range' END AS fault
-    FROM parsed),
-sound AS (SELECT * FROM checked WHERE fault IS NULL),
-linked AS (
-    SELECT * REPLACE (coalesce(fault, CASE WHEN
-           (userid IS NOT NULL AND userid NOT IN (SELECT userid FROM sound WHERE file_name = 'users'))
-        OR (movieid IS NOT NULL AND movieid NOT IN (SELECT movieid FROM sound WHERE file_name = 'movies'))
-        OR (tagid IS NOT NULL AND tagid NOT IN (SELECT tagid FROM sound WHERE file_name = 'taginfo'))
-        OR (genreid IS NOT NULL AND genreid NOT IN (SELECT genreid FROM sound WHERE file_name = 'genres'))
-        THEN 'orphan' END) AS fault)
-    FROM checked),
-judged AS (
-    SELECT *, coalesce(fault, if(line_no = min(line_no) OVER same_key, 'loaded', 'duplicate_key')) AS verdict
-    FROM linked WINDOW same_key AS (PARTITION BY file_name, fault, userid, movieid, tagid, genreid))
-"""
+
+def _judged_sql(parsed: str) -> str:
+    """Common table expressions that end in ``judged``: each parsed line with its verdict."""
+    parents = {"userid": "users", "movieid": "movies", "tagid": "taginfo", "genreid": "genres"}
+    is_orphan = " OR ".join(
+        f"({key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM sound WHERE file_name = '{name}'))"
+        for key, name in parents.items()
+    )
+    return f"""
+    checked AS MATERIALIZED (
+        SELECT *, CASE
+            WHEN list_count([userid, movieid, tagid, genreid]) < CASE file_name
+                WHEN 'tags' THEN 3 WHEN 'ratings' THEN 2 WHEN 'hasagenre' THEN 2 ELSE 1 END
+                THEN 'null_key'
+            WHEN file_name <> 'movies' AND length(text_value) > if(file_name = 'taginfo', 255, 20)
+                THEN 'too_long'
+            WHEN NOT ({VALID} AND {TIMELY}) THEN 'out_of_range' END AS fault
+        FROM ({parsed})),
+    sound AS (SELECT * FROM checked WHERE fault IS NULL),
+    linked AS (
+        SELECT * REPLACE (coalesce(fault, CASE WHEN {is_orphan} THEN 'orphan' END) AS fault)
+        FROM checked),
+    judged AS (
+        SELECT *, coalesce(
+            fault, if(line_no = min(line_no) OVER same_key, 'loaded', 'duplicate_key')) AS verdict
+        FROM linked
+        WINDOW same_key AS (PARTITION BY file_name, fault, userid, movieid, tagid, genreid))"""
 
 
 def movie_db_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def movie_db_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVIE_DB_LOAD_SQL = f"""
-WITH {_JUDGED_LINES}
+WITH {_judged_sql(LOAD_DELIMITED_SQL)}
 SELECT line_no, file_name, coalesce(verdict, 'malformed') AS verdict
 FROM dump_lines LEFT JOIN judged USING (line_no, file_name)
 WHERE file_name IN ('users', 'movies', 'taginfo', 'genres', 'ratings', 'tags', 'hasagenre')
@@ -152,7 +157,8 @@ def movie_db_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVIE_DB_LOAD_AND_REPORT_SQL = f"""
-WITH {_JUDGED_LINES}, loaded AS (SELECT * FROM judged WHERE verdict = 'loaded')
+WITH {_judged_sql(LOAD_DELIMITED_SQL)},
+loaded AS (SELECT * FROM judged WHERE verdict = 'loaded')
 SELECT g.genreid, g.text_value AS name, count(DISTINCT h.movieid) AS moviecount,
        count(r.rating) AS rating_count, avg(r.rating) AS rating
 FROM loaded g
@@ -162,6 +168,32 @@ GROUP BY ALL
 """
 
 
+def movie_db_dump_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the seven tables as text, restore them under the rules, and count the verdicts."""
+    files = scratch_folder(spark, "dump")
+    movie_db.dump(spark, partial(read_table, spark, data_dir), files)
+    log = movie_db.load(spark, files, scratch_folder(spark, "database"), NOW).read("load_log")
+    return log.groupBy("file_name", "verdict").agg(F.count("*").alias("line_count"))
+
+
+_ALL_TABLES = """
+SELECT row_number() OVER () AS line_no, * FROM (
+    SELECT 'users' AS file_name, userid, rtrim(name, ' ') AS text_value FROM users
+    UNION ALL BY NAME SELECT 'movies' AS file_name, movieid FROM movies
+    UNION ALL BY NAME
+    SELECT 'taginfo' AS file_name, tagid, rtrim(content, ' ') AS text_value FROM taginfo
+    UNION ALL BY NAME
+    SELECT 'genres' AS file_name, genreid, rtrim(name, ' ') AS text_value FROM genres
+    UNION ALL BY NAME SELECT 'ratings' AS file_name, * FROM ratings
+    UNION ALL BY NAME SELECT 'tags' AS file_name, * FROM tags
+    UNION ALL BY NAME SELECT 'hasagenre' AS file_name, * FROM hasagenre)"""
+
+MOVIE_DB_DUMP_AND_RESTORE_SQL = f"""
+WITH {_judged_sql(_ALL_TABLES)}
+SELECT file_name, verdict, count(*) AS line_count FROM judged GROUP BY ALL
+"""
+
+
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every business document into typed columns, and flag the unreadable ones."""
     return parse_businesses(read_table(spark, data_dir, "business_docs")).drop("doc")

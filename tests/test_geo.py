@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from starfold.functions.geo import EARTH_RADIUS_MILES
 from starfold.operators.directory import miles_from
 from starfold.operators.proximity import answer_searches, count_competitors
-from starfold.operators.territories import place_hubs
-from starfold.plans import grid
+from starfold.operators.hubs import place_hubs
+from starfold.plans import grid, joins
 from starfold.queries.catalogue import all_queries
 from starfold.schema import BUSINESSES
 from starfold.sources.tables import read_table
@@ -68,21 +68,22 @@ def crowded_dir(tmp_path_factory):
     "name", ["nearby_competitors", "nearest_in_category", "business_districts", "duplicate_listings"]
 )
 def test_cutting_up_crowded_cells_changes_no_result(spark, crowded_dir, monkeypatch, name):
-    monkeypatch.setattr(grid, "MAX_SITES_PER_CELL", 24)
+    monkeypatch.setattr(grid, "CROWD_SIZE", 24)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 24)
     query = all_queries()[name]
     expected = duckdb_over(crowded_dir).execute(query.sql).fetchall()
     assert_same_rows(query.run(spark, crowded_dir), expected)
 
 
 def test_a_crowd_is_counted_without_meeting_pair_by_pair(spark, monkeypatch):
-    pairs_within, pair_counts = grid.pairs_within, []
+    descend, pair_counts = grid.descend, []
 
     def counting(*args, **kwargs):
-        pairs = pairs_within(*args, **kwargs)
-        pair_counts.append(pairs.count())
-        return pairs
+        descent = descend(*args, **kwargs)
+        pair_counts.append(descent.pairs().count())
+        return descent
 
-    monkeypatch.setattr(grid, "pairs_within", counting)
+    monkeypatch.setattr(grid, "descend", counting)
     draw, size = random.Random(4), 5000
     shops = [shop(n, 45 + draw.random() / 500, 9 + draw.random() / 500) for n in range(size)]
     counted = count_competitors(spark.createDataFrame(shops, BUSINESSES))
