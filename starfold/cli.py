@@ -16,7 +16,7 @@ from starfold.functions.ratings import RATING_ORDER
 from starfold.jobs import directory, exports, layouts, movie_db, ratings, reports
 from starfold.operators.directory import NearbySearch
 from starfold.operators.partitioning import EqualRanges, RoundRobin
-from starfold.operators.splits import FOLDS
+from starfold.operators.splits import FOLDS, HOLDOUTS
 from starfold.plans.staging import scratch_scope
 from starfold.queries.catalogue import all_queries
 from starfold.schema import RATING_REQUESTS
@@ -73,16 +73,25 @@ def insert(spark: SparkSession, args: Namespace) -> None:
         ratings.insert_requests(change, requests, args.table)
 
 
+def rate(spark: SparkSession, args: Namespace) -> None:
+    """Append a single rating to a base table and all its layouts."""
+    now = int(time.time())
+    with Database(spark, args.database).change() as change:
+        ratings.insert_rating(change, args.userid, args.movieid, args.rating, now, args.table)
+
+
 def find_ratings(spark: SparkSession, args: Namespace) -> None:
     """Export the ratings in a range, or equal to one value, from all layouts."""
     high = args.low if args.high is None else args.high
-    found = ratings.query_range(Database(spark, args.database).snapshot(), args.low, high, args.table)
+    stored = Database(spark, args.database).snapshot()
+    found = ratings.query_range(stored, args.low, high, args.table)
     exports.export_table(found, args.output)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export a stored table as delimited text."""
-    exports.export_table(Database(spark, args.database).read(args.table), args.output, args.delimiter)
+    rows = Database(spark, args.database).read(args.table)
+    exports.export_table(rows, args.output, args.delimiter)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -95,8 +104,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def split(spark: SparkSession, args: Namespace) -> None:
     """Split a ratings file into train and test sets."""
+    holdouts = {name: (int(start), int(stop)) for name, start, stop in args.holdout}
     result = exports.split_ratings_file(
-        spark, args.file, args.output, args.folds, max_test=args.max_test
+        spark, args.file, args.output, args.folds, holdouts or HOLDOUTS, args.max_test
     )
     for name, lines in result.line_counts.items():
         print(f"{name}\t{lines}")
@@ -136,12 +146,12 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         for name in positional:
             added.add_argument(name)
-        if run in (load_ratings, partition, insert, find_ratings):
+        if run in (load_ratings, partition, insert, rate, find_ratings):
             added.add_argument("--table", default=ratings.BASE_TABLE, help="name of the base table")
         return added
 
     options = command(load_movie_db, "folder", "database")
-    options.add_argument("--now", type=int, help="latest valid time in epoch seconds (default: clock)")
+    options.add_argument("--now", type=int, help="latest valid epoch second (default: the clock)")
     options.add_argument("--strict", action="store_true", help="load each file whole or not at all")
 
     options = command(report, "database")
@@ -156,7 +166,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("partitions", type=int)
 
     options = command(insert, "database", "requests")
-    options.add_argument("--every", help="keep watching the folder at this interval, e.g. '1 minute'")
+    options.add_argument("--every", help="keep polling the folder this often, e.g. '1 minute'")
+
+    options = command(rate, "database")
+    for name, kind in (("userid", int), ("movieid", int), ("rating", float)):
+        options.add_argument(name, type=kind)
 
     options = command(find_ratings, "database", "output")
     options.add_argument("low", type=float)
@@ -168,6 +182,9 @@ def build_parser() -> ArgumentParser:
 
     options = command(split, "file", "output")
     options.add_argument("--folds", type=int, default=FOLDS)
+    options.add_argument(
+        "--holdout", nargs=3, action="append", default=[], metavar=("NAME", "START", "STOP")
+    )
     options.add_argument("--max-test", type=int, default=0, help="most lines per holdout test set")
 
     command(find_city, "collection", "output", "city")

@@ -8,10 +8,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FAIL_FAST = {"mode": "FAILFAST"}
+
 
 def array_literal(values: Sequence, element_type: str) -> Column:
     """Return a constant array in one call to the JVM, where ``lit`` needs one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>", _FAIL_FAST)
 
 
 def literal_table(

@@ -47,7 +47,8 @@ def upsert_businesses(database: Database, documents: DataFrame) -> DataFrame:
     Documents of this merge that name no business are kept in ``document_quarantine``.
     """
     usable = F.col("business_id").isNotNull()
-    parsed = materialize(parse_businesses(documents).withColumn("doc", F.when(~usable, F.col("doc"))))
+    raw_if_unusable = F.when(~usable, F.col("doc"))
+    parsed = materialize(parse_businesses(documents).withColumn("doc", raw_if_unusable))
     with database.change() as change:
         results = [
             merge_documents(change.read("businesses"), parsed.where(usable)),

@@ -38,7 +38,7 @@ class FileOutcome(NamedTuple):
     first_bad_line: int | None = None
 
 
-_OUTCOME_COLUMNS = dict(zip(FileOutcome._fields, ["string", "string", "bigint", "bigint", "bigint"]))
+_OUTCOME_COLUMNS = dict(zip(FileOutcome._fields, ["string"] * 2 + ["bigint"] * 3))
 
 
 def parse_files(
@@ -171,7 +171,8 @@ def admit_requests(database: Database, requests: DataFrame) -> DataFrame:
         )
         change.append("ratings", inserted.select(*RATINGS.columns))
         change.append("request_quarantine", rejected)
-        change.append("admissions", Files.union([inserted, rejected]).select("insert_id", "verdict"))
+        everything = Files.union([inserted, rejected])
+        change.append("admissions", everything.select("insert_id", "verdict"))
     return change.read("admissions")
 
 

@@ -24,9 +24,11 @@ from starfold.operators.partitioning import (
     RoundRobin,
     Scheme,
 )
+from starfold.operators.quality import with_default_time
 from starfold.operators.requests import stamp_missing_times, usable_requests
 from starfold.plans.joins import union_all, union_labelled
 from starfold.plans.parallel import map_concurrently
+from starfold.schema import MAX_RATING, MIN_RATING
 from starfold.sources.database import Change, Database, Files, Snapshot
 from starfold.sources.delimited import parse_ratings
 from starfold.sources.lines import read_lines
@@ -95,7 +97,7 @@ def partition_base(
 def adopt_uneven_layout(
     change: Change, placed: DataFrame, partitions: int, table: str = BASE_TABLE
 ) -> str:
-    """Store rows that bring their own ``part_id`` as a layout that inserts even out; give its name."""
+    """Store rows with their own ``part_id`` as a layout that inserts even out. Returns its name."""
     name = f"{table}_{_KINDS[LeastLoaded]}"
     layouts.adopt_layout(change, name, placed, partitions)
     return name
@@ -119,8 +121,23 @@ def insert_requests(change: Change, requests: DataFrame, table: str = BASE_TABLE
 
 def append_requests(change: Change, accepted: DataFrame, table: str = BASE_TABLE) -> None:
     """Append requests, in ``insert_id`` order, to the base table and to each of its layouts."""
+    _append(change, stamp_missing_times(accepted), table)
+
+
+def insert_rating(
+    change: Change, userid: int, movieid: int, rating: float, now: int, table: str = BASE_TABLE
+) -> None:
+    """Append one rating, made at ``now``, to the base table and to each of its layouts."""
+    if not MIN_RATING <= rating <= MAX_RATING:
+        raise ValueError(f"{rating} is not a rating from {MIN_RATING} to {MAX_RATING}")
+    columns = {"insert_id": "bigint", "userid": "bigint", "movieid": "bigint", "rating": "double"}
+    row = literal_table(change.spark, [(None, userid, movieid, rating)], columns)
+    _append(change, with_default_time(row, now), table)
+
+
+def _append(change: Change, rows: DataFrame, table: str) -> None:
     times = ["ts"] if "ts" in change.read(table).columns else []
-    written = change.write(stamp_missing_times(accepted).select("insert_id", *VALUES, *times))
+    written = change.write(rows.select("insert_id", *VALUES, *times))
     change.append(table, written)
     change.append(f"{table}_insert_ids", written.select("insert_id"))
 
@@ -151,7 +168,8 @@ def query_point(snapshot: Snapshot, value: float, table: str = BASE_TABLE) -> Da
 def summarize_layouts(change: Change, table: str = BASE_TABLE) -> DataFrame:
     """Profile every partition of every layout, and save that as ``<table>_partitions``."""
     stored = _require_layouts(change, table).items()
-    summary = union_labelled({kind: layouts.summarize(change, name) for kind, name in stored}, "layout")
+    summaries = {kind: layouts.summarize(change, name) for kind, name in stored}
+    summary = union_labelled(summaries, "layout")
     renamed = {"lower_bound": "min_rating", "upper_bound": "max_rating"}
     change.replace(f"{table}_partitions", summary.withColumnsRenamed(renamed))
     return change.read(f"{table}_partitions")
@@ -209,7 +227,13 @@ def load_and_insert(
 
 
 def load_query_and_export(
-    spark: SparkSession, path: str, output: str, partitions: int, low: float, high: float, value: float
+    spark: SparkSession,
+    path: str,
+    output: str,
+    partitions: int,
+    low: float,
+    high: float,
+    value: float,
 ) -> dict[str, DataFrame]:
     """Turn a ratings file into both layouts, and export a range and a point query from them.
 

@@ -53,7 +53,7 @@ def find_districts(
 
 
 def _classify_places(located: DataFrame, max_miles: float, min_neighbours: int) -> DataFrame:
-    """One row per distinct place, named after its lowest business, with ``block`` and ``is_core``."""
+    """Each distinct ``place``, named after its lowest business, with ``block`` and ``is_core``."""
     side = (chord(max_miles) - CHORD_TOLERANCE) / math.sqrt(3)
     places = materialize(
         located.groupBy(*PLACE, *AXES)

@@ -34,9 +34,10 @@ def usable_requests(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests.where(usable_rating()))
 
 
-def stamp_missing_times(requests: DataFrame) -> DataFrame:
+def stamp_missing_times(requests: DataFrame, where: Column | bool = True) -> DataFrame:
     """Give requests that left ``ts`` out their arrival time. An explicit null stays null."""
-    return requests.withColumn("ts", F.when(F.col("ts_sent"), F.col("ts")).otherwise(arrival_time()))
+    left_out = ~F.col("ts_sent") & where
+    return requests.withColumn("ts", F.when(left_out, arrival_time()).otherwise(F.col("ts")))
 
 
 def validate(requests: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.errors import require_positive_int
-from starfold.functions.ratings import merged_totals
+from starfold.functions.ratings import mean_rating, merged_totals
 
 MAX_PAUSE_SECONDS = 1800
 
@@ -34,7 +34,7 @@ def merge_sessions(sessions: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> D
     reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     marked = stretches.withColumn("_after_pause", F.col("first_ts") - reached > max_pause)
     numbered = marked.withColumn("_session", F.count_if("_after_pause").over(in_time))
-    return _combine(numbered, F.col("_session"))
+    return _combine(numbered, F.col("_session")).withColumn("average", mean_rating())
 
 
 def _combine(sessions: DataFrame, together: Column) -> DataFrame:

@@ -38,7 +38,8 @@ def similar_users(
     seen = materialize(viewings(ratings))
     sizes = seen.groupBy("userid").agg(F.count("*").alias("size"))
     active = materialize(lookup(seen, sizes.where(F.col("size") >= min_movies), "userid", "inner"))
-    pairs = _candidates(active, min_similarity, min(_WITNESSES, max(int(min_similarity * min_movies), 1)))
+    fewest_common = max(int(min_similarity * min_movies), 1)
+    pairs = _candidates(active, min_similarity, min(_WITNESSES, fewest_common))
 
     movies = active.select("userid", "movieid")
     common = F.col("common_movies")
@@ -67,8 +68,9 @@ def _candidates(active: DataFrame, min_similarity: float, witnesses: int) -> Dat
 
     audiences = active.groupBy("movieid").agg(F.count("*").alias("audience"))
     listed, sizes = lookup(active, audiences, "movieid"), active.groupBy("userid").count()
+    rarest_first = ["audience", "movieid"]
     early = materialize(
-        with_running_sums(listed, ["userid"], ["audience", "movieid"], {"position": F.lit(1)}, sizes)
+        with_running_sums(listed, ["userid"], rarest_first, {"position": F.lit(1)}, sizes)
         .where(leaves_room("", min_similarity * size) & (F.col("audience") > 1))
         .select("userid", "movieid", "size", "position", "audience")
     )

@@ -23,9 +23,9 @@ BATCHES_IN_MEMORY = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For two columns of integer ids: each linked ``node``, its ``component`` and that one's ``size``.
+    """Each linked ``node`` with its ``component``, named after the lowest node, and its ``size``.
 
-    A component is named after its lowest node. Nodes without an edge to another are left out.
+    ``edges`` has two columns of integer ids. Nodes without an edge to another are left out.
     """
     edges = _simple_graph(edges)
     contractions = []

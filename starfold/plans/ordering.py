@@ -63,7 +63,8 @@ def with_ordinal(rows: DataFrame, order: Sequence[str], name: str = "ordinal") -
 def row_reaching(rows: DataFrame, order: Sequence[str], amount: Column, target: int) -> Row | None:
     """The row at which the running sum of a non-negative amount reaches a positive ``target``.
 
-    Its field ``needed`` says how much of its own amount that takes. ``None`` if the sum falls short.
+    Its field ``needed`` is the part of its own amount that this takes. Gives ``None`` if the sum
+    falls short.
     """
     sliced = sort_into_slices(rows, order)
     starts = _slice_starts(sliced, amount)
@@ -98,7 +99,8 @@ def with_running_sums(
         return rows.withColumns(plain_sums)
     ordinary, crowded = _separate(rows, hot)
     sliced = sort_into_slices(crowded, [*group, *order])
-    return ordinary.withColumns(plain_sums).unionByName(_sum_across_slices(sliced, group, [*amounts]))
+    carried = _sum_across_slices(sliced, group, list(amounts))
+    return ordinary.withColumns(plain_sums).unionByName(carried)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
@@ -150,5 +152,5 @@ def _sum_across_slices(sliced: DataFrame, group: Sequence[str], names: Sequence[
     totals = sliced.groupBy(SLICE, *group).agg(*(F.sum(name).alias(name) for name in names))
     joined = lookup(sliced, totals.select(SLICE, *group, carry), [SLICE, *group], null_safe=True)
     in_slice = _so_far([SLICE, *group], [INDEX])
-    sums = {name: F.sum(name).over(in_slice) + F.zeroifnull(F.col("_carry")[name]) for name in names}
+    sums = {name: F.sum(name).over(in_slice) + F.zeroifnull(f"_carry.{name}") for name in names}
     return joined.withColumns(sums).drop("_carry", SLICE, INDEX)

@@ -11,7 +11,8 @@ from starfold.sources.tables import read_table
 
 _LIKES = f"""(
     SELECT *, count(*) OVER (PARTITION BY movieid) AS likers
-    FROM (SELECT DISTINCT userid, movieid FROM ratings WHERE {HAS_IDS} AND rating BETWEEN 4 AND 5))"""
+    FROM (SELECT DISTINCT userid, movieid FROM ratings
+          WHERE {HAS_IDS} AND rating BETWEEN 4 AND 5))"""
 
 
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def _walk_sql(step: int) -> str:
     return f"""
     scores{step + 1} AS (
         SELECT movieid, likers, start, 0.15 * start + 0.85 * sum(returned) AS score
-        FROM (SELECT movieid, likers, start, avg(score / likers) OVER (PARTITION BY userid) AS returned
+        FROM (SELECT movieid, likers, start,
+                     avg(score / likers) OVER (PARTITION BY userid) AS returned
               FROM likes JOIN scores{step} USING (movieid, likers))
         GROUP BY movieid, likers, start)"""
 

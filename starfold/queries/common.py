@@ -27,7 +27,7 @@ def scratch_database(spark: SparkSession) -> Database:
 
 
 def database_of(spark: SparkSession, data_dir: str, *names: str) -> Database:
-    """A new database that starts with some input tables. It shares their files and never alters them."""
+    """A new database that starts with some input tables, whose files it shares but never alters."""
     database = scratch_database(spark)
     with database.change() as change:
         for name in names:
@@ -63,7 +63,8 @@ LINKS = """(
     WHERE movieid IS NOT NULL)"""
 USABLE_RATINGS = f"(SELECT * FROM ratings WHERE {HAS_IDS} AND {VALID})"
 USABLE_REQUESTS = f"(SELECT DISTINCT * FROM rating_inserts WHERE {HAS_IDS} AND {VALID})"
-NUMBERED_RATINGS = f"(SELECT *, row_number() OVER (ORDER BY {IN_ORDER}) - 1 AS ordinal FROM ratings)"
+NUMBERED_RATINGS = f"""(
+    SELECT *, row_number() OVER (ORDER BY {IN_ORDER}) - 1 AS ordinal FROM ratings)"""
 VIEWINGS = f"(SELECT DISTINCT userid, movieid FROM ratings WHERE {HAS_IDS})"
 
 
@@ -87,7 +88,7 @@ PARSED_DOCUMENTS = f"""(
              THEN j ->> '$.categories[*]' END AS categories
     FROM (
         SELECT doc_id,
-               CASE WHEN json_valid(doc) THEN CASE WHEN json_type(doc) = 'OBJECT' THEN doc END END AS j
+               CASE WHEN json_valid(doc) THEN if(json_type(doc) = 'OBJECT', doc, NULL) END AS j
         FROM business_docs))"""
 
 
@@ -95,10 +96,12 @@ def miles_sql(lat1: object, lon1: object, lat2: object, lon2: object) -> str:
     """The haversine distance between two points, as a SQL expression."""
     haversine = f"""(
         pow(sin(radians({lat2} - ({lat1})) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - ({lon1})) / 2), 2))"""
+        + cos(radians({lat1})) * cos(radians({lat2}))
+          * pow(sin(radians({lon2} - ({lon1})) / 2), 2))"""
     clamped = f"CASE WHEN {haversine} > 1 THEN 1 ELSE abs({haversine}) END"
     return f"(2 * 3959 * asin(sqrt({clamped})))"
 
 
 MILES_FROM_SEARCH = miles_sql(FOOD_SEARCH.latitude, FOOD_SEARCH.longitude, "latitude", "longitude")
-MATCHES_SEARCH = f"{MILES_FROM_SEARCH} <= 30 AND list_has_any(categories, ['Food', 'Specialty Food'])"
+MATCHES_SEARCH = f"""
+    {MILES_FROM_SEARCH} <= 30 AND list_has_any(categories, ['Food', 'Specialty Food'])"""

@@ -109,7 +109,8 @@ counted AS (
     FROM (SELECT *, lower(trim(unnest(categories), ' ')) AS category FROM placed)
     WHERE category <> '' GROUP BY ALL)
 SELECT state, city,
-       row_number() OVER (PARTITION BY state, city ORDER BY business_count DESC, category)::INT AS place,
+       row_number() OVER (
+           PARTITION BY state, city ORDER BY business_count DESC, category)::INT AS place,
        category, business_count, business_count / n AS share
 FROM counted QUALIFY place <= 5
 """
@@ -166,14 +167,15 @@ GROUP BY 1
 """
 
 
-def nearest_in_category(spark: SparkSession, data_dir: str, category: str = "Bakeries") -> DataFrame:
+def nearest_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three nearest bakeries to every business."""
-    return proximity.nearest_in_category(read_table(spark, data_dir, "businesses"), category)
+    return proximity.nearest_in_category(read_table(spark, data_dir, "businesses"), "Bakeries")
 
 
 NEAREST_IN_CATEGORY_SQL = f"""
 SELECT business_id,
-       row_number() OVER (PARTITION BY business_id ORDER BY round(miles, 6), other_id)::INT AS place,
+       row_number() OVER (
+           PARTITION BY business_id ORDER BY round(miles, 6), other_id)::INT AS place,
        other_id, miles
 FROM (SELECT a.business_id, b.business_id AS other_id, {MILES_A_TO_B} AS miles
       FROM {LOCATED} a JOIN {LOCATED} b ON a.business_id <> b.business_id
@@ -199,7 +201,8 @@ SELECT business_id,
             WHEN district_id IS NOT NULL THEN 'border' ELSE 'noise' END AS kind,
        district_id
 FROM {LOCATED}
-LEFT JOIN (SELECT business_id, min(origin) AS district_id FROM reached GROUP BY 1) USING (business_id)
+LEFT JOIN (SELECT business_id, min(origin) AS district_id FROM reached GROUP BY 1)
+    USING (business_id)
 """
 
 
@@ -213,7 +216,8 @@ def business_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _nearest_hub_sql(hubs: str) -> str:
     return f"""(
     SELECT a.*, hub FROM points a JOIN {hubs} b USING (state)
-    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY round({MILES_A_TO_B}, 6), hub) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY business_id ORDER BY round({MILES_A_TO_B}, 6), hub) = 1)"""
 
 
 def _move_hubs_sql(step: int) -> str:

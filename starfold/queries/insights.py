@@ -27,7 +27,8 @@ def genre_pair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GENRE_PAIR_RATINGS_SQL = f"""
 WITH links AS {LINKS},
-totals AS (SELECT movieid, count(*) AS n, sum(rating) AS total FROM ratings WHERE {VALID} GROUP BY 1),
+totals AS (
+    SELECT movieid, count(*) AS n, sum(rating) AS total FROM ratings WHERE {VALID} GROUP BY 1),
 placed AS (
     SELECT a.genreid AS genre_a, g.genreid AS genre_b, b.movieid IS NOT NULL AS in_b, n, total
     FROM links a JOIN (SELECT DISTINCT genreid FROM links) g ON a.genreid <> g.genreid
@@ -64,7 +65,8 @@ QUALIFY place <= 10
 
 def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per movie with its genres, rating statistics and leading tags."""
-    movies, genres, ratings, tags = read_tables(spark, data_dir, "movies", "genres", "ratings", "tags")
+    movies, genres = read_tables(spark, data_dir, "movies", "genres")
+    ratings, tags = read_tables(spark, data_dir, "ratings", "tags")
     rows = profiles.movie_profiles(movies, read_links(spark, data_dir), genres, ratings, tags)
     return publish_report(scratch_database(spark), "movie_profile", rows)
 

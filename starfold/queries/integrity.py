@@ -27,7 +27,7 @@ from starfold.sources.tables import read_table
 
 # The three fact tables as one, each row with its key as a list and as text.
 _FACTS = """(
-    SELECT *, array_to_string(list_transform(ids, lambda id: coalesce(id::VARCHAR, '')), ',') AS row_key
+    SELECT *, array_to_string([coalesce(id::VARCHAR, '') FOR id IN ids], ',') AS row_key
     FROM (
         SELECT 'ratings' AS table_name, ['userid', 'movieid'] AS names, [userid, movieid] AS ids, *
         FROM ratings
@@ -36,7 +36,8 @@ _FACTS = """(
                [userid, movieid, tagid] AS ids, *
         FROM tags
         UNION ALL BY NAME
-        SELECT 'hasagenre' AS table_name, ['movieid', 'genreid'] AS names, [movieid, genreid] AS ids, *
+        SELECT 'hasagenre' AS table_name, ['movieid', 'genreid'] AS names,
+               [movieid, genreid] AS ids, *
         FROM hasagenre))"""
 _KEY_VALUES = f"(SELECT *, unnest(names) AS column_name, unnest(ids) AS id FROM {_FACTS})"
 _KNOWN_IDS = """(
@@ -128,7 +129,8 @@ FROM rating_inserts
 
 def enforce_integrity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact rows that keep every rule, quarantine the rest, and count the verdicts."""
-    return movie_db.enforce_rules(scratch_database(spark), partial(read_table, spark, data_dir), NOW)
+    read = partial(read_table, spark, data_dir)
+    return movie_db.enforce_rules(scratch_database(spark), read, NOW)
 
 
 ENFORCE_INTEGRITY_RULES_SQL = f"""
@@ -187,7 +189,8 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 RATINGS_UPSERT_SQL = f"""
 WITH kept AS (
     SELECT * FROM {USABLE_RATINGS}
-    QUALIFY row_number() OVER (PARTITION BY userid, movieid ORDER BY ts DESC NULLS LAST, rating DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY userid, movieid ORDER BY ts DESC NULLS LAST, rating DESC) = 1),
 offered AS (
     SELECT * REPLACE (if(ts_sent, ts, {ARRIVAL}) AS ts) FROM {USABLE_REQUESTS}
     QUALIFY row_number() OVER (PARTITION BY userid, movieid ORDER BY insert_id DESC) = 1)

@@ -100,7 +100,7 @@ SELECT insert_id, userid, movieid, rating, {RANGE_PART} AS part_id FROM {USABLE_
 
 
 def round_robin_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the round-robin layout of the ratings with the requests, and show where each went."""
+    """Deal the requests into the round-robin layout of the ratings, and show where each went."""
     layout = _with_inserts(spark, data_dir, ROUND_ROBIN).read(layout_name(ROUND_ROBIN))
     return layout.where(F.col("insert_id").isNotNull()).select("insert_id", *VALUES, PART_ID)
 
@@ -121,7 +121,7 @@ SELECT *, {RANGE_PART} AS part_id FROM {_FILE_AND_REQUESTS} WHERE {VALID}
 
 
 def round_robin_load_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ratings file, deal it into five partitions, verify them, and deal the requests on."""
+    """Load the ratings file, deal it into five partitions, verify them, and deal the requests."""
     return _load_and_insert(spark, data_dir, ROUND_ROBIN)
 
 
@@ -180,7 +180,8 @@ def partition_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARTITION_QUERY_EXPORT_SQL = f"""
-WITH loaded AS (SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS ordinal FROM ({LOAD_RATINGS_SQL}))
+WITH loaded AS (
+    SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS ordinal FROM ({LOAD_RATINGS_SQL}))
 SELECT if(rating = {POINT}, 'PointQueryOut', 'RangeQueryOut') AS out_name,
        concat_ws(',', tablename, userid, movieid, {PLAIN_RATING}) AS line
 FROM ({_both_layouts_sql("loaded", f"rating BETWEEN {LOW} AND {HIGH} OR rating = {POINT}")})

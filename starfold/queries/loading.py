@@ -138,7 +138,7 @@ counted AS (
     FROM files LEFT JOIN ({MOVIE_DB_LOAD_SQL}) USING (file_name) GROUP BY ALL),
 decided AS (
     SELECT *, CASE
-        WHEN list_has_any(parents, (SELECT list(file_name) FROM counted WHERE first_bad IS NOT NULL))
+        WHEN parents && (SELECT list(file_name) FROM counted WHERE first_bad IS NOT NULL)
             THEN 'blocked'
         WHEN first_bad IS NOT NULL THEN 'failed' ELSE 'loaded' END AS status
     FROM counted)
@@ -188,9 +188,15 @@ SELECT row_number() OVER () AS line_no, * FROM (
     UNION ALL BY NAME SELECT 'tags' AS file_name, * FROM tags
     UNION ALL BY NAME SELECT 'hasagenre' AS file_name, * FROM hasagenre)"""
 
+# The loader takes only finite numbers of up to eighteen whole digits.
+_WRITABLE_LINES = """
+SELECT * FROM lines WHERE list_max([
+    abs(number::DOUBLE) FOR number IN [userid, movieid, tagid, genreid, rating, ts, 0]]) < 1e18"""
+
 MOVIE_DB_DUMP_AND_RESTORE_SQL = f"""
-WITH {_judged_sql(_ALL_TABLES)}
-SELECT file_name, verdict, count(*) AS line_count FROM judged GROUP BY ALL
+WITH lines AS MATERIALIZED ({_ALL_TABLES}), {_judged_sql(_WRITABLE_LINES)}
+SELECT file_name, coalesce(verdict, 'malformed') AS verdict, count(*) AS line_count
+FROM lines LEFT JOIN judged USING (line_no, file_name) GROUP BY ALL
 """
 
 

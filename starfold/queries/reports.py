@@ -32,7 +32,8 @@ _RATINGS = f"(SELECT movieid, CASE WHEN {VALID} THEN rating END AS rating FROM r
 
 def _members_sql(name: str) -> str:
     return f"""
-    SELECT movieid, genreid FROM {LINKS} JOIN genres USING (genreid) WHERE rtrim(name, ' ') = '{name}'"""
+    SELECT movieid, genreid FROM {LINKS} JOIN genres USING (genreid)
+    WHERE rtrim(name, ' ') = '{name}'"""
 
 
 def _average_sql(selection: str) -> str:
@@ -133,7 +134,8 @@ def avg_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVG_RATING_PER_MOVIE_SQL = f"""
-SELECT movieid, title, avg(rating) AS average FROM {_RATINGS} JOIN movies USING (movieid) GROUP BY ALL
+SELECT movieid, title, avg(rating) AS average
+FROM {_RATINGS} JOIN movies USING (movieid) GROUP BY ALL
 """
 
 
@@ -202,7 +204,7 @@ UNION ALL SELECT 'query9', movieid, NULL, rating FROM ({USER_RATINGS_SQL})
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one SQL result as a table, and build a second from it: the rating spread of comedies."""
+    """Store one SQL result as a table and build another from it: the rating spread of comedies."""
     database = database_of(spark, data_dir, "genres", "hasagenre", "ratings")
     comedies = """
         SELECT DISTINCT movieid FROM {hasagenre} JOIN {genres} USING (genreid)

@@ -45,7 +45,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY userid ORDER BY ordinal) AS user
 
 
 def split_ratings_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the ratings file into fourteen train and test outputs, and show where each line went."""
+    """Split the ratings file into fourteen train and test outputs; show where each line went."""
     path, output = table_path(data_dir, "rating_lines"), scratch_folder(spark, "splits")
     lines = split_ratings_file(spark, path, output).assignments
     return lines.select("line_no", "fold", "ra_test", "rb_test")

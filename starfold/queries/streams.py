@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.functions.ratings import mean_rating
 from starfold.jobs.ratings import VALUES, layout_name, partition_base, replace_base
 from starfold.operators.partitioning import PART_ID
 from starfold.queries.common import (
@@ -64,7 +63,9 @@ def stream_insert_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read("rejected_requests").select("insert_id", "rule_name")
 
 
-STREAM_INSERT_VALIDATION_SQL = f"SELECT insert_id, unnest(broken) AS rule_name FROM {CHECKED_REQUESTS}"
+STREAM_INSERT_VALIDATION_SQL = f"""
+SELECT insert_id, unnest(broken) AS rule_name FROM {CHECKED_REQUESTS}
+"""
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,15 +135,17 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed ratings into sittings with no pause over half an hour."""
     database = scratch_database(spark)
     views.track_sessions(_feed(spark, data_dir), database, NOW).awaitTermination()
-    return database.read("rating_sessions").withColumn("average", mean_rating()).drop("rating_sum")
+    return database.read("rating_sessions").drop("rating_sum")
 
 
 STREAM_RATING_SESSIONS_SQL = f"""
 WITH marked AS (
     SELECT *, ts - lag(ts) OVER (PARTITION BY userid ORDER BY ts) > 1800 AS after_pause
     FROM {USABLE_REQUESTS} WHERE {TIMELY})
-SELECT userid, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS rating_count, avg(rating) AS average
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY userid ORDER BY ts) AS sitting FROM marked)
+SELECT userid, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS rating_count,
+       avg(rating) AS average
+FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY userid ORDER BY ts) AS sitting
+      FROM marked)
 GROUP BY userid, sitting
 """
 

@@ -241,7 +241,8 @@ class Database:
 def _merge_schemas(stored: StructType, added: StructType) -> StructType:
     columns = {column.name: column for column in stored}
     for column in added:
-        known = columns.setdefault(column.name, column).dataType.simpleString()
-        if known != column.dataType.simpleString():
-            raise TypeError(f"column {column.name!r} is {known}, not {column.dataType.simpleString()}")
+        kind = column.dataType.simpleString()
+        stored_kind = columns.setdefault(column.name, column).dataType.simpleString()
+        if kind != stored_kind:
+            raise TypeError(f"column {column.name!r} is {stored_kind}, not {kind}")
     return StructType(list(columns.values()))

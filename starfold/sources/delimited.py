@@ -59,8 +59,9 @@ def parse_dump(lines: DataFrame, spec: TableSpec, delimiter: str = DUMP_DELIMITE
     # Possessive quantifiers keep the regex engine's stack flat on very long fields.
     any_field = rf"(?:[^\\{mark}]++|\\.)*+"
     line = F.col("line")
-    closed = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(rf"(?s)({any_field}){mark}"))
-    fields = F.when(line.contains("\\"), closed).otherwise(F.split(line, mark))
+    closed_field = F.lit(rf"(?s)({any_field}){mark}")
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), closed_field)
+    fields = F.when(line.contains("\\"), by_pattern).otherwise(F.split(line, mark))
 
     shapes, values = [], {}
     for position, column in enumerate(spec.schema):

@@ -48,7 +48,7 @@ def parse_businesses(documents: DataFrame, fields: Sequence[str] | None = None)
     wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":['), "doc", F.lit(f',{{"{_ENVELOPE}":true}}]}}'))
 
     document, marker = F.get(_ENVELOPE, 0), F.get(_ENVELOPE, 1)
-    # Variants also reject valid JSON, an object with a repeated key, so errors get a second opinion.
+    # A variant rejects an object with a repeated key, which is valid JSON. So errors are rechecked.
     is_json = F.json_array_length(F.concat(F.lit("["), "doc", F.lit("]"))).isNotNull()
     complete = document.isNotNull() & marker[_ENVELOPE].isNotNull()
     readable = complete & (F.col("corrupt").isNull() | is_json)

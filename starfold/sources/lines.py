@@ -42,7 +42,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     split = F.xxhash64("file_path", "file_block_start").alias("split")
-    sizes = scanned.groupBy("file_path", "file_block_start", split).agg(F.min("scan_id"), F.count("*"))
+    by_split = scanned.groupBy("file_path", "file_block_start", split)
+    sizes = by_split.agg(F.min("scan_id"), F.count("*"))
     shifts, next_line = [], 1
     for *_, split_id, first_scan_id, size in sorted(sizes.collect()):
         shifts.append((split_id, next_line - first_scan_id))

@@ -41,9 +41,7 @@ def validate_requests(
 
     def sort_out(change: Change, requests: DataFrame) -> None:
         checked, valid = validate(requests, users, movies), F.col("rule_name").isNull()
-        stamped = stamp_missing_times(checked.withColumn("sent_ts", F.col("ts")))
-        rows = stamped.withColumn("ts", F.when(valid, F.col("ts")).otherwise(F.col("sent_ts")))
-        accepted, rejected = change.write_split(rows.drop("sent_ts"), valid)
+        accepted, rejected = change.write_split(stamp_missing_times(checked, where=valid), valid)
         change.append("accepted_requests", accepted.select(*requests.columns))
         change.append("rejected_requests", rejected)
 

@@ -135,7 +135,7 @@ def track_sessions(
             change.upsert(table, merge_sessions(pieces, max_pause), key)
             return
         before = materialize(keep_present(change.read(table), requests, "userid"))
-        after = materialize(merge_sessions(pieces.unionByName(before), max_pause))
+        after = materialize(merge_sessions(union_all([pieces, before]), max_pause))
         grown = after.join(before, [*key, "rating_count"], "left_anti")
         absorbed = before.join(after, key, "left_anti").withColumn("gone", F.lit(True))
         changes = union_all([grown.withColumn("gone", F.lit(False)), absorbed])

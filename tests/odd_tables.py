@@ -1,4 +1,4 @@
-"""Small tables full of awkward values. Every row, the corrupt ones too, is made up for the tests."""
+"""Small tables of awkward values. Every row, the corrupt ones too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -106,9 +106,11 @@ class _Draw(random.Random):
 
     def dump_line(self):
         def number():
-            return self.mostly(str(self.randrange(12)), ["\\N", "", "07", "-0", "x", "\\1", "1.0", "40"])
+            odd = ["\\N", "", "07", "-0", "x", "\\1", "1.0", "40"]
+            return self.mostly(str(self.randrange(12)), odd)
 
-        texts = ["Comedy ", "Romance", "a\\%b", "\\N", "\\\\N", "", "z" * 21, "\\\\\\n", "end\\", "a%b"]
+        texts = ["Comedy ", "Romance", "", "z" * 21, "a%b"]
+        texts += ["a\\%b", "\\N", "\\\\N", "\\\\\\n", "end\\"]
         text = self.choice(texts)
         rating = self.mostly(str(self.randrange(11) / 2), ["\\N", "5.5", "1e0"])
         time = self.mostly("1000", ["\\N", "-1", str(NOW + 1)])
@@ -142,7 +144,9 @@ class _Draw(random.Random):
             if self.random() < 0.03 or (isinstance(value, float) and not math.isfinite(value)):
                 del record[name]
             elif self.random() < 0.05:
-                record[name] = self.choice([7, 7.0, "7", 2**63, True, ["Food", 1], {"city": "Sarvane"}])
+                odd = [7, 7.0, "7", 2**63, True, ["Food", 1], {"city": "Sarvane"}]
+                record[name] = self.choice(odd)
         text = json.dumps(record, ensure_ascii=self.random() < 0.5)
         escaped = text.replace("Sarvane", "S\\u0061rvane")
-        return self.mostly(self.choice([text, escaped]), [text[:-1], text + "x", f"[{text}]", "", "{}"])
+        odd = [text[:-1], text + "x", f"[{text}]", "", "{}"]
+        return self.mostly(self.choice([text, escaped]), odd)

@@ -13,16 +13,19 @@ def test_from_a_ratings_file_to_exported_answers(spark, database, odd_dir, tmp_p
     assert main(["partition", database.root, "range", "2"]) == 0
     assert main(["insert", database.root, f"{odd_dir}/rating_inserts.parquet"]) == 0
     assert main(["partition", database.root, "round-robin", "3"]) == 0
+    assert main(["rate", database.root, "1", "3", "5.5"]) == 1
     assert main(["compact", database.root, "ratings_range"]) == 0
     assert main(["find-ratings", database.root, out, "0.25"]) == 0
     expected = ["RangeRatingsPart0,1,1,0.25", "RoundRobinRatingsPart0,1,1,0.25"]
     assert_same_rows(spark.read.text(out), zip(expected))
-    assert main(["split", file, str(tmp_path / "splits"), "--folds", "2"]) == 0
-    assert "r2.test\t2" in capsys.readouterr().out
+    options = ["--folds", "2", "--holdout", "second", "2", "2"]
+    assert main(["split", file, str(tmp_path / "splits"), *options]) == 0
+    assert {"r2.test\t2", "second.test\t1"} <= set(capsys.readouterr().out.splitlines())
 
 
 def test_from_a_dump_to_an_exported_report(spark, database, odd_dir, tmp_path):
-    assert main(["load-movie-db", f"{odd_dir}/dump_lines.parquet", database.root, f"--now={NOW}"]) == 0
+    dump = f"{odd_dir}/dump_lines.parquet"
+    assert main(["load-movie-db", dump, database.root, f"--now={NOW}"]) == 0
     assert main(["report", database.root, "--user", "3"]) == 0
     assert main(["export", database.root, "query1", str(tmp_path / "out")]) == 0
     assert spark.read.text(str(tmp_path / "out")).count() == database.read("query1").count() > 0
@@ -31,8 +34,8 @@ def test_from_a_dump_to_an_exported_report(spark, database, odd_dir, tmp_path):
 def test_searches_and_ready_made_queries(spark, database, odd_dir, tmp_path):
     collection, out = f"{odd_dir}/business_docs.parquet", str(tmp_path / "out")
     nearby = ["--point", "33.35", "-111.91", "--miles", "5", "--category", "Food"]
-    for command in (["find-city", collection, out, "Pole"], ["find-nearby", collection, out, *nearby]):
-        assert main(command) == 0
+    for command, options in (("find-city", ["Pole"]), ("find-nearby", nearby)):
+        assert main([command, collection, out, *options]) == 0
         assert not spark.read.text(out).isEmpty()
     assert main(["query", "check_ranges", odd_dir, "--database", database.root]) == 0
     assert not database.read("check_ranges").isEmpty()

@@ -66,7 +66,8 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, database, monkeyp
             rows = spark.createDataFrame(changes, "key long, value long, gone boolean")
             change.upsert("t", rows, ["key"], withdrawn="gone")
         expected |= {key: None if gone else value for key, value, gone in changes}
-        assert_same_rows(database.read("t"), [row for row in expected.items() if row[1] is not None])
+        current = [(key, value) for key, value in expected.items() if value is not None]
+        assert_same_rows(database.read("t"), current)
         assert len(database.snapshot().paths("t")) <= 3
 
 

@@ -15,6 +15,7 @@ from starfold.sources.tables import read_table
 from tests.support import assert_same_rows
 
 TITLES = st.none() | st.text(alphabet='\\%,^]|\n\r\tNnrt" é \x85🎬', max_size=8)
+NUMBERS = st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False)
 
 
 def lines_of(spark, lines):
@@ -36,8 +37,9 @@ def test_exported_files_read_back_as_the_table(spark, odd_dir, tmp_path):
     assert_same_rows(parsed.select(MOVIES.columns), movies)
 
 
-@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False), min_size=60))
-@example([0.0, -0.0, 3.0, 2.5, 100.0, 1e7, 1e-3, 9.99e-4, 2e23, 1e23, 5e-324, 1.7976931348623157e308])
+@given(st.lists(NUMBERS, min_size=60))
+@example([0.0, -0.0, 3.0, 2.5, 100.0, 1e7, 1e-3, 9.99e-4])
+@example([2e23, 1e23, 5e-324, 1.7976931348623157e308])
 def test_numbers_are_plain_and_as_short_as_pythons(spark, numbers):
     frame = spark.createDataFrame([(number,) for number in numbers], "number double")
     for number, text in frame.select("number", plain_number(F.col("number"))).collect():
@@ -71,7 +73,8 @@ def test_dump_fields_are_decoded_and_bad_lines_flagged(spark):
 
 def test_ratings_lines_must_match_exactly(spark):
     good = {"1::2::3::4": (1, 2, 3.0, 4), "-1::02::7.50::-9999999999": (-1, 2, 7.5, -9999999999)}
-    bad = ["", "1::2::3", "1::2::3::", "1::2::3::4::5", "1::2::.5::4", "1::2::3::x", "1::2::3::4\x85"]
+    bad = ["", "1::2::3", "1::2::3::", "1::2::3::4::5"]
+    bad += ["1::2::.5::4", "1::2::3::x", "1::2::3::4\x85"]
     parsed = parse_ratings(lines_of(spark, [*good, *bad])).collect()
     assert {row.line: tuple(row[2:]) for row in parsed if row.well_formed} == good
 

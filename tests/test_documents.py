@@ -67,7 +67,8 @@ def collection(tmp_path):
     here = {"latitude": 10, "longitude": 179.99}
     documents = [
         {"name": "A & B, $1", "city": "Elm", "state": 5, "categories": ["Food", "Bars"], **here},
-        {"city": "Elm", "full_address": "2 Oak", "state": "ZV", "categories": ["Bars", None], **here},
+        {"city": "Elm", "full_address": "2 Oak", "state": "ZV", "categories": ["Bars", None]}
+        | here,
         {"name": "Fine", "city": "elm", "categories": ["Specialty Food"], **here},
         {"name": "Far", "city": "Elm ", "categories": ["Food"], "latitude": 11, "longitude": 180},
     ]

@@ -36,21 +36,24 @@ def test_genre_audiences(spark, data_dir):
         ids AS (SELECT DISTINCT genreid AS id FROM fans)
         SELECT a.id, b.id, count(DISTINCT userid)
         FROM ids a JOIN ids b ON a.id <= b.id JOIN fans ON genreid IN (a.id, b.id) GROUP BY ALL"""
-    assert_last_column_is_close(estimates.approx_genre_audiences(spark, data_dir), exact(data_dir, sql))
+    estimated = estimates.approx_genre_audiences(spark, data_dir)
+    assert_last_column_is_close(estimated, exact(data_dir, sql))
 
 
 def test_rolling_active_users(spark, data_dir):
     sql = f"""
         SELECT DATE '1970-01-01' + (ts // 86400 + age)::INT, count(*) FILTER (age = 0) AS own_rows,
                count(DISTINCT userid)
-        FROM (SELECT userid, ts FROM ratings UNION ALL SELECT userid, ts FROM tags), range(30) r(age)
+        FROM (SELECT userid, ts FROM ratings UNION ALL SELECT userid, ts FROM tags),
+             range(30) ages(age)
         WHERE userid IS NOT NULL AND {TIMELY} GROUP BY 1 HAVING own_rows > 0"""
     estimated = estimates.approx_rolling_active_users(spark, data_dir)
     assert_last_column_is_close(estimated, exact(data_dir, sql))
 
 
 def assert_heavy_movies_found(spark, data_dir):
-    counts = dict(exact(data_dir, "SELECT movieid, count(*) FROM ratings WHERE movieid NOTNULL GROUP BY 1"))
+    sql = "SELECT movieid, count(*) FROM ratings WHERE movieid IS NOT NULL GROUP BY 1"
+    counts = dict(exact(data_dir, sql))
     total = sum(counts.values())
     found = dict(estimates.approx_heavy_movies(spark, data_dir).collect())
     assert {movie for movie, rows in counts.items() if rows >= 0.002 * total} <= found.keys()
@@ -88,7 +91,9 @@ def test_similar_users_are_all_found_among_ordinary_audiences(spark, data_dir):
 
 
 @pytest.mark.parametrize(("open_audience", "least_recall"), [(1000, 1.0), (30, 0.95), (0, 0.95)])
-def test_similar_users_around_the_threshold(spark, tmp_path, monkeypatch, open_audience, least_recall):
+def test_similar_users_around_the_threshold(
+    spark, tmp_path, monkeypatch, open_audience, least_recall
+):
     monkeypatch.setattr(twins, "MAX_OPEN_AUDIENCE", open_audience)
     draw, ratings = random.Random(6), []
     for couple in range(200):

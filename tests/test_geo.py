@@ -60,12 +60,16 @@ def crowded_dir(tmp_path_factory):
     places += [(90.0, draw.uniform(-180, 180)) for _ in range(30)]
     places += [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(60)]
     draw.shuffle(places)
-    shops = [shop(n, *at, draw.choices(CATEGORIES, k=draw.randrange(4))) for n, at in enumerate(places)]
+    shops = [
+        shop(number, *place, draw.choices(CATEGORIES, k=draw.randrange(4)))
+        for number, place in enumerate(places)
+    ]
     return write_tables(tmp_path_factory.mktemp("crowded"), {"businesses": shops})
 
 
 @pytest.mark.parametrize(
-    "name", ["nearby_competitors", "nearest_in_category", "business_districts", "duplicate_listings"]
+    "name",
+    ["nearby_competitors", "nearest_in_category", "business_districts", "duplicate_listings"],
 )
 def test_cutting_up_crowded_cells_changes_no_result(spark, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(grid, "CROWD_SIZE", 24)
@@ -105,7 +109,8 @@ def test_searches_of_any_radius_match_brute_force(spark, crowded_dir):
         distances = [miles(latitude, longitude, row.latitude, row.longitude) for row in offering]
         near = [distance for distance in distances if distance <= radius]
         expected.append((number, len(near), sum(near) / len(near) if near else None))
-    invalid = [(None, 0.0, 9e9, ["Food"]), (0.0, 0.0, -1.0, ["Food"]), (0.0, 0.0, math.nan, ["Food"])]
+    invalid = [(None, 0.0, 9e9, ["Food"])]
+    invalid += [(0.0, 0.0, radius, ["Food"]) for radius in (-1.0, math.nan)]
     expected += [(len(asked) + number, 0, None) for number in range(len(invalid))]
     searches = spark.createDataFrame(
         [(number, *search) for number, search in enumerate(asked + invalid)],

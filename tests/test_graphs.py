@@ -24,7 +24,7 @@ def test_chains_and_stars_that_no_task_sees_whole(spark, configure, many_tasks,
 
 
 @pytest.mark.parametrize(("min_shared", "giant_products"), [(1, 50), (3, 10**6), (3, 50), (5, 50)])
-def test_pairs_match_brute_force_with_hubs_and_giants(spark, monkeypatch, min_shared, giant_products):
+def test_pairs_are_exact_with_hubs_and_giants(spark, monkeypatch, min_shared, giant_products):
     monkeypatch.setattr(cooccurrence, "GIANT_PRODUCTS", giant_products)
     draw, weights = random.Random(5), defaultdict(dict)
     for basket in range(-3, 120):
@@ -40,7 +40,8 @@ def test_pairs_match_brute_force_with_hubs_and_giants(spark, monkeypatch, min_sh
     rows = [(basket, item, weight) for item in weights for basket, weight in weights[item].items()]
     entries = spark.createDataFrame(rows, "basket long, item long, weight double")
     found = both_directions(co_occurrences(entries, min_shared))
-    assert_same_rows(found["item", "other_item", "shared", "dot", "baskets", "other_norm"], expected)
+    columns = ["item", "other_item", "shared", "dot", "baskets", "other_norm"]
+    assert_same_rows(found.select(columns), expected)
 
 
 def test_a_basket_with_the_whole_catalogue_costs_no_quadratic_work(spark):
@@ -51,7 +52,9 @@ def test_a_basket_with_the_whole_catalogue_costs_no_quadratic_work(spark):
     assert_same_rows(pairs.groupBy("shared").count(), [(2, 100_000)])
 
 
-@pytest.mark.parametrize("name", ["liked_movie_rules", "movie_similarity", "neighbour_recommendations"])
+@pytest.mark.parametrize(
+    "name", ["liked_movie_rules", "movie_similarity", "neighbour_recommendations"]
+)
 def test_results_stay_exact_with_tiny_tiles_and_many_busy_users(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(cooccurrence, "GIANT_PRODUCTS", 5)
     monkeypatch.setattr(products, "PRODUCTS_PER_TILE", 600)

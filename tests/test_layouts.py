@@ -72,7 +72,8 @@ def test_a_bad_partition_count_writes_nothing(spark, ratings_file, tmp_path, par
     with pytest.raises(ValueError):
         RoundRobin(partitions)
     with pytest.raises(ValueError):
-        ratings.load_query_and_export(spark, ratings_file, str(tmp_path / "out"), partitions, 1, 2, 3)
+        output = str(tmp_path / "out")
+        ratings.load_query_and_export(spark, ratings_file, output, partitions, 1, 2, 3)
     assert not (tmp_path / "out").exists()
 
 
@@ -116,6 +117,20 @@ def test_inserts_reach_every_layout_once_across_batches_and_stops(stored):
     assert stored.snapshot().properties("ratings_round_robin")["next_insert"] == 3
 
 
+def test_single_ratings_continue_the_cycle(stored):
+    for movieid, stars in enumerate([3, 0]):
+        with stored.change() as change:
+            ratings.insert_rating(change, 100, movieid, stars, now=0)
+    found = ratings.query_range(stored.snapshot(), 0, 5).where("userid = 100")
+    expected = [
+        ("RangeRatingsPart2", 100, 0, 3.0),
+        ("RangeRatingsPart0", 100, 1, 0.0),
+        ("RoundRobinRatingsPart0", 100, 0, 3.0),
+        ("RoundRobinRatingsPart1", 100, 1, 0.0),
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_a_reload_forgets_layouts_and_inserts(spark, stored, ratings_file):
     insert(stored, {1: 3.0})
     assert ratings.load_ratings(spark, ratings_file, stored.root).count() == 20
@@ -150,7 +165,8 @@ def test_changing_the_partition_count_equals_a_fresh_layout(stored):
         layouts.change_ranges(change, "ratings_range", EqualRanges(2))
         with pytest.raises(ValueError):
             layouts.change_ranges(change, "ratings_range", EqualRanges(2, high=4))
-    assert_same_rows(stored.read("ratings_range"), EqualRanges(2).place(stored.read("ratings")).rows)
+    fresh = EqualRanges(2).place(stored.read("ratings")).rows
+    assert_same_rows(stored.read("ratings_range"), fresh)
     summary = layouts.summarize(stored.snapshot(), "ratings_range")
     assert_same_rows(summary, [(0, 0.0, 2.5, 8, None), (1, 2.5, 5.0, 12, None)])
 
@@ -159,7 +175,10 @@ def test_changing_the_partition_count_equals_a_fresh_layout(stored):
     ("damage", "failing"),
     [
         ({}, set()),
-        ({"movieid": "if(movieid = 13, 15, movieid)"}, {"completeness", "disjointness", "reconstruction"}),
+        (
+            {"movieid": "if(movieid = 13, 15, movieid)"},
+            {"completeness", "disjointness", "reconstruction"},
+        ),
         ({"part_id": "if(movieid = 13, 0, part_id)"}, {"placement"}),
         ({"part_id": "if(movieid = 13, 5, part_id)"}, {"placement", "partition_count"}),
     ],

@@ -45,7 +45,8 @@ def test_predictions_beat_the_movie_mean(spark, sample_dir):
     pairs = table_of(sample_dir, HOLDOUT)
     train, test = pairs[~pairs.is_test], pairs[pairs.is_test]
     baseline = test.movieid.map(train.groupby("movieid").score.mean()).fillna(train.score.mean())
-    error = prediction.holdout_error(prediction.predict_holdout(holdout_of(spark, sample_dir))).first()
+    predictions = prediction.predict_holdout(holdout_of(spark, sample_dir))
+    error = prediction.holdout_error(predictions).first()
     assert error.baseline_rmse == pytest.approx(rmse(baseline - test.score))
     assert error.rmse <= 0.92 * error.baseline_rmse
 
@@ -75,7 +76,9 @@ def test_model_selection_matches_fitting_each_model_alone(spark, odd_dir):
         return rmse(guess.clip(0, 5) - test.rating)
 
     found = learning.rating_model_selection(spark, odd_dir).collect()
-    expected = {row.damping: np.mean([fold_error(row.damping, f) for f in range(5)]) for row in found}
+    expected = {
+        row.damping: np.mean([fold_error(row.damping, held) for held in range(5)]) for row in found
+    }
     assert {row.damping: row.mean_rmse for row in found} == pytest.approx(expected)
     assert [row.damping for row in found if row.is_best] == [min(expected, key=expected.get)]
 
@@ -97,11 +100,13 @@ def test_recommendations_are_complete_and_their_hits_are_counted_right(spark, da
         candidates, offered = [movie for movie in chart if movie not in own], lists.pop(user, [])
         assert [row.place for row in offered] == list(range(1, min(10, len(candidates)) + 1))
         assert len({row.movieid for row in offered}.intersection(candidates)) == len(offered)
-        assert [row.score for row in offered] == sorted((row.score for row in offered), reverse=True)
+        scores = [row.score for row in offered]
+        assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all()
         hits += sum((user, row.movieid) in test for row in offered)
         baseline_hits += sum((user, movie) in test for movie in candidates[:10])
     assert not lists
-    assert_same_rows(recommendations.holdout_hits(recommended, holdout), [(len(test), hits, baseline_hits)])
+    reported = recommendations.holdout_hits(recommended, holdout)
+    assert_same_rows(reported, [(len(test), hits, baseline_hits)])
     assert len(test) < 5000 or hits > baseline_hits
 
 
@@ -121,7 +126,8 @@ def test_tags_tell_comedies_from_other_movies(spark, data_dir):
     rows = learning.genre_from_tags(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in rows], duckdb_over(data_dir).execute(sql).fetchall())
     assert all(0 <= row.probability <= 1 for row in rows)
-    comedies, others = ([r.probability for r in rows if r.is_comedy is label] for label in (True, False))
+    comedies = [row.probability for row in rows if row.is_comedy is True]
+    others = [row.probability for row in rows if row.is_comedy is False]
     area_under_curve = (np.sign(np.subtract.outer(comedies, others)).mean() + 1) / 2
     assert len(comedies + others) < 500 or area_under_curve >= 0.7
 
@@ -158,6 +164,6 @@ def test_segments_are_tight_and_settled(spark, data_dir):
 def test_equal_mixes_share_a_segment_however_many_genres_there_are(spark, monkeypatch, width):
     monkeypatch.setattr(tastes, "MAX_MIX_WIDTH", width)
     kinds = [{1: 1.0}, {2: 0.5, 3: 0.25, 4: 0.125, 5: 0.125}]
-    mixes = spark.createDataFrame([(n % 2, kinds[n % 2]) for n in range(9)], "kind int, mix map<long,double>")
+    mixes = spark.createDataFrame([(kinds[n % 2],) for n in range(9)], "mix map<long, double>")
     described = tastes.describe_segments(tastes.segment_users(mixes)).collect()
     assert {row.size: row.centre for row in described} == {5: kinds[0], 4: kinds[1]}

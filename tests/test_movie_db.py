@@ -35,7 +35,8 @@ def write_dump(folder, **extra_lines):
 
 
 def test_from_files_to_reports_after_a_stopped_run(spark, database, tmp_path):
-    run = partial(movie_db.load_and_report, spark, write_dump(tmp_path / "in"), database.root, 2, NOW)
+    dump = write_dump(tmp_path / "in")
+    run = partial(movie_db.load_and_report, spark, dump, database.root, 2, NOW)
     with stopping(Change, "publish"), pytest.raises(InterruptedError):
         run()
     assert database.snapshot().table_names() == []
@@ -88,7 +89,8 @@ def test_a_strict_load_stops_a_bad_file_and_those_that_refer_to_it(spark, databa
         ("hasagenre", "blocked", 4, 0, None),
     ]
     assert_same_rows(movie_db.load_strictly(spark, dump, database.root, NOW), expected)
-    assert database.snapshot().table_names() == ["load_status", "movies", "taginfo", "tags", "users"]
+    stored = database.snapshot().table_names()
+    assert stored == ["load_status", "movies", "taginfo", "tags", "users"]
 
 
 def test_enforced_tables_pass_every_check_and_lose_no_row(spark, database, odd_dir):
@@ -121,7 +123,8 @@ def test_admission_across_batches_and_reruns(spark, database):
         verdicts = movie_db.admit_requests(database, requests)
     expected = ["duplicate_key", "bad_rating", "inserted", "duplicate_key", "inserted"]
     assert_same_rows(verdicts, enumerate(expected, start=1))
-    assert_same_rows(database.read("ratings"), [(0, 0, 1.0, 5), (1, 1, 2.0, 100), (2, 2, None, None)])
+    stored = [(0, 0, 1.0, 5), (1, 1, 2.0, 100), (2, 2, None, None)]
+    assert_same_rows(database.read("ratings"), stored)
     assert database.read("request_quarantine").count() == 3
 
 

@@ -1,6 +1,8 @@
 """Every ready-made query, against its SQL where it has some, and with an eye on its plans."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,54 +12,53 @@ from starfold.queries.catalogue import all_queries
 from tests.support import assert_same_rows, duckdb_over
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 
 UNSCALABLE_STEPS = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
     r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 )
 
+write_parquet = DataFrameWriter.parquet
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
 
+def assert_scalable(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not UNSCALABLE_STEPS.search(plan), plan
 
-def assert_matches_sql(result, sql, data_dir):
-    expected = duckdb_over(data_dir).execute(sql)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
 
+def write_if_scalable(writer, *args, **kwargs):
+    assert_scalable(writer._df)
+    write_parquet(writer, *args, **kwargs)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    with scratch_scope():
-        assert_matches_sql(QUERIES[name].run(spark, sample_dir), QUERIES[name].sql, sample_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_odd_tables_with_scalable_plans(spark, odd_dir, name, monkeypatch):
-    plans, write_parquet = [], DataFrameWriter.parquet
 
-    def record_and_write(writer, *args, **kwargs):
-        plans.append(physical_plan(writer._df))
-        write_parquet(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+def check_query(spark, query, data_dir, has_rows):
     with scratch_scope():
-        result = QUERIES[name].run(spark, odd_dir)
-        for plan in [*plans, physical_plan(result)]:
-            assert not UNSCALABLE_STEPS.search(plan), plan
-        if QUERIES[name].sql:
-            assert_matches_sql(result, QUERIES[name].sql, odd_dir)
-        else:
-            assert result.collect()
-
-
+        result = query.run(spark, data_dir)
+        assert_scalable(result)
+        if query.sql is None:
+            assert bool(result.collect()) == has_rows
+            return
+        expected = duckdb_over(data_dir).execute(query.sql)
+        assert result.columns == [column[0] for column in expected.description]
+        assert_same_rows(result, expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start all selected cases a few at a time, since one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    started = {}
+    with mock.patch.object(DataFrameWriter, "parquet", write_if_scalable):
+        pool = ThreadPoolExecutor(6)
+        for case in cases:
+            name, tables = case["name"], case["tables"]
+            arguments = QUERIES[name], request.getfixturevalue(tables), tables != "empty_dir"
+            started[name, tables] = pool.submit(check_query, spark, *arguments)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    with scratch_scope():
-        result = QUERIES[name].run(spark, empty_dir)
-        if QUERIES[name].sql:
-            assert_matches_sql(result, QUERIES[name].sql, empty_dir)
-        else:
-            assert result.isEmpty()
+def test_query(checks, name, tables):
+    checks[name, tables].result()

@@ -29,9 +29,10 @@ def test_the_last_fold_takes_the_remainder(spark, rows, sizes):
 
 
 @pytest.mark.parametrize(
-    ("start", "stop", "max_test"), [(1, 10, 0), (11, 20, 0), (1, 10, 17), (3, 250, 200), (2, 3, 7), (2, 3, 999)]
+    ("start", "stop", "max_test"),
+    [(1, 10, 0), (11, 20, 0), (1, 10, 17), (3, 250, 200), (2, 3, 7), (2, 3, 999)],
 )
-def test_a_holdout_equals_going_through_the_rows_in_order(spark, monkeypatch, start, stop, max_test):
+def test_a_holdout_equals_taking_the_rows_one_by_one(spark, monkeypatch, start, stop, max_test):
     monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 100)
     users = [1] * 3 + [2] * 300 + [3] * 15 + list(range(4, 40)) + [None] * 12
     rows = spark.createDataFrame(list(enumerate(users))[::-1], "position long, userid long")

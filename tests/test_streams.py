@@ -36,7 +36,8 @@ def rough_run(odd_dir, tmp_path, monkeypatch):
 
     def deliver(part):
         for feed in FEEDS:
-            write_table(data_dir / f"{feed}.parquet" / f"{part}.parquet", feed, tables[feed][part::3])
+            path = data_dir / f"{feed}.parquet" / f"{part}.parquet"
+            write_table(path, feed, tables[feed][part::3])
 
     def start_roughly(stream, database, *args, **kwargs):
         def start():
