@@ -10,6 +10,7 @@ import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from starfold.functions.ratings import RATING_ORDER
@@ -204,7 +205,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Refused arguments and refused data give status 1 and a one-line message."""
+    """Run one command. Refused arguments and refused data give status 1 and a message."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starfold").setLevel(logging.INFO)
@@ -212,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             args.run(spark, args)
-    except (ValueError, LookupError, FileExistsError) as refusal:
+    except (ValueError, LookupError, FileExistsError, AnalysisException) as refusal:
         print(f"starfold: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from starfold.operators.affinity import viewings
 from starfold.operators.genres import members
 from starfold.operators.splits import FOLDS
 from starfold.plans.joins import lookup, mark_present
+from starfold.plans.parallel import map_concurrently
 from starfold.plans.staging import materialize
 
 # Mixes are dense vectors with a place per genre. Beyond this many genres, places are shared.
@@ -43,16 +44,21 @@ def genre_mixes(ratings: DataFrame, links: DataFrame, min_movies: int = 10) -> D
     return active.select("userid", "movie_count", mix.alias("mix"))
 
 
-def segment_users(mixes: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Add a ``segment`` from 0 to each row of ``genre_mixes``, by k-means."""
+def segment_users(mixes: DataFrame, segments: int = 8, starts: int = 3) -> DataFrame:
+    """Add a ``segment`` from 0 to ``genre_mixes``, by the tightest of several k-means runs."""
     mixes = materialize(mixes)
     in_use = mixes.select(F.explode(F.map_keys("mix")).alias("genreid")).distinct()
     genres = sorted(row.genreid for row in in_use.take(MAX_MIX_WIDTH + 1))
     if not genres:
         return mixes.withColumn("segment", F.lit(0))
     vectors = mixes.withColumn("features", array_to_vector(_dense_mix(genres)))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=30, tol=2e-3, predictionCol="segment")
-    return kmeans.fit(vectors).transform(vectors).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, tol=2e-3, predictionCol="segment").fit(vectors)
+
+    models = map_concurrently(mixes.sparkSession, fit, range(starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(vectors).drop("features")
 
 
 def _dense_mix(genres: list[int]) -> Column:

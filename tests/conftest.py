@@ -30,6 +30,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.stage.maxConsecutiveAttempts": "30",
             "spark.sql.crossJoin.enabled": "false",
         }
     )
