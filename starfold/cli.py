@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import logging
 import sys
 import time
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -134,6 +132,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with one subcommand per function above, described by its docstring."""
     parser = ArgumentParser("starfold", description="Jobs for movie ratings and business listings.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -142,15 +141,20 @@ def build_parser() -> ArgumentParser:
             run.__name__.replace("_", "-"),
             help=run.__doc__,
             description=run.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         added.set_defaults(run=run)
         for name in positional:
             added.add_argument(name)
-        if run in (load_ratings, partition, insert, rate, find_ratings):
-            added.add_argument("--table", default=ratings.BASE_TABLE, help="name of the base table")
         return added
 
+    _add_database_commands(command)
+    _add_ratings_commands(command)
+    _add_file_commands(command)
+    return parser
+
+
+def _add_database_commands(command: Callable[..., ArgumentParser]) -> None:
     options = command(load_movie_db, "folder", "database")
     options.add_argument("--now", type=int, help="latest valid epoch second (default: the clock)")
     options.add_argument("--strict", action="store_true", help="load each file whole or not at all")
@@ -159,28 +163,42 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--user", type=int, required=True, help="whose ratings to list")
     options.add_argument("--strict", action="store_true", help="refuse ambiguous genre names")
 
-    options = command(load_ratings, "file", "database")
+    command(export, "database", "table", "output").add_argument("--delimiter", default=",")
+    command(compact, "database", "table")
+
+    options, queries = command(query), all_queries()
+    options.add_argument("name", choices=queries, metavar="name")
+    options.add_argument("data_dir")
+    options.add_argument("--database", help="store the result here, under the query's name")
+    options.epilog = "\n".join(f"{name}: {found.run.__doc__}" for name, found in queries.items())
+
+
+def _add_ratings_commands(command: Callable[..., ArgumentParser]) -> None:
+    def on_base_table(*arguments: object) -> ArgumentParser:
+        added = command(*arguments)
+        added.add_argument("--table", default=ratings.BASE_TABLE, help="name of the base table")
+        return added
+
+    options = on_base_table(load_ratings, "file", "database")
     options.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
-    options = command(partition, "database")
+    options = on_base_table(partition, "database")
     options.add_argument("scheme", choices=_SCHEMES)
     options.add_argument("partitions", type=int)
 
-    options = command(insert, "database", "requests")
+    options = on_base_table(insert, "database", "requests")
     options.add_argument("--every", help="keep polling the folder this often, e.g. '1 minute'")
 
-    options = command(rate, "database")
+    options = on_base_table(rate, "database")
     for name, kind in (("userid", int), ("movieid", int), ("rating", float)):
         options.add_argument(name, type=kind)
 
-    options = command(find_ratings, "database", "output")
+    options = on_base_table(find_ratings, "database", "output")
     options.add_argument("low", type=float)
     options.add_argument("high", type=float, nargs="?")
 
-    command(export, "database", "table", "output").add_argument("--delimiter", default=",")
-
-    command(compact, "database", "table")
 
+def _add_file_commands(command: Callable[..., ArgumentParser]) -> None:
     options = command(split, "file", "output")
     options.add_argument("--folds", type=int, default=FOLDS)
     options.add_argument(
@@ -195,14 +213,6 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--miles", type=float, required=True)
     options.add_argument("--category", action="append", default=[])
 
-    options = command(query)
-    queries = all_queries()
-    options.add_argument("name", choices=queries, metavar="name")
-    options.add_argument("data_dir")
-    options.add_argument("--database", help="store the result here, under the query's name")
-    options.epilog = "\n".join(f"{name}: {inspect.getdoc(q.run)}" for name, q in queries.items())
-    return parser
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Refused arguments and refused data give status 1 and a message."""

@@ -63,6 +63,7 @@ def change_ranges(change: Change, name: str, scheme: Ranges) -> DataFrame:
 
 
 def saved_scheme(snapshot: Snapshot, name: str) -> Scheme:
+    """The scheme that was saved with a layout."""
     saved = snapshot.properties(name)
     return _SCHEMES[saved["scheme"]](**saved["parameters"])
 

@@ -13,7 +13,7 @@ from starfold.functions.literals import literal_table
 from starfold.functions.ratings import usable_rating
 from starfold.jobs.exports import export_tables
 from starfold.jobs.reports import write_standard_reports
-from starfold.operators.quality import judge
+from starfold.operators.quality import assess
 from starfold.operators.requests import admit, merge_requests, stamp_missing_times
 from starfold.plans.joins import union_labelled
 from starfold.plans.parallel import map_concurrently
@@ -53,8 +53,8 @@ def parse_files(
     with Database(spark, output).change() as change:
 
         def parse(spec: TableSpec) -> Files:
-            judged = parse_dump(files[spec.name], spec, delimiter).withColumn("verdict", verdict)
-            loaded, rejected = _write_judged_lines(change, judged, spec)
+            assessed = parse_dump(files[spec.name], spec, delimiter).withColumn("verdict", verdict)
+            loaded, rejected = _write_by_verdict(change, assessed, spec)
             change.replace(spec.name, loaded.select("line_no", *spec.columns))
             return rejected.select(*_REJECTED_LINE)
 
@@ -70,8 +70,8 @@ def load_tables(change: Change, path: str, now: int) -> None:
     files = read_dump(change.spark, path)
 
     def load(spec: TableSpec) -> tuple[Files, Files]:
-        judged = _judge_lines(change, files[spec.name], spec, now)
-        loaded, rejected = _write_judged_lines(change, judged, spec)
+        assessed = _check_lines(change, files[spec.name], spec, now)
+        loaded, rejected = _write_by_verdict(change, assessed, spec)
         change.replace(spec.name, loaded.select(*spec.columns))
         return loaded, rejected
 
@@ -109,12 +109,12 @@ def load_strictly(spark: SparkSession, path: str, output: str, now: int) -> Data
             change.drop(spec.name)
             if not all(parent in change for parent in spec.parents.values()):
                 return FileOutcome(spec.name, "blocked", files[spec.name].count())
-            judged = materialize(_judge_lines(change, files[spec.name], spec, now).drop("line"))
+            assessed = materialize(_check_lines(change, files[spec.name], spec, now).drop("line"))
             bad_line = F.when(F.col("verdict") != "loaded", F.col("line_no"))
-            lines, first_bad = judged.agg(F.count("*"), F.min(bad_line)).first()
+            lines, first_bad = assessed.agg(F.count("*"), F.min(bad_line)).first()
             if first_bad is not None:
                 return FileOutcome(spec.name, "failed", lines, first_bad_line=first_bad)
-            change.replace(spec.name, judged.select(spec.columns))
+            change.replace(spec.name, assessed.select(spec.columns))
             return FileOutcome(spec.name, "loaded", lines, loaded_rows=lines)
 
         outcomes = _parents_first(spark, load_whole)
@@ -137,9 +137,9 @@ def enforce_rules(
     ``<table>_quarantine`` with their verdict; with ``strict``, any of them blocks the write.
     """
     parents = {spec.name: read(spec.name) for spec in CATALOGUE_TABLES}
-    judged = {spec.name: judge(read(spec.name), spec, parents, now) for spec in FACT_TABLES}
+    assessed = {spec.name: assess(read(spec.name), spec, parents, now) for spec in FACT_TABLES}
     if strict:
-        violation = _count_verdicts(judged).where(F.col("verdict") != "kept").first()
+        violation = _count_verdicts(assessed).where(F.col("verdict") != "kept").first()
         if violation:
             raise IntegrityError(
                 f"{violation.table_name} has {violation.row_count} {violation.verdict} rows"
@@ -147,13 +147,13 @@ def enforce_rules(
     with database.change() as change:
 
         def publish(spec: TableSpec) -> DataFrame:
-            kept, rejected = change.write_split(judged[spec.name], F.col("verdict") == "kept")
+            kept, rejected = change.write_split(assessed[spec.name], F.col("verdict") == "kept")
             change.replace(spec.name, kept.select(*spec.columns))
             change.replace(f"{spec.name}_quarantine", rejected)
             return Files.union([kept, rejected]).read(database.spark)
 
         written = map_concurrently(database.spark, publish, FACT_TABLES)
-    return _count_verdicts(dict(zip(judged, written)))
+    return _count_verdicts(dict(zip(assessed, written)))
 
 
 def admit_requests(database: Database, requests: DataFrame) -> DataFrame:
@@ -165,9 +165,9 @@ def admit_requests(database: Database, requests: DataFrame) -> DataFrame:
     with database.change() as change:
         if "admissions" in change:
             requests = requests.join(change.read("admissions"), "insert_id", "left_anti")
-        judged = admit(requests, *map(change.read, ("ratings", "users", "movies")))
+        assessed = admit(requests, *map(change.read, ("ratings", "users", "movies")))
         inserted, rejected = change.write_split(
-            stamp_missing_times(judged), F.col("verdict") == "inserted"
+            stamp_missing_times(assessed), F.col("verdict") == "inserted"
         )
         change.append("ratings", inserted.select(*RATINGS.columns))
         change.append("request_quarantine", rejected)
@@ -203,18 +203,18 @@ def _parents_first(spark: SparkSession, action: Callable[[TableSpec], Result]) -
     return [result for tier in tiers for result in map_concurrently(spark, action, tier)]
 
 
-def _judge_lines(snapshot: Snapshot, lines: DataFrame, spec: TableSpec, now: int) -> DataFrame:
+def _check_lines(snapshot: Snapshot, lines: DataFrame, spec: TableSpec, now: int) -> DataFrame:
     parents = {parent: snapshot.read(parent) for parent in spec.parents.values()}
-    return judge(parse_dump(lines, spec), spec, parents, now, ["line_no"], accepted="loaded")
+    return assess(parse_dump(lines, spec), spec, parents, now, ["line_no"], accepted="loaded")
 
 
-def _write_judged_lines(change: Change, judged: DataFrame, spec: TableSpec) -> tuple[Files, Files]:
+def _write_by_verdict(change: Change, assessed: DataFrame, spec: TableSpec) -> tuple[Files, Files]:
     """Write loaded and rejected lines apart. Only the rejected keep their raw text."""
     loaded = F.col("verdict") == "loaded"
     labelled = {"file_name": F.lit(spec.name), "line": F.when(~loaded, F.col("line"))}
-    return change.write_split(judged.withColumns(labelled).drop("well_formed"), loaded)
+    return change.write_split(assessed.withColumns(labelled).drop("well_formed"), loaded)
 
 
-def _count_verdicts(judged: Mapping[str, DataFrame]) -> DataFrame:
-    verdicts = union_labelled(judged, "table_name")
+def _count_verdicts(assessed: Mapping[str, DataFrame]) -> DataFrame:
+    verdicts = union_labelled(assessed, "table_name")
     return verdicts.groupBy("table_name", "verdict").agg(F.count("*").alias("row_count"))

@@ -52,6 +52,7 @@ PARTITION_LABELS = {
 
 
 def layout_name(scheme: Scheme, table: str = BASE_TABLE) -> str:
+    """The name under which the table's layout of this kind is stored."""
     return f"{table}_{_KINDS[type(scheme)]}"
 
 

@@ -9,6 +9,7 @@ scheme as it stands afterwards. Placing a batch equals placing its rows one at a
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -26,22 +27,24 @@ PART_ID = "part_id"
 
 
 class Placement(NamedTuple):
+    """Rows with their ``part_id``, and the scheme by which the next rows are to be placed."""
+
     rows: DataFrame
     scheme: Scheme
 
 
-class Ranges:
+class Ranges(ABC):
     """Consecutive ranges of one column. A value on a boundary goes to the lower partition."""
 
     column: str
 
+    @abstractmethod
     def bounds(self) -> list[tuple[float, float]]:
         """The lower and upper bound of each partition."""
-        raise NotImplementedError
 
+    @abstractmethod
     def part_of(self, value: Column) -> Column:
         """The partition of a value that lies within the bounds."""
-        raise NotImplementedError
 
     def domain(self) -> tuple[float, float]:
         """The least and greatest value that has a partition."""

@@ -1,7 +1,7 @@
 """Whole-table checks of the rules in a ``TableSpec``.
 
 Parquet tables enforce no constraints, so each kind of rule is a job that lists its violations,
-and ``judge`` applies them all to decide which rows may be published.
+and ``assess`` applies them all to decide which rows may be published.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def with_default_time(rows: DataFrame, now: int) -> DataFrame:
     return rows if "ts" in rows.columns else rows.withColumn("ts", F.lit(now).cast("bigint"))
 
 
-def judge(
+def assess(
     rows: DataFrame,
     spec: TableSpec,
     parents: Mapping[str, DataFrame],
@@ -94,7 +94,7 @@ def judge(
     order: Sequence[str] | None = None,
     accepted: str = "kept",
 ) -> DataFrame:
-    """Add a ``verdict`` to every row, so that those judged ``accepted`` keep all rules together.
+    """Add a ``verdict`` to every row, so that those marked ``accepted`` keep all rules together.
 
     The verdict is the first that applies of ``malformed`` (for parsed lines), ``null_key``,
     ``too_long``, ``out_of_range`` and ``orphan``. Of the remaining rows with one key, the first in

@@ -91,7 +91,7 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
 def genre_probabilities(
     tags: DataFrame, hasagenre: DataFrame, genres: DataFrame, genre: str, folds: int = FOLDS
 ) -> DataFrame:
-    """For each tagged movie, the ``probability`` that it is of a genre, judged by its tags alone.
+    """For each tagged movie, the ``probability`` that it is of a genre, going by its tags alone.
 
     ``label`` is what the links say, null for a movie without any. Movies are dealt into folds by
     id, and each is scored by a naive Bayes model of the labelled movies in the other folds, so the

@@ -1,17 +1,17 @@
-"""Joins and unions."""
+"""Joins that stay spread over tasks when a key is hot, and unions by column name."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from starfold.plans.staging import materialize
 
-ROWS_PER_LANE = 2000
+ROWS_PER_LANE = 1000
 
 
 def lookup(
@@ -40,26 +40,32 @@ def lookup(
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides.
+    """An inner join of distinct rows, in which a key may have many rows on both sides.
 
     Adaptive execution goes by the bytes that enter a task, and misses keys whose output explodes.
-    So the right rows of such a key are dealt over lanes, the left ones are copied to each lane,
-    and that part of the join gets a fixed number of tasks.
+    Each side of such a key is dealt over lanes of its own and copied to the other side's lanes, so
+    that every two lanes meet once, in a bounded piece of work.
     """
-    lanes = F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes")
-    wide = materialize(right.groupBy(*on).agg(lanes).where(F.col("_lanes") > 1))
+    sides = {"_left": left, "_right": right}
+    keys = union_labelled({side: rows.select(*on) for side, rows in sides.items()}, "side")
+    sizes = {side: F.count_if(F.col("side") == side) for side in sides}
+    lanes = (F.ceil(size / ROWS_PER_LANE).alias(side) for side, size in sizes.items())
+    wide = materialize(keys.groupBy(*on).agg(*lanes).where(F.least(*sides) > 1))
     if wide.isEmpty():
         return left.join(right, list(on))
-    ordinary = left.join(lookup(right, wide, on, "left_anti"), list(on))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = lookup(rows, wide, on, "inner").select(*rows.columns, lane.alias("_lane"))
-        return salted.repartition(tasks, *on, "_lane")
+    def in_lanes(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own], wide, on, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *on, *sides)
+        )
 
-    copied = in_lanes(left, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    dealt = in_lanes(right, F.pmod(F.xxhash64(*right.columns), "_lanes"))
-    return ordinary.unionByName(copied.join(dealt, [*on, "_lane"]).drop("_lane"))
+    salted = in_lanes("_left", "_right").join(in_lanes("_right", "_left"), [*on, *sides])
+    ordinary = left.join(lookup(right, wide, on, "left_anti"), list(on))
+    return ordinary.unionByName(salted.drop(*sides))
 
 
 def mark_present(

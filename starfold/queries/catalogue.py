@@ -38,12 +38,14 @@ _MODULES = (
 
 
 class Query(NamedTuple):
+    """A ready-made query, and the SQL that states its result if there is any."""
+
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules, with the SQL that states its result, if any."""
+    """Every public function of the query modules, by name."""
     return {
         name: Query(function, getattr(module, f"{name.upper()}_SQL", None))
         for module in _MODULES

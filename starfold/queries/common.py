@@ -13,7 +13,7 @@ from starfold.plans.staging import scratch_folder
 from starfold.sources.database import Database
 from starfold.sources.tables import read_tables, table_files
 
-# The moment as of which times are judged: 2025-01-01 UTC.
+# The moment as of which times are checked: 2025-01-01 UTC.
 NOW = 1_735_689_600
 
 PARTITIONS = 5

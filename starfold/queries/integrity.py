@@ -142,11 +142,11 @@ WITH checked AS (
     FROM {_FACTS} LEFT JOIN (
         SELECT DISTINCT table_name, row_key, true AS is_orphan FROM ({CHECK_FOREIGN_KEY_SQL})
     ) USING (table_name, row_key)),
-judged AS (
+assessed AS (
     SELECT table_name,
            coalesce(fault, if(row_number() OVER same_key = 1, 'kept', 'duplicate_key')) AS verdict
     FROM checked WINDOW same_key AS (PARTITION BY table_name, row_key, fault))
-SELECT table_name, verdict, count(*) AS row_count FROM judged GROUP BY ALL
+SELECT table_name, verdict, count(*) AS row_count FROM assessed GROUP BY ALL
 """
 
 

@@ -79,8 +79,8 @@ HAVING bool_and(v IS NULL OR field = 'text' OR regexp_full_match(v, '-?\d{1,18}'
 """
 
 
-def _judged_sql(parsed: str) -> str:
-    """Common table expressions that end in ``judged``: each parsed line with its verdict."""
+def _verdicts_sql(parsed: str) -> str:
+    """Common table expressions that end in ``assessed``: each parsed line with its verdict."""
     parents = {"userid": "users", "movieid": "movies", "tagid": "taginfo", "genreid": "genres"}
     is_orphan = " OR ".join(
         f"({key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM sound WHERE file_name = '{name}'))"
@@ -100,7 +100,7 @@ def _judged_sql(parsed: str) -> str:
     linked AS (
         SELECT * REPLACE (coalesce(fault, CASE WHEN {is_orphan} THEN 'orphan' END) AS fault)
         FROM checked),
-    judged AS (
+    assessed AS (
         SELECT *, coalesce(
             fault, if(line_no = min(line_no) OVER same_key, 'loaded', 'duplicate_key')) AS verdict
         FROM linked
@@ -114,9 +114,9 @@ def movie_db_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVIE_DB_LOAD_SQL = f"""
-WITH {_judged_sql(LOAD_DELIMITED_SQL)}
+WITH {_verdicts_sql(LOAD_DELIMITED_SQL)}
 SELECT line_no, file_name, coalesce(verdict, 'malformed') AS verdict
-FROM dump_lines LEFT JOIN judged USING (line_no, file_name)
+FROM dump_lines LEFT JOIN assessed USING (line_no, file_name)
 WHERE file_name IN ('users', 'movies', 'taginfo', 'genres', 'ratings', 'tags', 'hasagenre')
 """
 
@@ -157,8 +157,8 @@ def movie_db_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVIE_DB_LOAD_AND_REPORT_SQL = f"""
-WITH {_judged_sql(LOAD_DELIMITED_SQL)},
-loaded AS (SELECT * FROM judged WHERE verdict = 'loaded')
+WITH {_verdicts_sql(LOAD_DELIMITED_SQL)},
+loaded AS (SELECT * FROM assessed WHERE verdict = 'loaded')
 SELECT g.genreid, g.text_value AS name, count(DISTINCT h.movieid) AS moviecount,
        count(r.rating) AS rating_count, avg(r.rating) AS rating
 FROM loaded g
@@ -194,9 +194,9 @@ SELECT * FROM lines WHERE list_max([
     abs(number::DOUBLE) FOR number IN [userid, movieid, tagid, genreid, rating, ts, 0]]) < 1e18"""
 
 MOVIE_DB_DUMP_AND_RESTORE_SQL = f"""
-WITH lines AS MATERIALIZED ({_ALL_TABLES}), {_judged_sql(_WRITABLE_LINES)}
+WITH lines AS MATERIALIZED ({_ALL_TABLES}), {_verdicts_sql(_WRITABLE_LINES)}
 SELECT file_name, coalesce(verdict, 'malformed') AS verdict, count(*) AS line_count
-FROM lines LEFT JOIN judged USING (line_no, file_name) GROUP BY ALL
+FROM lines LEFT JOIN assessed USING (line_no, file_name) GROUP BY ALL
 """
 
 

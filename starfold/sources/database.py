@@ -11,9 +11,11 @@ deleted: ``Database.unused_folders`` tells a retention job what is no longer nee
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -76,12 +78,20 @@ class Snapshot:
         self.stream_batches: dict[str, int] = manifest["stream_batches"]
         self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
 
+    def _manifest(self, version: int) -> Location:
+        return Location(self.spark, f"{self._manifests}/{version:012d}.json")
+
     def _newest_manifest(self) -> dict[str, Any]:
-        names = Location(self.spark, self._manifests).names()
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest is None:
+        """Versions count up from 1, so a search finds the last without listing a long history."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifest(version).is_file()
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if newest == 0:
             return {"version": 0, "stream_batches": {}, "tables": {}}
-        return json.loads(Location(self.spark, f"{self._manifests}/{newest}").read_text())
+        return json.loads(self._manifest(newest).read_text())
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -203,8 +213,7 @@ class Change(Snapshot):
             "stream_batches": self.stream_batches,
             "tables": {name: asdict(entry) for name, entry in self._tables.items()},
         }
-        target = Location(self.spark, f"{self._manifests}/{self.version + 1:012d}.json")
-        target.create_text(json.dumps(manifest))
+        self._manifest(self.version + 1).create_text(json.dumps(manifest))
 
 
 class Database:

@@ -29,6 +29,13 @@ def test_a_reader_keeps_its_snapshot_while_the_table_is_rebuilt_from_itself(spar
     assert (before.read("a").count(), database.read("a").count()) == (4, 1)
 
 
+def test_the_newest_of_many_versions_is_found(database):
+    for version in range(18):
+        assert database.snapshot().version == version
+        with database.change():
+            pass
+
+
 def test_a_second_writer_cannot_publish_over_the_first(spark, database):
     with pytest.raises(FileExistsError), database.change() as slower:
         slower.replace("a", spark.range(1))

@@ -7,8 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starfold.plans import ordering
-from starfold.plans.joins import lookup
+from starfold.plans import joins, ordering
 from starfold.plans.ranking import mark_first, top_per_group
 from tests.support import assert_same_rows, executed_plan
 
@@ -99,6 +98,16 @@ def test_a_limit_too_large_for_spark_to_push_down(frame, configure):
     assert_same_rows(top_per_group(frame, ["key"], ["value"], 30), expected)
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+    left = spark.range(100).select(F.least("id", F.lit(5)).alias("key"), F.col("id").alias("a"))
+    right = left.withColumnRenamed("a", "b").where("b > 2")
+    joined = joins.salted_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < tasks.total() / 3
+
+
 def test_a_hot_lookup_between_two_aggregations_is_split(spark, configure):
     configure(
         {
@@ -108,5 +117,5 @@ def test_a_hot_lookup_between_two_aggregations_is_split(spark, configure):
         }
     )
     facts = spark.range(0, 40_000, numPartitions=16).withColumn("key", F.least("id", F.lit(2000)))
-    joined = lookup(facts, facts.groupBy("key").count(), "key")
+    joined = joins.lookup(facts, facts.groupBy("key").count(), "key")
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.sum("id"), F.sum("count")))
