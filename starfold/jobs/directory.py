@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.operators.directory import NearbySearch, merge_documents
-from starfold.plans.parallel import map_concurrently
 from starfold.plans.staging import materialize
 from starfold.schema import BUSINESSES
 from starfold.sources.database import Database
@@ -50,11 +49,10 @@ def upsert_businesses(database: Database, documents: DataFrame) -> DataFrame:
     raw_if_unusable = F.when(~usable, F.col("doc"))
     parsed = materialize(parse_businesses(documents).withColumn("doc", raw_if_unusable))
     with database.change() as change:
-        results = [
-            merge_documents(change.read("businesses"), parsed.where(usable)),
-            parsed.where(~usable).select("doc_id", "doc", "readable"),
-        ]
-        merged, set_aside = map_concurrently(database.spark, change.write, results)
+        merged, set_aside = change.write_all(
+            businesses=merge_documents(change.read("businesses"), parsed.where(usable)),
+            document_quarantine=parsed.where(~usable).select("doc_id", "doc", "readable"),
+        )
         change.replace("businesses", merged.select(*BUSINESSES.fieldNames()))
         change.replace("document_quarantine", set_aside)
     return merged.read(database.spark)

@@ -68,6 +68,11 @@ def saved_scheme(snapshot: Snapshot, name: str) -> Scheme:
     return _SCHEMES[saved["scheme"]](**saved["parameters"])
 
 
+def read_partition(snapshot: Snapshot, name: str, part_id: int) -> DataFrame:
+    """One partition, read without opening the others."""
+    return snapshot.read(name).where(F.col(PART_ID) == part_id)
+
+
 def read_between(snapshot: Snapshot, name: str, column: str, low: float, high: float) -> DataFrame:
     """The rows with a value from ``low`` to ``high``. Range partitions outside stay unopened."""
     rows = snapshot.read(name).where(F.col(column).between(low, high))

@@ -1,4 +1,7 @@
-"""Building and maintaining the seven tables of the movie database under their integrity rules."""
+"""Building and maintaining the seven tables of the movie database under their integrity rules.
+
+Appends reach any layouts of the ratings. A job that replaces the table drops them as stale.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from starfold.errors import IntegrityError
 from starfold.functions.literals import literal_table
 from starfold.functions.ratings import usable_rating
 from starfold.jobs.exports import export_tables
+from starfold.jobs.ratings import drop_base, replace_base, route_to_layouts
 from starfold.jobs.reports import write_standard_reports
 from starfold.operators.quality import assess
 from starfold.operators.requests import admit, merge_requests, stamp_missing_times
@@ -55,7 +59,7 @@ def parse_files(
         def parse(spec: TableSpec) -> Files:
             assessed = parse_dump(files[spec.name], spec, delimiter).withColumn("verdict", verdict)
             loaded, rejected = _write_by_verdict(change, assessed, spec)
-            change.replace(spec.name, loaded.select("line_no", *spec.columns))
+            replace_base(change, loaded.select("line_no", *spec.columns), spec.name)
             return rejected.select(*_REJECTED_LINE)
 
         change.replace("quarantine", Files.union(map_concurrently(spark, parse, MOVIE_TABLES)))
@@ -69,13 +73,13 @@ def load_tables(change: Change, path: str, now: int) -> None:
     """
     files = read_dump(change.spark, path)
 
-    def load(spec: TableSpec) -> tuple[Files, Files]:
+    def load_file(spec: TableSpec) -> tuple[Files, Files]:
         assessed = _check_lines(change, files[spec.name], spec, now)
         loaded, rejected = _write_by_verdict(change, assessed, spec)
-        change.replace(spec.name, loaded.select(*spec.columns))
+        replace_base(change, loaded.select(*spec.columns), spec.name)
         return loaded, rejected
 
-    loaded, rejected = zip(*_parents_first(change.spark, load))
+    loaded, rejected = zip(*_parents_first(change.spark, load_file))
     log = (part.select("line_no", "file_name", "verdict") for part in loaded + rejected)
     change.replace("load_log", Files.union(log))
     change.replace("quarantine", Files.union(part.select(*_REJECTED_LINE) for part in rejected))
@@ -106,7 +110,7 @@ def load_strictly(spark: SparkSession, path: str, output: str, now: int) -> Data
     with Database(spark, output).change() as change:
 
         def load_whole(spec: TableSpec) -> FileOutcome:
-            change.drop(spec.name)
+            drop_base(change, spec.name)
             if not all(parent in change for parent in spec.parents.values()):
                 return FileOutcome(spec.name, "blocked", files[spec.name].count())
             assessed = materialize(_check_lines(change, files[spec.name], spec, now).drop("line"))
@@ -138,8 +142,9 @@ def enforce_rules(
     """
     parents = {spec.name: read(spec.name) for spec in CATALOGUE_TABLES}
     assessed = {spec.name: assess(read(spec.name), spec, parents, now) for spec in FACT_TABLES}
+    is_kept = F.col("verdict") == "kept"
     if strict:
-        violation = _count_verdicts(assessed).where(F.col("verdict") != "kept").first()
+        violation = _count_verdicts(assessed).where(~is_kept).first()
         if violation:
             raise IntegrityError(
                 f"{violation.table_name} has {violation.row_count} {violation.verdict} rows"
@@ -147,8 +152,8 @@ def enforce_rules(
     with database.change() as change:
 
         def publish(spec: TableSpec) -> DataFrame:
-            kept, rejected = change.write_split(assessed[spec.name], F.col("verdict") == "kept")
-            change.replace(spec.name, kept.select(*spec.columns))
+            kept, rejected = change.write_split(spec.name, assessed[spec.name], is_kept)
+            replace_base(change, kept.select(*spec.columns), spec.name)
             change.replace(f"{spec.name}_quarantine", rejected)
             return Files.union([kept, rejected]).read(database.spark)
 
@@ -167,9 +172,10 @@ def admit_requests(database: Database, requests: DataFrame) -> DataFrame:
             requests = requests.join(change.read("admissions"), "insert_id", "left_anti")
         assessed = admit(requests, *map(change.read, ("ratings", "users", "movies")))
         inserted, rejected = change.write_split(
-            stamp_missing_times(assessed), F.col("verdict") == "inserted"
+            "admissions", stamp_missing_times(assessed), F.col("verdict") == "inserted"
         )
         change.append("ratings", inserted.select(*RATINGS.columns))
+        route_to_layouts(change, inserted.select("insert_id", *RATINGS.columns).read(change.spark))
         change.append("request_quarantine", rejected)
         everything = Files.union([inserted, rejected])
         change.append("admissions", everything.select("insert_id", "verdict"))
@@ -190,10 +196,10 @@ def upsert_ratings(database: Database, requests: DataFrame) -> DataFrame:
         )
         if "upsert_quarantine" in change:
             rejected = rejected.join(change.read("upsert_quarantine"), "insert_id", "left_anti")
-        merged, set_aside = map_concurrently(
-            database.spark, change.write, [merge_requests(stored, requests), rejected]
+        merged, set_aside = change.write_all(
+            ratings=merge_requests(stored, requests), upsert_quarantine=rejected
         )
-        change.replace("ratings", merged.select(*RATINGS.columns))
+        replace_base(change, merged.select(*RATINGS.columns))
         change.append("upsert_quarantine", set_aside)
     return merged.read(database.spark)
 
@@ -212,7 +218,7 @@ def _write_by_verdict(change: Change, assessed: DataFrame, spec: TableSpec) -> t
     """Write loaded and rejected lines apart. Only the rejected keep their raw text."""
     loaded = F.col("verdict") == "loaded"
     labelled = {"file_name": F.lit(spec.name), "line": F.when(~loaded, F.col("line"))}
-    return change.write_split(assessed.withColumns(labelled).drop("well_formed"), loaded)
+    return change.write_split(spec.name, assessed.withColumns(labelled).drop("well_formed"), loaded)
 
 
 def _count_verdicts(assessed: Mapping[str, DataFrame]) -> DataFrame:

@@ -62,10 +62,15 @@ def layouts_of(snapshot: Snapshot, table: str = BASE_TABLE) -> dict[str, str]:
     return {kind: name for kind, name in names.items() if name in snapshot}
 
 
+def drop_base(change: Change, table: str = BASE_TABLE) -> None:
+    """Drop a base table together with its layouts and its record of inserts."""
+    for name in [table, *layouts_of(change, table).values(), f"{table}_insert_ids"]:
+        change.drop(name)
+
+
 def replace_base(change: Change, rows: DataFrame | Files, table: str = BASE_TABLE) -> None:
     """Start a base table afresh. Layouts of the earlier one would be stale, so they go."""
-    for name in [*layouts_of(change, table).values(), f"{table}_insert_ids"]:
-        change.drop(name)
+    drop_base(change, table)
     change.replace(table, rows)
 
 
@@ -78,7 +83,7 @@ def load_base(change: Change, path: str, table: str = BASE_TABLE, strict: bool =
         if first_bad is not None:
             raise IntegrityError(f"line {first_bad} of {path} is malformed")
     rows = parsed.select("line_no", *VALUES, F.when(malformed, F.col("line")).alias("line"))
-    loaded, rejected = change.write_split(rows, F.col("line").isNull())
+    loaded, rejected = change.write_split(table, rows, F.col("line").isNull())
     replace_base(change, loaded.select("line_no", *VALUES), table)
     change.replace(f"{table}_quarantine", rejected.select("line_no", "line"))
 
@@ -138,12 +143,17 @@ def insert_rating(
 
 def _append(change: Change, rows: DataFrame, table: str) -> None:
     times = ["ts"] if "ts" in change.read(table).columns else []
-    written = change.write(rows.select("insert_id", *VALUES, *times))
+    written = change.write(table, rows.select("insert_id", *VALUES, *times))
     change.append(table, written)
     change.append(f"{table}_insert_ids", written.select("insert_id"))
+    route_to_layouts(change, written.read(change.spark), table)
+
+
+def route_to_layouts(change: Change, rows: DataFrame, table: str = BASE_TABLE) -> None:
+    """Append rows that the base table has just been given to each layout, by ``insert_id``."""
 
     def route(name: str) -> None:
-        layouts.append_to_layout(change, name, written.read(change.spark), ["insert_id"])
+        layouts.append_to_layout(change, name, rows, ["insert_id"])
 
     map_concurrently(change.spark, route, layouts_of(change, table).values())
 
@@ -214,10 +224,23 @@ def load_ratings(
     return change.read(table)
 
 
-def load_and_insert(
-    spark: SparkSession, path: str, output: str, scheme: Scheme, requests: DataFrame | None = None
+def load_into_ranges(
+    spark: SparkSession, path: str, output: str, partitions: int, requests: DataFrame | None = None
+) -> DataFrame:
+    """Load a ratings file, cut it into ranges, verify them, add requests, and return the layout."""
+    return _load_and_insert(spark, path, output, EqualRanges(partitions), requests)
+
+
+def load_round_robin(
+    spark: SparkSession, path: str, output: str, partitions: int, requests: DataFrame | None = None
+) -> DataFrame:
+    """Load a ratings file, deal it in turn, verify that, add requests, and return the layout."""
+    return _load_and_insert(spark, path, output, RoundRobin(partitions), requests)
+
+
+def _load_and_insert(
+    spark: SparkSession, path: str, output: str, scheme: Scheme, requests: DataFrame | None
 ) -> DataFrame:
-    """Load a ratings file, partition it, verify the layout, add requests, and return the layout."""
     with Database(spark, output).change() as change:
         load_base(change, path)
         partition_base(change, [scheme], ["line_no"])

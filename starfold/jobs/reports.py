@@ -38,7 +38,7 @@ def write_report(change: Change, name: str, rows: DataFrame) -> DataFrame:
 
     A standard table shows only its standard columns.
     """
-    written = change.write(rows)
+    written = change.write(name, rows)
     change.replace(name, written.select(*STANDARD_TABLES.get(name, rows.columns)))
     return written.read(change.spark)
 

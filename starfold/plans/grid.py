@@ -30,7 +30,7 @@ from starfold.functions.geo import (
 )
 from starfold.plans.joins import lookup, prefixed, salted_join, union_all
 from starfold.plans.parallel import widen
-from starfold.plans.staging import materialize
+from starfold.plans.staging import materialize, materialize_if_any
 
 CELL = "_cell"
 BOX = "_box"
@@ -143,8 +143,9 @@ def descend(
     """
     key = [*scope, CELL]
     visits, sites = _first_level(probes, sites, max_miles)
-    all_visits, settled_sites = [visits], []
-    while not (crowded := _crowded_cells(visits, sites, key)).isEmpty():
+    settled_visits, settled_sites = [], []
+    while (crowded := _crowded_cells(visits, sites, key)) is not None:
+        settled_visits.append(lookup(visits, crowded, key, "left_anti"))
         settled_sites.append(lookup(sites, crowded, key, "left_anti"))
         inside = lookup(sites, crowded, key, "inner")
         boxed = materialize(inside.select(*sites.columns, _box_of_site(box_by)))
@@ -153,8 +154,7 @@ def descend(
         opened = opening_rule(visits, Boxes(boxes, key))
         visits = widen(materialize(_step_into_box(opened).select(visits.columns)))
         sites = _step_into_box(boxed)
-        all_visits.append(visits)
-    return Descent(union_all(all_visits), union_all([*settled_sites, sites]), key)
+    return Descent(union_all([*settled_visits, visits]), union_all([*settled_sites, sites]), key)
 
 
 def _first_level(
@@ -164,14 +164,17 @@ def _first_level(
     return visit_cells(probes, reach, 2 * reach), sites.withColumn(CELL, site_cell(2 * reach))
 
 
-def _crowded_cells(visits: DataFrame, sites: DataFrame, key: list[str]) -> DataFrame:
+def _crowded_cells(visits: DataFrame, sites: DataFrame, key: list[str]) -> DataFrame | None:
     """Crowded cells with the box around their sites, unless no cut could separate those."""
-    site_count = F.count("site_x")
-    fewer = F.least(site_count, F.count("*") - site_count).alias("_fewer")
-    cells = union_all([sites, visits.select(key)]).groupBy(key).agg(fewer, *_bounds())
+    many = F.col("count") > CROWD_SIZE
     extent = F.greatest(*(_high(axis) - _low(axis) for axis in AXES))
-    crowded = cells.where((F.col("_fewer") > CROWD_SIZE) & (extent > CHORD_TOLERANCE))
-    return materialize(crowded.withColumn("_box_side", extent / CUTS_PER_AXIS))
+    cells = sites.groupBy(key).agg(F.count("*").alias("count"), *_bounds())
+    dense = materialize_if_any(cells.where(many & (extent > CHORD_TOLERANCE)).drop("count"))
+    if dense is None:
+        return None
+    visited = lookup(visits, dense, key, "left_semi").groupBy(key).count().where(many)
+    crowded = dense.join(visited, key, "left_semi")
+    return materialize_if_any(crowded.withColumn("_box_side", extent / CUTS_PER_AXIS))
 
 
 def _box_of_site(box_by: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starfold.plans.staging import materialize
+from starfold.plans.staging import materialize, materialize_if_any
 
 ROWS_PER_LANE = 1000
 
@@ -46,13 +46,18 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     Each side of such a key is dealt over lanes of its own and copied to the other side's lanes, so
     that every two lanes meet once, in a bounded piece of work.
     """
-    sides = {"_left": left, "_right": right}
-    keys = union_labelled({side: rows.select(*on) for side, rows in sides.items()}, "side")
-    sizes = {side: F.count_if(F.col("side") == side) for side in sides}
-    lanes = (F.ceil(size / ROWS_PER_LANE).alias(side) for side, size in sizes.items())
-    wide = materialize(keys.groupBy(*on).agg(*lanes).where(F.least(*sides) > 1))
-    if wide.isEmpty():
+    many = F.col("count") > ROWS_PER_LANE
+    lanes = F.ceil(F.col("count") / ROWS_PER_LANE)
+    on_right = materialize_if_any(right.groupBy(*on).count().where(many))
+    if on_right is None:
         return left.join(right, list(on))
+    on_left = lookup(left, on_right, on, "left_semi").groupBy(*on).count().where(many)
+    wide = materialize(
+        on_left.select(*on, lanes.alias("_left")).join(
+            on_right.select(*on, lanes.alias("_right")), list(on)
+        )
+    )
+    sides = {"_left": left, "_right": right}
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_lanes(own: str, other: str) -> DataFrame:

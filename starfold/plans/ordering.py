@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.literals import array_literal
 from starfold.plans.joins import lookup
-from starfold.plans.staging import materialize
+from starfold.plans.staging import materialize, materialize_if_any
 
 SLICE = "_slice"
 INDEX = "_index"
@@ -76,8 +76,8 @@ def row_reaching(rows: DataFrame, order: Sequence[str], amount: Column, target:
 
 def hot_groups(sizes: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """The keys in a ``groupBy(...).count()`` that have too many rows, or ``None`` if none has."""
-    hot = materialize(sizes.where(F.col("count") > (max_rows or MAX_GROUP_ROWS)).drop("count"))
-    return None if hot.isEmpty() else hot
+    is_hot = F.col("count") > (max_rows or MAX_GROUP_ROWS)
+    return materialize_if_any(sizes.where(is_hot).drop("count"))
 
 
 def with_running_sums(

@@ -69,6 +69,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """``materialize`` for a list of exceptions, giving ``None`` if there are none."""
+    staged = materialize(rows)
+    return None if staged.isEmpty() else staged
+
+
 def checkpoint_sorted(rows: DataFrame, *order: str) -> DataFrame:
     """Sort once for several writes that must each keep the order, across files and within them.
 

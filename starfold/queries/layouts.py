@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +40,10 @@ def _with_inserts(spark: SparkSession, data_dir: str, *schemes: Scheme) -> Datab
     return database
 
 
-def _load_and_insert(spark: SparkSession, data_dir: str, scheme: Scheme) -> DataFrame:
+def _load_and_insert(spark: SparkSession, data_dir: str, job: Callable) -> DataFrame:
     path, output = table_path(data_dir, "rating_lines"), scratch_folder(spark, "database")
     requests = read_table(spark, data_dir, "rating_inserts")
-    return ratings.load_and_insert(spark, path, output, scheme, requests).select(
+    return job(spark, path, output, PARTITIONS, requests).select(
         F.when(F.col("insert_id").isNull(), "file").otherwise("insert").alias("origin"),
         F.coalesce("insert_id", "line_no").alias("seq"),
         *VALUES,
@@ -112,7 +114,7 @@ SELECT insert_id, userid, movieid, rating, (ordinal % 5)::INT AS part_id FROM {_
 
 def range_load_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ratings file, cut it into five ranges, verify them, and route the requests in."""
-    return _load_and_insert(spark, data_dir, RANGES)
+    return _load_and_insert(spark, data_dir, ratings.load_into_ranges)
 
 
 RANGE_LOAD_AND_INSERT_SQL = f"""
@@ -122,7 +124,7 @@ SELECT *, {RANGE_PART} AS part_id FROM {_FILE_AND_REQUESTS} WHERE {VALID}
 
 def round_robin_load_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ratings file, deal it into five partitions, verify them, and deal the requests."""
-    return _load_and_insert(spark, data_dir, ROUND_ROBIN)
+    return _load_and_insert(spark, data_dir, ratings.load_round_robin)
 
 
 ROUND_ROBIN_LOAD_AND_INSERT_SQL = f"""

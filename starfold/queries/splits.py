@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.functions.ratings import RATING_ORDER
@@ -12,6 +14,8 @@ from starfold.queries.common import NUMBERED_RATINGS
 from starfold.schema import RATINGS
 from starfold.sources.tables import read_table, table_path
 
+logger = logging.getLogger(__name__)
+
 FOLD_OF_ORDINAL = "least(ordinal // nullif(count(*) OVER () // 5, 0) + 1, 5)::INT"
 
 
@@ -47,7 +51,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY userid ORDER BY ordinal) AS user
 def split_ratings_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the ratings file into fourteen train and test outputs; show where each line went."""
     path, output = table_path(data_dir, "rating_lines"), scratch_folder(spark, "splits")
-    lines = split_ratings_file(spark, path, output).assignments
+    lines, line_counts = split_ratings_file(spark, path, output)
+    logger.info("lines per output in %s: %s", output, line_counts)
     return lines.select("line_no", "fold", "ra_test", "rb_test")
 
 

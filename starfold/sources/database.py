@@ -11,8 +11,9 @@ deleted: ``Database.unused_folders`` tells a retention job what is no longer nee
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
@@ -27,6 +28,7 @@ from starfold.plans.parallel import map_concurrently
 from starfold.plans.ranking import top_per_group
 from starfold.sources.files import Location
 
+_NAME = re.compile(r"\w+", re.ASCII)
 _VERSION = "_version"
 _WITHDRAWN = "_withdrawn"
 
@@ -134,18 +136,24 @@ class Snapshot:
 class Change(Snapshot):
     """Writes in progress. The job making them can read them back; nobody else sees them yet."""
 
-    def write(self, rows: DataFrame | Files, partition_by: str | None = None) -> Files:
-        """Write rows to a new folder that tables can then be given."""
+    def write(self, label: str, rows: DataFrame | Files, partition_by: str | None = None) -> Files:
+        """Write rows to a new folder named after ``label``, which tables can then be given."""
+        if not _NAME.fullmatch(label):
+            raise ValueError(f"{label!r} is not a name of letters, digits and underscores")
         if isinstance(rows, Files):
             return rows
-        path = f"{self._data}/write=v{self.version + 1}-{uuid4().hex}"
+        path = f"{self._data}/write={label}-v{self.version + 1}-{uuid4().hex}"
         rows.write.parquet(path, partitionBy=partition_by)
         return Files((path,), rows.schema)
 
-    def write_split(self, rows: DataFrame, condition: Column) -> tuple[Files, Files]:
+    def write_all(self, **results: DataFrame) -> list[Files]:
+        """Write several labelled results at the same time."""
+        return map_concurrently(self.spark, lambda item: self.write(*item), results.items())
+
+    def write_split(self, label: str, rows: DataFrame, condition: Column) -> tuple[Files, Files]:
         """In one pass, write the rows that meet a condition apart from all the others."""
         passed = F.coalesce(condition, F.lit(False))
-        (path,) = self.write(rows.withColumn("passed", passed), "passed").paths
+        (path,) = self.write(label, rows.withColumn("passed", passed), "passed").paths
         made = Location(self.spark, path).names()
         met, others = (
             Files((f"{path}/{side}",) if side in made else (), rows.schema)
@@ -155,13 +163,9 @@ class Change(Snapshot):
 
     def replace(self, name: str, rows: DataFrame | Files, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table, with one folder per value of ``partition_by``."""
-        files = self.write(rows, partition_by)
+        files = self.write(name, rows, partition_by)
         self._tables[name] = _Entry(files.schema.jsonValue(), list(files.paths), partition_by)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, writing them at the same time."""
-        map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
-
     def append(self, name: str, rows: DataFrame | Files) -> None:
         """Add rows, creating the table if need be. A column that one side lacks is null there."""
         if name not in self:
@@ -169,7 +173,7 @@ class Change(Snapshot):
             return
         entry = self._entry(name)
         schema = _merge_schemas(StructType.fromJson(entry.schema), rows.schema)
-        paths = [*entry.paths, *self.write(rows, entry.partition_by).paths]
+        paths = [*entry.paths, *self.write(name, rows, entry.partition_by).paths]
         self._tables[name] = replace(entry, schema=schema.jsonValue(), paths=paths)
 
     def upsert(
@@ -195,7 +199,8 @@ class Change(Snapshot):
         entry, rows = self._entry(name), self.read(name)
         if entry.upsert_key:
             rows = rows.withColumns({_WITHDRAWN: F.lit(False), _VERSION: F.lit(0)})
-        self._tables[name] = replace(entry, paths=list(self.write(rows, entry.partition_by).paths))
+        written = self.write(name, rows, entry.partition_by)
+        self._tables[name] = replace(entry, paths=list(written.paths))
 
     def set_properties(self, name: str, **properties: Any) -> None:
         """Save JSON values with a table. Replacing the table clears them."""

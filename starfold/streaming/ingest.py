@@ -41,7 +41,8 @@ def validate_requests(
 
     def sort_out(change: Change, requests: DataFrame) -> None:
         checked, valid = validate(requests, users, movies), F.col("rule_name").isNull()
-        accepted, rejected = change.write_split(stamp_missing_times(checked, where=valid), valid)
+        stamped = stamp_missing_times(checked, where=valid)
+        accepted, rejected = change.write_split("requests", stamped, valid)
         change.append("accepted_requests", accepted.select(*requests.columns))
         change.append("rejected_requests", rejected)
 

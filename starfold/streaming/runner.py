@@ -56,7 +56,11 @@ def start_stream(
     the life of the database, before the first batch. With ``every`` (such as ``"1 minute"``) the
     stream keeps running; without, it works off what has arrived and ends.
     """
-    if name not in database.snapshot().stream_batches and prepare:
+    checkpoint, applied = f"{database.root}/streams/{name}", database.snapshot().stream_batches
+    if applied.get(name, _PREPARED) >= 0 and not Location(database.spark, checkpoint).names():
+        # Spark would number its batches from 0 again, and they would be mistaken for replays.
+        raise LookupError(f"the stream has run before, but its checkpoint {checkpoint} is gone")
+    if prepare and name not in applied:
         with scratch_scope(), database.change() as change:
             prepare(change)
             change.stream_batches[name] = _PREPARED
@@ -74,7 +78,7 @@ def start_stream(
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{database.root}/streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with _state_defaults(stream.sparkSession):

@@ -54,10 +54,15 @@ def test_appends_may_add_columns_but_not_change_types(spark, tmp_path):
     assert_same_rows(database.read("t"), [(1, 0, None), (2, 1, "x")])
 
 
+def test_a_table_name_cannot_lead_out_of_the_database(spark, database):
+    with pytest.raises(ValueError), database.change() as change:
+        change.replace("/../../elsewhere", spark.range(1))
+
+
 def test_a_split_write_counts_null_as_not_met(spark, database):
     with database.change() as change:
-        met, others = change.write_split(spark.range(3), F.nullif("id", F.lit(1)) > 0)
-        nothing, everything = change.write_split(spark.range(3), F.lit(False))
+        met, others = change.write_split("a", spark.range(3), F.nullif("id", F.lit(1)) > 0)
+        nothing, everything = change.write_split("b", spark.range(3), F.lit(False))
         change.replace("met", met)
         change.replace("everything", everything)
     assert [part.read(spark).count() for part in (met, others, nothing, everything)] == [1, 2, 0, 3]

@@ -55,7 +55,7 @@ def inserted_parts(database, layout):
 def test_a_file_is_loaded_cut_and_dealt(stored):
     assert_same_rows(stored.read("ratings_quarantine"), [(4, "userid::movieid::rating::ts")])
     assert partition_sizes(stored.read("ratings_range"), 5) == [3, 3, 3, 5, 6]
-    first_hand = stored.read("ratings_round_robin").where("part_id = 0")
+    first_hand = layouts.read_partition(stored.snapshot(), "ratings_round_robin", 0)
     assert_same_rows(first_hand.select("movieid"), [(1,), (6,), (11,), (16,)])
     saved = stored.snapshot().properties("ratings_range")
     assert (saved["partitions"], saved["bounds"]) == (5, [[part, part + 1] for part in range(5)])

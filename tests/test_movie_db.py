@@ -7,9 +7,11 @@ import pytest
 
 from starfold.errors import IntegrityError
 from starfold.jobs import movie_db
+from starfold.jobs.ratings import partition_base
 from starfold.jobs.reports import STANDARD_TABLES, run_standard_reports
 from starfold.operators import quality
 from starfold.operators.genres import members
+from starfold.operators.partitioning import RoundRobin
 from starfold.queries.common import NOW
 from starfold.schema import CATALOGUE_TABLES, FACT_TABLES, RATING_REQUESTS, RATINGS
 from starfold.sources.database import Change
@@ -115,6 +117,7 @@ def test_admission_across_batches_and_reruns(spark, database):
         change.replace("users", spark.range(3).toDF("userid"))
         change.replace("movies", spark.range(3).toDF("movieid"))
         change.replace("ratings", spark.createDataFrame([(0, 0, 1.0, 5)], RATINGS.schema))
+        partition_base(change, [RoundRobin(2)], ["userid"])
     arrival = datetime(1970, 1, 1, 0, 1, 39, 500_000)
     first = [(1, 0, 0, 2.0, 7, True), (2, 1, 1, 9.0, 7, True), (3, 1, 1, 2.0, 7, False)]
     second = [first[2], (4, 1, 1, 3.0, 7, True), (5, 2, 2, None, None, True)]
@@ -125,8 +128,12 @@ def test_admission_across_batches_and_reruns(spark, database):
     assert_same_rows(verdicts, enumerate(expected, start=1))
     stored = [(0, 0, 1.0, 5), (1, 1, 2.0, 100), (2, 2, None, None)]
     assert_same_rows(database.read("ratings"), stored)
+    assert_same_rows(database.read("ratings_round_robin").select(RATINGS.columns), stored)
     assert database.read("request_quarantine").count() == 3
 
+    movie_db.upsert_ratings(database, requests)
+    assert "ratings_round_robin" not in database.snapshot()
+
 
 def test_merging_the_same_feed_again_changes_nothing(spark, database, odd_dir):
     with database.change() as change:

@@ -79,6 +79,14 @@ def test_the_round_robin_cycle_loses_and_repeats_no_turn(spark, odd_dir, rough_r
     assert stored.properties("ratings_round_robin")["next_insert"] == total % 5
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_start(spark, database, odd_dir):
+    with database.change() as change:
+        change.stream_batches["latest_ratings"] = 0
+    feed = runner.read_feed(spark, f"{odd_dir}/rating_inserts.parquet", RATING_REQUESTS)
+    with pytest.raises(LookupError, match="checkpoint"):
+        ingest.keep_latest_ratings(feed, database, NOW)
+
+
 def test_a_late_rating_joins_two_sessions_while_the_stream_runs(spark, database, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
