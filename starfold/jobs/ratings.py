@@ -2,12 +2,14 @@
 
 The functions that take a ``Change`` are steps that can be published together. The entry points at
 the end combine them. A base table ``t`` has the companions ``t_range``, ``t_round_robin`` and
-``t_least_loaded`` (layouts), ``t_quarantine`` (malformed lines) and ``t_insert_ids``.
+``t_least_loaded`` (layouts), ``t_quarantine`` (malformed lines), and ``t_inserted_ids`` and
+``t_streamed_ids`` (the requests already applied).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,13 @@ PARTITION_LABELS = {
 }
 
 
+class _IdRecords(NamedTuple):
+    """The tables of applied request ids. They are apart so that a stream never rereads its own."""
+
+    batches: str
+    stream: str
+
+
 def layout_name(scheme: Scheme, table: str = BASE_TABLE) -> str:
     """The name under which the table's layout of this kind is stored."""
     return f"{table}_{_KINDS[type(scheme)]}"
@@ -64,7 +73,7 @@ def layouts_of(snapshot: Snapshot, table: str = BASE_TABLE) -> dict[str, str]:
 
 def drop_base(change: Change, table: str = BASE_TABLE) -> None:
     """Drop a base table together with its layouts and its record of inserts."""
-    for name in [table, *layouts_of(change, table).values(), f"{table}_insert_ids"]:
+    for name in [table, *layouts_of(change, table).values(), *_id_records(table)]:
         change.drop(name)
 
 
@@ -118,16 +127,22 @@ def verify_base(
 
 
 def insert_requests(change: Change, requests: DataFrame, table: str = BASE_TABLE) -> None:
-    """Add the usable requests that the table has not seen before. Keys are not checked."""
+    """Append usable requests, by ``insert_id``, to the base table and to each of its layouts.
+
+    Requests that an earlier batch or a stream has applied are skipped. Keys are not checked.
+    """
     fresh = usable_requests(requests)
-    if f"{table}_insert_ids" in change:
-        fresh = fresh.join(change.read(f"{table}_insert_ids"), "insert_id", "left_anti")
-    append_requests(change, fresh, table)
+    for record in _id_records(table):
+        fresh = _without_recorded(change, fresh, record)
+    written = _append(change, stamp_missing_times(fresh), table)
+    change.append(_id_records(table).batches, written.select("insert_id"))
 
 
-def append_requests(change: Change, accepted: DataFrame, table: str = BASE_TABLE) -> None:
-    """Append requests, in ``insert_id`` order, to the base table and to each of its layouts."""
-    _append(change, stamp_missing_times(accepted), table)
+def insert_streamed(change: Change, requests: DataFrame, table: str = BASE_TABLE) -> None:
+    """``insert_requests`` for a stream, which has already dropped its own bad and repeated rows."""
+    fresh = _without_recorded(change, requests, _id_records(table).batches)
+    written = _append(change, stamp_missing_times(fresh), table)
+    change.append(_id_records(table).stream, written.select("insert_id"))
 
 
 def insert_rating(
@@ -141,12 +156,22 @@ def insert_rating(
     _append(change, with_default_time(row, now), table)
 
 
-def _append(change: Change, rows: DataFrame, table: str) -> None:
+def _id_records(table: str) -> _IdRecords:
+    return _IdRecords(f"{table}_inserted_ids", f"{table}_streamed_ids")
+
+
+def _without_recorded(snapshot: Snapshot, requests: DataFrame, record: str) -> DataFrame:
+    if record not in snapshot:
+        return requests
+    return requests.join(snapshot.read(record), "insert_id", "left_anti")
+
+
+def _append(change: Change, rows: DataFrame, table: str) -> Files:
     times = ["ts"] if "ts" in change.read(table).columns else []
     written = change.write(table, rows.select("insert_id", *VALUES, *times))
     change.append(table, written)
-    change.append(f"{table}_insert_ids", written.select("insert_id"))
     route_to_layouts(change, written.read(change.spark), table)
+    return written
 
 
 def route_to_layouts(change: Change, rows: DataFrame, table: str = BASE_TABLE) -> None:

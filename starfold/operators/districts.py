@@ -24,26 +24,24 @@ def find_districts(
     neighbouring core businesses form a district, named after their lowest id. Others next to a
     core business are ``border`` and take the lowest such district. The rest are ``noise``.
 
-    As in Gan and Tao, "DBSCAN Revisited" (SIGMOD 2015), space is cut into *blocks* so small that
-    all businesses in one are neighbours. A full block is core without any distance being taken,
-    and the graph to connect has a node per block, not per business.
+    As in Gan and Tao, "DBSCAN Revisited" (SIGMOD 2015), space is cut into cubes so small that the
+    businesses in one, a *block*, are all neighbours. A full block is core without any distance
+    being taken, and the graph to connect has a node per block, not per business.
     """
     if chord(max_miles) <= 2 * CHORD_TOLERANCE:
         raise ValueError(f"max_miles must be positive, not {max_miles}")
     located = grid.locate(businesses.select("business_id", *PLACE))
     places = _classify_places(located, max_miles, min_neighbours)
+    # Naming each block after its lowest core business makes a component's name the district's.
     core = places.where("is_core")
-
+    lowest = core.groupBy("cube").agg(F.min("place").alias("block"))
+    core = materialize(lookup(core, lowest, "cube").drop("cube", "is_core"))
     components = connected_components(_block_links(core, max_miles))
-    blocks = core.groupBy("block").agg(F.min("place").alias("lowest"))
-    blocks = blocks.join(components.withColumnRenamed("node", "block"), "block", "left")
-    blocks = blocks.withColumn("component", F.coalesce("component", "block"))
-    names = blocks.groupBy("component").agg(F.min("lowest").alias("district_id"))
-    districts = lookup(blocks, names, "component").select("block", "district_id")
-    inner = materialize(lookup(core, districts, "block"))
+    joined = lookup(core, components.withColumnRenamed("node", "block"), "block")
+    inner = materialize(joined.withColumn("district_id", F.coalesce("component", "block")))
 
     border = (
-        grid.pairs_within(places.where(~F.col("is_core")), grid.as_sites(inner), max_miles)
+        grid.sparse_pairs_within(places.where(~F.col("is_core")), grid.as_sites(inner), max_miles)
         .groupBy(PLACE)
         .agg(F.min("site_district_id").alias("district_id"), F.lit("border").alias("kind"))
     )
@@ -53,20 +51,19 @@ def find_districts(
 
 
 def _classify_places(located: DataFrame, max_miles: float, min_neighbours: int) -> DataFrame:
-    """Each distinct ``place``, named after its lowest business, with ``block`` and ``is_core``."""
+    """Each distinct ``place``, named after its lowest business, with ``cube`` and ``is_core``."""
     side = (chord(max_miles) - CHORD_TOLERANCE) / math.sqrt(3)
     places = materialize(
         located.groupBy(*PLACE, *AXES)
         .agg(F.min("business_id").alias("place"), F.count("*").alias("weight"))
         .withColumn("cube", F.array(*(F.floor(F.col(axis) / side) for axis in AXES)))
     )
-    blocks = places.groupBy("cube").agg(
-        F.min("place").alias("block"), (F.sum("weight") >= min_neighbours).alias("is_full")
-    )
-    in_blocks = lookup(places, blocks, "cube").drop("cube")
+    blocks = places.groupBy("cube").agg((F.sum("weight") >= min_neighbours).alias("is_full"))
+    in_blocks = lookup(places, blocks, "cube")
     # Blocks that are not full hold few places, so this join is linear even next to a crowd.
+    undecided = in_blocks.where(~F.col("is_full"))
     neighbours = (
-        grid.pairs_within(in_blocks.where(~F.col("is_full")), grid.as_sites(places), max_miles)
+        grid.sparse_pairs_within(undecided, grid.as_sites(places), max_miles)
         .groupBy("place")
         .agg(F.sum("site_weight").alias("neighbours"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.operators.affinity import viewings
-from starfold.plans.joins import lookup, prefixed
+from starfold.plans.joins import keep_present, lookup, prefixed, salted_join
 from starfold.plans.ordering import with_running_sums
 from starfold.plans.parallel import widen
 from starfold.plans.staging import materialize
@@ -79,9 +79,10 @@ def _candidates(active: DataFrame, min_similarity: float, witnesses: int) -> Dat
     share_needed = min_similarity / (1 + min_similarity)
     overlap_needed = share_needed * (size + other_size)
     as_smaller = entries.where(leaves_room("", share_needed * 2 * size))
+    has_lower_id = F.col("other_userid") < F.col("userid")
     return (
-        entries.join(prefixed(as_smaller, "other_", bucket), bucket)
-        .where(F.struct(other_size, "other_userid") < F.struct(size, "userid"))
+        salted_join(entries, prefixed(as_smaller, "other_", bucket), bucket)
+        .where((other_size < size) | ((other_size == size) & has_lower_id))
         .where(leaves_room("", overlap_needed) & leaves_room("other_", overlap_needed))
         .groupBy("userid", "size", "other_userid", "other_size")
         .count()
@@ -99,7 +100,7 @@ def _with_bands(early: DataFrame, active: DataFrame, min_similarity: float) -> D
     bands = math.ceil(-math.log(_MISS_RATE) / min_similarity**_HASHES_PER_BAND)
     minima = (F.min(F.xxhash64("movieid", "number", F.lit(row))) for row in range(_HASHES_PER_BAND))
     signatures = (
-        active.join(crowded, "userid", "left_semi")
+        keep_present(active, crowded, "userid")
         .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("userid", "number")
         .agg(F.xxhash64(*minima).alias("band"))

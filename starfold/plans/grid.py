@@ -129,6 +129,12 @@ def pairs_within(
     return salted_join(visits, placed, [*scope, CELL]).where(is_within(max_miles))
 
 
+def sparse_pairs_within(probes: DataFrame, sites: DataFrame, max_miles: float) -> DataFrame:
+    """``pairs_within`` for probes that are known to be few in any one place, so need no salting."""
+    visits, placed = _first_level(probes, sites, max_miles)
+    return visits.join(placed, CELL).where(is_within(max_miles))
+
+
 def descend(
     probes: DataFrame,
     sites: DataFrame,

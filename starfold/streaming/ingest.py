@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starfold.functions.ratings import usable_rating, valid_time
-from starfold.jobs.ratings import BASE_TABLE, append_requests
+from starfold.jobs.ratings import BASE_TABLE, insert_streamed
 from starfold.operators.requests import (
     arrival_time,
     distinct_requests,
@@ -25,7 +25,7 @@ def insert_into_layouts(
     """Append each usable request once to a base table and, by their saved schemes, its layouts."""
 
     def append(change: Change, requests: DataFrame) -> None:
-        append_requests(change, requests, table)
+        insert_streamed(change, requests, table)
 
     return start_stream(usable_requests(feed), database, f"{table}_inserts", append, every=every)
 

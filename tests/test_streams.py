@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starfold.jobs import ratings
-from starfold.operators.partitioning import partition_sizes
+from starfold.operators.partitioning import RoundRobin, partition_sizes
 from starfold.queries import streams
 from starfold.queries.catalogue import all_queries
-from starfold.queries.common import NOW, USABLE_REQUESTS
+from starfold.queries.common import NOW, USABLE_REQUESTS, partitioned_ratings
 from starfold.schema import RATING_REQUESTS
 from starfold.sources.database import Change
 from starfold.streaming import ingest, runner, views
@@ -79,6 +79,20 @@ def test_the_round_robin_cycle_loses_and_repeats_no_turn(spark, odd_dir, rough_r
     assert stored.properties("ratings_round_robin")["next_insert"] == total % 5
 
 
+def test_batch_inserts_and_a_stream_do_not_repeat_each_other(spark, odd_dir):
+    database = partitioned_ratings(spark, odd_dir, RoundRobin(5))
+    path = f"{odd_dir}/rating_inserts.parquet"
+    requests = spark.read.schema(RATING_REQUESTS).parquet(path)
+    with database.change() as change:
+        ratings.insert_requests(change, requests.where("insert_id < 400"))
+    feed = runner.read_feed(spark, path, RATING_REQUESTS)
+    ingest.insert_into_layouts(feed, database).awaitTermination()
+    with database.change() as change:
+        ratings.insert_requests(change, requests)
+    expected = duckdb_over(odd_dir).execute(f"SELECT insert_id FROM {USABLE_REQUESTS}").fetchall()
+    assert_same_rows(database.read("ratings_round_robin").select("insert_id").dropna(), expected)
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_start(spark, database, odd_dir):
     with database.change() as change:
         change.stream_batches["latest_ratings"] = 0
