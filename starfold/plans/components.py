@@ -20,6 +20,8 @@ from starfold.plans.staging import materialize
 
 # A task follows chains through this many Arrow batches (of 10,000 edges by default) at a time.
 BATCHES_IN_MEMORY = 200
+# Smaller splits are merged up to this many edges: the more a task sees, the fewer passes it takes.
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,6 +75,7 @@ def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
                 ends = parent[ends]
             yield pa.record_batch({"node": nodes, "root": nodes[parent]})
 
-    with_priorities = edges.select("node", "other", priority("node"), priority("other"))
+    merged = edges.coalesce(edges.count() // EDGES_PER_TASK + 1)
+    with_priorities = merged.select("node", "other", priority("node"), priority("other"))
     proposals = with_priorities.mapInArrow(best_reachable, "node bigint, root bigint")
     return proposals.groupBy("node").agg(F.min_by("root", priority("root")).alias("root"))
