@@ -64,13 +64,17 @@ def cut_texts(
     return parts, np.searchsorted(cuts, borders)
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word between ASCII white space, and the number of its text."""
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words between ASCII white space; for each occurrence, which it is and its text."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     owners = pc.list_parent_indices(split).to_numpy()
-    return hashes[coded.indices.to_numpy()[is_word]], owners[is_word]
+    return coded.dictionary, coded.indices.to_numpy()[is_word], owners[is_word]
+
+
+def hash64(texts: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each text."""
+    values = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))

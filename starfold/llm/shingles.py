@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 
 from starfold.errors import require_positive_int
-from starfold.llm.batches import hash_words, lists_of, map_slices, offsets_of
+from starfold.llm.batches import hash64, lists_of, map_slices, offsets_of, split_words
 
 # The golden ratio times 2^64, made odd.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -43,7 +43,8 @@ def shingle_set(text: Column, shingle_words: int, share: float = 1.0) -> Column:
 
 
 def _sorted_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    words, owners = hash_words(pc.ascii_lower(texts))
+    vocabulary, occurrences, owners = split_words(pc.ascii_lower(texts))
+    words = hash64(vocabulary)[occurrences]
     # Each position hashes the words from there on, as far as a shingle and its text reach.
     hashes = words.copy()
     for shift in range(1, shingle_words):
