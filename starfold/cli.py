@@ -7,10 +7,12 @@ import sys
 import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from inspect import signature
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from starfold.errors import IntegrityError
 from starfold.functions.ratings import RATING_ORDER
 from starfold.jobs import directory, exports, layouts, movie_db, ratings, reports
 from starfold.operators.directory import NearbySearch
@@ -31,7 +33,10 @@ def load_movie_db(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of seven <table>.dat files under the integrity rules."""
     now = int(time.time()) if args.now is None else args.now
     if args.strict:
-        movie_db.load_strictly(spark, args.folder, args.database, now).show()
+        outcomes = movie_db.load_strictly(spark, args.folder, args.database, now)
+        outcomes.show()
+        if not outcomes.where("status != 'loaded'").isEmpty():
+            raise IntegrityError("some files were not loaded")
     else:
         log = movie_db.load(spark, args.folder, args.database, now).read("load_log")
         log.groupBy("file_name", "verdict").count().sort("file_name", "verdict").show(100)
@@ -54,7 +59,7 @@ def partition(spark: SparkSession, args: Namespace) -> None:
     scheme = _SCHEMES[args.scheme](args.partitions)
     with Database(spark, args.database).change() as change:
         columns = change.read(args.table).columns
-        order = [name for name in ("line_no", "insert_id", *RATING_ORDER) if name in columns]
+        order = [name for name in ("line_no", *RATING_ORDER) if name in columns]
         ratings.partition_base(change, [scheme], order, args.table)
         ratings.verify_base(change, scheme, order, args.table).require_sound()
     layouts.summarize(change, ratings.layout_name(scheme, args.table)).show(args.partitions)
@@ -82,8 +87,7 @@ def rate(spark: SparkSession, args: Namespace) -> None:
 def find_ratings(spark: SparkSession, args: Namespace) -> None:
     """Export the ratings in a range, or equal to one value, from all layouts."""
     high = args.low if args.high is None else args.high
-    stored = Database(spark, args.database).snapshot()
-    found = ratings.query_range(stored, args.low, high, args.table)
+    found = ratings.query_range(Database(spark, args.database), args.low, high, args.table)
     exports.export_table(found, args.output)
 
 
@@ -94,10 +98,10 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table into one folder, and list the folders that are no longer needed."""
+    """Rewrite a table that has many small files, and list the folders that are no longer needed."""
     database = Database(spark, args.database)
     with database.change() as change:
-        change.compact(args.table)
+        change.rewrite(args.table, change.read(args.table))
     print(*database.unused_folders(), sep="\n")
 
 
@@ -124,7 +128,9 @@ def find_nearby(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables, and show or store its result."""
-    result = all_queries()[args.name].run(spark, args.data_dir)
+    run = all_queries()[args.name].run
+    kept_outputs = {"output": args.database} if "output" in signature(run).parameters else {}
+    result = run(spark, args.data_dir, **kept_outputs)
     if args.database:
         reports.publish_report(Database(spark, args.database), args.name, result)
     else:
@@ -169,7 +175,7 @@ def _add_database_commands(command: Callable[..., ArgumentParser]) -> None:
     options, queries = command(query), all_queries()
     options.add_argument("name", choices=queries, metavar="name")
     options.add_argument("data_dir")
-    options.add_argument("--database", help="store the result here, under the query's name")
+    options.add_argument("--database", help="store the result and any further outputs here")
     options.epilog = "\n".join(f"{name}: {found.run.__doc__}" for name, found in queries.items())
 
 

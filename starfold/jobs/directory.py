@@ -49,13 +49,11 @@ def upsert_businesses(database: Database, documents: DataFrame) -> DataFrame:
     raw_if_unusable = F.when(~usable, F.col("doc"))
     parsed = materialize(parse_businesses(documents).withColumn("doc", raw_if_unusable))
     with database.change() as change:
-        merged, set_aside = change.write_all(
-            businesses=merge_documents(change.read("businesses"), parsed.where(usable)),
-            document_quarantine=parsed.where(~usable).select("doc_id", "doc", "readable"),
-        )
-        change.replace("businesses", merged.select(*BUSINESSES.fieldNames()))
-        change.replace("document_quarantine", set_aside)
-    return merged.read(database.spark)
+        merged = materialize(merge_documents(change.read("businesses"), parsed.where(usable)))
+        set_aside = parsed.where(~usable).select("doc_id", "doc", "readable")
+        listed = merged.select(BUSINESSES.fieldNames())
+        change.replace_all({"businesses": listed, "document_quarantine": set_aside})
+    return merged
 
 
 def _or_missing(field: str) -> Column:

@@ -22,7 +22,7 @@ from starfold.operators.partitioning import (
     reconcile,
 )
 from starfold.plans.staging import materialize
-from starfold.sources.database import Change, Snapshot
+from starfold.sources.database import Change, Database
 
 _SCHEMES = {scheme.__name__: scheme for scheme in get_args(Scheme)}
 
@@ -59,36 +59,36 @@ def change_ranges(change: Change, name: str, scheme: Ranges) -> DataFrame:
         raise ValueError(f"{scheme} may have no place for some rows of {old}")
     rows = change.read(name)
     store_layout(change, name, scheme.place(rows))
-    return partition_moves(rows, scheme)
+    return materialize(partition_moves(rows, scheme))
 
 
-def saved_scheme(snapshot: Snapshot, name: str) -> Scheme:
+def saved_scheme(database: Database, name: str) -> Scheme:
     """The scheme that was saved with a layout."""
-    saved = snapshot.properties(name)
+    saved = database.properties(name)
     return _SCHEMES[saved["scheme"]](**saved["parameters"])
 
 
-def read_partition(snapshot: Snapshot, name: str, part_id: int) -> DataFrame:
+def read_partition(database: Database, name: str, part_id: int) -> DataFrame:
     """One partition, read without opening the others."""
-    return snapshot.read(name).where(F.col(PART_ID) == part_id)
+    return database.read(name).where(F.col(PART_ID) == part_id)
 
 
-def read_between(snapshot: Snapshot, name: str, column: str, low: float, high: float) -> DataFrame:
+def read_between(database: Database, name: str, column: str, low: float, high: float) -> DataFrame:
     """The rows with a value from ``low`` to ``high``. Range partitions outside stay unopened."""
-    rows = snapshot.read(name).where(F.col(column).between(low, high))
-    scheme = saved_scheme(snapshot, name)
+    rows = database.read(name).where(F.col(column).between(low, high))
+    scheme = saved_scheme(database, name)
     if isinstance(scheme, Ranges) and scheme.column == column:
         return rows.where(scheme.parts_between(low, high))
     return rows
 
 
-def summarize(snapshot: Snapshot, name: str) -> DataFrame:
+def summarize(database: Database, name: str) -> DataFrame:
     """One row per partition, even if empty: declared bounds, counted size and next target."""
-    scheme = saved_scheme(snapshot, name)
+    scheme = saved_scheme(database, name)
     by_range = isinstance(scheme, Ranges)
     bounds = F.get(array_literal(scheme.bounds() if by_range else [], "array<double>"), PART_ID)
-    parts = snapshot.spark.range(scheme.partitions).select(F.col("id").cast("int").alias(PART_ID))
-    return parts.join(snapshot.read(name).groupBy(PART_ID).count(), PART_ID, "left").select(
+    parts = database.spark.range(scheme.partitions).select(F.col("id").cast("int").alias(PART_ID))
+    return parts.join(database.read(name).groupBy(PART_ID).count(), PART_ID, "left").select(
         PART_ID,
         bounds[0].alias("lower_bound"),
         bounds[1].alias("upper_bound"),
@@ -111,16 +111,16 @@ class Verification:
 
 
 def verify_layout(
-    snapshot: Snapshot, name: str, expected: Placement, columns: Sequence[str]
+    database: Database, name: str, expected: Placement, columns: Sequence[str]
 ) -> Verification:
     """Reconcile a stored layout, row by row, with a fresh placement of its base table."""
-    found, partitions = snapshot.read(name), expected.scheme.partitions
+    found, partitions = database.read(name), expected.scheme.partitions
     differences = materialize(reconcile(expected.rows, found, columns))
     totals = differences.agg(F.sum("lost"), F.sum("extra"), F.sum("misplaced"))
     lost, extra, misplaced = totals.first()
     no_strays = found.where(~F.col(PART_ID).between(0, partitions - 1)).isEmpty()
     checks = {
-        "partition_count": no_strays and saved_scheme(snapshot, name).partitions == partitions,
+        "partition_count": no_strays and saved_scheme(database, name).partitions == partitions,
         "completeness": not lost,
         "disjointness": not extra,
         "reconstruction": not lost and not extra,

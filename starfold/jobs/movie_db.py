@@ -5,7 +5,7 @@ Appends reach any layouts of the ratings. A job that replaces the table drops th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +14,21 @@ from pyspark.sql import functions as F
 from starfold.errors import IntegrityError
 from starfold.functions.literals import literal_table
 from starfold.functions.ratings import usable_rating
+from starfold.jobs import ratings
 from starfold.jobs.exports import export_tables
-from starfold.jobs.ratings import drop_base, replace_base, route_to_layouts
-from starfold.jobs.reports import write_standard_reports
+from starfold.jobs.reports import STANDARD_TABLES, write_standard_reports
 from starfold.operators.quality import assess
-from starfold.operators.requests import admit, merge_requests, stamp_missing_times
-from starfold.plans.joins import union_labelled
-from starfold.plans.parallel import map_concurrently
+from starfold.operators.requests import admit, merge_requests, stamp_missing_times, usable_requests
+from starfold.plans.joins import union_all, union_labelled
+from starfold.plans.parallel import map_concurrently, run_concurrently
 from starfold.plans.staging import materialize
 from starfold.schema import CATALOGUE_TABLES, FACT_TABLES, MOVIE_TABLES, RATINGS, TableSpec
-from starfold.sources.database import Change, Database, Files, Snapshot
+from starfold.sources.database import Change, Database
 from starfold.sources.delimited import DUMP_DELIMITER, parse_dump
 from starfold.sources.lines import read_dump
 
 Result = TypeVar("Result")
 
-_REJECTED_LINE = ("file_name", "line_no", "line", "verdict")
-
 
 class FileOutcome(NamedTuple):
     """What a strict load did with one file."""
@@ -47,7 +45,7 @@ _OUTCOME_COLUMNS = dict(zip(FileOutcome._fields, ["string"] * 2 + ["bigint"] * 3
 
 def parse_files(
     spark: SparkSession, path: str, output: str, delimiter: str = DUMP_DELIMITER
-) -> Snapshot:
+) -> Database:
     """Turn the seven files into typed tables with their ``line_no``, checking no rule.
 
     Malformed lines go to the table ``quarantine``.
@@ -56,47 +54,52 @@ def parse_files(
     verdict = F.when(F.col("well_formed"), "loaded").otherwise("malformed")
     with Database(spark, output).change() as change:
 
-        def parse(spec: TableSpec) -> Files:
+        def parse(spec: TableSpec) -> DataFrame:
             assessed = parse_dump(files[spec.name], spec, delimiter).withColumn("verdict", verdict)
-            loaded, rejected = _write_by_verdict(change, assessed, spec)
-            replace_base(change, loaded.select("line_no", *spec.columns), spec.name)
-            return rejected.select(*_REJECTED_LINE)
+            return _store_loaded(change, assessed, spec, ["line_no", *spec.columns])
 
-        change.replace("quarantine", Files.union(map_concurrently(spark, parse, MOVIE_TABLES)))
+        verdicts = union_all(map_concurrently(spark, parse, MOVIE_TABLES))
+        change.replace("quarantine", verdicts.where(F.col("verdict") != "loaded"))
     return change
 
 
 def load_tables(change: Change, path: str, now: int) -> None:
     """Load every line that keeps the rules. Of several with one key, the earliest is loaded.
 
-    Rejected lines go to ``quarantine``, and ``load_log`` has the verdict on every line.
+    Rejected lines go to ``quarantine``, and ``load_log`` has the verdict on every line. Standard
+    reports of an earlier load are dropped.
     """
     files = read_dump(change.spark, path)
 
-    def load_file(spec: TableSpec) -> tuple[Files, Files]:
+    def load_file(spec: TableSpec) -> DataFrame:
         assessed = _check_lines(change, files[spec.name], spec, now)
-        loaded, rejected = _write_by_verdict(change, assessed, spec)
-        replace_base(change, loaded.select(*spec.columns), spec.name)
-        return loaded, rejected
+        return _store_loaded(change, assessed, spec, spec.columns)
+
+    drop_reports(change)
+    verdicts = union_all(_parents_first(change.spark, load_file))
+    log, is_rejected = verdicts["line_no", "file_name", "verdict"], F.col("verdict") != "loaded"
+    change.replace_all({"load_log": log, "quarantine": verdicts.where(is_rejected)})
 
-    loaded, rejected = zip(*_parents_first(change.spark, load_file))
-    log = (part.select("line_no", "file_name", "verdict") for part in loaded + rejected)
-    change.replace("load_log", Files.union(log))
-    change.replace("quarantine", Files.union(part.select(*_REJECTED_LINE) for part in rejected))
 
+def drop_reports(change: Change) -> None:
+    """Drop the standard reports and load logs, which describe tables that are being replaced."""
+    for name in (*STANDARD_TABLES, "load_log", "load_status", "quarantine"):
+        change.drop(name)
 
-def load(spark: SparkSession, path: str, output: str, now: int) -> Snapshot:
+
+def load(spark: SparkSession, path: str, output: str, now: int) -> Database:
     """Load the folder of seven files at ``path`` into the database at ``output``."""
     with Database(spark, output).change() as change:
         load_tables(change, path, now)
     return change
 
 
-def load_and_report(spark: SparkSession, path: str, output: str, userid: int, now: int) -> Snapshot:
+def load_and_report(spark: SparkSession, path: str, output: str, userid: int, now: int) -> Database:
     """Load the seven files and publish the checked tables together with the standard reports."""
     with Database(spark, output).change() as change:
         load_tables(change, path, now)
         write_standard_reports(change, change.read, userid)
+    change.register_views(*STANDARD_TABLES)
     return change
 
 
@@ -104,13 +107,14 @@ def load_strictly(spark: SparkSession, path: str, output: str, now: int) -> Data
     """Load each file whole or not at all, and return the table ``load_status`` of outcomes.
 
     A file has ``failed`` if any line is bad, and is ``blocked`` if a file that it refers to was
-    not loaded. Afterwards the database has a table only for the files that were ``loaded``.
+    not loaded. Only ``loaded`` files get a table. If that would cost the database a table that it
+    has, nothing changes and ``IntegrityError`` names the bad lines.
     """
     files = read_dump(spark, path)
     with Database(spark, output).change() as change:
 
         def load_whole(spec: TableSpec) -> FileOutcome:
-            drop_base(change, spec.name)
+            ratings.drop_base(change, spec.name)
             if not all(parent in change for parent in spec.parents.values()):
                 return FileOutcome(spec.name, "blocked", files[spec.name].count())
             assessed = materialize(_check_lines(change, files[spec.name], spec, now).drop("line"))
@@ -121,7 +125,12 @@ def load_strictly(spark: SparkSession, path: str, output: str, now: int) -> Data
             change.replace(spec.name, assessed.select(spec.columns))
             return FileOutcome(spec.name, "loaded", lines, loaded_rows=lines)
 
+        earlier = change.table_names()
         outcomes = _parents_first(spark, load_whole)
+        if any(one.status != "loaded" and one.file_name in earlier for one in outcomes):
+            failed = {one.file_name: one.first_bad_line for one in outcomes if one.status == "failed"}
+            raise IntegrityError(f"the earlier tables are kept; first bad line by file: {failed}")
+        drop_reports(change)
         change.replace("load_status", literal_table(spark, outcomes, _OUTCOME_COLUMNS))
     return change.read("load_status")
 
@@ -152,10 +161,11 @@ def enforce_rules(
     with database.change() as change:
 
         def publish(spec: TableSpec) -> DataFrame:
-            kept, rejected = change.write_split(spec.name, assessed[spec.name], is_kept)
-            replace_base(change, kept.select(*spec.columns), spec.name)
-            change.replace(f"{spec.name}_quarantine", rejected)
-            return Files.union([kept, rejected]).read(database.spark)
+            staged = materialize(assessed[spec.name])
+            ratings.drop_base(change, spec.name)
+            kept, rejected = staged.where(is_kept).select(spec.columns), staged.where(~is_kept)
+            change.replace_all({spec.name: kept, f"{spec.name}_quarantine": rejected})
+            return staged
 
         written = map_concurrently(database.spark, publish, FACT_TABLES)
     return _count_verdicts(dict(zip(assessed, written)))
@@ -164,22 +174,21 @@ def enforce_rules(
 def admit_requests(database: Database, requests: DataFrame) -> DataFrame:
     """Append the requests that keep every rule to ``ratings``, and return all verdicts so far.
 
-    Rejected requests go to ``request_quarantine``. The table ``admissions`` remembers the verdict
-    on every ``insert_id``, so a request that comes again, in a rerun or a later batch, is skipped.
+    Rejected requests go to ``ratings_request_quarantine``. A request that the table has seen
+    before, in a rerun, an unchecked batch or a stream, is skipped.
     """
+    table, is_inserted = RATINGS.name, F.col("verdict") == "inserted"
     with database.change() as change:
-        if "admissions" in change:
-            requests = requests.join(change.read("admissions"), "insert_id", "left_anti")
-        assessed = admit(requests, *map(change.read, ("ratings", "users", "movies")))
-        inserted, rejected = change.write_split(
-            "admissions", stamp_missing_times(assessed), F.col("verdict") == "inserted"
+        unseen = ratings.unseen_requests(change, requests, table)
+        assessed = admit(unseen, *map(change.read, (table, "users", "movies")))
+        decided = materialize(stamp_missing_times(assessed))
+        run_concurrently(
+            change.spark,
+            lambda: ratings.append_everywhere(change, decided.where(is_inserted), table),
+            lambda: change.append(f"{table}_request_quarantine", decided.where(~is_inserted)),
+            lambda: ratings.record_requests(change, decided, table),
         )
-        change.append("ratings", inserted.select(*RATINGS.columns))
-        route_to_layouts(change, inserted.select("insert_id", *RATINGS.columns).read(change.spark))
-        change.append("request_quarantine", rejected)
-        everything = Files.union([inserted, rejected])
-        change.append("admissions", everything.select("insert_id", "verdict"))
-    return change.read("admissions")
+    return database.read(ratings.request_record(table)).select("insert_id", "verdict")
 
 
 def upsert_ratings(database: Database, requests: DataFrame) -> DataFrame:
@@ -196,12 +205,17 @@ def upsert_ratings(database: Database, requests: DataFrame) -> DataFrame:
         )
         if "upsert_quarantine" in change:
             rejected = rejected.join(change.read("upsert_quarantine"), "insert_id", "left_anti")
-        merged, set_aside = change.write_all(
-            ratings=merge_requests(stored, requests), upsert_quarantine=rejected
+        merged = materialize(merge_requests(stored, requests))
+        ratings.drop_layouts(change)
+        applied = ratings.unseen_requests(change, usable_requests(requests), "ratings")
+        applied = applied.withColumn("verdict", F.lit("merged"))
+        run_concurrently(
+            change.spark,
+            lambda: change.rewrite("ratings", merged.select(RATINGS.columns)),
+            lambda: change.append("upsert_quarantine", rejected),
+            lambda: ratings.record_requests(change, applied, "ratings"),
         )
-        replace_base(change, merged.select(*RATINGS.columns))
-        change.append("upsert_quarantine", set_aside)
-    return merged.read(database.spark)
+    return merged
 
 
 def _parents_first(spark: SparkSession, action: Callable[[TableSpec], Result]) -> list[Result]:
@@ -209,16 +223,19 @@ def _parents_first(spark: SparkSession, action: Callable[[TableSpec], Result]) -
     return [result for tier in tiers for result in map_concurrently(spark, action, tier)]
 
 
-def _check_lines(snapshot: Snapshot, lines: DataFrame, spec: TableSpec, now: int) -> DataFrame:
-    parents = {parent: snapshot.read(parent) for parent in spec.parents.values()}
+def _check_lines(database: Database, lines: DataFrame, spec: TableSpec, now: int) -> DataFrame:
+    parents = {parent: database.read(parent) for parent in spec.parents.values()}
     return assess(parse_dump(lines, spec), spec, parents, now, ["line_no"], accepted="loaded")
 
 
-def _write_by_verdict(change: Change, assessed: DataFrame, spec: TableSpec) -> tuple[Files, Files]:
-    """Write loaded and rejected lines apart. Only the rejected keep their raw text."""
+def _store_loaded(
+    change: Change, assessed: DataFrame, spec: TableSpec, columns: Sequence[str]
+) -> DataFrame:
+    """Make the loaded lines the table, and return all verdicts. Rejected lines keep their text."""
     loaded = F.col("verdict") == "loaded"
-    labelled = {"file_name": F.lit(spec.name), "line": F.when(~loaded, F.col("line"))}
-    return change.write_split(spec.name, assessed.withColumns(labelled).drop("well_formed"), loaded)
+    staged = materialize(assessed.withColumn("line", F.when(~loaded, F.col("line"))))
+    ratings.replace_base(change, staged.where(loaded).select(*columns), spec.name)
+    return staged.select(F.lit(spec.name).alias("file_name"), "line_no", "line", "verdict")
 
 
 def _count_verdicts(assessed: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,14 +2,13 @@
 
 The functions that take a ``Change`` are steps that can be published together. The entry points at
 the end combine them. A base table ``t`` has the companions ``t_range``, ``t_round_robin`` and
-``t_least_loaded`` (layouts), ``t_quarantine`` (malformed lines), and ``t_inserted_ids`` and
-``t_streamed_ids`` (the requests already applied).
+``t_least_loaded`` (layouts), ``t_quarantine`` (malformed lines), ``t_requests`` (the verdict on
+every request so far, whichever way it came) and ``t_request_quarantine`` (the rejected ones).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +28,10 @@ from starfold.operators.partitioning import (
 from starfold.operators.quality import with_default_time
 from starfold.operators.requests import stamp_missing_times, usable_requests
 from starfold.plans.joins import union_all, union_labelled
-from starfold.plans.parallel import map_concurrently
+from starfold.plans.parallel import map_concurrently, run_concurrently
+from starfold.plans.staging import materialize
 from starfold.schema import MAX_RATING, MIN_RATING
-from starfold.sources.database import Change, Database, Files, Snapshot
+from starfold.sources.database import Change, Database
 from starfold.sources.delimited import parse_ratings
 from starfold.sources.lines import read_lines
 
@@ -53,32 +53,37 @@ PARTITION_LABELS = {
 }
 
 
-class _IdRecords(NamedTuple):
-    """The tables of applied request ids. They are apart so that a stream never rereads its own."""
-
-    batches: str
-    stream: str
-
-
 def layout_name(scheme: Scheme, table: str = BASE_TABLE) -> str:
     """The name under which the table's layout of this kind is stored."""
     return f"{table}_{_KINDS[type(scheme)]}"
 
 
-def layouts_of(snapshot: Snapshot, table: str = BASE_TABLE) -> dict[str, str]:
+def request_record(table: str = BASE_TABLE) -> str:
+    """The name of the table that lists each ``insert_id`` with its ``verdict`` and ``source``."""
+    return f"{table}_requests"
+
+
+def layouts_of(database: Database, table: str = BASE_TABLE) -> dict[str, str]:
     """The table's stored layouts, by kind."""
     names = {kind: f"{table}_{kind}" for kind in PARTITION_LABELS}
-    return {kind: name for kind, name in names.items() if name in snapshot}
+    return {kind: name for kind, name in names.items() if name in database}
 
 
 def drop_base(change: Change, table: str = BASE_TABLE) -> None:
     """Drop a base table together with its layouts and its record of inserts."""
-    for name in [table, *layouts_of(change, table).values(), *_id_records(table)]:
+    drop_layouts(change, table)
+    for name in (table, request_record(table), f"{table}_request_quarantine"):
         change.drop(name)
 
 
-def replace_base(change: Change, rows: DataFrame | Files, table: str = BASE_TABLE) -> None:
-    """Start a base table afresh. Layouts of the earlier one would be stale, so they go."""
+def drop_layouts(change: Change, table: str = BASE_TABLE) -> None:
+    """Drop the layouts of a base table."""
+    for name in layouts_of(change, table).values():
+        change.drop(name)
+
+
+def replace_base(change: Change, rows: DataFrame, table: str = BASE_TABLE) -> None:
+    """Start a base table afresh, without the layouts, inserts and stream of an earlier one."""
     drop_base(change, table)
     change.replace(table, rows)
 
@@ -91,10 +96,10 @@ def load_base(change: Change, path: str, table: str = BASE_TABLE, strict: bool =
         first_bad = parsed.where(malformed).agg(F.min("line_no")).first()[0]
         if first_bad is not None:
             raise IntegrityError(f"line {first_bad} of {path} is malformed")
-    rows = parsed.select("line_no", *VALUES, F.when(malformed, F.col("line")).alias("line"))
-    loaded, rejected = change.write_split(table, rows, F.col("line").isNull())
-    replace_base(change, loaded.select("line_no", *VALUES), table)
-    change.replace(f"{table}_quarantine", rejected.select("line_no", "line"))
+    drop_base(change, table)
+    loaded = parsed.where(~malformed).select("line_no", *VALUES)
+    rejected = parsed.where(malformed).select("line_no", "line")
+    change.replace_all({table: loaded, f"{table}_quarantine": rejected})
 
 
 def partition_base(
@@ -103,7 +108,7 @@ def partition_base(
     """Build one layout of the base table per scheme, replacing an earlier one of its kind."""
 
     def build(scheme: Scheme) -> None:
-        placement = scheme.place(change.read(table), order)
+        placement = scheme.place(_as_not_inserted(change.read(table)), order)
         layouts.store_layout(change, layout_name(scheme, table), placement)
 
     map_concurrently(change.spark, build, schemes)
@@ -114,35 +119,44 @@ def adopt_uneven_layout(
 ) -> str:
     """Store rows with their own ``part_id`` as a layout that inserts even out. Returns its name."""
     name = f"{table}_{_KINDS[LeastLoaded]}"
-    layouts.adopt_layout(change, name, placed, partitions)
+    layouts.adopt_layout(change, name, _as_not_inserted(placed), partitions)
     return name
 
 
 def verify_base(
-    snapshot: Snapshot, scheme: Scheme, order: Sequence[str], table: str = BASE_TABLE
+    database: Database, scheme: Scheme, order: Sequence[str], table: str = BASE_TABLE
 ) -> layouts.Verification:
     """Check that a stored layout is what ``scheme`` makes of the base table."""
-    expected = scheme.place(snapshot.read(table), order)
-    return layouts.verify_layout(snapshot, layout_name(scheme, table), expected, VALUES)
+    expected = scheme.place(database.read(table), order)
+    return layouts.verify_layout(database, layout_name(scheme, table), expected, VALUES)
 
 
 def insert_requests(change: Change, requests: DataFrame, table: str = BASE_TABLE) -> None:
     """Append usable requests, by ``insert_id``, to the base table and to each of its layouts.
 
-    Requests that an earlier batch or a stream has applied are skipped. Keys are not checked.
+    Requests that the table has seen before, by any way, are skipped. Keys are not checked.
     """
-    fresh = usable_requests(requests)
-    for record in _id_records(table):
-        fresh = _without_recorded(change, fresh, record)
-    written = _append(change, stamp_missing_times(fresh), table)
-    change.append(_id_records(table).batches, written.select("insert_id"))
+    _insert(change, unseen_requests(change, usable_requests(requests), table), table, "batch")
 
 
 def insert_streamed(change: Change, requests: DataFrame, table: str = BASE_TABLE) -> None:
     """``insert_requests`` for a stream, which has already dropped its own bad and repeated rows."""
-    fresh = _without_recorded(change, requests, _id_records(table).batches)
-    written = _append(change, stamp_missing_times(fresh), table)
-    change.append(_id_records(table).stream, written.select("insert_id"))
+    _insert(change, unseen_requests(change, requests, table, ["batch"]), table, "stream")
+
+
+def unseen_requests(
+    database: Database, requests: DataFrame, table: str, sources: Sequence[str] | None = None
+) -> DataFrame:
+    """The requests that are not in the table's record, or in its part for some ``sources``."""
+    if request_record(table) not in database:
+        return requests
+    return requests.join(database.read(request_record(table), sources), "insert_id", "left_anti")
+
+
+def record_requests(change: Change, decided: DataFrame, table: str, source: str = "batch") -> None:
+    """Add each ``insert_id`` with its ``verdict`` to the table's record."""
+    entries = decided.select("insert_id", "verdict", F.lit(source).alias("source"))
+    change.append(request_record(table), entries, partition_by="source")
 
 
 def insert_rating(
@@ -153,66 +167,68 @@ def insert_rating(
         raise ValueError(f"{rating} is not a rating from {MIN_RATING} to {MAX_RATING}")
     columns = {"insert_id": "bigint", "userid": "bigint", "movieid": "bigint", "rating": "double"}
     row = literal_table(change.spark, [(None, userid, movieid, rating)], columns)
-    _append(change, with_default_time(row, now), table)
+    append_everywhere(change, with_default_time(row, now), table)
 
 
-def _id_records(table: str) -> _IdRecords:
-    return _IdRecords(f"{table}_inserted_ids", f"{table}_streamed_ids")
+def append_everywhere(change: Change, rows: DataFrame, table: str = BASE_TABLE) -> None:
+    """Append rows to the base table and, in order of ``insert_id``, to each of its layouts."""
+    kept = rows.select("insert_id", *(set(change.schema(table).names) & set(rows.columns)))
+    order = ["insert_id", *(name for name in ("ts", *VALUES) if name in kept.columns)]
 
+    def append(name: str) -> None:
+        if name == table:
+            change.append(table, kept.drop("insert_id"))
+        else:
+            layouts.append_to_layout(change, name, kept, order)
 
-def _without_recorded(snapshot: Snapshot, requests: DataFrame, record: str) -> DataFrame:
-    if record not in snapshot:
-        return requests
-    return requests.join(snapshot.read(record), "insert_id", "left_anti")
-
-
-def _append(change: Change, rows: DataFrame, table: str) -> Files:
-    times = ["ts"] if "ts" in change.read(table).columns else []
-    written = change.write(table, rows.select("insert_id", *VALUES, *times))
-    change.append(table, written)
-    route_to_layouts(change, written.read(change.spark), table)
-    return written
+    map_concurrently(change.spark, append, [table, *layouts_of(change, table).values()])
 
 
-def route_to_layouts(change: Change, rows: DataFrame, table: str = BASE_TABLE) -> None:
-    """Append rows that the base table has just been given to each layout, by ``insert_id``."""
+def _insert(change: Change, requests: DataFrame, table: str, source: str) -> None:
+    fresh = materialize(stamp_missing_times(requests)).withColumn("verdict", F.lit("inserted"))
+    run_concurrently(
+        change.spark,
+        lambda: append_everywhere(change, fresh, table),
+        lambda: record_requests(change, fresh, table, source),
+    )
 
-    def route(name: str) -> None:
-        layouts.append_to_layout(change, name, rows, ["insert_id"])
 
-    map_concurrently(change.spark, route, layouts_of(change, table).values())
+def _as_not_inserted(rows: DataFrame) -> DataFrame:
+    """A layout notes the request that brought each row. Those it starts with have none."""
+    return rows.withColumn("insert_id", F.lit(None).cast("bigint"))
 
 
-def query_range(snapshot: Snapshot, low: float, high: float, table: str = BASE_TABLE) -> DataFrame:
+def query_range(database: Database, low: float, high: float, table: str = BASE_TABLE) -> DataFrame:
     """The ratings from ``low`` to ``high`` in every layout, with their partition as ``tablename``.
 
     Each layout holds all ratings, so a match appears once per layout. The base table is not read.
     """
     return union_all(
-        layouts.read_between(snapshot, name, "rating", low, high).select(
+        layouts.read_between(database, name, "rating", low, high).select(
             F.concat(F.lit(PARTITION_LABELS[kind]), PART_ID).alias("tablename"), *VALUES
         )
-        for kind, name in _require_layouts(snapshot, table).items()
+        for kind, name in _require_layouts(database, table).items()
     )
 
 
-def query_point(snapshot: Snapshot, value: float, table: str = BASE_TABLE) -> DataFrame:
+def query_point(database: Database, value: float, table: str = BASE_TABLE) -> DataFrame:
     """The ratings equal to ``value`` in every layout."""
-    return query_range(snapshot, value, value, table)
+    return query_range(database, value, value, table)
 
 
-def summarize_layouts(change: Change, table: str = BASE_TABLE) -> DataFrame:
+def summarize_layouts(database: Database, table: str = BASE_TABLE) -> DataFrame:
     """Profile every partition of every layout, and save that as ``<table>_partitions``."""
-    stored = _require_layouts(change, table).items()
-    summaries = {kind: layouts.summarize(change, name) for kind, name in stored}
+    stored = _require_layouts(database, table).items()
+    summaries = {kind: layouts.summarize(database, name) for kind, name in stored}
     summary = union_labelled(summaries, "layout")
     renamed = {"lower_bound": "min_rating", "upper_bound": "max_rating"}
-    change.replace(f"{table}_partitions", summary.withColumnsRenamed(renamed))
-    return change.read(f"{table}_partitions")
+    with database.change() as change:
+        change.replace(f"{table}_partitions", summary.withColumnsRenamed(renamed))
+    return database.read(f"{table}_partitions")
 
 
-def _require_layouts(snapshot: Snapshot, table: str) -> dict[str, str]:
-    found = layouts_of(snapshot, table)
+def _require_layouts(database: Database, table: str) -> dict[str, str]:
+    found = layouts_of(database, table)
     if not found:
         raise LookupError(f"the table {table!r} has no layouts")
     return found

@@ -33,32 +33,23 @@ STANDARD_TABLES = {
 }
 
 
-def write_report(change: Change, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a table with a result, and return the written rows with all their columns.
+def publish_report(database: Database, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a table with a result, register it by name, and return the rows with all columns.
 
-    A standard table shows only its standard columns.
+    A standard table is given only its standard columns.
     """
-    written = change.write(name, rows)
-    change.replace(name, written.select(*STANDARD_TABLES.get(name, rows.columns)))
-    return written.read(change.spark)
-
-
-def publish_report(database: Database, name: str, rows: DataFrame) -> DataFrame:
-    """``write_report`` as a change of its own."""
+    columns = list(STANDARD_TABLES.get(name, rows.columns))
+    is_whole = columns == rows.columns
+    rows = rows if is_whole else materialize(rows)
     with database.change() as change:
-        return write_report(change, name, rows)
+        change.replace(name, rows.select(columns))
+    database.register_views(name)
+    return database.read(name) if is_whole else rows
 
 
 def create_table_as(database: Database, name: str, query: str, **parameters: object) -> DataFrame:
-    """Store the result of a Spark SQL query under a name that later queries can use.
-
-    The query names the database's tables as ``{table}`` and its parameters as ``:parameter``.
-    """
-    with database.change() as change:
-        used = [table for table in change.table_names() if f"{{{table}}}" in query]
-        tables = {table: change.read(table) for table in used}
-        change.replace(name, database.spark.sql(query, args=parameters, **tables))
-    return change.read(name)
+    """Store the result of ``Database.sql`` under a name that later queries can use."""
+    return publish_report(database, name, database.sql(query, **parameters))
 
 
 def write_standard_reports(
@@ -89,10 +80,13 @@ def write_standard_reports(
         "romcom": both,
         "romancebutnotcomedy": romance_only,
     }
-    written = map_concurrently(
-        change.spark, lambda name: write_report(change, name, results[name]), results
-    )
-    return dict(zip(results, written))
+
+    def write(name: str) -> DataFrame:
+        rows = materialize(results[name])
+        change.replace(name, rows.select(*STANDARD_TABLES[name]))
+        return rows
+
+    return dict(zip(results, map_concurrently(change.spark, write, results)))
 
 
 def run_standard_reports(
@@ -101,6 +95,8 @@ def run_standard_reports(
     read: Callable[[str], DataFrame] | None = None,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
-    """Publish all standard tables at once, by default from the database's own movie tables."""
+    """Publish and register all standard tables, by default from the database's movie tables."""
     with database.change() as change:
-        return write_standard_reports(change, read or change.read, userid, strict)
+        results = write_standard_reports(change, read or change.read, userid, strict)
+    database.register_views(*STANDARD_TABLES)
+    return results

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.functions.ratings import RATING_ORDER
@@ -10,8 +12,8 @@ from starfold.operators.directory import NearbySearch
 from starfold.operators.genres import genre_links
 from starfold.operators.partitioning import Scheme
 from starfold.plans.staging import scratch_folder
-from starfold.sources.database import Database
-from starfold.sources.tables import read_tables, table_files
+from starfold.sources.database import Change, Database
+from starfold.sources.tables import read_table, read_tables
 
 # The moment as of which times are checked: 2025-01-01 UTC.
 NOW = 1_735_689_600
@@ -21,26 +23,30 @@ REPORTED_USER = 10
 FOOD_SEARCH = NearbySearch(("Food", "Specialty Food"), 33.3482589, -111.9088346, max_miles=30)
 
 
-def scratch_database(spark: SparkSession) -> Database:
-    """A new, empty database."""
-    return Database(spark, scratch_folder(spark, "database"))
+def output_database(spark: SparkSession, output: str | None = None) -> Database:
+    """The database at ``output``, or else a new one among the intermediate results."""
+    return Database(spark, output or scratch_folder(spark, "database"))
 
 
 def database_of(spark: SparkSession, data_dir: str, *names: str) -> Database:
-    """A new database that starts with some input tables, whose files it shares but never alters."""
-    database = scratch_database(spark)
+    """A new database with copies of some input tables."""
+    database = output_database(spark)
     with database.change() as change:
-        for name in names:
-            change.replace(name, table_files(data_dir, name))
+        change.replace_all(dict(zip(names, read_tables(spark, data_dir, *names))))
     return database
 
 
+def store_partitioned(change: Change, ratings: DataFrame, schemes: Sequence[Scheme]) -> None:
+    """Store a copy of the ratings as the base table, with a layout per scheme."""
+    replace_base(change, ratings)
+    partition_base(change, schemes, RATING_ORDER)
+
+
 def partitioned_ratings(spark: SparkSession, data_dir: str, *schemes: Scheme) -> Database:
     """A new database with the ratings as its base table and a layout per scheme."""
-    database = scratch_database(spark)
+    database = output_database(spark)
     with database.change() as change:
-        replace_base(change, table_files(data_dir, "ratings"))
-        partition_base(change, schemes, RATING_ORDER)
+        store_partitioned(change, read_table(spark, data_dir, "ratings"), schemes)
     return database
 
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starfold.jobs.analyses import store_hubs
 from starfold.jobs.directory import export_city, export_nearby, upsert_businesses
-from starfold.jobs.reports import publish_report
 from starfold.operators import directory, proximity
 from starfold.operators.districts import find_districts
-from starfold.operators.hubs import place_hubs
 from starfold.plans.staging import scratch_folder
 from starfold.queries.common import (
     FOOD_SEARCH,
@@ -17,7 +16,7 @@ from starfold.queries.common import (
     PARSED_DOCUMENTS,
     database_of,
     miles_sql,
-    scratch_database,
+    output_database,
 )
 from starfold.sources.tables import read_table, table_path
 
@@ -206,11 +205,9 @@ LEFT JOIN (SELECT business_id, min(origin) AS district_id FROM reached GROUP BY
 """
 
 
-def business_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_hubs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Place up to four service hubs per state, store their places, and assign each business."""
-    hubs = place_hubs(read_table(spark, data_dir, "businesses"))
-    publish_report(scratch_database(spark), "hubs", hubs.places)
-    return hubs.members
+    return store_hubs(output_database(spark, output), read_table(spark, data_dir, "businesses"))
 
 
 def _nearest_hub_sql(hubs: str) -> str:

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starfold.functions.ratings import valid_time
-from starfold.jobs.layouts import store_layout, summarize
+from starfold.jobs.analyses import store_time_layout
 from starfold.operators import sketches
-from starfold.operators.partitioning import PART_ID, balanced_ranges
 from starfold.operators.twins import similar_users
 from starfold.plans.joins import union_all
-from starfold.queries.common import NOW, PARTITIONS, read_links, scratch_database
+from starfold.queries.common import NOW, PARTITIONS, output_database, read_links
 from starfold.sources.tables import read_table, read_tables
 
 
@@ -32,16 +29,12 @@ def approx_heavy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_movies(read_table(spark, data_dir, "ratings"))
 
 
-def approx_balanced_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_balanced_bounds(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the ratings in five time ranges of nearly equal size, and give their bounds."""
-    dated = read_table(spark, data_dir, "ratings").where(valid_time(NOW))
-    ranges = balanced_ranges(dated, "ts", PARTITIONS)
-    if ranges is None:
-        return spark.createDataFrame([], "part_id int, upper_ts bigint, row_count bigint")
-    with scratch_database(spark).change() as change:
-        store_layout(change, "ratings_by_time", ranges.place(dated))
-    upper_ts = F.col("upper_bound").cast("bigint").alias("upper_ts")
-    return summarize(change, "ratings_by_time").select(PART_ID, upper_ts, "row_count")
+    ratings = read_table(spark, data_dir, "ratings")
+    return store_time_layout(output_database(spark, output), ratings, PARTITIONS, NOW)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from starfold.queries.common import (
     USABLE_RATINGS,
     VALID,
     read_links,
-    scratch_database,
+    output_database,
 )
 from starfold.sources.tables import read_table, read_tables
 
@@ -68,7 +68,7 @@ def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, genres = read_tables(spark, data_dir, "movies", "genres")
     ratings, tags = read_tables(spark, data_dir, "ratings", "tags")
     rows = profiles.movie_profiles(movies, read_links(spark, data_dir), genres, ratings, tags)
-    return publish_report(scratch_database(spark), "movie_profile", rows)
+    return publish_report(output_database(spark), "movie_profile", rows)
 
 
 MOVIE_PROFILE_SQL = f"""

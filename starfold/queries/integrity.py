@@ -20,7 +20,7 @@ from starfold.queries.common import (
     USABLE_REQUESTS,
     VALID,
     database_of,
-    scratch_database,
+    output_database,
 )
 from starfold.schema import CATALOGUE_TABLES, FACT_TABLES, MOVIE_TABLES, RATINGS, TAGS
 from starfold.sources.tables import read_table
@@ -130,7 +130,7 @@ FROM rating_inserts
 def enforce_integrity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact rows that keep every rule, quarantine the rest, and count the verdicts."""
     read = partial(read_table, spark, data_dir)
-    return movie_db.enforce_rules(scratch_database(spark), read, NOW)
+    return movie_db.enforce_rules(output_database(spark), read, NOW)
 
 
 ENFORCE_INTEGRITY_RULES_SQL = f"""

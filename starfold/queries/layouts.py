@@ -135,8 +135,7 @@ FROM {_FILE_AND_REQUESTS}
 
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the bounds, size and next insert target of each partition of both layouts."""
-    with partitioned_ratings(spark, data_dir, RANGES, ROUND_ROBIN).change() as change:
-        return ratings.summarize_layouts(change)
+    return ratings.summarize_layouts(partitioned_ratings(spark, data_dir, RANGES, ROUND_ROBIN))
 
 
 PARTITION_SUMMARY_SQL = f"""
@@ -152,7 +151,7 @@ FROM range(5) parts(p), (SELECT count(*) AS n FROM ratings)
 
 def range_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and export the ratings from 1.5 to 3.5 in both layouts, labelled by partition."""
-    stored = partitioned_ratings(spark, data_dir, RANGES, ROUND_ROBIN).snapshot()
+    stored = partitioned_ratings(spark, data_dir, RANGES, ROUND_ROBIN)
     matches = ratings.query_range(stored, LOW, HIGH)
     export_table(matches, scratch_folder(spark, "export"))
     return matches
@@ -163,7 +162,7 @@ RANGE_QUERY_SQL = _both_layouts_sql(NUMBERED_RATINGS, f"rating BETWEEN {LOW} AND
 
 def point_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the requests to both layouts, then find and export the ratings of exactly 4.5."""
-    stored = _with_inserts(spark, data_dir, RANGES, ROUND_ROBIN).snapshot()
+    stored = _with_inserts(spark, data_dir, RANGES, ROUND_ROBIN)
     matches = ratings.query_point(stored, POINT)
     export_table(matches, scratch_folder(spark, "export"))
     return matches

@@ -22,8 +22,8 @@ from starfold.queries.common import (
     REPORTED_USER,
     VALID,
     database_of,
+    output_database,
     read_links,
-    scratch_database,
 )
 from starfold.sources.tables import read_table, read_tables
 
@@ -49,7 +49,7 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(name: str, rows: DataFrame) -> DataFrame:
-    return publish_report(scratch_database(rows.sparkSession), name, rows)
+    return publish_report(output_database(rows.sparkSession), name, rows)
 
 
 def genre_members(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -177,7 +177,7 @@ USER_RATINGS_SQL = f"SELECT movieid, rating FROM ratings WHERE userid = {REPORTE
 def movie_db_reports(spark: SparkSession, data_dir: str, userid: int = REPORTED_USER) -> DataFrame:
     """Store all thirteen standard tables in one run, and stack the nine reports into one shape."""
     read = partial(read_table, spark, data_dir)
-    results = run_standard_reports(scratch_database(spark), userid, read)
+    results = run_standard_reports(output_database(spark), userid, read)
     shape = {"name": "label", "title": "label"}
     shape |= dict.fromkeys(["moviecount", "countofratings", "rating", "average"], "value")
     shaped = {
@@ -207,10 +207,10 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one SQL result as a table and build another from it: the rating spread of comedies."""
     database = database_of(spark, data_dir, "genres", "hasagenre", "ratings")
     comedies = """
-        SELECT DISTINCT movieid FROM {hasagenre} JOIN {genres} USING (genreid)
+        SELECT DISTINCT movieid FROM hasagenre JOIN genres USING (genreid)
         WHERE rtrim(name) = :genre"""
     histogram = """
-        SELECT rating, count(*) AS rating_count FROM {ratings} SEMI JOIN {comedies} USING (movieid)
+        SELECT rating, count(*) AS rating_count FROM ratings SEMI JOIN comedies USING (movieid)
         WHERE rating BETWEEN 0 AND 5 GROUP BY rating"""
     create_table_as(database, "comedies", comedies, genre=COMEDY)
     return create_table_as(database, "comedy_histogram", histogram)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.jobs.ratings import VALUES, layout_name, partition_base, replace_base
-from starfold.operators.partitioning import PART_ID
+from starfold.jobs.buckets import BUCKET
+from starfold.jobs.ratings import VALUES, layout_name
+from starfold.operators.partitioning import PART_ID, Scheme
 from starfold.queries.common import (
     ARRIVAL,
     FOOD_SEARCH,
@@ -17,14 +20,14 @@ from starfold.queries.common import (
     TIMELY,
     USABLE_REQUESTS,
     VALID,
+    output_database,
     read_links,
-    scratch_database,
+    store_partitioned,
 )
 from starfold.queries.directory import NEWEST_DOCUMENTS
 from starfold.queries.integrity import CHECKED_REQUESTS
-from starfold.queries.layouts import RANGE_INSERT_SQL, RANGES, ROUND_ROBIN, partitioned_ratings
+from starfold.queries.layouts import RANGE_INSERT_SQL, RANGES, ROUND_ROBIN
 from starfold.schema import RATINGS, SCHEMAS
-from starfold.sources.database import Files
 from starfold.sources.tables import read_table, read_tables, table_path
 from starfold.streaming import ingest, views
 from starfold.streaming.runner import read_feed
@@ -34,30 +37,36 @@ def _feed(spark: SparkSession, data_dir: str, name: str = "rating_inserts") -> D
     return read_feed(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_range_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stream_into(
+    ratings: DataFrame, scheme: Scheme, data_dir: str, output: str | None
+) -> DataFrame:
+    database = output_database(ratings.sparkSession, output)
+    feed = _feed(database.spark, data_dir)
+    prepare = partial(store_partitioned, ratings=ratings, schemes=[scheme])
+    ingest.insert_into_layouts(feed, database, prepare=prepare).awaitTermination()
+    return database.read(layout_name(scheme)).where(F.col("insert_id").isNotNull())
+
+
+def stream_range_insert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route the request stream into an empty range layout, each request exactly once."""
-    database = scratch_database(spark)
-    with database.change() as change:
-        replace_base(change, Files((), RATINGS.schema))
-        partition_base(change, [RANGES], order=())
-    ingest.insert_into_layouts(_feed(spark, data_dir), database).awaitTermination()
-    return database.read(layout_name(RANGES)).select("insert_id", *VALUES, PART_ID)
+    empty = spark.read.schema(RATINGS.schema).parquet()
+    return _stream_into(empty, RANGES, data_dir, output).select("insert_id", *VALUES, PART_ID)
 
 
 STREAM_RANGE_INSERT_SQL = RANGE_INSERT_SQL
 
 
-def stream_round_robin_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_round_robin_insert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Deal the request stream into the round-robin layout of the ratings, in order of arrival."""
-    database = partitioned_ratings(spark, data_dir, ROUND_ROBIN)
-    ingest.insert_into_layouts(_feed(spark, data_dir), database).awaitTermination()
-    streamed = database.read(layout_name(ROUND_ROBIN)).where(F.col("insert_id").isNotNull())
+    streamed = _stream_into(read_table(spark, data_dir, "ratings"), ROUND_ROBIN, data_dir, output)
     return streamed.select("insert_id", *VALUES, "turn", PART_ID)
 
 
 def stream_insert_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the request stream into accepted and rejected, and list each broken rule."""
-    database = scratch_database(spark)
+    database = output_database(spark)
     users, movies = read_tables(spark, data_dir, "users", "movies")
     ingest.validate_requests(_feed(spark, data_dir), database, users, movies).awaitTermination()
     return database.read("rejected_requests").select("insert_id", "rule_name")
@@ -70,9 +79,9 @@ SELECT insert_id, unnest(broken) AS rule_name FROM {CHECKED_REQUESTS}
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's latest rating of each movie from a stream with late and repeated rows."""
-    database = scratch_database(spark)
+    database = output_database(spark)
     ingest.keep_latest_ratings(_feed(spark, data_dir), database, NOW).awaitTermination()
-    return database.read("latest_ratings")
+    return database.read("latest_ratings").drop(BUCKET)
 
 
 STREAM_RATINGS_UPSERT_SQL = f"""
@@ -86,7 +95,7 @@ QUALIFY row_number() OVER (PARTITION BY userid, movieid ORDER BY ts DESC, insert
 
 def stream_genre_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each genre's rating count and average current as ratings stream in."""
-    database = scratch_database(spark)
+    database = output_database(spark)
     ratings, links = read_table(spark, data_dir, "ratings"), read_links(spark, data_dir)
     views.track_genre_averages(_feed(spark, data_dir), database, ratings, links).awaitTermination()
     return database.read("genre_averages").drop("rating_sum")
@@ -101,7 +110,7 @@ JOIN {LINKS} USING (movieid) GROUP BY 1
 
 def stream_frequent_movie_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each movie once, when streamed ratings bring it to ten rating rows."""
-    database, feed = scratch_database(spark), _feed(spark, data_dir)
+    database, feed = output_database(spark), _feed(spark, data_dir)
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     views.announce_frequent_movies(feed, database, ratings, movies).awaitTermination()
     return database.read("announcements")
@@ -116,7 +125,7 @@ GROUP BY ALL HAVING stored_rows < 10 AND count(*) >= 10
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most rated movies of every sliding seven-day window."""
-    database = scratch_database(spark)
+    database = output_database(spark)
     views.track_trending_movies(_feed(spark, data_dir), database, NOW).awaitTermination()
     return database.read("trending_movies")
 
@@ -133,9 +142,9 @@ GROUP BY window_start, movieid QUALIFY place <= 10
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed ratings into sittings with no pause over half an hour."""
-    database = scratch_database(spark)
+    database = output_database(spark)
     views.track_sessions(_feed(spark, data_dir), database, NOW).awaitTermination()
-    return database.read("rating_sessions").drop("rating_sum")
+    return database.read("rating_sessions").drop("rating_sum", BUCKET)
 
 
 STREAM_RATING_SESSIONS_SQL = f"""
@@ -152,9 +161,9 @@ GROUP BY userid, sitting
 
 def stream_nearby_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the answer to a standing location search current as documents stream in."""
-    database, documents = scratch_database(spark), _feed(spark, data_dir, "business_docs")
+    database, documents = output_database(spark), _feed(spark, data_dir, "business_docs")
     views.track_nearby_matches(documents, database, FOOD_SEARCH).awaitTermination()
-    return database.read("nearby_matches")
+    return database.read("nearby_matches").drop(BUCKET)
 
 
 STREAM_NEARBY_SEARCH_SQL = f"""

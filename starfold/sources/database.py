@@ -1,262 +1,256 @@
-"""Named Parquet tables in one folder, published all together or not at all.
+"""A folder of plain Parquet tables, changed all together or not at all.
 
-Spark's overwrite and append modes leave a broken table behind when a run stops halfway, and they
-cannot cover two tables at once. So jobs write into new folders only, and finish by adding one
-small JSON manifest that lists the folders of every table. Readers follow the newest manifest.
+Table ``t`` is the folder ``<root>/t``, which any Parquet reader can open. Spark's overwrite and
+append modes leave such a folder broken when a run stops halfway, and cannot cover two tables at
+once. So a job writes drafts, notes in one file the renames that put them in place, and carries
+those out. If it stops after that note, whoever opens the database next finishes the renames.
 
-One job at a time may write to a database; a second one fails when it tries to publish. Nothing is
-deleted: ``Database.unused_folders`` tells a retention job what is no longer needed.
+One job at a time may write. Nothing is deleted: what a change replaces stays in ``_changes``.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from itertools import count
-from typing import Any
+from threading import Lock
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starfold.plans.parallel import map_concurrently
-from starfold.plans.ranking import top_per_group
 from starfold.sources.files import Location
 
-_NAME = re.compile(r"\w+", re.ASCII)
-_VERSION = "_version"
-_WITHDRAWN = "_withdrawn"
+_NAME = re.compile(r"[A-Za-z0-9]\w*", re.ASCII)
+_DESCRIPTION = "_table.json"
+_CHANGES, _PENDING, _LATEST = "_changes", "_pending.json", "_latest.json"
 
-# A table kept by upserts is rewritten whole once this many sets of changes have piled up.
-MAX_PENDING_UPSERTS = 16
+# Views belong to the whole session, so a query must be resolved before others replace them.
+_VIEWS_LOCK = Lock()
 
 
-@dataclass(frozen=True)
-class Files:
-    """Parquet files that are already written, and the columns to read from them."""
+class _Table(NamedTuple):
+    """What is saved beside a table's files."""
 
-    paths: tuple[str, ...]
-    schema: StructType
-
-    @staticmethod
-    def union(parts: Iterable[Files]) -> Files:
-        """Several sets of files with the same columns, as one."""
-        parts = list(parts)
-        return Files(tuple(path for part in parts for path in part.paths), parts[0].schema)
+    schema: dict[str, Any]
+    partition_by: str | None
+    properties: dict[str, Any]
 
-    def select(self, *names: str) -> Files:
-        """The same files, seen as a table of fewer columns."""
-        return Files(self.paths, StructType([self.schema[name] for name in names]))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*self.paths)
+class _Draft(NamedTuple):
+    """A change to one table; no ``table`` means a drop. New rows lie in ``folder``.
 
+    They replace the ``whole`` stored table, or its ``partitions``, or else are added to it.
+    """
 
-@dataclass(frozen=True)
-class _Entry:
-    """What the manifest says about one table."""
+    table: _Table | None
+    folder: str
+    whole: bool = False
+    partitions: tuple = ()
 
-    schema: dict[str, Any]
-    paths: list[str]
-    partition_by: str | None = None
-    upsert_key: list[str] | None = None
-    properties: dict[str, Any] = field(default_factory=dict)
 
+class Database:
+    """The tables under the folder ``root``.
 
-class Snapshot:
-    """The tables of a database as of one manifest. Later changes do not affect it."""
+    A DataFrame reads the files that its table had when it was made, so read a table again after
+    it has been replaced.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._data = f"{root}/data"
-        self._manifests = f"{root}/manifests"
-        manifest = self._newest_manifest()
-        self.version: int = manifest["version"]
-        self.stream_batches: dict[str, int] = manifest["stream_batches"]
-        self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
-
-    def _manifest(self, version: int) -> Location:
-        return Location(self.spark, f"{self._manifests}/{version:012d}.json")
-
-    def _newest_manifest(self) -> dict[str, Any]:
-        """Versions count up from 1, so a search finds the last without listing a long history."""
-
-        def is_missing(version: int) -> bool:
-            return not self._manifest(version).is_file()
-
-        beyond = next(filter(is_missing, (2**power for power in count())))
-        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        if newest == 0:
-            return {"version": 0, "stream_batches": {}, "tables": {}}
-        return json.loads(self._manifest(newest).read_text())
+        self.root = Location(spark, str(root)).absolute_url()
+        self._finish_pending()
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return self._describe(name) is not None
 
     def table_names(self) -> list[str]:
-        return sorted(self._tables)
-
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold the table's rows."""
-        return list(self._entry(name).paths)
+        """The published tables."""
+        return [name for name in self._at("").names() if _NAME.fullmatch(name) and name in self]
 
     def properties(self, name: str) -> dict[str, Any]:
         """The metadata saved with the table."""
-        return dict(self._entry(name).properties)
-
-    def read(self, name: str) -> DataFrame:
-        entry = self._entry(name)
-        schema = StructType.fromJson(entry.schema)
-        reader = self.spark.read.schema(schema)
-        if entry.partition_by and entry.paths:
-            reader = reader.option("basePath", self._data)
-        rows = reader.parquet(*entry.paths).select(schema.fieldNames())
-        if entry.upsert_key is None:
-            return rows
-        if len(entry.paths) > 1:
-            rows = top_per_group(rows, entry.upsert_key, [F.desc(_VERSION)], 1, "_age").drop("_age")
-        return rows.where(~F.col(_WITHDRAWN)).drop(_VERSION, _WITHDRAWN)
-
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in self._tables:
+        return dict(self._table(name).properties)
+
+    def schema(self, name: str) -> StructType:
+        """The table's columns, without a look at its files."""
+        return StructType.fromJson(self._table(name).schema)
+
+    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        """The table, or some partitions of it, in which case the others are not even listed."""
+        return self._scan(self._table(name), name, partitions)
+
+    def register_views(self, *names: str) -> None:
+        """Put these tables, or all, into the session's catalog under their plain names."""
+        for name in names or self.table_names():
             self.read(name).createOrReplaceTempView(name)
 
-    def _entry(self, name: str) -> _Entry:
-        if name not in self._tables:
-            raise LookupError(f"no table {name!r}; the database has {self.table_names()}")
-        return self._tables[name]
-
-
-class Change(Snapshot):
-    """Writes in progress. The job making them can read them back; nobody else sees them yet."""
-
-    def write(self, label: str, rows: DataFrame | Files, partition_by: str | None = None) -> Files:
-        """Write rows to a new folder named after ``label``, which tables can then be given."""
-        if not _NAME.fullmatch(label):
-            raise ValueError(f"{label!r} is not a name of letters, digits and underscores")
-        if isinstance(rows, Files):
-            return rows
-        path = f"{self._data}/write={label}-v{self.version + 1}-{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        return Files((path,), rows.schema)
-
-    def write_all(self, **results: DataFrame) -> list[Files]:
-        """Write several labelled results at the same time."""
-        return map_concurrently(self.spark, lambda item: self.write(*item), results.items())
-
-    def write_split(self, label: str, rows: DataFrame, condition: Column) -> tuple[Files, Files]:
-        """In one pass, write the rows that meet a condition apart from all the others."""
-        passed = F.coalesce(condition, F.lit(False))
-        (path,) = self.write(label, rows.withColumn("passed", passed), "passed").paths
-        made = Location(self.spark, path).names()
-        met, others = (
-            Files((f"{path}/{side}",) if side in made else (), rows.schema)
-            for side in ("passed=true", "passed=false")
-        )
-        return met, others
-
-    def replace(self, name: str, rows: DataFrame | Files, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole table, with one folder per value of ``partition_by``."""
-        files = self.write(name, rows, partition_by)
-        self._tables[name] = _Entry(files.schema.jsonValue(), list(files.paths), partition_by)
+    def sql(self, query: str, **parameters: object) -> DataFrame:
+        """Register all tables and run a Spark SQL query, with ``:name`` for each parameter."""
+        with _VIEWS_LOCK:
+            self.register_views()
+            return self.spark.sql(query, args=parameters)
 
-    def append(self, name: str, rows: DataFrame | Files) -> None:
-        """Add rows, creating the table if need be. A column that one side lacks is null there."""
-        if name not in self:
-            self.replace(name, rows)
-            return
-        entry = self._entry(name)
-        schema = _merge_schemas(StructType.fromJson(entry.schema), rows.schema)
-        paths = [*entry.paths, *self.write(name, rows, entry.partition_by).paths]
-        self._tables[name] = replace(entry, schema=schema.jsonValue(), paths=paths)
-
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: str | None = None
-    ) -> None:
-        """Set the current row of each key; drop the key where the column ``withdrawn`` is true.
-
-        Only the changes are written, and readers take each key's newest row, so the cost follows
-        the size of the change and not that of the table. ``rows`` may hold a key only once.
-        """
-        if name in self and len(self.paths(name)) >= MAX_PENDING_UPSERTS:
-            self.compact(name)
-        if withdrawn is None:
-            rows = rows.withColumn(_WITHDRAWN, F.lit(False))
-        else:
-            rows = rows.withColumnRenamed(withdrawn, _WITHDRAWN)
-        earlier_writes = len(self.paths(name)) if name in self else 0
-        self.append(name, rows.withColumn(_VERSION, F.lit(earlier_writes)))
-        self._tables[name] = replace(self._entry(name), upsert_key=list(key))
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or upserts have spread over many folders."""
-        entry, rows = self._entry(name), self.read(name)
-        if entry.upsert_key:
-            rows = rows.withColumns({_WITHDRAWN: F.lit(False), _VERSION: F.lit(0)})
-        written = self.write(name, rows, entry.partition_by)
-        self._tables[name] = replace(entry, paths=list(written.paths))
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Collect writes, and publish them together if the block ends without an error."""
+        change = Change(self.spark, self.root)
+        yield change
+        change.publish()
 
-    def set_properties(self, name: str, **properties: Any) -> None:
-        """Save JSON values with a table. Replacing the table clears them."""
-        entry = self._entry(name)
-        self._tables[name] = replace(entry, properties={**entry.properties, **properties})
+    def unused_folders(self) -> list[str]:
+        """Replaced tables and drafts of stopped runs, safe to delete while no job is running."""
+        return [f"{self.root}/{_CHANGES}/{name}" for name in self._at(_CHANGES).names()]
 
-    def drop(self, name: str) -> None:
-        """Take a table out of the database if it is there. Its files stay."""
-        self._tables.pop(name, None)
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.root}/{path}")
 
-    def publish(self) -> None:
-        """Make every write visible at once. ``Database.change`` calls this."""
-        manifest = {
-            "version": self.version + 1,
-            "stream_batches": self.stream_batches,
-            "tables": {name: asdict(entry) for name, entry in self._tables.items()},
-        }
-        self._manifest(self.version + 1).create_text(json.dumps(manifest))
+    def _describe(self, name: str) -> _Table | None:
+        saved = self._at(f"{name}/{_DESCRIPTION}")
+        return _Table(**json.loads(saved.read_text())) if saved.is_file() else None
 
+    def _table(self, name: str) -> _Table:
+        if (table := self._describe(name)) is None:
+            raise LookupError(f"no table {name!r}; the database has {self.table_names()}")
+        return table
 
-class Database:
-    """The tables published under the folder ``root``."""
+    def _scan(self, table: _Table, folder: str, partitions: Iterable | None) -> DataFrame:
+        schema, base = StructType.fromJson(table.schema), self._at(folder)
+        paths = [base.url] if base.exists() else []
+        if partitions is not None:
+            wanted = {f"{table.partition_by}={value}" for value in partitions}
+            paths = [f"{base.url}/{part}" for part in base.names() if part in wanted]
+        reader = self.spark.read.schema(schema).options(**({"basePath": base.url} if paths else {}))
+        return reader.parquet(*paths).select(schema.fieldNames())
+
+    def _finish_pending(self) -> None:
+        """Carry out the noted renames. Each is skipped if it has been done, so this can repeat."""
+        if self._at(_PENDING).exists():
+            for source, target in json.loads(self._at(_PENDING).read_text()):
+                self._at(source).move_unless_taken(self._at(target))
+
+
+class Change(Database):
+    """Writes in progress, which only the job that makes them can read back.
+
+    Publishing moves their files, so a DataFrame that was read from a draft ends with the change.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = Location(spark, str(root)).absolute_url()
+        super().__init__(spark, root)
+        self._folder = f"{_CHANGES}/{uuid4().hex}"
+        self._drafts: dict[str, _Draft] = {}
+        self._follows = self._latest()
+
+    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        table, draft = self._table(name), self._drafts.get(name)
+        if draft is None:
+            return self._scan(table, name, partitions)
+        drafted = self._scan(table, draft.folder, partitions)
+        if draft.whole:
+            return drafted
+        stored = self._scan(table, name, partitions)
+        if draft.partitions:
+            stored = stored.where(~F.col(table.partition_by).isin(*draft.partitions))
+        return stored.union(drafted)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``rows`` the whole table, with one folder per value of ``partition_by``."""
+        folder = self._new_folder(name)
+        rows.write.parquet(self._at(folder).url, partitionBy=partition_by)
+        table = _Table(rows.schema.toNullable().jsonValue(), partition_by, {})
+        self._drafts[name] = _Draft(table, folder, whole=True)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables at the same time."""
+        map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace the rows of a table, but keep its columns, partitioning and properties."""
+        table = self._table(name)
+        self.replace(name, self._conformed(name, rows), table.partition_by)
+        self.set_properties(name, **table.properties)
+
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows, with nulls in the columns they lack. ``partition_by`` is for a new table."""
+        if name not in self:
+            self.replace(name, rows, partition_by)
+            return
+        draft = self._draft(name)
+        writer = self._conformed(name, rows).write.mode("append")
+        writer.parquet(self._at(draft.folder).url, partitionBy=draft.table.partition_by)
 
-    def snapshot(self) -> Snapshot:
-        """A consistent view of all tables as they are now."""
-        return Snapshot(self.spark, self.root)
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable) -> None:
+        """Make ``rows`` the content of some partitions. This must be the table's first write."""
+        if name in self._drafts:
+            raise ValueError(f"this change has already written to {name!r}")
+        self._drafts[name] = self._draft(name)._replace(partitions=tuple(partitions))
+        self.append(name, rows)
 
-    def read(self, name: str) -> DataFrame:
-        """One table as it is now."""
-        return self.snapshot().read(name)
+    def set_properties(self, name: str, **properties: Any) -> None:
+        """Save JSON values with a table. Replacing the table clears them."""
+        self._draft(name).table.properties.update(properties)
 
-    @contextmanager
-    def change(self) -> Iterator[Change]:
-        """Collect writes, and publish them together if the block ends without an error."""
-        change = Change(self.spark, self.root)
-        yield change
-        change.publish()
+    def drop(self, name: str) -> None:
+        """Take a table out of the database if it is there."""
+        self._drafts[name] = _Draft(None, self._new_folder(name), whole=True)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and stopped runs, safe to delete while no job is running."""
-        snapshot = self.snapshot()
-        used = [path for name in snapshot.table_names() for path in snapshot.paths(name)]
-        steps = {step for path in used for step in path.split("/")}
-        data = Location(self.spark, f"{self.root}/data")
-        return [f"{data.url}/{name}" for name in data.names() if name not in steps]
-
-
-def _merge_schemas(stored: StructType, added: StructType) -> StructType:
-    columns = {column.name: column for column in stored}
-    for column in added:
-        kind = column.dataType.simpleString()
-        stored_kind = columns.setdefault(column.name, column).dataType.simpleString()
-        if kind != stored_kind:
-            raise TypeError(f"column {column.name!r} is {stored_kind}, not {kind}")
-    return StructType(list(columns.values()))
+    def publish(self) -> None:
+        """Put every write in place. ``Database.change`` calls this."""
+        renames = [pair for name in self._drafts for pair in self._renames(name)]
+        if self._latest() != self._follows:
+            raise FileExistsError(f"another job has changed {self.root} in the meantime")
+        renames += [*self._set_aside(_LATEST), (_PENDING, _LATEST)]
+        self._at(_PENDING).create_text(json.dumps(renames))
+        self._finish_pending()
+        self._drafts.clear()
+
+    def _latest(self) -> str | None:
+        return self._at(_LATEST).read_text() if self._at(_LATEST).exists() else None
+
+    def _describe(self, name: str) -> _Table | None:
+        return self._drafts[name].table if name in self._drafts else super()._describe(name)
+
+    def _new_folder(self, name: str) -> str:
+        if not _NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not a name of letters, digits and inner underscores")
+        return f"{self._folder}/drafts/{name}-{uuid4().hex}"
+
+    def _draft(self, name: str) -> _Draft:
+        return self._drafts.setdefault(name, _Draft(self._table(name), self._new_folder(name)))
+
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        types = {column.name: column.dataType.simpleString() for column in self.schema(name)}
+        if foreign := set(rows.dtypes) - set(types.items()):
+            raise TypeError(f"the table {name!r} has no columns {sorted(foreign)}")
+        lacking = types.keys() - set(rows.columns)
+        return rows.withColumns({n: F.lit(None).cast(types[n]) for n in lacking}).select(*types)
+
+    def _renames(self, name: str) -> Iterator[tuple[str, str]]:
+        draft, is_stored = self._drafts[name], super()._describe(name) is not None
+        if draft.table is None:
+            yield from self._set_aside(name) if is_stored else ()
+            return
+        if not is_stored and self._at(name).exists():
+            raise FileExistsError(f"{self._at(name).url} exists and is not a table")
+        self._at(f"{draft.folder}/{_DESCRIPTION}").create_text(json.dumps(draft.table._asdict()))
+        if draft.whole:
+            yield from [*self._set_aside(name), (draft.folder, name)]
+            return
+        prefix = f"{draft.table.partition_by}="
+        replaced = {_DESCRIPTION, *(f"{prefix}{value}" for value in draft.partitions)}
+        for entry in replaced:
+            yield from self._set_aside(f"{name}/{entry}")
+        for entry in self._at(draft.folder).names():
+            source, target = f"{draft.folder}/{entry}", f"{name}/{entry}"
+            if entry.startswith(prefix) and entry not in replaced:
+                yield from ((f"{source}/{f}", f"{target}/{f}") for f in self._at(source).names())
+            else:
+                yield source, target
+
+    def _set_aside(self, path: str) -> list[tuple[str, str]]:
+        return [(path, f"{self._folder}/replaced/{path}")] if self._at(path).exists() else []

@@ -20,12 +20,15 @@ class Location:
         """The URL with its scheme, which means the same from any working directory."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
@@ -44,9 +47,16 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.url)
 
+    def move_unless_taken(self, target: Location) -> None:
+        """Rename this file or folder. Do nothing if the target exists, so nothing is overwritten."""
+        if not target.exists():
+            self._system.mkdirs(target._path.getParent())
+            if not self._system.rename(self._path, target._path):
+                raise OSError(f"cannot rename {self.url} to {target.url}")
+
 
 class FreshFolder(Location):
     """A folder under a new random name, which is the only kind that the library ever removes."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.schema import SCHEMAS
-from starfold.sources.database import Files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,14 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def table_files(data_dir: str, name: str) -> Files:
-    """The table's files, for a database to build on without copying or changing them."""
-    return Files((table_path(data_dir, name),), SCHEMAS[name])
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return table_files(data_dir, name).read(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

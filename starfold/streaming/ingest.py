@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starfold.functions.ratings import usable_rating, valid_time
+from starfold.jobs.buckets import BUCKETS, upsert
 from starfold.jobs.ratings import BASE_TABLE, insert_streamed
 from starfold.operators.requests import (
     arrival_time,
@@ -15,19 +18,28 @@ from starfold.operators.requests import (
     usable_requests,
     validate,
 )
+from starfold.plans.staging import materialize
 from starfold.sources.database import Change, Database
 from starfold.streaming.runner import start_stream
 
 
 def insert_into_layouts(
-    feed: DataFrame, database: Database, table: str = BASE_TABLE, every: str | None = None
+    feed: DataFrame,
+    database: Database,
+    table: str = BASE_TABLE,
+    every: str | None = None,
+    prepare: Callable[[Change], None] | None = None,
 ) -> StreamingQuery:
-    """Append each usable request once to a base table and, by their saved schemes, its layouts."""
+    """Append each usable request once to a base table and, by their saved schemes, its layouts.
+
+    ``prepare`` builds them unless the base table exists, so the whole job can be run again.
+    """
 
     def append(change: Change, requests: DataFrame) -> None:
         insert_streamed(change, requests, table)
 
-    return start_stream(usable_requests(feed), database, f"{table}_inserts", append, every=every)
+    requests = usable_requests(feed)
+    return start_stream(requests, database, table, append, prepare=prepare, every=every)
 
 
 def validate_requests(
@@ -38,19 +50,21 @@ def validate_requests(
     every: str | None = None,
 ) -> StreamingQuery:
     """Sort requests into ``accepted_requests`` and, once per broken rule, ``rejected_requests``."""
+    table = "accepted_requests"
 
     def sort_out(change: Change, requests: DataFrame) -> None:
         checked, valid = validate(requests, users, movies), F.col("rule_name").isNull()
-        stamped = stamp_missing_times(checked, where=valid)
-        accepted, rejected = change.write_split("requests", stamped, valid)
-        change.append("accepted_requests", accepted.select(*requests.columns))
-        change.append("rejected_requests", rejected)
+        stamped = materialize(stamp_missing_times(checked, where=valid))
+        # A first batch also starts the rejections afresh, should earlier ones be left.
+        write = change.append if table in change else change.replace
+        write(table, stamped.where(valid).select(requests.columns))
+        write("rejected_requests", stamped.where(~valid))
 
-    return start_stream(distinct_requests(feed), database, "validation", sort_out, every=every)
+    return start_stream(distinct_requests(feed), database, table, sort_out, every=every)
 
 
 def keep_latest_ratings(
-    feed: DataFrame, database: Database, now: int, every: str | None = None
+    feed: DataFrame, database: Database, now: int, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep ``latest_ratings`` at each user's latest rating of each movie, ties to the higher id.
 
@@ -66,7 +80,7 @@ def keep_latest_ratings(
         .select(*key, "latest.insert_id", "latest.rating", "latest.ts")
     )
 
-    def upsert(change: Change, changed: DataFrame) -> None:
-        change.upsert("latest_ratings", changed, key)
+    def store(change: Change, changed: DataFrame) -> None:
+        upsert(change, "latest_ratings", changed, key, buckets=buckets)
 
-    return start_stream(latest, database, "latest_ratings", upsert, every=every)
+    return start_stream(latest, database, "latest_ratings", store, every=every)

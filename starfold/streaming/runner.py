@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +25,6 @@ _STATE_DEFAULTS = {
 
 _SETTINGS_LOCK = Lock()
 
-# The batch number that stands for the preparation before batch 0.
-_PREPARED = -1
-
 
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
@@ -43,37 +41,45 @@ def read_feed(
 def start_stream(
     stream: DataFrame,
     database: Database,
-    name: str,
+    table: str,
     apply: Callable[[Change, DataFrame], None],
     *,
     prepare: Callable[[Change], None] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start applying the new or updated rows of each micro-batch to the database.
+    """Start applying the new or updated rows of each micro-batch to ``table`` and its companions.
+
+    The name of the checkpoint and the number of the last batch are properties of the table, and
+    are published with the batch's writes. So a batch that Spark replays after a stop either left
+    no trace or is skipped, and a table that was replaced or dropped gets the feed from its start.
 
-    A batch's writes and its number are published in one manifest. So when Spark replays a batch
-    after a stop, it either left no trace or is recognized and skipped. ``prepare`` runs once in
-    the life of the database, before the first batch. With ``every`` (such as ``"1 minute"``) the
+    ``prepare`` makes the table if it is not there. With ``every`` (such as ``"1 minute"``) the
     stream keeps running; without, it works off what has arrived and ends.
     """
-    checkpoint, applied = f"{database.root}/streams/{name}", database.snapshot().stream_batches
-    if applied.get(name, _PREPARED) >= 0 and not Location(database.spark, checkpoint).names():
-        # Spark would number its batches from 0 again, and they would be mistaken for replays.
-        raise LookupError(f"the stream has run before, but its checkpoint {checkpoint} is gone")
-    if prepare and name not in applied:
+    # Opening the database anew completes a change that was stopped while it was being published.
+    database = Database(database.spark, database.root)
+    if prepare and table not in database:
         with scratch_scope(), database.change() as change:
             prepare(change)
-            change.stream_batches[name] = _PREPARED
+    progress = _progress(database, table)
+    name = progress.get("checkpoint", f"{table}-{uuid4().hex}")
+    checkpoint = f"{database.root}/_streams/{name}"
+    if progress and not Location(database.spark, checkpoint).names():
+        # Spark would number its batches from 0 again, and they would be mistaken for replays.
+        raise LookupError(f"the stream has run before, but its checkpoint {checkpoint} is gone")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with scratch_scope():
             # Computing the batch is what advances Spark's state, so a replay must do that too.
             # Reading it back in the caller's session restores adaptive execution for the joins.
             rows = materialize(batch, reader=database.spark)
-            if database.snapshot().stream_batches.get(name, _PREPARED) < number:
-                with database.change() as change:
+            with database.change() as change:
+                done = _progress(change, table) or {"checkpoint": name, "batch": -1}
+                if done["checkpoint"] != name or done["batch"] < number - 1:
+                    raise LookupError(f"{table!r} was replaced under its stream; start it again")
+                if done["batch"] < number:
                     apply(change, rows)
-                    change.stream_batches[name] = number
+                    change.set_properties(table, stream={"checkpoint": name, "batch": number})
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -85,6 +91,10 @@ def start_stream(
         return writer.start()
 
 
+def _progress(database: Database, table: str) -> dict:
+    return database.properties(table).get("stream", {}) if table in database else {}
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open. A stream copies them as it starts."""

@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starfold.functions.ratings import mean_rating, merged_totals, rating_totals, valid_time
 from starfold.functions.times import utc_date
+from starfold.jobs.buckets import BUCKETS, rewrite_buckets, upsert
 from starfold.jobs.directory import SEARCH_FIELDS
 from starfold.operators.directory import NearbySearch
 from starfold.operators.reports import FREQUENT_FROM, genre_totals, movie_totals
 from starfold.operators.requests import usable_requests
 from starfold.operators.sessions import MAX_PAUSE_SECONDS, merge_sessions, single_sessions
-from starfold.plans.joins import keep_present, union_all
+from starfold.plans.joins import lookup, union_all
 from starfold.plans.ranking import top_per_group
-from starfold.plans.staging import materialize
 from starfold.sources.database import Change, Database
 from starfold.sources.documents import parse_businesses
 from starfold.streaming.runner import start_stream
@@ -121,32 +121,36 @@ def track_sessions(
     now: int,
     max_pause: int = MAX_PAUSE_SECONDS,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep ``rating_sessions``: each user's ratings, split at pauses over ``max_pause`` seconds.
 
     A late rating can extend a stored session or join two. Spark's session windows could only drop
     it or rewrite every session, so each batch is merged with the stored sessions of its users.
     """
-    table, key = "rating_sessions", ["userid", "first_ts"]
+    table = "rating_sessions"
 
     def merge(change: Change, requests: DataFrame) -> None:
-        pieces = single_sessions(requests)
-        if table not in change:
-            change.upsert(table, merge_sessions(pieces, max_pause), key)
-            return
-        before = materialize(keep_present(change.read(table), requests, "userid"))
-        after = materialize(merge_sessions(union_all([pieces, before]), max_pause))
-        grown = after.join(before, [*key, "rating_count"], "left_anti")
-        absorbed = before.join(after, key, "left_anti").withColumn("gone", F.lit(True))
-        changes = union_all([grown.withColumn("gone", F.lit(False)), absorbed])
-        change.upsert(table, changes, key, withdrawn="gone")
+        pieces, users = single_sessions(requests), requests.select("userid").distinct()
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            if stored is None:
+                return merge_sessions(pieces, max_pause)
+            active, idle = (lookup(stored, users, "userid", how) for how in ("semi", "anti"))
+            return idle.unionByName(merge_sessions(union_all([pieces, active]), max_pause))
+
+        rewrite_buckets(change, table, users, merged, buckets)
 
     requests = usable_requests(feed.where(valid_time(now)))
     return start_stream(requests, database, table, merge, every=every)
 
 
 def track_nearby_matches(
-    documents: DataFrame, database: Database, search: NearbySearch, every: str | None = None
+    documents: DataFrame,
+    database: Database,
+    search: NearbySearch,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep ``nearby_matches`` at the businesses whose newest document matches a search."""
     table = "nearby_matches"
@@ -159,7 +163,7 @@ def track_nearby_matches(
         .select("business_id", "doc_id", "match.*", F.col("match").isNull().alias("gone"))
     )
 
-    def upsert(change: Change, changed: DataFrame) -> None:
-        change.upsert(table, changed, ["business_id"], withdrawn="gone")
+    def store(change: Change, changed: DataFrame) -> None:
+        upsert(change, table, changed, ["business_id"], withdrawn="gone", buckets=buckets)
 
-    return start_stream(current, database, table, upsert, every=every)
+    return start_stream(current, database, table, store, every=every)

@@ -1,3 +1,5 @@
+import pytest
+
 from starfold.cli import main
 from starfold.queries.common import NOW
 from tests.support import assert_same_rows
@@ -39,3 +41,19 @@ def test_searches_and_ready_made_queries(spark, database, odd_dir, tmp_path):
         assert not spark.read.text(out).isEmpty()
     assert main(["query", "check_ranges", odd_dir, "--database", database.root]) == 0
     assert not database.read("check_ranges").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "columns"),
+    [
+        ("business_hubs", "hubs", {"state", "hub", "latitude", "longitude"}),
+        ("user_taste_segments", "taste_segments", {"segment", "size", "centre"}),
+        ("approx_balanced_bounds", "ratings_by_time", {"userid", "ts", "part_id"}),
+    ],
+)
+def test_further_outputs_of_a_query_are_kept(spark, odd_dir, tmp_path, name, table, columns):
+    assert main(["query", name, odd_dir, "--database", str(tmp_path)]) == 0
+    result, further = (spark.read.parquet(str(tmp_path / kept)) for kept in (name, table))
+    assert columns <= set(further.columns)
+    shared = sorted(columns & set(result.columns) - {"userid"})
+    assert result.first() and result.join(further, shared, "left_anti").isEmpty()

@@ -1,9 +1,13 @@
+from pathlib import Path
+from unittest import mock
+
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from starfold.jobs.buckets import BUCKET, upsert
 from starfold.jobs.reports import create_table_as
-from starfold.sources import database as database_module
 from starfold.sources.database import Database
+from starfold.sources.files import Location
 from tests.support import assert_same_rows
 
 
@@ -15,25 +19,53 @@ def test_tables_appear_together_or_not_at_all(spark, database):
         change.replace("b", spark.range(5))
         assert (change.read("a").count(), database.read("a").count()) == (7, 2)
         raise InterruptedError
-    assert database.snapshot().table_names() == ["a"]
+    assert database.table_names() == ["a"]
     assert database.read("a").count() == 2
-    assert len(database.unused_folders()) == 2
 
 
-def test_a_reader_keeps_its_snapshot_while_the_table_is_rebuilt_from_itself(spark, database):
-    with database.change() as change:
-        change.replace("a", spark.range(4))
-    before = database.snapshot()
+@pytest.mark.parametrize("renames_done", [0, 1, 2, 4, 7, 9])
+def test_a_stop_among_the_renames_is_completed_on_opening(spark, database, renames_done):
+    def parts(*ids):
+        return spark.createDataFrame([(n, n % 2) for n in ids], "id long, part int").coalesce(1)
+
     with database.change() as change:
-        change.replace("a", change.read("a").where("id > 2"))
-    assert (before.read("a").count(), database.read("a").count()) == (4, 1)
+        change.replace_all({"a": spark.range(4), "gone": spark.range(1)})
+        change.replace("b", parts(0), partition_by="part")
+    move, budget = Location.move_unless_taken, [None] * renames_done
+
+    def move_or_die(source, target):
+        budget.pop()
+        move(source, target)
+
+    with mock.patch.object(Location, "move_unless_taken", move_or_die):
+        with pytest.raises(IndexError), database.change() as change:
+            change.replace("a", change.read("a").where("id > 2"))
+            change.append("b", parts(1, 2))
+            change.drop("gone")
+    reopened = Database(spark, database.root)
+    assert reopened.table_names() == ["a", "b"]
+    assert_same_rows(reopened.read("a"), [(3,)])
+    assert_same_rows(reopened.read("b"), parts(0, 1, 2))
+
+
+def test_tables_are_plain_folders_that_can_be_moved(spark, tmp_path):
+    database = Database(spark, str(tmp_path / "here"))
+    for step in range(3):
+        with database.change() as change:
+            change.append("t", spark.range(step, step + 1))
+    (tmp_path / "here").rename(tmp_path / "there")
+    assert sorted(pq.read_table(tmp_path / "there" / "t").to_pydict()["id"]) == [0, 1, 2]
+    assert Database(spark, str(tmp_path / "there")).read("t").count() == 3
 
 
-def test_the_newest_of_many_versions_is_found(database):
-    for version in range(18):
-        assert database.snapshot().version == version
-        with database.change():
-            pass
+def test_a_folder_that_is_no_table_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "keep.txt").touch()
+    with Database(spark, str(tmp_path)).change() as change:
+        change.drop("notes")
+    with pytest.raises(FileExistsError), Database(spark, str(tmp_path)).change() as change:
+        change.replace("notes", spark.range(1))
+    assert (tmp_path / "notes" / "keep.txt").exists()
 
 
 def test_a_second_writer_cannot_publish_over_the_first(spark, database):
@@ -44,14 +76,15 @@ def test_a_second_writer_cannot_publish_over_the_first(spark, database):
     assert database.read("a").count() == 2
 
 
-def test_appends_may_add_columns_but_not_change_types(spark, tmp_path):
+def test_appends_may_omit_columns_but_not_add_or_retype_them(spark, tmp_path):
     database = Database(spark, str(tmp_path / "odd name=1"))
     with database.change() as change:
-        change.replace("t", spark.sql("SELECT 1L AS id, 0 AS part"), partition_by="part")
-        change.append("t", spark.sql("SELECT 'x' AS note, 2L AS id, 1 AS part"))
-        with pytest.raises(TypeError):
-            change.append("t", spark.sql("SELECT 'three' AS id, 1 AS part"))
-    assert_same_rows(database.read("t"), [(1, 0, None), (2, 1, "x")])
+        change.replace("t", spark.sql("SELECT 1L AS id, 0 AS part, 'x' AS note"), "part")
+        change.append("t", spark.sql("SELECT 1 AS part, 2L AS id"))
+        for columns in ("'three' AS id", "3L AS other"):
+            with pytest.raises(TypeError):
+                change.append("t", spark.sql(f"SELECT {columns}, 1 AS part"))
+    assert_same_rows(database.read("t"), [(1, 0, "x"), (2, 1, None)])
 
 
 def test_a_table_name_cannot_lead_out_of_the_database(spark, database):
@@ -59,34 +92,34 @@ def test_a_table_name_cannot_lead_out_of_the_database(spark, database):
         change.replace("/../../elsewhere", spark.range(1))
 
 
-def test_a_split_write_counts_null_as_not_met(spark, database):
-    with database.change() as change:
-        met, others = change.write_split("a", spark.range(3), F.nullif("id", F.lit(1)) > 0)
-        nothing, everything = change.write_split("b", spark.range(3), F.lit(False))
-        change.replace("met", met)
-        change.replace("everything", everything)
-    assert [part.read(spark).count() for part in (met, others, nothing, everything)] == [1, 2, 0, 3]
-    assert database.unused_folders() == []
-
-
-def test_upserts_keep_the_newest_row_through_compaction(spark, database, monkeypatch):
-    monkeypatch.setattr(database_module, "MAX_PENDING_UPSERTS", 3)
+def test_upserts_keep_the_newest_row(spark, database):
     expected = {}
     for step in range(7):
         changes = [(key, step, (key + step) % 3 == 0) for key in range(step % 4, step % 4 + 3)]
-        with database.change() as change:
-            rows = spark.createDataFrame(changes, "key long, value long, gone boolean")
-            change.upsert("t", rows, ["key"], withdrawn="gone")
         expected |= {key: None if gone else value for key, value, gone in changes}
         current = [(key, value) for key, value in expected.items() if value is not None]
-        assert_same_rows(database.read("t"), current)
-        assert len(database.snapshot().paths("t")) <= 3
+        with database.change() as change:
+            rows = spark.createDataFrame(changes, "key long, value long, gone boolean")
+            upsert(change, "t", rows, ["key"], withdrawn="gone", buckets=4 + step)
+            assert_same_rows(change.read("t").drop(BUCKET), current)
+        assert_same_rows(database.read("t").drop(BUCKET), current)
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, database):
+    def files_after(keys):
+        with database.change() as change:
+            upsert(change, "t", spark.range(keys), ["id"], buckets=8)
+        return set(map(Path, database.read("t").inputFiles()))
+
+    before, after = files_after(500), files_after(1)
+    assert len({file.parent for file in before}) == 8
+    assert len({file.parent for file in before ^ after}) == 1
+    assert files_after(0) == after and database.read("t").count() == 500
 
 
 def test_stored_tables_can_be_queried_by_name(spark, database):
     create_table_as(database, "numbers", "SELECT * FROM range(10)")
-    create_table_as(database, "large", "SELECT id FROM {numbers} WHERE id >= :least", least=8)
-    database.snapshot().register_views()
+    create_table_as(database, "large", "SELECT id FROM numbers WHERE id >= :least", least=8)
     assert_same_rows(spark.sql("SELECT * FROM large"), [(8,), (9,)])
     with pytest.raises(LookupError):
         database.read("small")

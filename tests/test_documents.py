@@ -8,7 +8,7 @@ from starfold.jobs.directory import export_city, export_nearby, upsert_businesse
 from starfold.operators.directory import NearbySearch
 from starfold.schema import DOCUMENTS
 from starfold.sources.documents import parse_businesses
-from starfold.sources.tables import read_table, table_files
+from starfold.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, rows_of
 
 
@@ -99,7 +99,7 @@ def test_nearby_export(spark, collection, tmp_path, search, names):
 
 def test_merging_the_same_documents_again_changes_nothing(spark, database, odd_dir):
     with database.change() as change:
-        change.replace("businesses", table_files(odd_dir, "businesses"))
+        change.replace("businesses", read_table(spark, odd_dir, "businesses"))
     documents = read_table(spark, odd_dir, "business_docs")
     upsert_businesses(database, documents)
     once = rows_of(database.read("businesses"))

@@ -55,9 +55,9 @@ def inserted_parts(database, layout):
 def test_a_file_is_loaded_cut_and_dealt(stored):
     assert_same_rows(stored.read("ratings_quarantine"), [(4, "userid::movieid::rating::ts")])
     assert partition_sizes(stored.read("ratings_range"), 5) == [3, 3, 3, 5, 6]
-    first_hand = layouts.read_partition(stored.snapshot(), "ratings_round_robin", 0)
+    first_hand = layouts.read_partition(stored, "ratings_round_robin", 0)
     assert_same_rows(first_hand.select("movieid"), [(1,), (6,), (11,), (16,)])
-    saved = stored.snapshot().properties("ratings_range")
+    saved = stored.properties("ratings_range")
     assert (saved["partitions"], saved["bounds"]) == (5, [[part, part + 1] for part in range(5)])
 
 
@@ -114,14 +114,14 @@ def test_inserts_reach_every_layout_once_across_batches_and_stops(stored):
     assert inserted_parts(stored, "ratings_range") == {1: 2, 2: 0, 5: 4}
     assert inserted_parts(stored, "ratings_round_robin") == {1: 0, 2: 1, 5: 2}
     assert inserted_parts(stored, "ratings_least_loaded") == {1: 2, 2: 0, 5: 2}
-    assert stored.snapshot().properties("ratings_round_robin")["next_insert"] == 3
+    assert stored.properties("ratings_round_robin")["next_insert"] == 3
 
 
 def test_single_ratings_continue_the_cycle(stored):
     for movieid, stars in enumerate([3, 0]):
         with stored.change() as change:
             ratings.insert_rating(change, 100, movieid, stars, now=0)
-    found = ratings.query_range(stored.snapshot(), 0, 5).where("userid = 100")
+    found = ratings.query_range(stored, 0, 5).where("userid = 100")
     expected = [
         ("RangeRatingsPart2", 100, 0, 3.0),
         ("RangeRatingsPart0", 100, 1, 0.0),
@@ -134,19 +134,19 @@ def test_single_ratings_continue_the_cycle(stored):
 def test_a_reload_forgets_layouts_and_inserts(spark, stored, ratings_file):
     insert(stored, {1: 3.0})
     assert ratings.load_ratings(spark, ratings_file, stored.root).count() == 20
-    assert stored.snapshot().table_names() == ["ratings", "ratings_quarantine"]
+    assert stored.table_names() == ["ratings", "ratings_quarantine"]
 
 
 @pytest.mark.parametrize(
     ("low", "high"), [(1.5, 3.5), (1, 2), (3, 3), (4, 2), (-9, 0), (5, math.inf), (6, 7)]
 )
 def test_a_range_query_finds_every_match_once_per_layout(stored, low, high):
-    found = ratings.query_range(stored.snapshot(), low, high).select("rating")
+    found = ratings.query_range(stored, low, high).select("rating")
     assert_same_rows(found, [(float(stars),) for stars in STARS * 2 if low <= stars <= high])
 
 
 def test_a_range_query_opens_only_the_partitions_it_needs(stored):
-    scan = layouts.read_between(stored.snapshot(), "ratings_range", "rating", 1.5, 3)
+    scan = layouts.read_between(stored, "ratings_range", "rating", 1.5, 3)
     filters = executed_plan(scan).split("PartitionFilters: ")[1].split("]")[0]
     assert ">= 1)" in filters and "<= 2)" in filters
 
@@ -154,7 +154,7 @@ def test_a_range_query_opens_only_the_partitions_it_needs(stored):
 def test_queries_are_exported_without_the_base_table(spark, database, ratings_file):
     for _ in range(2):
         lines = ratings.load_query_and_export(spark, ratings_file, database.root, 5, 4, 4.2, 4.5)
-    assert "ratings" not in database.snapshot()
+    assert "ratings" not in database
     expected = ["RangeRatingsPart4,1,2,4.5", "RoundRobinRatingsPart1,1,2,4.5"]
     assert_same_rows(spark.read.text(f"{database.root}/PointQueryOut"), zip(expected))
     assert rows_of(lines["RangeQueryOut"]).count(("RangeRatingsPart3,1,3,4",)) == 1
@@ -166,8 +166,8 @@ def test_changing_the_partition_count_equals_a_fresh_layout(stored):
         with pytest.raises(ValueError):
             layouts.change_ranges(change, "ratings_range", EqualRanges(2, high=4))
     fresh = EqualRanges(2).place(stored.read("ratings")).rows
-    assert_same_rows(stored.read("ratings_range"), fresh)
-    summary = layouts.summarize(stored.snapshot(), "ratings_range")
+    assert_same_rows(stored.read("ratings_range").drop("insert_id"), fresh)
+    summary = layouts.summarize(stored, "ratings_range")
     assert_same_rows(summary, [(0, 0.0, 2.5, 8, None), (1, 2.5, 5.0, 12, None)])
 
 

@@ -3,19 +3,21 @@
 from datetime import datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
+from starfold.cli import main
 from starfold.errors import IntegrityError
 from starfold.jobs import movie_db
-from starfold.jobs.ratings import partition_base
+from starfold.jobs.ratings import insert_requests, partition_base
 from starfold.jobs.reports import STANDARD_TABLES, run_standard_reports
 from starfold.operators import quality
 from starfold.operators.genres import members
 from starfold.operators.partitioning import RoundRobin
-from starfold.queries.common import NOW
+from starfold.queries.common import NOW, database_of
 from starfold.schema import CATALOGUE_TABLES, FACT_TABLES, RATING_REQUESTS, RATINGS
 from starfold.sources.database import Change
-from starfold.sources.tables import read_table, read_tables, table_files
+from starfold.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, rows_of, stopping
 
 CLEAN = {
@@ -41,7 +43,7 @@ def test_from_files_to_reports_after_a_stopped_run(spark, database, tmp_path):
     run = partial(movie_db.load_and_report, spark, dump, database.root, 2, NOW)
     with stopping(Change, "publish"), pytest.raises(InterruptedError):
         run()
-    assert database.snapshot().table_names() == []
+    assert database.table_names() == []
     run()
     expected = {
         "users": [(1, "Ann"), (2, "Bo")],
@@ -61,7 +63,9 @@ def test_from_files_to_reports_after_a_stopped_run(spark, database, tmp_path):
     }
     for name, rows in expected.items():
         assert_same_rows(database.read(name), rows)
-    assert {name: tuple(database.read(name).columns) for name in STANDARD_TABLES} == STANDARD_TABLES
+    for name, columns in {**STANDARD_TABLES, "ratings": RATINGS.columns}.items():
+        assert pq.read_table(tmp_path / "database" / name).column_names == list(columns)
+    assert_same_rows(spark.table("query2"), expected["query2"])
 
 
 def test_rejected_lines_claim_no_key_and_orphan_their_children(spark, database, tmp_path):
@@ -91,15 +95,47 @@ def test_a_strict_load_stops_a_bad_file_and_those_that_refer_to_it(spark, databa
         ("hasagenre", "blocked", 4, 0, None),
     ]
     assert_same_rows(movie_db.load_strictly(spark, dump, database.root, NOW), expected)
-    stored = database.snapshot().table_names()
+    stored = database.table_names()
     assert stored == ["load_status", "movies", "taginfo", "tags", "users"]
 
 
+def test_a_failed_strict_reload_keeps_the_earlier_tables(spark, database, tmp_path, capsys):
+    movie_db.load_and_report(spark, write_dump(tmp_path / "good"), database.root, 2, NOW)
+    before = {name: rows_of(database.read(name)) for name in database.table_names()}
+    bad = write_dump(tmp_path / "bad", users=["oops"], movies=["4%New"])
+    assert main(["load-movie-db", bad, database.root, "--strict"]) == 1
+    assert "'users': 3" in capsys.readouterr().err
+    assert {name: rows_of(database.read(name)) for name in database.table_names()} == before
+
+
+def test_a_request_is_stored_once_per_load_whichever_way_it_comes(spark, database, tmp_path):
+    dump = write_dump(tmp_path / "in")
+    request = spark.createDataFrame([(7, 1, 3, 2.0, 5, True, datetime(2024, 1, 1))], RATING_REQUESTS)
+
+    def admit():
+        assert_same_rows(movie_db.admit_requests(database, request), [(7, "inserted")])
+
+    def insert():
+        with database.change() as change:
+            insert_requests(change, request)
+
+    for ways in ((admit, insert), (admit,), (insert, admit)):
+        movie_db.load(spark, dump, database.root, NOW)
+        for way in ways:
+            way()
+            assert_same_rows(database.read("ratings").where("movieid = 3"), [(1, 3, 2.0, 5)])
+
+
+def test_admission_works_on_a_copy_of_the_ratings(spark, odd_dir):
+    stored = database_of(spark, odd_dir, "ratings")
+    assert not any(odd_dir in file for file in stored.read("ratings").inputFiles())
+
+
 def test_enforced_tables_pass_every_check_and_lose_no_row(spark, database, odd_dir):
     read = partial(read_table, spark, odd_dir)
     with pytest.raises(IntegrityError):
         movie_db.enforce_rules(database, read, NOW, strict=True)
-    assert database.snapshot().table_names() == database.unused_folders() == []
+    assert database.table_names() == database.unused_folders() == []
 
     movie_db.enforce_rules(database, read, NOW)
     parents = {spec.name: read(spec.name) for spec in CATALOGUE_TABLES}
@@ -129,15 +165,15 @@ def test_admission_across_batches_and_reruns(spark, database):
     stored = [(0, 0, 1.0, 5), (1, 1, 2.0, 100), (2, 2, None, None)]
     assert_same_rows(database.read("ratings"), stored)
     assert_same_rows(database.read("ratings_round_robin").select(RATINGS.columns), stored)
-    assert database.read("request_quarantine").count() == 3
+    assert database.read("ratings_request_quarantine").count() == 3
 
     movie_db.upsert_ratings(database, requests)
-    assert "ratings_round_robin" not in database.snapshot()
+    assert "ratings_round_robin" not in database
 
 
 def test_merging_the_same_feed_again_changes_nothing(spark, database, odd_dir):
     with database.change() as change:
-        change.replace("ratings", table_files(odd_dir, "ratings"))
+        change.replace("ratings", read_table(spark, odd_dir, "ratings"))
     requests = read_table(spark, odd_dir, "rating_inserts")
     movie_db.upsert_ratings(database, requests)
     once = {name: rows_of(database.read(name)) for name in ("ratings", "upsert_quarantine")}

@@ -7,15 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starfold.jobs import ratings
-from starfold.operators.partitioning import RoundRobin, partition_sizes
+from starfold.operators.partitioning import EqualRanges, RoundRobin, partition_sizes
 from starfold.queries import streams
 from starfold.queries.catalogue import all_queries
-from starfold.queries.common import NOW, USABLE_REQUESTS, partitioned_ratings
-from starfold.schema import RATING_REQUESTS
+from starfold.queries.common import NOW, USABLE_REQUESTS, partitioned_ratings, store_partitioned
+from starfold.schema import RATING_REQUESTS, RATINGS
 from starfold.sources.database import Change
 from starfold.streaming import ingest, runner, views
 from tests.odd_tables import odd_tables, write_table
-from tests.support import assert_same_rows, duckdb_over, stopping
+from tests.support import assert_same_rows, duckdb_over, rows_of, stopping
 
 FEEDS = ("rating_inserts", "business_docs")
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -72,7 +72,7 @@ def test_the_round_robin_cycle_loses_and_repeats_no_turn(spark, odd_dir, rough_r
     assert_same_rows([row[:4] for row in dealt], duckdb_over(odd_dir).execute(accepted).fetchall())
 
     before = len(odd_tables()["ratings"])
-    total, stored = before + len(dealt), databases[0].snapshot()
+    total, stored = before + len(dealt), databases[0]
     assert sorted(row[4:] for row in dealt) == [(turn, turn % 5) for turn in range(before, total)]
     sizes = partition_sizes(stored.read("ratings_round_robin"), 5)
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == stored.read(ratings.BASE_TABLE).count()
@@ -93,9 +93,28 @@ def test_batch_inserts_and_a_stream_do_not_repeat_each_other(spark, odd_dir):
     assert_same_rows(database.read("ratings_round_robin").select("insert_id").dropna(), expected)
 
 
+@pytest.mark.parametrize("job", [streams.stream_range_insert, streams.stream_round_robin_insert])
+def test_running_a_whole_insert_job_again_loses_and_repeats_no_row(spark, odd_dir, database, job):
+    first = rows_of(job(spark, odd_dir, database.root))
+    assert first
+    assert_same_rows(job(spark, odd_dir, database.root), first)
+
+
+def test_a_reloaded_base_table_gets_the_whole_feed_again(spark, odd_dir, database):
+    feed = runner.read_feed(spark, f"{odd_dir}/rating_inserts.parquet", RATING_REQUESTS)
+    expected = duckdb_over(odd_dir).execute(f"SELECT insert_id FROM {USABLE_REQUESTS}").fetchall()
+    for _ in range(2):
+        with database.change() as change:
+            one_rating = spark.createDataFrame([(1, 1, 1.0, 1)], RATINGS.schema)
+            store_partitioned(change, one_rating, [EqualRanges(5)])
+        ingest.insert_into_layouts(feed, database).awaitTermination()
+        assert_same_rows(database.read("ratings_range").select("insert_id"), [(None,), *expected])
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_start(spark, database, odd_dir):
     with database.change() as change:
-        change.stream_batches["latest_ratings"] = 0
+        change.replace("latest_ratings", spark.range(1))
+        change.set_properties("latest_ratings", stream={"checkpoint": "lost", "batch": 0})
     feed = runner.read_feed(spark, f"{odd_dir}/rating_inserts.parquet", RATING_REQUESTS)
     with pytest.raises(LookupError, match="checkpoint"):
         ingest.keep_latest_ratings(feed, database, NOW)
