@@ -100,7 +100,7 @@ def assess(
     ``too_long``, ``out_of_range`` and ``orphan``. Of the remaining rows with one key, the first in
     ``order`` is accepted and the others are ``duplicate_key``. A rejected row claims no key.
     """
-    columns = rows.columns
+    columns, keys = rows.columns, rows.select(*spec.key).dropna()
     for column, parent in spec.parents.items():
         rows = mark_present(rows, parents[parent], column, f"_known_{column}")
     rules = {
@@ -111,7 +111,8 @@ def assess(
         "orphan": any_of(~F.col(f"_known_{column}") for column in spec.parents),
     }
     checked = rows.select(*columns, first_broken(rules).alias("verdict"))
-    contested = mark_first(checked, [*spec.key, "verdict"], order or spec.columns, "_first")
+    passed = F.col("verdict").isNull()
+    contested = mark_first(checked, spec.key, order or spec.columns, "_first", passed, keys)
     by_key = F.when(F.col("_first"), accepted).otherwise("duplicate_key")
     return contested.select(*columns, F.coalesce("verdict", by_key).alias("verdict"))
 

@@ -60,7 +60,8 @@ def admit(
     looked_up = _look_up_ids(distinct_requests(requests), users, movies)
     verdict = first_broken({**_rules(), "duplicate_key": F.col("_taken")})
     checked = mark_present(looked_up, taken, _PAIR, "_taken").withColumn("verdict", verdict)
-    contested = mark_first(checked, [*_PAIR, "verdict"], ["insert_id"], "_first")
+    passed, keys = F.col("verdict").isNull(), requests.where(has_ids())
+    contested = mark_first(checked, _PAIR, ["insert_id"], "_first", passed, keys)
     by_key = F.when(F.col("_first"), "inserted").otherwise("duplicate_key")
     return contested.select(*requests.columns, F.coalesce("verdict", by_key).alias("verdict"))
 

@@ -11,6 +11,9 @@ from starfold.errors import require_positive_int
 
 _HEAT = "_heat"
 
+# A key with fewer rows than this is never treated as hot.
+MIN_HOT_ROWS = 1000
+
 
 def top_per_group(
     rows: DataFrame,
@@ -39,18 +42,47 @@ def _leaders(
     return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 
+def may_be_hot(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A test that holds for each key with over twice a task's share of rows; ``None`` if none has.
+
+    Keys are counted in eight hash slots per task, so this shuffles little and collects fewer
+    numbers than there are tasks. A few ordinary keys pass the test as well.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*key), 8 * tasks)
+    sizes = rows.rollup(slot.alias("slot")).count()
+    fullest = sizes.orderBy(F.desc("count"), "slot").take(tasks // 2 + 1)
+    limit = max(2 * fullest[0]["count"] / tasks, MIN_HOT_ROWS) if fullest else 0
+    hot = [number for number, size in fullest[1:] if size > limit]
+    return slot.isin(hot) if hot else None
+
+
 def mark_first(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], flag: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    flag: str,
+    among: Column | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Keep every row and add ``flag``, which is true for exactly the first row of each group.
 
-    Rows first compete within their input partition. The winners move to a shared final heat and
-    the others stay where they are, so a group of a billion copies never meets in one task.
+    Only rows that meet the condition ``among`` compete. An ordinary group takes one shuffle. A hot
+    one competes per input partition first, so a billion copies never meet in one task. Hot groups
+    are looked for in ``keys``, where that is a cheaper table with all the competing rows' keys.
     """
+    competes, partition = F.lit(True) if among is None else among, F.spark_partition_id()
     leads = F.row_number().over(Window.partitionBy(*group, _HEAT).orderBy(*order)) == 1
-    return (
-        rows.withColumn(_HEAT, F.spark_partition_id())
-        .withColumn(_HEAT, F.when(~leads, F.col(_HEAT)))
-        .withColumn(flag, leads & F.col(_HEAT).isNull())
-        .drop(_HEAT)
-    )
+
+    def final_heat(entrants: DataFrame) -> DataFrame:
+        return entrants.withColumn(flag, leads & F.col(_HEAT).isNull()).drop(_HEAT)
+
+    def at_once(part: DataFrame) -> DataFrame:
+        return final_heat(part.withColumn(_HEAT, F.when(~competes, partition)))
+
+    hot = may_be_hot(rows.where(competes) if keys is None else keys, group)
+    if hot is None:
+        return at_once(rows)
+    heats = rows.where(hot & competes).withColumn(_HEAT, partition)
+    finalists = final_heat(heats.withColumn(_HEAT, F.when(~leads, F.col(_HEAT))))
+    return at_once(rows.where(~(hot & competes))).unionByName(finalists)

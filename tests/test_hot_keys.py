@@ -7,8 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starfold.operators.quality import assess
 from starfold.plans import joins, ordering
+from starfold.plans.blocks import HELD_BY, in_blocks
 from starfold.plans.ranking import mark_first, top_per_group
+from starfold.plans.staging import materialize
+from starfold.schema import USERS
 from tests.support import assert_same_rows, executed_plan
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -87,6 +91,26 @@ def test_one_row_per_group_is_first_and_the_rest_stay_spread(spark):
     assert len(found) == 8000 and max(Counter(row.task for row in found).values()) < 3000
 
 
+def test_ordinary_keys_are_assessed_with_one_key_shuffle(spark):
+    users = spark.range(5000).select((F.col("id") % 4000).alias("userid"), F.lit("x").alias("name"))
+    assessed = assess(users, USERS, {}, now=0)
+    assert executed_plan(assessed).count("Exchange hashpartitioning") == 1
+    assert_same_rows(assessed.groupBy("verdict").count(), [("kept", 4000), ("duplicate_key", 1000)])
+
+
+def test_a_pass_over_blocked_facts_shuffles_only_state(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ends = F.least("id", F.lit(50)).alias("user"), (F.col("id") % 7).alias("movie")
+    with in_blocks(spark.range(7000).select(*ends), "user") as facts:
+        movies = materialize(facts.totals("movie", {"size": F.count("*")}))
+        users = facts.totals("user", {"total": F.sum("size")}, movies)
+        down_to_facts = executed_plan(users).split("InMemoryTableScan")[0]
+        assert down_to_facts.count("Exchange") == 1
+        assert "Exchange" not in down_to_facts.split("ShuffledHashJoin")[1]
+        expected = [*((user, 1, 1000) for user in range(50)), (50, 8, 6_950_000)]
+        assert_same_rows(users.select("user", F.size(HELD_BY), "total"), expected)
+
+
 def test_leaders_are_picked_before_the_shuffle(frame):
     plan = executed_plan(top_per_group(frame, ["key"], ["value"], 3))
     assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 3, Partial")
