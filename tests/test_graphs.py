@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starfold.plans import components, cooccurrence, products
 from starfold.plans.components import connected_components
 from starfold.plans.cooccurrence import both_directions, co_occurrences
+from starfold.plans.staging import materialize
 from starfold.queries.catalogue import all_queries
 from tests.support import assert_same_rows, duckdb_over
 
@@ -23,9 +24,9 @@ def test_chains_and_stars_that_no_task_sees_whole(spark, configure, many_tasks,
     assert_same_rows(found, [(node, group[0], len(group)) for group in groups for node in group])
 
 
-@pytest.mark.parametrize(("min_shared", "giant_products"), [(1, 50), (3, 10**6), (3, 50), (5, 50)])
-def test_pairs_are_exact_with_hubs_and_giants(spark, monkeypatch, min_shared, giant_products):
-    monkeypatch.setattr(cooccurrence, "GIANT_PRODUCTS", giant_products)
+@pytest.mark.parametrize(("min_shared", "long_from"), [(1, 9), (3, 1000), (3, 9), (5, 9), (3, 2)])
+def test_pairs_are_exact_with_hubs_and_giants(spark, monkeypatch, min_shared, long_from):
+    monkeypatch.setattr(cooccurrence, "LONG_BASKET", long_from)
     draw, weights = random.Random(5), defaultdict(dict)
     for basket in range(-3, 120):
         for item in {0, *draw.sample(range(80), 60 if basket < 0 else draw.randrange(7))}:
@@ -52,11 +53,27 @@ def test_a_basket_with_the_whole_catalogue_costs_no_quadratic_work(spark):
     assert_same_rows(pairs.groupBy("shared").count(), [(2, 100_000)])
 
 
+def test_many_long_baskets_send_few_rows_out_of_the_tiles(spark, monkeypatch):
+    """Twenty disjoint baskets of 6,000 items hold 360 million pairs, of which 60,000 count."""
+    multiply, leaving = products.sum_outer_products, []
+
+    def counting(*arguments):
+        leaving.append(materialize(multiply(*arguments)))
+        return leaving[-1]
+
+    monkeypatch.setattr(products, "sum_outer_products", counting)
+    couple, giant = F.floor(F.col("id") / 2) * 2, -1 - F.floor(F.col("id") / 6000)
+    entries = spark.range(120_000).select("id", F.explode(F.array(giant, couple, couple + 1)))
+    pairs = co_occurrences(entries.toDF("item", "basket"), min_shared=3)
+    assert_same_rows(pairs.groupBy("shared").count(), [(3, 60_000)])
+    assert leaving[0].count() == 60_000
+
+
 @pytest.mark.parametrize(
     "name", ["liked_movie_rules", "movie_similarity", "neighbour_recommendations"]
 )
 def test_results_stay_exact_with_tiny_tiles_and_many_busy_users(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(cooccurrence, "GIANT_PRODUCTS", 5)
+    monkeypatch.setattr(cooccurrence, "LONG_BASKET", 2)
     monkeypatch.setattr(products, "PRODUCTS_PER_TILE", 600)
     query = all_queries()[name]
     expected = duckdb_over(odd_dir).execute(query.sql).fetchall()
