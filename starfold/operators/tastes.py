@@ -15,9 +15,6 @@ from starfold.plans.joins import lookup, mark_present
 from starfold.plans.parallel import map_concurrently
 from starfold.plans.staging import materialize
 
-# Mixes are dense vectors with a place per genre. Beyond this many genres, places are shared.
-MAX_MIX_WIDTH = 1024
-
 
 def genre_mixes(ratings: DataFrame, links: DataFrame, min_movies: int = 10) -> DataFrame:
     """For users with enough movies and any genre: ``movie_count`` and the map ``mix``.
@@ -45,13 +42,19 @@ def genre_mixes(ratings: DataFrame, links: DataFrame, min_movies: int = 10) -> D
 
 
 def segment_users(mixes: DataFrame, segments: int = 8, starts: int = 3) -> DataFrame:
-    """Add a ``segment`` from 0 to ``genre_mixes``, by the tightest of several k-means runs."""
+    """Add a ``segment`` from 0 to ``genre_mixes``, by the tightest of several k-means runs.
+
+    A centre has one number per genre in use, so the ids of those genres are collected.
+    """
     mixes = materialize(mixes)
     in_use = mixes.select(F.explode(F.map_keys("mix")).alias("genreid")).distinct()
-    genres = sorted(row.genreid for row in in_use.take(MAX_MIX_WIDTH + 1))
+    genres = sorted(row.genreid for row in in_use.collect())
     if not genres:
         return mixes.withColumn("segment", F.lit(0))
-    vectors = mixes.withColumn("features", array_to_vector(_dense_mix(genres)))
+    shares = F.transform(
+        array_literal(genres, "bigint"), lambda genre: F.zeroifnull(F.try_element_at("mix", genre))
+    )
+    vectors = mixes.withColumn("features", array_to_vector(shares))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, tol=2e-3, predictionCol="segment").fit(vectors)
@@ -61,19 +64,6 @@ def segment_users(mixes: DataFrame, segments: int = 8, starts: int = 3) -> DataF
     return tightest.transform(vectors).drop("features")
 
 
-def _dense_mix(genres: list[int]) -> Column:
-    mix = F.col("mix")
-    if len(genres) <= MAX_MIX_WIDTH:
-        ids = array_literal(genres, "bigint")
-        return F.transform(ids, lambda genre: F.coalesce(F.try_element_at(mix, genre), F.lit(0.0)))
-
-    def shared_place(place: Column) -> Column:
-        here = F.map_filter(mix, lambda genre, _: F.pmod(F.xxhash64(genre), MAX_MIX_WIDTH) == place)
-        return F.aggregate(F.map_values(here), F.lit(0.0), lambda total, share: total + share)
-
-    return F.transform(F.sequence(F.lit(0), F.lit(MAX_MIX_WIDTH - 1)), shared_place)
-
-
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's ``size`` and its ``centre``: the mean mix of its users."""
     entries = F.sort_array(F.collect_list(F.struct("genreid", "total")))

@@ -8,44 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.operators.affinity import viewings
-from starfold.plans.joins import keep_present, lookup, prefixed, salted_join
+from starfold.plans.joins import lookup, prefixed, salted_join
 from starfold.plans.ordering import with_running_sums
 from starfold.plans.parallel import widen
 from starfold.plans.staging import materialize
 
-# Above this audience, users who share a movie must also share a MinHash band to be compared.
-MAX_OPEN_AUDIENCE = 1000
-
 _WITNESSES = 3
 _HASHES_PER_BAND = 3
-_MISS_RATE = 0.01
 _SLACK = 1e-9
 
 
 def similar_users(
-    ratings: DataFrame, min_similarity: float = 0.5, min_movies: int = 20
+    ratings: DataFrame, min_similarity: float = 0.5, min_movies: int = 20, miss_rate: float = 0.01
 ) -> DataFrame:
     """Pairs of users with ``min_movies`` each whose movie sets have a high Jaccard similarity.
 
-    Every returned pair is true and its numbers are exact. Candidates come from prefix filtering
-    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008): with movies
-    listed rarest first, similar users must meet early in both lists, so hit movies pair nobody up.
-    Where even those early movies have large audiences, MinHash bands subdivide them, and only
-    there can a pair be missed, with a chance of at most 1%.
+    Every returned pair is true and its numbers are exact. Two users are compared if they share a
+    MinHash band, which a true pair fails to do with a chance of at most ``miss_rate``. Within a
+    band they must also pass the lossless prefix filter (Xiao et al., "Efficient Similarity Joins
+    for Near Duplicate Detection", WWW 2008): with movies listed rarest first, similar users meet
+    early in both lists, so hit movies pair nobody up. The method is the same at every size.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
+    if not 0 < miss_rate < 1:
+        raise ValueError(f"miss_rate must lie between 0 and 1, not {miss_rate}")
     seen = materialize(viewings(ratings))
     sizes = seen.groupBy("userid").agg(F.count("*").alias("size"))
     active = materialize(lookup(seen, sizes.where(F.col("size") >= min_movies), "userid", "inner"))
     fewest_common = max(int(min_similarity * min_movies), 1)
-    pairs = _candidates(active, min_similarity, min(_WITNESSES, fewest_common))
+    bands = _shared_bands(active, min_similarity, miss_rate)
+    pairs = materialize(_candidates(active, bands, min_similarity, min(_WITNESSES, fewest_common)))
 
     movies = active.select("userid", "movieid")
     common = F.col("common_movies")
     similarity = common / (F.col("size") + F.col("other_size") - common)
     return (
-        pairs.join(movies, "userid")
+        salted_join(pairs, movies, ["userid"])
         .join(movies.toDF("other_userid", "movieid"), ["other_userid", "movieid"], "left_semi")
         .groupBy(pairs.columns)
         .agg(F.count("*").alias("common_movies"))
@@ -59,7 +58,9 @@ def similar_users(
     )
 
 
-def _candidates(active: DataFrame, min_similarity: float, witnesses: int) -> DataFrame:
+def _candidates(
+    active: DataFrame, bands: DataFrame, min_similarity: float, witnesses: int
+) -> DataFrame:
     """Pairs whose first ``witnesses`` common movies leave enough of both lists to be similar."""
     size, other_size = F.col("size"), F.col("other_size")
 
@@ -72,10 +73,10 @@ def _candidates(active: DataFrame, min_similarity: float, witnesses: int) -> Dat
     early = materialize(
         with_running_sums(listed, ["userid"], rarest_first, {"position": F.lit(1)}, sizes)
         .where(leaves_room("", min_similarity * size) & (F.col("audience") > 1))
-        .select("userid", "movieid", "size", "position", "audience")
+        .select("userid", "movieid", "size", "position")
     )
     bucket = ["movieid", "band"]
-    entries = _with_bands(widen(early), active, min_similarity)
+    entries = lookup(widen(early), bands, "userid", "inner")
     share_needed = min_similarity / (1 + min_similarity)
     overlap_needed = share_needed * (size + other_size)
     as_smaller = entries.where(leaves_room("", share_needed * 2 * size))
@@ -85,24 +86,22 @@ def _candidates(active: DataFrame, min_similarity: float, witnesses: int) -> Dat
         .where((other_size < size) | ((other_size == size) & has_lower_id))
         .where(leaves_room("", overlap_needed) & leaves_room("other_", overlap_needed))
         .groupBy("userid", "size", "other_userid", "other_size")
-        .count()
+        .agg(F.count_distinct("movieid").alias("count"))
         .where(F.col("count") >= witnesses)
         .drop("count")
     )
 
 
-def _with_bands(early: DataFrame, active: DataFrame, min_similarity: float) -> DataFrame:
-    """Add a ``band``: one and the same for ordinary movies, each of the user's for crowded ones."""
-    crowded = early.where(F.col("audience") > MAX_OPEN_AUDIENCE)
-    ordinary = early.where(F.col("audience") <= MAX_OPEN_AUDIENCE).withColumn("band", F.lit(0))
-    if crowded.isEmpty():
-        return ordinary
-    bands = math.ceil(-math.log(_MISS_RATE) / min_similarity**_HASHES_PER_BAND)
+def _shared_bands(active: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
+    """Each ``userid`` with every ``band`` of theirs that another user has too."""
+    bands = math.ceil(-math.log(miss_rate) / min_similarity**_HASHES_PER_BAND)
     minima = (F.min(F.xxhash64("movieid", "number", F.lit(row))) for row in range(_HASHES_PER_BAND))
-    signatures = (
-        keep_present(active, crowded, "userid")
+    signatures = materialize(
+        widen(active)
         .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("userid", "number")
         .agg(F.xxhash64(*minima).alias("band"))
+        .drop("number")
     )
-    return ordinary.unionByName(lookup(crowded, materialize(signatures.drop("number")), "userid"))
+    shared = signatures.groupBy("band").count().where(F.col("count") > 1)
+    return materialize(lookup(signatures, shared, "band", "left_semi"))

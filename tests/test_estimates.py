@@ -1,12 +1,14 @@
 """Each estimate against the exact answer and its stated error."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from starfold.operators import twins
 from starfold.queries import estimates
 from starfold.queries.common import LINKS, TIMELY, VIEWINGS
+from starfold.sources.tables import read_table
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, duckdb_over
 
@@ -84,25 +86,35 @@ def test_balanced_bounds(spark, data_dir):
         assert below / len(times) - 0.002 <= (part_id + 1) / 5 <= placed / len(times) + 0.002
 
 
-def test_similar_users_are_all_found_among_ordinary_audiences(spark, data_dir):
-    expected = exact(data_dir, TRUE_TWINS)
+def assert_most_twins_found(spark, data_dir):
+    expected = set(exact(data_dir, TRUE_TWINS))
+    found = [tuple(row) for row in estimates.approx_similar_users(spark, data_dir).collect()]
+    assert len(set(found)) == len(found) >= 0.95 * len(expected) > 100
+    assert set(found) <= expected
+
+
+def test_similar_users_are_all_found_at_a_low_enough_miss_rate(spark, data_dir):
+    expected, ratings = exact(data_dir, TRUE_TWINS), read_table(spark, data_dir, "ratings")
     assert expected
-    assert_same_rows(estimates.approx_similar_users(spark, data_dir), expected)
+    assert_same_rows(twins.similar_users(ratings, miss_rate=1e-6), expected)
 
 
-@pytest.mark.parametrize(("open_audience", "least_recall"), [(1000, 1.0), (30, 0.95), (0, 0.95)])
-def test_similar_users_around_the_threshold(
-    spark, tmp_path, monkeypatch, open_audience, least_recall
-):
-    monkeypatch.setattr(twins, "MAX_OPEN_AUDIENCE", open_audience)
+def test_similar_users_where_every_audience_is_over_a_thousand(spark, tmp_path):
+    draw, ratings = random.Random(7), []
+    for couple in range(2600):
+        movies = draw.sample(range(90), 40)
+        shift = 6 if couple < 150 else 20
+        ratings += [(couple, movie, None, None) for movie in movies[:20]]
+        ratings += [(-1 - couple, movie, None, None) for movie in movies[shift : shift + 20]]
+    assert min(Counter(row[1] for row in ratings).values()) > 1000
+    assert_most_twins_found(spark, write_tables(tmp_path, {"ratings": ratings}))
+
+
+def test_similar_users_around_the_threshold(spark, tmp_path):
     draw, ratings = random.Random(6), []
     for couple in range(200):
         movies = draw.sample(range(400), 40)
         own = draw.randrange(21)
         ratings += [(couple, movie, None, None) for movie in movies[: own + draw.randint(19, 22)]]
         ratings += [(-1 - couple, movie, None, None) for movie in movies[own:] * 2]
-    data_dir = write_tables(tmp_path, {"ratings": ratings})
-    expected = set(exact(data_dir, TRUE_TWINS))
-    found = [tuple(row) for row in estimates.approx_similar_users(spark, data_dir).collect()]
-    assert len(set(found)) == len(found) >= least_recall * len(expected) > 100
-    assert set(found) <= expected
+    assert_most_twins_found(spark, write_tables(tmp_path, {"ratings": ratings}))

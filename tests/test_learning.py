@@ -160,10 +160,9 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert own.sum() <= 0.7 * np.square(mixes - mixes.mean(axis=0)).sum()
 
 
-@pytest.mark.parametrize("width", [1024, 3])
-def test_equal_mixes_share_a_segment_however_many_genres_there_are(spark, monkeypatch, width):
-    monkeypatch.setattr(tastes, "MAX_MIX_WIDTH", width)
-    kinds = [{1: 1.0}, {2: 0.5, 3: 0.25, 4: 0.125, 5: 0.125}]
+@pytest.mark.parametrize("genres", [4, 2048])
+def test_equal_mixes_share_a_segment_however_many_genres_there_are(spark, genres):
+    kinds = [{-1: 1.0}, dict.fromkeys(range(genres), 1 / genres)]
     mixes = spark.createDataFrame([(kinds[n % 2],) for n in range(9)], "mix map<long, double>")
     described = tastes.describe_segments(tastes.segment_users(mixes)).collect()
     assert {row.size: row.centre for row in described} == {5: kinds[0], 4: kinds[1]}
