@@ -94,7 +94,7 @@ def count_competitors(businesses: DataFrame, max_miles: float = 0.5) -> DataFram
     )
     # Every business with a category has found itself once.
     per_shop = (
-        _find_competitors(shops, max_miles)
+        _find_competitors(_commonest_category_first(shops), max_miles)
         .groupBy("shop")
         .agg(
             (F.sum("found") - 1).alias("competitors"),
@@ -106,6 +106,19 @@ def count_competitors(businesses: DataFrame, max_miles: float = 0.5) -> DataFram
     return result.select("business_id", "competitors", "nearest_miles")
 
 
+def _commonest_category_first(shops: DataFrame) -> DataFrame:
+    """Reorder each shop's categories by how many shops have them, and drop shops without any.
+
+    Sites share a box only if they agree on their earlier categories. A category that is common
+    enough to crowd a cell then has few others before it, and so makes few boxes.
+    """
+    offers = shops.withColumn("category", F.explode("categories")).drop("categories")
+    counted = lookup(offers, offers.groupBy("category").count(), "category")
+    ordered = F.sort_array(F.collect_list(F.struct("count", "category")), asc=False)["category"]
+    by_shop = counted.groupBy(shops.drop("categories").columns)
+    return materialize(by_shop.agg(ordered.alias("categories")))
+
+
 def _find_competitors(shops: DataFrame, max_miles: float) -> DataFrame:
     """Rows of a ``shop``, a number of businesses ``found`` in range, and the ``chord`` to another.
 

@@ -28,6 +28,7 @@ from starfold.functions.geo import (
     point,
     unit_vector,
 )
+from starfold.plans import joins
 from starfold.plans.joins import lookup, prefixed, salted_join, union_all
 from starfold.plans.parallel import widen
 from starfold.plans.staging import materialize, materialize_if_any
@@ -41,22 +42,33 @@ CUTS_PER_AXIS = 8
 
 
 class Boxes(NamedTuple):
-    """The bounding boxes of the occupied parts of crowded cells."""
+    """The bounding boxes of the occupied parts of crowded cells, and each cell's ``_lanes``."""
 
     rows: DataFrame
+    lanes: DataFrame
     key: list[str]
 
     def meet(self, probes: DataFrame) -> DataFrame:
         """Join probes to the boxes in their cells.
 
         Adds the ``BOX``, its ``box_weight`` (the sum of ``site_weight``), and the chords ``near``
-        and ``far`` between which the distance to each of its sites is sure to lie.
+        and ``far`` between which the distance to each of its sites is sure to lie. A cell's probes
+        are dealt over lanes, since their output is far larger than adaptive execution can see.
         """
         gaps = [(_low(axis) - F.col(axis), F.col(axis) - _high(axis)) for axis in AXES]
         near = length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps])
         far = length([F.least(below, above) for below, above in gaps])
         chords = {"near": near - CHORD_TOLERANCE, "far": far + CHORD_TOLERANCE}
-        return lookup(probes, self.rows, self.key, "inner").withColumns(chords)
+        tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        place = [*self.key, "_lane"]
+
+        def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+            dealt = lookup(rows, self.lanes, self.key, "inner").withColumn("_lane", lane)
+            return dealt.drop("_lanes").repartition(tasks, *place)
+
+        visitors = in_lanes(probes, F.pmod(F.xxhash64(*probes.columns), "_lanes"))
+        boxes = in_lanes(self.rows, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+        return visitors.join(boxes, place).withColumns(chords)
 
 
 # Takes the probes and the boxes of one level, and returns the rows of ``Boxes.meet`` to open.
@@ -157,7 +169,7 @@ def descend(
         boxed = materialize(inside.select(*sites.columns, _box_of_site(box_by)))
         weight = F.sum("site_weight").alias("box_weight")
         boxes = materialize(boxed.groupBy(*key, BOX, *box_by).agg(weight, *_bounds()))
-        opened = opening_rule(visits, Boxes(boxes, key))
+        opened = opening_rule(visits, Boxes(boxes, crowded.select(*key, "_lanes"), key))
         visits = widen(materialize(_step_into_box(opened).select(visits.columns)))
         sites = _step_into_box(boxed)
     return Descent(union_all([*settled_visits, visits]), union_all([*settled_sites, sites]), key)
@@ -179,7 +191,8 @@ def _crowded_cells(visits: DataFrame, sites: DataFrame, key: list[str]) -> DataF
     if dense is None:
         return None
     visited = lookup(visits, dense, key, "left_semi").groupBy(key).count().where(many)
-    crowded = dense.join(visited, key, "left_semi")
+    lanes = F.ceil(F.col("count") / joins.ROWS_PER_LANE).alias("_lanes")
+    crowded = dense.join(visited.select(*key, lanes), key)
     return materialize_if_any(crowded.withColumn("_box_side", extent / CUTS_PER_AXIS))
 
 

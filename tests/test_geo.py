@@ -95,6 +95,24 @@ def test_a_crowd_is_counted_without_meeting_pair_by_pair(spark, monkeypatch):
     assert pair_counts[0] < size**2 / 10
 
 
+def test_varied_categories_keep_the_meetings_with_boxes_near_linear(spark, monkeypatch):
+    meet, meetings = grid.Boxes.meet, []
+
+    def counting(boxes, probes):
+        meetings[-1] += meet(boxes, probes).count()
+        return meet(boxes, probes)
+
+    monkeypatch.setattr(grid.Boxes, "meet", counting)
+    draw = random.Random(5)
+    for size in (1000, 4000):
+        places = [(45 + draw.random() / 500, 9 + draw.random() / 500) for _ in range(size)]
+        shops = [shop(n, *place, ["Food", f"Cuisine {n % 200}"]) for n, place in enumerate(places)]
+        meetings.append(0)
+        counted = count_competitors(spark.createDataFrame(shops, BUSINESSES))
+        assert_same_rows(counted.groupBy("competitors").count(), [(size - 1, size)])
+    assert 0 < meetings[1] <= 6 * meetings[0]
+
+
 def test_searches_of_any_radius_match_brute_force(spark, crowded_dir):
     businesses = read_table(spark, crowded_dir, "businesses")
     asked = [
