@@ -49,11 +49,12 @@ def split_ratings_file(
 ) -> FileSplit:
     """Write ``.train`` and ``.test`` text for each fold (``r1``, ``r2``, ...) and each holdout.
 
-    Lines are not parsed, changed or reordered, so malformed ones count too. A line's user is its
-    text before the first ``::``.
+    Lines are not parsed, changed or reordered, so malformed ones count too. Only a line feed ends a
+    line, and a carriage return is part of it. A line's user is its text before the first ``::``.
     """
     user = F.substring_index("line", RATINGS_DELIMITER, 1)
-    in_folds = assign_folds(read_lines(spark, path), ["line_no"], folds).drop("ordinal")
+    lines = read_lines(spark, path, line_end="\n")
+    in_folds = assign_folds(lines, ["line_no"], folds).drop("ordinal")
     assignments = checkpoint_sorted(hold_out_lines(in_folds, user, holdouts, max_test), "line_no")
 
     tests = {f"r{fold}": F.col("fold") == fold for fold in range(1, folds + 1)}

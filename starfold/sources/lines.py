@@ -11,7 +11,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.functions.literals import literal_table
+from starfold.plans.joins import lookup
+from starfold.plans.ordering import with_running_sums
 from starfold.plans.staging import materialize
 from starfold.schema import DUMP_LINES, LINES, MOVIE_TABLES
 from starfold.sources.files import Location
@@ -25,32 +26,29 @@ def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read UTF-8 text as ``line_no`` (from 1) and ``line``. Several files count on in name order.
 
-    Files are read in parallel splits and never shuffled: a line's number is its place in its
-    split plus the size of the splits before. That takes one collected and broadcast row per split.
+    A line ends at a line feed, a carriage return or both, or only at ``line_end`` if that is given.
+    Files are read in parallel splits: a line's number is its place in its split plus the size of
+    the splits before, which a table with one row per split supplies.
     """
     if is_archive(path):
         return spark.read.schema(LINES).parquet(path)
+    split = ["file_path", "file_block_start"]
     scanned = materialize(
-        spark.read.text(path).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
+        spark.read.text(path, lineSep=line_end).select(
+            *(f"_metadata.{name}" for name in split),
             F.monotonically_increasing_id().alias("scan_id"),
             F.col("value").alias("line"),
         )
     )
-    split = F.xxhash64("file_path", "file_block_start").alias("split")
-    by_split = scanned.groupBy("file_path", "file_block_start", split)
-    sizes = by_split.agg(F.min("scan_id"), F.count("*"))
-    shifts, next_line = [], 1
-    for *_, split_id, first_scan_id, size in sorted(sizes.collect()):
-        shifts.append((split_id, next_line - first_scan_id))
-        next_line += size
-    per_split = literal_table(spark, shifts, {"split": "bigint", "shift": "bigint"})
-    line_no = (F.col("scan_id") + F.col("shift")).alias("line_no")
-    return scanned.select("*", split).join(F.broadcast(per_split), "split").select(line_no, "line")
+    sizes = scanned.groupBy(split).agg(F.min("scan_id").alias("first"), F.count("*").alias("size"))
+    sizes = materialize(sizes.withColumn("input", F.lit(path)))
+    counted = with_running_sums(sizes, ["input"], split, {"through": F.col("size")})
+    shift = F.col("through") - F.col("size") + 1 - F.col("first")
+    shifted = lookup(scanned, materialize(counted.select(*split, shift.alias("shift"))), split)
+    return shifted.select((F.col("scan_id") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_dump(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@ import gzip
 
 import pytest
 
+from starfold.jobs.exports import split_ratings_file
 from starfold.sources.lines import read_lines, write_lines
 from tests.support import assert_same_rows
 
@@ -15,6 +16,16 @@ def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path):
     assert_same_rows(read_lines(spark, str(tmp_path)), enumerate(lines, start=1))
 
 
+def test_a_split_keeps_every_byte_of_its_lines(spark, tmp_path):
+    # Made up for the test: Windows line ends, a bare carriage return and a byte that is no UTF-8.
+    lines = [b"1::1::5::0\r\n", b"1::2\r::4::0\n", b"2::\xff\r\n"]
+    (tmp_path / "ratings.dat").write_bytes(b"".join(lines))
+    split_ratings_file(spark, str(tmp_path / "ratings.dat"), str(tmp_path), folds=3)
+    for fold, line in enumerate(lines, start=1):
+        parts = sorted((tmp_path / f"r{fold}.test").glob("part-*"))
+        assert b"".join(part.read_bytes() for part in parts) == line
+
+
 def test_an_empty_file_has_no_lines(spark, tmp_path):
     (tmp_path / "empty.dat").touch()
     assert read_lines(spark, str(tmp_path / "empty.dat")).isEmpty()
