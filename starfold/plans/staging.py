@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfold.sources.files import FreshFolder
 
+# Names the scratch folder of a local session without a checkpoint folder; else its warehouse is used.
+LOCAL_SCRATCH_VARIABLE = "STARFOLD_LOCAL_SCRATCH"
+
 _made_in_scope: ContextVar[list[FreshFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -26,7 +29,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starfold-"))
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+    context.setCheckpointDir(os.environ.get(LOCAL_SCRATCH_VARIABLE, in_warehouse))
     return context.getCheckpointDir()
 
 
