@@ -14,6 +14,8 @@ from starfold.sources.files import FreshFolder
 # Names the scratch folder of a local session without a checkpoint folder; else its warehouse is used.
 LOCAL_SCRATCH_VARIABLE = "STARFOLD_LOCAL_SCRATCH"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[FreshFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -59,6 +61,23 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, not at some later garbage collection.
+
+    Meant for a long chain of ``materialize`` steps, which then needs the disk of its largest step
+    and not of all together. A session that has made its own choice is left as it is.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a scan of the result.
 
