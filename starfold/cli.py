@@ -8,15 +8,16 @@ import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from inspect import signature
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from starfold.errors import IntegrityError
 from starfold.functions.ratings import RATING_ORDER
-from starfold.jobs import directory, exports, layouts, movie_db, ratings, reports
+from starfold.jobs import datasets, directory, exports, layouts, movie_db, ratings, reports
 from starfold.operators.directory import NearbySearch
-from starfold.operators.partitioning import EqualRanges, RoundRobin
+from starfold.operators.partitioning import EqualRanges, LeastLoaded, RoundRobin
 from starfold.operators.splits import FOLDS, HOLDOUTS
 from starfold.plans.staging import scratch_scope
 from starfold.queries.catalogue import all_queries
@@ -26,7 +27,12 @@ from starfold.sources.database import Database
 from starfold.streaming.ingest import insert_into_layouts
 from starfold.streaming.runner import read_feed
 
-_SCHEMES = {"range": EqualRanges, "round-robin": RoundRobin}
+_SCHEMES = {
+    "range": EqualRanges,
+    "round-robin": RoundRobin,
+    "least-loaded": lambda partitions: LeastLoaded([0] * partitions),
+}
+_KEY_HELP = "refuse a null or repeated pair of user and movie within a partition"
 
 
 def load_movie_db(spark: SparkSession, args: Namespace) -> None:
@@ -48,6 +54,27 @@ def report(spark: SparkSession, args: Namespace) -> None:
     print(*reports.run_standard_reports(database, args.user, strict=args.strict), sep="\n")
 
 
+def insert_rows(spark: SparkSession, args: Namespace) -> None:
+    """Insert Parquet rows into ratings, tags or hasagenre under the integrity rules."""
+    database, rows = Database(spark, args.database), spark.read.parquet(args.rows)
+    decided = movie_db.insert_rows(database, args.table, rows, int(time.time()))
+    decided.groupBy("verdict").count().show()
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Release a movie database as three '::'-separated files, with user ids replaced."""
+    read, secret = Database(spark, args.database).read, Path(args.secret_file).read_text().strip()
+    released = datasets.publish_release(read, args.output, secret, int(time.time()), args.min_movies)
+    print(released.counts)
+
+
+def import_release(spark: SparkSession, args: Namespace) -> None:
+    """Build a movie database from a folder with movies.dat, ratings.dat and tags.dat."""
+    database = Database(spark, args.database)
+    datasets.import_release(args.folder, database, int(time.time()))
+    print(f"{database.read('quarantine').count()} lines rejected")
+
+
 def load_ratings(spark: SparkSession, args: Namespace) -> None:
     """Load a '::'-separated ratings file as a base table."""
     loaded = ratings.load_ratings(spark, args.file, args.database, args.table, args.strict)
@@ -60,7 +87,7 @@ def partition(spark: SparkSession, args: Namespace) -> None:
     with Database(spark, args.database).change() as change:
         columns = change.read(args.table).columns
         order = [name for name in ("line_no", *RATING_ORDER) if name in columns]
-        ratings.partition_base(change, [scheme], order, args.table)
+        ratings.partition_base(change, [scheme], order, args.table, args.check_keys)
         ratings.verify_base(change, scheme, order, args.table).require_sound()
     layouts.summarize(change, ratings.layout_name(scheme, args.table)).show(args.partitions)
 
@@ -68,13 +95,18 @@ def partition(spark: SparkSession, args: Namespace) -> None:
 def insert(spark: SparkSession, args: Namespace) -> None:
     """Append Parquet rating requests to a base table and all its layouts."""
     database = Database(spark, args.database)
+    if args.every and args.check_keys:
+        raise ValueError("--check-keys is for a single batch, not for --every")
+    if args.least_loaded:
+        with database.change() as change:
+            layouts.fill_smallest_first(change, ratings.layout_name(RoundRobin(1), args.table))
     if args.every:
         feed = read_feed(spark, args.requests, RATING_REQUESTS)
         insert_into_layouts(feed, database, args.table, args.every).awaitTermination()
         return
     with database.change() as change:
         requests = spark.read.schema(RATING_REQUESTS).parquet(args.requests)
-        ratings.insert_requests(change, requests, args.table)
+        ratings.insert_requests(change, requests, args.table, args.check_keys)
 
 
 def rate(spark: SparkSession, args: Namespace) -> None:
@@ -171,6 +203,11 @@ def _add_database_commands(command: Callable[..., ArgumentParser]) -> None:
 
     command(export, "database", "table", "output").add_argument("--delimiter", default=",")
     command(compact, "database", "table")
+    command(insert_rows, "database", "table", "rows")
+    command(import_release, "folder", "database")
+
+    options = command(release, "database", "output", "secret_file")
+    options.add_argument("--min-movies", type=int, default=20, help="least ratings of a user")
 
     options, queries = command(query), all_queries()
     options.add_argument("name", choices=queries, metavar="name")
@@ -191,9 +228,14 @@ def _add_ratings_commands(command: Callable[..., ArgumentParser]) -> None:
     options = on_base_table(partition, "database")
     options.add_argument("scheme", choices=_SCHEMES)
     options.add_argument("partitions", type=int)
+    options.add_argument("--check-keys", action="store_true", help=_KEY_HELP)
 
     options = on_base_table(insert, "database", "requests")
     options.add_argument("--every", help="keep polling the folder this often, e.g. '1 minute'")
+    options.add_argument("--check-keys", action="store_true", help=_KEY_HELP)
+    options.add_argument(
+        "--least-loaded", action="store_true", help="from now on, even out the round-robin layout"
+    )
 
     options = on_base_table(rate, "database")
     for name, kind in (("userid", int), ("movieid", int), ("rating", float)):

@@ -50,6 +50,14 @@ def append_to_layout(change: Change, name: str, rows: DataFrame, order: Sequence
     _save_scheme(change, name, placement.scheme)
 
 
+def fill_smallest_first(change: Change, name: str) -> None:
+    """From now on, send the new rows of a dealt layout to its smallest partitions."""
+    scheme = saved_scheme(change, name)
+    if isinstance(scheme, Ranges):
+        raise ValueError(f"the rows of {name!r} belong where their values put them")
+    _save_scheme(change, name, LeastLoaded(partition_sizes(change.read(name), scheme.partitions)))
+
+
 def change_ranges(change: Change, name: str, scheme: Ranges) -> DataFrame:
     """Rebuild a range layout from its own rows under other ranges, and report how they moved."""
     old = saved_scheme(change, name)

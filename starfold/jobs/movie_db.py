@@ -17,8 +17,14 @@ from starfold.functions.ratings import usable_rating
 from starfold.jobs import ratings
 from starfold.jobs.exports import export_tables
 from starfold.jobs.reports import STANDARD_TABLES, write_standard_reports
-from starfold.operators.quality import assess
-from starfold.operators.requests import admit, merge_requests, stamp_missing_times, usable_requests
+from starfold.operators.quality import assess, with_default_time
+from starfold.operators.requests import (
+    admit,
+    admit_rows,
+    merge_requests,
+    stamp_missing_times,
+    usable_requests,
+)
 from starfold.plans.joins import union_all, union_labelled
 from starfold.plans.parallel import map_concurrently, run_concurrently
 from starfold.plans.staging import materialize
@@ -191,6 +197,27 @@ def admit_requests(database: Database, requests: DataFrame) -> DataFrame:
     return database.read(ratings.request_record(table)).select("insert_id", "verdict")
 
 
+def insert_rows(database: Database, table: str, rows: DataFrame, now: int) -> DataFrame:
+    """Insert one row or many into a fact table under its rules, and return each with its verdict.
+
+    Rows without a ``ts`` column get ``now``. Rejected rows are added to ``<table>_quarantine``.
+    """
+    specs = {spec.name: spec for spec in FACT_TABLES}
+    if table not in specs:
+        raise ValueError(f"rows can be inserted into {list(specs)}, not into {table!r}")
+    spec, is_inserted = specs[table], F.col("verdict") == "inserted"
+    typed = with_default_time(rows, now).select(spec.columns).to(spec.schema)
+    with database.change() as change:
+        decided = materialize(admit_rows(typed, spec, change.read, now))
+        inserted = decided.where(is_inserted).withColumn("insert_id", F.lit(None).cast("bigint"))
+        run_concurrently(
+            change.spark,
+            lambda: ratings.append_everywhere(change, inserted, table),
+            lambda: change.append(f"{table}_quarantine", decided.where(~is_inserted)),
+        )
+    return decided
+
+
 def upsert_ratings(database: Database, requests: DataFrame) -> DataFrame:
     """Merge requests into ``ratings``, and return its new rows with their ``outcome``.
 

@@ -24,13 +24,14 @@ from starfold.operators.partitioning import (
     ListedRanges,
     RoundRobin,
     Scheme,
+    key_violations,
 )
 from starfold.operators.quality import with_default_time
-from starfold.operators.requests import stamp_missing_times, usable_requests
-from starfold.plans.joins import union_all, union_labelled
+from starfold.operators.requests import admit_rows, stamp_missing_times, usable_requests
+from starfold.plans.joins import keep_present, union_all, union_labelled
 from starfold.plans.parallel import map_concurrently, run_concurrently
 from starfold.plans.staging import materialize
-from starfold.schema import MAX_RATING, MIN_RATING
+from starfold.schema import MAX_RATING, MIN_RATING, RATINGS
 from starfold.sources.database import Change, Database
 from starfold.sources.delimited import parse_ratings
 from starfold.sources.lines import read_lines
@@ -103,13 +104,22 @@ def load_base(change: Change, path: str, table: str = BASE_TABLE, strict: bool =
 
 
 def partition_base(
-    change: Change, schemes: Sequence[Scheme], order: Sequence[str], table: str = BASE_TABLE
+    change: Change,
+    schemes: Sequence[Scheme],
+    order: Sequence[str],
+    table: str = BASE_TABLE,
+    check_keys: bool = False,
 ) -> None:
-    """Build one layout of the base table per scheme, replacing an earlier one of its kind."""
+    """Build one layout of the base table per scheme, replacing an earlier one of its kind.
+
+    With ``check_keys``, a null or repeated pair of user and movie in a partition is an error.
+    """
 
     def build(scheme: Scheme) -> None:
         placement = scheme.place(_as_not_inserted(change.read(table)), order)
         layouts.store_layout(change, layout_name(scheme, table), placement)
+        if check_keys:
+            _require_keys(change.read(layout_name(scheme, table)))
 
     map_concurrently(change.spark, build, schemes)
 
@@ -131,12 +141,20 @@ def verify_base(
     return layouts.verify_layout(database, layout_name(scheme, table), expected, VALUES)
 
 
-def insert_requests(change: Change, requests: DataFrame, table: str = BASE_TABLE) -> None:
+def insert_requests(
+    change: Change, requests: DataFrame, table: str = BASE_TABLE, check_keys: bool = False
+) -> None:
     """Append usable requests, by ``insert_id``, to the base table and to each of its layouts.
 
-    Requests that the table has seen before, by any way, are skipped. Keys are not checked.
+    Requests that the table has seen before, by any way, are skipped. With ``check_keys``, it is
+    an error if a request's user and movie then come twice in a partition.
     """
-    _insert(change, unseen_requests(change, usable_requests(requests), table), table, "batch")
+    unseen = unseen_requests(change, usable_requests(requests), table)
+    inserted = _insert(change, unseen, table, "batch")
+    for name in layouts_of(change, table).values() if check_keys else ():
+        rivals = keep_present(change.read(name), inserted, list(RATINGS.key))
+        placed = keep_present(rivals, inserted, "insert_id")
+        _require_keys(keep_present(rivals, placed, [PART_ID, *RATINGS.key]))
 
 
 def insert_streamed(change: Change, requests: DataFrame, table: str = BASE_TABLE) -> None:
@@ -162,12 +180,20 @@ def record_requests(change: Change, decided: DataFrame, table: str, source: str
 def insert_rating(
     change: Change, userid: int, movieid: int, rating: float, now: int, table: str = BASE_TABLE
 ) -> None:
-    """Append one rating, made at ``now``, to the base table and to each of its layouts."""
+    """Append one rating, made at ``now``, to the base table and to each of its layouts.
+
+    In a movie database, which has users and movies, it must keep every rule of ``ratings``.
+    """
     if not MIN_RATING <= rating <= MAX_RATING:
         raise ValueError(f"{rating} is not a rating from {MIN_RATING} to {MAX_RATING}")
     columns = {"insert_id": "bigint", "userid": "bigint", "movieid": "bigint", "rating": "double"}
     row = literal_table(change.spark, [(None, userid, movieid, rating)], columns)
-    append_everywhere(change, with_default_time(row, now), table)
+    row = with_default_time(row, now)
+    if table == RATINGS.name and all(parent in change for parent in RATINGS.parents.values()):
+        verdict = admit_rows(row, RATINGS, change.read, now).first().verdict
+        if verdict != "inserted":
+            raise IntegrityError(f"the rating is refused: {verdict}")
+    append_everywhere(change, row, table)
 
 
 def append_everywhere(change: Change, rows: DataFrame, table: str = BASE_TABLE) -> None:
@@ -184,13 +210,19 @@ def append_everywhere(change: Change, rows: DataFrame, table: str = BASE_TABLE)
     map_concurrently(change.spark, append, [table, *layouts_of(change, table).values()])
 
 
-def _insert(change: Change, requests: DataFrame, table: str, source: str) -> None:
+def _insert(change: Change, requests: DataFrame, table: str, source: str) -> DataFrame:
     fresh = materialize(stamp_missing_times(requests)).withColumn("verdict", F.lit("inserted"))
     run_concurrently(
         change.spark,
         lambda: append_everywhere(change, fresh, table),
         lambda: record_requests(change, fresh, table, source),
     )
+    return fresh
+
+
+def _require_keys(layout: DataFrame) -> None:
+    if violation := key_violations(layout, RATINGS.key).first():
+        raise IntegrityError(f"a partition's key would be broken: {violation.asDict()}")
 
 
 def _as_not_inserted(rows: DataFrame) -> DataFrame:
@@ -216,6 +248,13 @@ def query_point(database: Database, value: float, table: str = BASE_TABLE) -> Da
     return query_range(database, value, value, table)
 
 
+def check_layout_keys(database: Database, table: str = BASE_TABLE) -> DataFrame:
+    """The pairs of user and movie that are null or repeated within a partition, by ``layout``."""
+    stored = _require_layouts(database, table).items()
+    found = {kind: key_violations(database.read(name), RATINGS.key) for kind, name in stored}
+    return union_labelled(found, "layout")
+
+
 def summarize_layouts(database: Database, table: str = BASE_TABLE) -> DataFrame:
     """Profile every partition of every layout, and save that as ``<table>_partitions``."""
     stored = _require_layouts(database, table).items()
@@ -256,6 +295,32 @@ def audit_layouts(
     return union_labelled({kind: result.differences for kind, result in results.items()}, "layout")
 
 
+def archive_and_refill(
+    database: Database, before: int, archive: str, requests: DataFrame, table: str = BASE_TABLE
+) -> None:
+    """Move ratings made before a time out of a base table and its layouts, then insert requests.
+
+    The round-robin layout's old rows are added to the table ``archive`` with all their columns.
+    That leaves the layout uneven, so these and all later requests go to its smallest partitions.
+    """
+    dealt = f"{table}_{_KINDS[RoundRobin]}"
+    is_old = F.col("ts").between(0, before - 1).eqNullSafe(True)
+    with database.change() as change:
+
+        def move(name: str) -> None:
+            if name == archive:
+                change.append(archive, database.read(dealt).where(is_old))
+            else:
+                change.rewrite(name, database.read(name).where(~is_old))
+
+        changed = [table, *layouts_of(change, table).values()]
+        if archive in changed:
+            raise ValueError(f"{archive!r} cannot be its own archive")
+        map_concurrently(change.spark, move, [archive, *changed])
+        layouts.fill_smallest_first(change, dealt)
+        insert_requests(change, requests, table)
+
+
 def load_ratings(
     spark: SparkSession, path: str, output: str, table: str = BASE_TABLE, strict: bool = False
 ) -> DataFrame:

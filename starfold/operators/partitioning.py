@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starfold.errors import IntegrityError, require_positive_int
 from starfold.functions.literals import array_literal
+from starfold.operators.quality import any_of, first_broken
 from starfold.plans.ordering import with_ordinal
 from starfold.schema import MAX_RATING, MIN_RATING
 
@@ -228,6 +229,23 @@ def reconcile(expected: DataFrame, found: DataFrame, columns: Sequence[str]) ->
     )
 
 
+def key_violations(layout: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key that is a ``null_key`` or ``duplicate_key`` within its partition.
+
+    ``new_rows`` counts its rows that have an ``insert_id``, and ``stored_rows`` the others.
+    """
+    rules = {
+        "null_key": any_of(F.col(name).isNull() for name in key),
+        "duplicate_key": F.count("*") > 1,
+    }
+    counted = layout.groupBy(PART_ID, *key).agg(
+        first_broken(rules).alias("problem"),
+        F.count_if(F.col("insert_id").isNull()).alias("stored_rows"),
+        F.count("insert_id").alias("new_rows"),
+    )
+    return counted.dropna(subset="problem")
+
+
 def partition_moves(layout: DataFrame, scheme: Ranges) -> DataFrame:
     """How the rows of a layout move under other ranges, per ``old_part`` and ``new_part``."""
     moved = scheme.place(layout.withColumnRenamed(PART_ID, "old_part")).rows

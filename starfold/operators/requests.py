@@ -6,15 +6,17 @@ and all its deliveries are equal.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.ratings import has_ids, usable_rating, valid_rating, valid_time
 from starfold.functions.times import epoch_seconds
-from starfold.operators.quality import first_broken
+from starfold.operators.quality import any_of, first_broken
 from starfold.plans.joins import keep_present, mark_present
 from starfold.plans.ranking import mark_first
-from starfold.schema import RATINGS
+from starfold.schema import RATINGS, TableSpec
 
 _PAIR = list(RATINGS.key)
 
@@ -58,12 +60,32 @@ def admit(
     # Narrowing to the requested pairs first spares a small batch the shuffle of a huge table.
     taken = keep_present(ratings, requests, _PAIR)
     looked_up = _look_up_ids(distinct_requests(requests), users, movies)
-    verdict = first_broken({**_rules(), "duplicate_key": F.col("_taken")})
-    checked = mark_present(looked_up, taken, _PAIR, "_taken").withColumn("verdict", verdict)
-    passed, keys = F.col("verdict").isNull(), requests.where(has_ids())
-    contested = mark_first(checked, _PAIR, ["insert_id"], "_first", passed, keys)
-    by_key = F.when(F.col("_first"), "inserted").otherwise("duplicate_key")
-    return contested.select(*requests.columns, F.coalesce("verdict", by_key).alias("verdict"))
+    looked_up = mark_present(looked_up, taken, _PAIR, "_taken")
+    rules = {**_rules(), "duplicate_key": F.col("_taken")}
+    return _settle(looked_up, rules, requests, _PAIR, ["insert_id"])
+
+
+def admit_rows(
+    rows: DataFrame, spec: TableSpec, read: Callable[[str], DataFrame], now: int
+) -> DataFrame:
+    """Add the ``verdict`` that each row of a fact table would get if inserted one at a time.
+
+    ``read`` gives the stored table and its parents. Rows take their turns by time, nulls last. The
+    verdicts are those of ``admit``, with ``unknown_tag`` and ``unknown_genre``.
+    """
+    key, timed = list(spec.key), ["ts"] if "ts" in spec.columns else []
+    rules = {"null_key": any_of(F.col(name).isNull() for name in key)}
+    if "rating" in spec.columns:
+        rules["bad_rating"] = ~valid_rating()
+    if timed:
+        rules["bad_time"] = ~valid_time(now)
+    looked_up = mark_present(rows, keep_present(read(spec.name), rows, key), key, "_taken")
+    for column, parent in spec.parents.items():
+        looked_up = mark_present(looked_up, read(parent), column, f"_known_{column}")
+        rules[f"unknown_{column.removesuffix('id')}"] = ~F.col(f"_known_{column}")
+    rules["duplicate_key"] = F.col("_taken")
+    in_turn = [F.asc_nulls_last(name) for name in (*timed, *spec.columns)]
+    return _settle(looked_up, rules, rows, key, in_turn)
 
 
 def merge_requests(ratings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -89,6 +111,20 @@ def merge_requests(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     return merged.select(*_PAIR, "best.rating", "best.ts", outcome.alias("outcome"))
 
 
+def _settle(
+    looked_up: DataFrame,
+    rules: Mapping[str, Column],
+    rows: DataFrame,
+    key: list[str],
+    order: Sequence[Column | str],
+) -> DataFrame:
+    """``rows`` with the first rule that each breaks. Of those that break none, one gets each key."""
+    checked, passed = looked_up.withColumn("verdict", first_broken(rules)), F.isnull("verdict")
+    contested = mark_first(checked, key, order, "_first", passed, rows.select(key).dropna())
+    by_key = F.when(F.col("_first"), "inserted").otherwise("duplicate_key")
+    return contested.select(*rows.columns, F.coalesce("verdict", by_key).alias("verdict"))
+
+
 def _look_up_ids(requests: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     with_users = mark_present(requests, users, "userid", "_known_user")
     return mark_present(with_users, movies, "movieid", "_known_movie")

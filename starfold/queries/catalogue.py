@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfold.queries import (
     affinity,
+    datasets,
     directory,
     estimates,
     insights,
@@ -29,6 +30,7 @@ _MODULES = (
     insights,
     layouts,
     splits,
+    datasets,
     directory,
     affinity,
     learning,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfold.jobs.reports import publish_report
 from starfold.operators import profiles, reports
+from starfold.operators.cube import cube_of_ratings
 from starfold.queries.common import (
     HAS_IDS,
     LINKS,
@@ -13,8 +14,8 @@ from starfold.queries.common import (
     TIMELY,
     USABLE_RATINGS,
     VALID,
-    read_links,
     output_database,
+    read_links,
 )
 from starfold.sources.tables import read_table, read_tables
 
@@ -151,3 +152,27 @@ LEFT JOIN (SELECT userid, movieid, avg(rating) AS score FROM {USABLE_RATINGS} GR
     USING (userid, movieid)
 GROUP BY 1
 """
+
+
+def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store counts, raters and means by genre, release decade and rating year, with subtotals."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    cube = cube_of_ratings(ratings, movies, read_links(spark, data_dir), NOW)
+    return publish_report(output_database(spark), "rating_cube", cube)
+
+
+RATING_CUBE_SQL = rf"""
+WITH described AS (
+    SELECT userid, rating, coalesce(genres, ['unknown']) AS genres,
+           regexp_extract_all(title, '\(([0-9]{{4}})\)', 1)[-1]::INT // 10 * 10 AS decade,
+           CASE WHEN {TIMELY} THEN year(DATE '1970-01-01' + (ts // 86400)::INT) END AS year
+    FROM ratings LEFT JOIN movies USING (movieid)
+    LEFT JOIN (SELECT movieid, list(genreid::VARCHAR) AS genres FROM {LINKS} GROUP BY 1) USING (movieid)
+    WHERE {VALID})
+SELECT genre, release_decade, rating_year, count(*) AS rating_count,
+       count(DISTINCT userid) AS raters, avg(rating) AS average
+FROM described, unnest(list_append(genres, 'all')) g(genre),
+     unnest([coalesce(decade::VARCHAR, 'unknown'), 'all']) d(release_decade),
+     unnest([coalesce(year::VARCHAR, 'unknown'), 'all']) y(rating_year)
+GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from starfold.operators.partitioning import PART_ID, EqualRanges, RoundRobin, Sc
 from starfold.plans.joins import union_labelled
 from starfold.plans.staging import scratch_folder
 from starfold.queries.common import (
+    HAS_IDS,
     NUMBERED_RATINGS,
     PARTITIONS,
     RANGE_PART,
@@ -32,6 +33,9 @@ ROUND_ROBIN = RoundRobin(PARTITIONS)
 # The ratings that the range and point queries ask for.
 LOW, HIGH, POINT = 1.5, 3.5, 4.5
 
+# Ratings from before this moment, 2020-01-01 UTC, are archived.
+ARCHIVE_BEFORE = 1_577_836_800
+
 
 def _with_inserts(spark: SparkSession, data_dir: str, *schemes: Scheme) -> Database:
     database = partitioned_ratings(spark, data_dir, *schemes)
@@ -202,3 +206,51 @@ SELECT list_filter(range(9), lambda p: rating * 9 <= 5 * (p + 1))[1]::INT AS old
        count(*) AS row_count, min(rating) AS lowest, max(rating) AS highest
 FROM ratings WHERE {VALID} GROUP BY 1, 2
 """
+
+
+def layout_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the requests to both layouts, and list the keys that break within a partition."""
+    return ratings.check_layout_keys(_with_inserts(spark, data_dir, RANGES, ROUND_ROBIN))
+
+
+LAYOUT_KEY_CHECK_SQL = f"""
+WITH everything AS ({NUMBERED_RATINGS} UNION ALL BY NAME {_NUMBERED_REQUESTS})
+SELECT layout, part_id, userid, movieid, if({HAS_IDS}, 'duplicate_key', 'null_key') AS problem,
+       count(*) - count(insert_id) AS stored_rows, count(insert_id) AS new_rows
+FROM (SELECT *, 'range' AS layout, {RANGE_PART} AS part_id FROM everything WHERE {VALID}
+      UNION ALL SELECT *, 'round_robin', (ordinal % 5)::INT FROM everything)
+GROUP BY ALL HAVING count(*) > 1 OR problem = 'null_key'
+"""
+
+
+def archive_and_refill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the round-robin layout's ratings from before 2020, and even it out with requests."""
+    database = partitioned_ratings(spark, data_dir, ROUND_ROBIN)
+    requests = read_table(spark, data_dir, "rating_inserts")
+    ratings.archive_and_refill(database, ARCHIVE_BEFORE, "archive", requests)
+    stored = {"archived": database.read("archive"), "kept": database.read(layout_name(ROUND_ROBIN))}
+    return union_labelled(stored, "origin").select(
+        F.when(F.col("insert_id").isNull(), F.col("origin")).otherwise("insert").alias("origin"),
+        F.coalesce("insert_id", "turn").alias("seq"),
+        *VALUES,
+        PART_ID,
+    )
+
+
+ARCHIVE_AND_REFILL_SQL = f"""
+WITH dealt AS (
+    SELECT if(ts >= 0 AND ts < {ARCHIVE_BEFORE}, 'archived', 'kept') AS origin, ordinal AS seq,
+           userid, movieid, rating, (ordinal % 5)::INT AS part_id
+    FROM {NUMBERED_RATINGS}),
+requests AS (SELECT *, row_number() OVER (ORDER BY insert_id) AS turn FROM {USABLE_REQUESTS}),
+sizes AS (
+    SELECT p::INT AS part_id,
+           (SELECT count(*) FROM dealt WHERE dealt.part_id = p AND origin = 'kept') AS size
+    FROM range(5) parts(p)),
+free_slots AS (
+    SELECT part_id, row_number() OVER (ORDER BY size + requests.turn, part_id) AS turn
+    FROM sizes, requests)
+SELECT * FROM dealt
+UNION ALL
+SELECT 'insert', insert_id, userid, movieid, rating, part_id FROM requests JOIN free_slots USING (turn)
+"""

@@ -17,7 +17,8 @@ from starfold.operators.partitioning import (
     RoundRobin,
     partition_sizes,
 )
-from starfold.schema import RATING_REQUESTS
+from starfold.queries.common import store_partitioned
+from starfold.schema import RATING_REQUESTS, RATINGS
 from starfold.sources.database import Change
 from tests.support import assert_same_rows, executed_plan, rows_of, stopping
 
@@ -131,6 +132,38 @@ def test_single_ratings_continue_the_cycle(stored):
     assert_same_rows(found, expected)
 
 
+def test_the_key_check_refuses_builds_and_inserts_and_changes_nothing(spark, stored):
+    insert(stored, {1: 3.0})
+
+    def insert_checked(insert_id, stars):
+        request = [(insert_id, 100, 1, stars, 0, True, datetime(2024, 1, 1))]
+        with stored.change() as change:
+            frame = spark.createDataFrame(request, RATING_REQUESTS)
+            ratings.insert_requests(change, frame, check_keys=True)
+
+    with pytest.raises(IntegrityError, match="duplicate_key"):
+        insert_checked(2, 2.5)
+    insert_checked(3, 5.0)
+    with pytest.raises(IntegrityError, match="duplicate_key"), stored.change() as change:
+        ratings.partition_base(change, [EqualRanges(1)], (), check_keys=True)
+    assert inserted_parts(stored, "ratings_range") == {1: 2, 3: 4}
+    assert stored.read("ratings").count() == 22
+
+
+def test_archiving_twice_loses_and_repeats_no_row(spark, database):
+    stored = [(1, movie, 3.0, 10 if movie % 2 else 500) for movie in range(6)]
+    with database.change() as change:
+        schemes = [RoundRobin(2), EqualRanges(2)]
+        store_partitioned(change, spark.createDataFrame(stored, RATINGS.schema), schemes)
+    new = [(n, 2, n, 1.0, 900, True, datetime(2024, 1, 1)) for n in range(4)]
+    for _ in range(2):
+        ratings.archive_and_refill(database, 100, "old", spark.createDataFrame(new, RATING_REQUESTS))
+    assert_same_rows(database.read("old")["movieid", "part_id"], [(1, 1), (3, 1), (5, 1)])
+    assert inserted_parts(database, "ratings_round_robin") == {0: 1, 1: 1, 2: 1, 3: 0}
+    assert database.read("ratings").count() == database.read("ratings_range").count() == 7
+    assert layouts.saved_scheme(database, "ratings_round_robin") == LeastLoaded([4, 3])
+
+
 def test_a_reload_forgets_layouts_and_inserts(spark, stored, ratings_file):
     insert(stored, {1: 3.0})
     assert ratings.load_ratings(spark, ratings_file, stored.root).count() == 20

@@ -15,7 +15,7 @@ from starfold.operators import quality
 from starfold.operators.genres import members
 from starfold.operators.partitioning import RoundRobin
 from starfold.queries.common import NOW, database_of
-from starfold.schema import CATALOGUE_TABLES, FACT_TABLES, RATING_REQUESTS, RATINGS
+from starfold.schema import CATALOGUE_TABLES, FACT_TABLES, RATING_REQUESTS, RATINGS, TAGS
 from starfold.sources.database import Change
 from starfold.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, rows_of, stopping
@@ -126,6 +126,20 @@ def test_a_request_is_stored_once_per_load_whichever_way_it_comes(spark, databas
             assert_same_rows(database.read("ratings").where("movieid = 3"), [(1, 3, 2.0, 5)])
 
 
+def test_single_and_batch_inserts_obey_the_same_rules(spark, database, tmp_path):
+    movie_db.load(spark, write_dump(tmp_path / "in"), database.root, NOW)
+    singles = [main(["rate", database.root, *pair, "4"]) for pair in ("11", "91", "13", "13")]
+    assert singles == [1, 1, 0, 1] and database.read("ratings").count() == 5
+
+    tags = spark.createDataFrame([(1, 1, 1), (1, 1, 1), (1, 1, 2)], ["userid", "movieid", "tagid"])
+    for first in ("inserted", "duplicate_key"):
+        verdicts = movie_db.insert_rows(database, "tags", tags, now=77).select("verdict")
+        assert_same_rows(verdicts, zip([first, "duplicate_key", "unknown_tag"]))
+    movie_db.insert_rows(database, "tags", spark.createDataFrame([(2, 1, 1, None)], TAGS.schema), 77)
+    assert_same_rows(database.read("tags"), [(1, 1, 1, 77), (2, 1, 1, None)])
+    assert database.read("tags_quarantine").count() == 5
+
+
 def test_admission_works_on_a_copy_of_the_ratings(spark, odd_dir):
     stored = database_of(spark, odd_dir, "ratings")
     assert not any(odd_dir in file for file in stored.read("ratings").inputFiles())
