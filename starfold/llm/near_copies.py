@@ -17,7 +17,7 @@ from starfold.llm.exact_copies import first_of_each
 from starfold.llm.keys import KeySet, attach, spare_name
 from starfold.llm.prefix_join import Threshold, similar_components, similar_pairs
 from starfold.llm.shingles import shingle_set
-from starfold.plans.staging import materialize
+from starfold.plans.staging import materialize, releasing_shuffles
 
 # The census covers the share of a set that a partner may lack, plus this much. Any value gives the
 # same links: a wider census costs more and sets more texts aside.
@@ -92,11 +92,13 @@ def link_near_copies(
     text_col: str = "text",
 ) -> Links:
     """All links behind ``mark_near_copies``. This costs at least as much as there are links."""
-    corpus = _profile(docs, shingle_words, similarity, id_col, text_col)
+    with releasing_shuffles(docs.sparkSession):
+        corpus = _profile(docs, shingle_words, similarity, id_col, text_col)
+        pairs = similar_pairs(corpus.suspects, Threshold(similarity))
     set_ids = attach(corpus.rows, F.col("digest"), corpus.sets).select("key", "set_id")
     members = attach(docs, row_key(id_col, text_col), set_ids)
     names = corpus.suspects.select("node", "set_id")
-    pairs = attach(similar_pairs(corpus.suspects, Threshold(similarity)), F.col("node"), names)
+    pairs = attach(pairs, F.col("node"), names)
     ends = F.sort_array(F.array("set_id", "other_id"))
     return Links(
         members.withColumn("set_id", F.nvl("set_id", id_col)),
@@ -110,8 +112,9 @@ def _classes(
     docs: DataFrame, shingle_words: int, similarity: float, id_col: str, text_col: str
 ) -> DataFrame:
     """For the ``key`` of each row with words: its set, and the ``component`` if that is linked."""
-    corpus = _profile(docs, shingle_words, similarity, id_col, text_col)
-    components = similar_components(corpus.suspects, Threshold(similarity))
+    with releasing_shuffles(docs.sparkSession):
+        corpus = _profile(docs, shingle_words, similarity, id_col, text_col)
+        components = similar_components(corpus.suspects, Threshold(similarity))
     linked = materialize(components.join(corpus.suspects.drop("size", "elements"), "node"))
     smallest = linked.groupBy("component").agg(F.min("set_id").alias("component_id"))
     named = attach(linked.select("digest", "component"), F.col("component"), smallest)
