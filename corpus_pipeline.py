@@ -22,7 +22,7 @@ from starfold.llm.piece_model import load_model
 from starfold.llm.pieces import encode_texts
 from starfold.llm.queries import read_corpus_table, read_training_labels
 from starfold.llm.toxicity import drop_toxic, train_toxicity
-from starfold.plans.staging import materialize
+from starfold.plans.staging import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all of a short one."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -65,8 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to shared storage."""
+    """Apply the stages to ``documents``, writing each result as Parquet to shared storage.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
