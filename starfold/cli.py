@@ -64,8 +64,8 @@ def insert_rows(spark: SparkSession, args: Namespace) -> None:
 def release(spark: SparkSession, args: Namespace) -> None:
     """Release a movie database as three '::'-separated files, with user ids replaced."""
     read, secret = Database(spark, args.database).read, Path(args.secret_file).read_text().strip()
-    released = datasets.publish_release(read, args.output, secret, int(time.time()), args.min_movies)
-    print(released.counts)
+    now = int(time.time())
+    print(datasets.publish_release(read, args.output, secret, now, args.min_movies).counts)
 
 
 def import_release(spark: SparkSession, args: Namespace) -> None:

@@ -25,7 +25,7 @@ def rewrite_buckets(
     update: Callable[[DataFrame | None], DataFrame],
     buckets: int = BUCKETS,
 ) -> None:
-    """Replace the buckets of ``keys`` by ``update`` of their stored rows, or of ``None`` at first."""
+    """Replace the buckets of ``keys`` by ``update`` of their rows (``None`` in a new table)."""
     require_positive_int("buckets", buckets)
     if name in change:
         buckets = change.properties(name)["buckets"]

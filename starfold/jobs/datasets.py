@@ -43,7 +43,7 @@ def publish_release(
 
 
 def import_release(path: str, output: Database, now: int) -> None:
-    """Replace the seven tables and ``quarantine`` by those of the release in the folder ``path``."""
+    """Replace the seven tables and ``quarantine`` by those of the release at ``path``."""
     paths = [f"{path}/{name}.dat" for name in RELEASE_FILES]
     files = map_concurrently(output.spark, lambda file: read_lines(output.spark, file), paths)
     with output.change() as change:

@@ -134,7 +134,7 @@ def load_strictly(spark: SparkSession, path: str, output: str, now: int) -> Data
         earlier = change.table_names()
         outcomes = _parents_first(spark, load_whole)
         if any(one.status != "loaded" and one.file_name in earlier for one in outcomes):
-            failed = {one.file_name: one.first_bad_line for one in outcomes if one.status == "failed"}
+            failed = {name: line for name, *_, line in outcomes if line is not None}
             raise IntegrityError(f"the earlier tables are kept; first bad line by file: {failed}")
         drop_reports(change)
         change.replace("load_status", literal_table(spark, outcomes, _OUTCOME_COLUMNS))

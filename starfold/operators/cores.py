@@ -16,7 +16,7 @@ from starfold.plans.staging import materialize
 
 
 class Core(NamedTuple):
-    """The core's rows, and each ``kind`` and ``entity_id`` with ``all_pairs`` and ``core_pairs``."""
+    """The core's rows, and each user's and movie's ``all_pairs`` and ``core_pairs``."""
 
     ratings: DataFrame
     members: DataFrame

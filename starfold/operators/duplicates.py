@@ -18,7 +18,7 @@ def group_duplicate_movies(movies: DataFrame, max_edits: int = 2, min_length: in
     """Each ``movieid`` with its group's lowest id, ``kept_movieid``, and its ``group_size``.
 
     Two movies of one year, or of none, match if their stems are equal and not empty, or have
-    ``min_length`` characters each and are at most ``max_edits`` apart. Chains of matches are groups.
+    ``min_length`` characters each and are at most ``max_edits`` apart. Matches chain into groups.
     """
     title = F.col("title")
     stemmed = movies.select("movieid", title_year(title), title_stem(title))

@@ -35,7 +35,9 @@ class Release(NamedTuple):
     counts: dict[str, int]
 
 
-def release_lines(read: Callable[[str], DataFrame], secret: str, min_movies: int, now: int) -> Release:
+def release_lines(
+    read: Callable[[str], DataFrame], secret: str, min_movies: int, now: int
+) -> Release:
     """The complete, valid facts about known movies, with users under new numbers.
 
     Users are numbered by the SHA-256 of ``secret`` and their id. A user's latest rating of each
@@ -49,7 +51,9 @@ def release_lines(read: Callable[[str], DataFrame], secret: str, min_movies: int
 
     by_pair = sound("ratings").where(valid_rating()).groupBy("userid", "movieid")
     latest = F.max(F.struct("ts", "rating"))
-    rated = by_pair.agg(plain_number(F.abs(latest["rating"])).alias("text"), latest["ts"].alias("ts"))
+    # The absolute value only turns a negative zero into a plain one.
+    stars = plain_number(F.abs(latest["rating"]))
+    rated = by_pair.agg(stars.alias("text"), latest["ts"].alias("ts"))
     tagged = lookup(sound("tags"), read("taginfo").dropna(), "tagid", "inner")
     tagged = tagged.withColumn("text", _on_one_line("content")).select(rated.columns).distinct()
     rated, tagged = map_concurrently(movies.sparkSession, materialize, [rated, tagged])
@@ -64,8 +68,8 @@ def release_lines(read: Callable[[str], DataFrame], secret: str, min_movies: int
         line = F.concat_ws(RATINGS_DELIMITER, "number", "movieid", "text", "ts")
         return lookup(facts, numbers, "userid").select("number", "movieid", line.alias("line"))
 
-    unordered = [as_lines(lookup(rated, active, "userid", "semi")), as_lines(tagged), _catalogue(read)]
-    numbered = map_concurrently(movies.sparkSession, lambda f: with_ordinal(f, f.columns), unordered)
+    files = as_lines(lookup(rated, active, "userid", "semi")), as_lines(tagged), _catalogue(read)
+    numbered = map_concurrently(movies.sparkSession, lambda f: with_ordinal(f, f.columns), files)
     line_no = (F.col("ordinal") + 1).alias("line_no")
     return Release(
         {name: one.rows.select(line_no, "line") for name, one in zip(RELEASE_FILES, numbered)},
@@ -126,9 +130,10 @@ def _on_one_line(name: str) -> Column:
 def _catalogue(read: Callable[[str], DataFrame]) -> DataFrame:
     names = F.array_join(F.sort_array(F.collect_set(_on_one_line("name"))), GENRE_SEPARATOR)
     links = lookup(read("hasagenre"), read("genres"), "genreid", "inner")
-    described = read("movies").join(links.groupBy("movieid").agg(names.alias("names")), "movieid", "left")
+    listed = links.groupBy("movieid").agg(names.alias("names"))
     texts = (F.coalesce(text, F.lit("")) for text in (_on_one_line("title"), "names"))
-    return described.select("movieid", F.concat_ws(RATINGS_DELIMITER, "movieid", *texts).alias("line"))
+    line = F.concat_ws(RATINGS_DELIMITER, "movieid", *texts)
+    return read("movies").join(listed, "movieid", "left").select("movieid", line.alias("line"))
 
 
 def _parse(lines: DataFrame, pattern: str, fields: Mapping[str, str]) -> DataFrame:

@@ -118,7 +118,7 @@ def _settle(
     key: list[str],
     order: Sequence[Column | str],
 ) -> DataFrame:
-    """``rows`` with the first rule that each breaks. Of those that break none, one gets each key."""
+    """``rows`` with the first rule that each breaks. Of the others, one gets each key."""
     checked, passed = looked_up.withColumn("verdict", first_broken(rules)), F.isnull("verdict")
     contested = mark_first(checked, key, order, "_first", passed, rows.select(key).dropna())
     by_key = F.when(F.col("_first"), "inserted").otherwise("duplicate_key")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfold.sources.files import FreshFolder
 
-# Names the scratch folder of a local session without a checkpoint folder; else its warehouse is used.
+# A local session without a checkpoint folder uses the folder named here, or else its warehouse.
 LOCAL_SCRATCH_VARIABLE = "STARFOLD_LOCAL_SCRATCH"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -53,8 +53,8 @@ lines AS (
     UNION ALL
     SELECT 'movies', 0, movieid, concat(movieid, '::', {_one_line_sql("title")}, '::', names)
     FROM movies LEFT JOIN names USING (movieid))
-SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY number, movieid, line) AS line_no,
-       line
+SELECT file_name,
+       row_number() OVER (PARTITION BY file_name ORDER BY number, movieid, line) AS line_no, line
 FROM lines
 """
 

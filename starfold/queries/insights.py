@@ -167,7 +167,8 @@ WITH described AS (
            regexp_extract_all(title, '\(([0-9]{{4}})\)', 1)[-1]::INT // 10 * 10 AS decade,
            CASE WHEN {TIMELY} THEN year(DATE '1970-01-01' + (ts // 86400)::INT) END AS year
     FROM ratings LEFT JOIN movies USING (movieid)
-    LEFT JOIN (SELECT movieid, list(genreid::VARCHAR) AS genres FROM {LINKS} GROUP BY 1) USING (movieid)
+    LEFT JOIN (SELECT movieid, list(genreid::VARCHAR) AS genres FROM {LINKS} GROUP BY 1)
+        USING (movieid)
     WHERE {VALID})
 SELECT genre, release_decade, rating_year, count(*) AS rating_count,
        count(DISTINCT userid) AS raters, avg(rating) AS average

@@ -252,5 +252,6 @@ free_slots AS (
     FROM sizes, requests)
 SELECT * FROM dealt
 UNION ALL
-SELECT 'insert', insert_id, userid, movieid, rating, part_id FROM requests JOIN free_slots USING (turn)
+SELECT 'insert', insert_id, userid, movieid, rating, part_id
+FROM requests JOIN free_slots USING (turn)
 """

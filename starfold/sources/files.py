@@ -51,7 +51,7 @@ class Location:
             raise FileExistsError(self.url)
 
     def move_unless_taken(self, target: Location) -> None:
-        """Rename this file or folder. Do nothing if the target exists, so nothing is overwritten."""
+        """Rename this file or folder, or do nothing if the target exists."""
         if not target.exists():
             self._system.mkdirs(target._path.getParent())
             if not self._system.rename(self._path, target._path):

@@ -48,7 +48,8 @@ def test_a_release_is_written_in_order_and_can_be_imported(spark, database, tmp_
 
 
 def test_a_merge_repoints_facts_and_sets_repeats_aside(spark, database, tmp_path):
-    merged = datasets.merge_movies(partial(read_table, spark, write_tables(tmp_path, SITE)), database)
+    read = partial(read_table, spark, write_tables(tmp_path, SITE))
+    merged = datasets.merge_movies(read, database)
     assert_same_rows(merged, [(1, 1, 2, 2, 1, 2), (2, 1, 2, 2, 1, 2), (3, 3, 1, 0, 0, 0)])
     assert_same_rows(database.read("movies"), SITE["movies"][::2])
     assert_same_rows(database.read("ratings"), [(50, 1, 4.5, 3), (60, 1, 1.0, 4)])
@@ -74,7 +75,8 @@ def test_duplicate_groups_equal_those_of_all_pairs(spark, sample_dir):
     matches = """
         SELECT a.id, b.id FROM stems a JOIN stems b ON a.year = b.year AND a.id < b.id
         WHERE (a.stem = b.stem AND a.stem != '') OR CASE
-            WHEN least(length(a.stem), length(b.stem)) >= 8 AND abs(length(a.stem) - length(b.stem)) < 3
+            WHEN least(length(a.stem), length(b.stem)) >= 8
+             AND abs(length(a.stem) - length(b.stem)) < 3
             THEN levenshtein(replace(a.stem, 'ж', 'Z'), replace(b.stem, 'ж', 'Z')) <= 2 END"""
     group = {key: {key} for key, _ in movies}
     for first, second in stems.query("stems", matches).fetchall():

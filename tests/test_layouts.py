@@ -156,8 +156,9 @@ def test_archiving_twice_loses_and_repeats_no_row(spark, database):
         schemes = [RoundRobin(2), EqualRanges(2)]
         store_partitioned(change, spark.createDataFrame(stored, RATINGS.schema), schemes)
     new = [(n, 2, n, 1.0, 900, True, datetime(2024, 1, 1)) for n in range(4)]
+    requests = spark.createDataFrame(new, RATING_REQUESTS)
     for _ in range(2):
-        ratings.archive_and_refill(database, 100, "old", spark.createDataFrame(new, RATING_REQUESTS))
+        ratings.archive_and_refill(database, 100, "old", requests)
     assert_same_rows(database.read("old")["movieid", "part_id"], [(1, 1), (3, 1), (5, 1)])
     assert inserted_parts(database, "ratings_round_robin") == {0: 1, 1: 1, 2: 1, 3: 0}
     assert database.read("ratings").count() == database.read("ratings_range").count() == 7

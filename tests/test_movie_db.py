@@ -110,7 +110,8 @@ def test_a_failed_strict_reload_keeps_the_earlier_tables(spark, database, tmp_pa
 
 def test_a_request_is_stored_once_per_load_whichever_way_it_comes(spark, database, tmp_path):
     dump = write_dump(tmp_path / "in")
-    request = spark.createDataFrame([(7, 1, 3, 2.0, 5, True, datetime(2024, 1, 1))], RATING_REQUESTS)
+    row = (7, 1, 3, 2.0, 5, True, datetime(2024, 1, 1))
+    request = spark.createDataFrame([row], RATING_REQUESTS)
 
     def admit():
         assert_same_rows(movie_db.admit_requests(database, request), [(7, "inserted")])
@@ -135,7 +136,8 @@ def test_single_and_batch_inserts_obey_the_same_rules(spark, database, tmp_path)
     for first in ("inserted", "duplicate_key"):
         verdicts = movie_db.insert_rows(database, "tags", tags, now=77).select("verdict")
         assert_same_rows(verdicts, zip([first, "duplicate_key", "unknown_tag"]))
-    movie_db.insert_rows(database, "tags", spark.createDataFrame([(2, 1, 1, None)], TAGS.schema), 77)
+    untimed = spark.createDataFrame([(2, 1, 1, None)], TAGS.schema)
+    movie_db.insert_rows(database, "tags", untimed, now=77)
     assert_same_rows(database.read("tags"), [(1, 1, 1, 77), (2, 1, 1, None)])
     assert database.read("tags_quarantine").count() == 5
 
