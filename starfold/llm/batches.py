@@ -65,7 +65,7 @@ def cut_texts(
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words between ASCII white space; for each occurrence, which it is and its text."""
+    """The distinct words between ASCII white space, and each occurrence's word and text."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0

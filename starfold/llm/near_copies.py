@@ -36,7 +36,7 @@ class Links(NamedTuple):
 
 
 class _Corpus(NamedTuple):
-    """The set ``digest`` of each row ``key``, the distinct sets, and those that may have partners."""
+    """The set ``digest`` of each row ``key``, the distinct sets, and those that may link."""
 
     rows: DataFrame
     sets: DataFrame

@@ -78,7 +78,7 @@ def find_personal_data(
     Spans are ordered as ``KINDS``, then by start; positions count code points and ends are
     exclusive. A seed is a leftmost non-overlapping match of its form that passes its check (parts
     up to 255; 13 to 19 digits and Luhn; 9 to 15 digits), and has confidence 1. A discovered value
-    is marked wherever it stands outside a seed. ``known`` may list more seeds in a column ``value``.
+    is marked wherever it stands outside a seed. ``known`` may list more seeds as ``value``.
 
     A null or empty text has no spans. Each row gets the spans of its own text, whatever its id.
     """

@@ -3,7 +3,7 @@
 After Mirrokni, Thorup and Zadimoghaddam, "Consistent Hashing with Bounded Loads" (SODA 2018). Keys
 enter in ring order, and each goes clockwise to the first virtual node whose shard has room. The
 outcome depends only on how many keys lie on each arc between two nodes. So Spark sorts and counts
-the keys, the overflow is worked out on one count per node, and each row finds its shard by its rank.
+the keys, the overflow is worked out on one count per node, and a row's rank gives its shard.
 """
 
 from __future__ import annotations

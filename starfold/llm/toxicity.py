@@ -1,6 +1,6 @@
 """Toxicity by multiple-instance learning: labels name documents, the model scores sentences.
 
-Spark picks the cue words, those that toxic examples hold more often than chance explains, and
+Spark picks the cues, words and stems that toxic examples hold more often than chance explains, and
 reduces each example to its sentences with cues. ``noisy_or`` fits the cues' weights to those small
 bags. Scoring is one pass over the texts, without a shuffle, and locates the offending sentences.
 """
@@ -164,7 +164,8 @@ def _collect_bags(examples: DataFrame, cues: np.ndarray, max_examples: int) -> n
 def _scored(text: Column, model: ToxicityModel, threshold: float) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         found = _cue_sentences(texts, model.cues)
-        hazards = noisy_or.hazard(model.bias + np.bincount(found.sentence, model.weights[found.cue]))
+        logits = model.bias + np.bincount(found.sentence, model.weights[found.cue])
+        hazards = noisy_or.hazard(logits)
         totals = np.bincount(found.document, hazards, len(texts))
         scores = noisy_or.probability(noisy_or.hazard(model.leak_logit) + totals)
         own = noisy_or.probability(hazards)

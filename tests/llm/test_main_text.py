@@ -47,7 +47,7 @@ def test_blocks(html, blocks):
 
 
 def test_single_pages_of_many_layouts(spark):
-    pages = frame(spark, [(n, f"http://h{n}.test/", html) for n, html in enumerate(LAYOUTS)], "pages")
+    pages = frame(spark, [(n, f"http://h{n}/", html) for n, html in enumerate(LAYOUTS)], "pages")
     expected = [(n, f"Title {BODY}") for n in range(len(LAYOUTS))]
     assert_same_rows(results(extract_main_text(pages), "page_id", "text"), expected)
 

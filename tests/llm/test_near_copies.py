@@ -21,7 +21,8 @@ def edited(text, chance, edits):
 
 def families():
     """Stars and chains of variants on both sides of the thresholds, and texts of few words."""
-    chance, texts = random.Random(0), ["Tiny", "tiny\n", "tiny text", "É", "é", "a a a", "a a a a a a"]
+    chance = random.Random(0)
+    texts = ["Tiny", "tiny\n", "tiny text", "É", "é", "a a a", "a a a a a a"]
     for seed in range(12):
         texts.append(base := prose(10 + seed, 20 + 15 * seed))
         for _ in range(20):

@@ -52,7 +52,8 @@ def discovered(spark, texts, **options):
 
 def test_seeds_equal_the_plain_patterns(spark):
     chance = random.Random(0)
-    parts = [*"..@@ -+_(a😀٣", "1.", "25", "0.0", "007", "+1 (555) ", "b@c.de", "4111 1111 1111 1111"]
+    parts = [*"..@@ -+_(a😀٣", "1.", "25", "0.0", "007", "+1 (555) "]
+    parts += ["b@c.de", "4111 1111 1111 1111"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(3000)]
     rows = [*enumerate([*texts, "a@b.c_d@e.f", "1.2.3.256.4"]), *odd_rows("to a@b.cd, 10.0.0.1")]
     found = results(find_personal_data(frame(spark, rows)), "doc_id", "personal_data")
@@ -60,7 +61,8 @@ def test_seeds_equal_the_plain_patterns(spark):
 
 
 def test_long_runs_neither_stall_nor_match(spark):
-    texts = ["a" * 500_000 + "@", "7" * 500_000, "1 " * 250_000, "9" * 9000 + ".1.1.1", "@" * 99_999]
+    texts = ["a" * 500_000 + "@", "7" * 500_000, "1 " * 250_000]
+    texts += ["9" * 9000 + ".1.1.1", "@" * 99_999]
     scanned = find_personal_data(frame(spark, enumerate(texts)))
     assert results(scanned, "personal_data") == [([],)] * len(texts)
 
@@ -69,8 +71,8 @@ def test_trust_spreads_from_seeds_to_patterns_to_unseen_identifiers(spark):
     local = [f"555-010{n}" for n in range(9)]
     texts = [f"Call me on +1 202 555 {1000 + n}" for n in range(90)]
     texts += [f"{words} {number}." for number in local for words in ("call me on", "My pager:")]
-    texts += ["my pager PX-99812", "PX-99812", "order 2024-0001", "order 2024-0002", "order 4-00003"]
-    texts += ["order a@b.cd"] * 50
+    texts += ["my pager PX-99812", "PX-99812"]
+    texts += ["order 2024-0001", "order 2024-0002", "order 4-00003"] + ["order a@b.cd"] * 50
     assert discovered(spark, texts, trust=Trust(max_turns=1)) == sorted(local * 2)
     assert discovered(spark, texts) == sorted([*local, "PX-99812"] * 2)
 

@@ -32,7 +32,8 @@ def test_awkward_texts_encode_and_decode_as_in_the_library(spark, library, monke
 
 def test_any_ids_decode_as_in_the_library(spark, library):
     chance = random.Random(1)
-    lists = [[1, *chance.choices([0, *range(3, 500)], k=chance.randrange(9)), 2] for _ in range(900)]
+    pool = [0, *range(3, 500)]
+    lists = [[1, *chance.choices(pool, k=chance.randrange(9)), 2] for _ in range(900)]
     given = [(ids,) for ids in [*lists, [], None, [None]]]
     decoded = pieces.decode_ids(spark.createDataFrame(given, "token_ids array<int>"), load_model())
     assert [row.decoded for row in decoded.collect()] == [*map(library.decode, lists), "", "", ""]

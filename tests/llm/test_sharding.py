@@ -34,7 +34,8 @@ def test_the_result_is_that_of_walking_the_ring_key_by_key(spark, many_tasks):
 @pytest.mark.parametrize(("slack", "most_moved"), [(0.0, 0.07), (0.25, 0.03)])
 def test_few_keys_move_when_a_shard_is_added(spark, slack, most_moved):
     keys = spark.range(80_000).toDF("doc_id")
-    before, after = (dict(rows_of(assign_shards(keys, n, slack=slack).drop("slot"))) for n in (40, 41))
+    placements = (assign_shards(keys, shards, slack=slack) for shards in (40, 41))
+    before, after = (dict(rows_of(placed.drop("slot"))) for placed in placements)
     assert sum(before[key] != after[key] for key in before) < most_moved * len(before)
     assert max(Counter(before.values()).values()) <= 2000 * (1 + slack)
 

@@ -9,6 +9,7 @@ from tests.llm.corpus import frame, results, write_corpus
 from tests.support import assert_same_rows, rows_of
 
 # All addresses are made up for the tests.
+OUTCOMES = "url string, bad boolean"
 
 
 def outcomes(spark, counts):
@@ -17,7 +18,7 @@ def outcomes(spark, counts):
         for host, (bad, pages) in counts.items()
         for page in range(pages)
     ]
-    return spark.createDataFrame(rows, "url string, bad boolean")
+    return spark.createDataFrame(rows, OUTCOMES)
 
 
 def test_addresses_are_split_and_the_longest_rule_decides(spark):
@@ -36,7 +37,7 @@ def test_addresses_are_split_and_the_longest_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     pages = frame(spark, [(None, case[0], None) for case in cases], "pages")
-    unusable = spark.createDataFrame([(None, False), ("http://a.b/", None)], "url string, bad boolean")
+    unusable = spark.createDataFrame([(None, False), ("http://a.b/", None)], OUTCOMES)
     judged = judge_urls(pages.withColumn("verdict", F.lit(0)), unusable, queries.URL_RULES)
     assert_same_rows(results(judged, "url", "host", "path", "rule", "verdict"), cases)
 
