@@ -22,6 +22,9 @@ _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _BPE = 2
 
+# A further normalizer section that turns the dummy prefix off, when appended to a model.
+WITHOUT_FIRST_SPACE = b"\x1a\x02\x18\x00"
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -42,7 +45,7 @@ def load_model(path: str | None = None) -> PieceModel:
     """Read a model file, by default ``DEFAULT_MODEL_FILE`` in the folder ``$TOKENIZER_DIR``.
 
     Only the submitting machine needs the file. Raises ``ValueError`` for a model that is not of
-    the merge type, lacks byte fallback, rewrites its input or has pieces that span words.
+    the merge type, lacks byte fallback, rewrites its input or has user-defined pieces.
     """
     serialized = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)).read_bytes()
     sections = list(_fields(serialized))
@@ -57,7 +60,7 @@ def load_model(path: str | None = None) -> PieceModel:
     for piece_id, piece in enumerate(pieces):
         text = piece[_PIECE_TEXT].decode().replace(SPACE_MARK, " ")
         kind = piece.get(_PIECE_TYPE, _NORMAL)
-        if kind == _NORMAL and " " not in text.lstrip(" "):
+        if kind == _NORMAL:
             model.ids[text] = piece_id
             model.costs[text] = -struct.unpack("<f", piece.get(_PIECE_SCORE, bytes(4)))[0]
             surface = text.encode()
@@ -69,7 +72,7 @@ def load_model(path: str | None = None) -> PieceModel:
         elif kind == _CONTROL:
             surface = b""
         else:
-            raise ValueError(f"unsupported model: {text!r} is user-defined, unused or spans words")
+            raise ValueError(f"unsupported model: {text!r} is a user-defined or unused piece")
         model.surfaces.append(surface)
     return model
 

@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding for merge-type vocabularies.
 
 A word starts as its characters. Every pair of neighbours that spells a piece waits on an agenda,
-best score first and leftmost among equals; merging one pair puts up to two new ones there. No
-piece reaches from a word into the spaces after it, so each distinct word of a task is merged once
-and Arrow assembles the texts. Nothing is shuffled.
+best score first and leftmost among equals; merging one pair puts up to two new ones there.
+
+Nothing can merge across two characters that stand side by side in no piece, so texts are cut into
+"words" at all such places without changing the result. Each distinct word of a task is merged
+once, and Arrow assembles the texts. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -11,24 +13,25 @@ from __future__ import annotations
 import re
 from array import array
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from starfold.llm.batches import cut_texts, lists_of, map_slices, offsets_of
 from starfold.llm.columns import text_of
 from starfold.llm.keys import with_fields
-from starfold.llm.piece_model import SPACE_MARK, PieceModel
+from starfold.llm.piece_model import SPACE_MARK, WITHOUT_FIRST_SPACE, PieceModel
 
 # A task forgets the words that it has merged once they add up to this many characters.
 REMEMBERED_CHARACTERS = 6_000_000
 
-_SPACE = ord(" ")
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -98,9 +101,11 @@ class _Codec:
 
     def __init__(self, model: PieceModel, verify: bool = False) -> None:
         self._model = model
-        self._library = (
-            sentencepiece.SentencePieceProcessor(model_proto=model.serialized) if verify else None
-        )
+        self._library = _Library(model) if verify else None
+        self._separates = np.ones((256, 256), bool)
+        self._separates[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
+            self._separates[pair] = False
         self._known: dict[str, bytes] = {}
         self._known_characters = 0
         # The second half holds each piece as it reads at the start of a text.
@@ -113,15 +118,14 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         spaced = pc.replace_substring(texts, SPACE_MARK, " ")
         spaced = pc.if_else(pc.equal(spaced, ""), spaced, pc.utf8_replace_slice(spaced, 0, 0, " "))
-        words, first_word = cut_texts(spaced, lambda a, b: (a != _SPACE) & (b == _SPACE))
+        words, first_word = cut_texts(spaced, lambda a, b: self._separates[a, b])
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         by_word = self._encode_words(distinct).take(coded.indices)
         encoded = lists_of(by_word.offsets.to_numpy()[first_word], by_word.values)
         if self._library and len(texts):
-            ids = encoded[0].as_py()
-            _require_equal(ids, self._library.encode(texts[0].as_py()))
-            _require_equal(self.decode(encoded[:1])[0].as_py(), self._library.decode(ids))
+            first = (texts, encoded, self.decode(encoded[:1]))
+            self._library.check_text(*(values[0].as_py() for values in first))
         return encoded
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -139,8 +143,7 @@ class _Codec:
         new = [word for word in words if word not in self._known]
         found = list(map(self._encode_word, new))
         if self._library and new:
-            # The library puts back the first space of each word.
-            _require_equal(found, self._library.encode([word[1:] for word in new], num_threads=1))
+            self._library.check_words(new, found)
         self._known.update(zip(new, (array("i", ids).tobytes() for ids in found)))
         self._known_characters += sum(map(len, new))
         packed = [self._known[word] for word in words]
@@ -157,6 +160,20 @@ class _Codec:
         return ids
 
 
+class _Library:
+    """The sentencepiece library, as a second opinion."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._texts = SentencePieceProcessor(model_proto=model.serialized)
+        self._words = SentencePieceProcessor(model_proto=model.serialized + WITHOUT_FIRST_SPACE)
+
+    def check_words(self, words: list[str], ids: list[list[int]]) -> None:
+        _require_equal(ids, self._words.encode(words, num_threads=1))
+
+    def check_text(self, text: str, ids: list[int], decoded: str) -> None:
+        _require_equal((ids, decoded), (self._texts.encode(text), self._texts.decode(ids)))
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()
