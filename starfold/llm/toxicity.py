@@ -22,8 +22,10 @@ from starfold.llm.columns import text_of
 from starfold.llm.keys import attach, with_fields
 from starfold.plans.staging import materialize
 
-# A cue is in so many toxic examples at least, and its G statistic exceeds this (p below 0.005).
+# A cue is in so many toxic examples, multiplies the odds of being toxic by so much, and has such a
+# G statistic (p below 0.005). Without the odds, a large sample would make cues of everyday words.
 MIN_CUE_EXAMPLES = 2
+MIN_CUE_ODDS = 3
 MIN_CUE_EVIDENCE = 6.63
 
 # The first so many letters of a word may be a cue too, which covers forms that no example has.
@@ -126,11 +128,12 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
 
     words = F.array_distinct(map_slices(_word_lists, F.col("text"), "array<long>"))
     evidence = surprise(toxic, chance) + surprise(F.col("all") - toxic, 1 - chance)
+    odds = MIN_CUE_ODDS * chance / (1 - chance)
     best = (
         examples.select("toxic", F.explode(words).alias("word"))
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
-        .where((toxic >= MIN_CUE_EXAMPLES) & (toxic > chance * F.col("all")))
+        .where((toxic >= MIN_CUE_EXAMPLES) & (toxic > odds * (F.col("all") - toxic)))
         .where(evidence > MIN_CUE_EVIDENCE)
         .orderBy(evidence.desc(), "word")
         .limit(max_cues)
