@@ -28,8 +28,8 @@ _IMPLIED_ENDS = {
 
 # Elements, and words in classes, ids and roles, that mark what is not the article.
 CLUTTER_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav object select svg
-    template video""".split()
+    """aside audio button canvas dialog footer form label menu nav object select svg template
+    video""".split()
 )
 CLUTTER_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
@@ -38,6 +38,8 @@ CLUTTER_WORDS = frozenset(
     reply share sharing side sidebar social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
+# A tag or name that marks the site's header, except inside an article, where it holds the title.
+_HEADER_NAMES = frozenset("header page-header site-header".split())
 # Names that start with one of these describe a page and not a part of it, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -131,8 +133,8 @@ class Outline:
             while self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._end(self._current.tag)
         names, is_marked = _read_attributes(attributes) if attributes else ((), False)
-        heads_article = tag == "header" and self._open_count["article"] > 0
-        is_clutter = is_marked or (tag in CLUTTER_TAGS and not heads_article)
+        heads_site = not (_HEADER_NAMES.isdisjoint((tag, *names)) or self._open_count["article"])
+        is_clutter = is_marked or heads_site or tag in CLUTTER_TAGS
         element = None
         if is_block or is_clutter:
             self._end_block()

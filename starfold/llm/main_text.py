@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starfold.llm.batches import map_slices
 from starfold.llm.columns import text_of
-from starfold.llm.html_outline import Element, Outline, name_words
+from starfold.llm.html_outline import Block, Element, Outline, name_words
 from starfold.llm.keys import attach, spare_name
 from starfold.llm.urls import host_of
 from starfold.plans.ranking import top_per_group
@@ -41,6 +41,10 @@ HEADLINE_BONUS = 2.0
 BALLOT_PATHS = 8
 HOST_PATHS = 32
 
+# Outside an article element, a list item or loose text with this share of links is a menu.
+MENU_LINK_SHARE = 0.7
+_MENU_HOLDERS = CONTAINER_TAGS | {"li"}
+
 _SERIAL_NUMBER = re.compile(r"[0-9]{2,}")
 
 
@@ -104,9 +108,15 @@ def _main_text(html: str, winners: Sequence[int]) -> str:
     offered = {found.path for found in containers}
     own = [found.path for found in containers[:1] if found.score > 0]
     path = next((path for path in (*winners, *own) if path in offered), None)
-    chosen = (found.element for found in containers if found.path == path)
+    chosen = [found.element for found in containers if found.path == path]
     inside = {number for element in chosen for number in range(element.number, element.last + 1)}
-    return " ".join(block.text for block in outline.blocks if block.element.number in inside)
+    blocks = (block for block in outline.blocks if block.element.number in inside)
+    is_declared = any(element.tag == "article" for element in chosen)
+    return " ".join(block.text for block in blocks if is_declared or not _is_menu(block))
+
+
+def _is_menu(block: Block) -> bool:
+    return block.element.tag in _MENU_HOLDERS and block.linked >= MENU_LINK_SHARE * len(block.text)
 
 
 def _containers(outline: Outline) -> list[_Container]:

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows
 
 # All pages are made up for the tests.
 BODY, NOISE = prose(1, 60), prose(2, 90)
-LINKS = "<a href='/x'>some other page</a> " * 9
+LINKS = "<a href='/x'>some other page</a> " * 6
 
 LAYOUTS = [
     f"""<!DOCTYPE html><head><title>{NOISE}</title><style>p{{}}</style></head><header>Site</header>
@@ -24,6 +24,7 @@ LAYOUTS = [
     f"<div class=post><h1>Title</h1><div class=post-body>{BODY}</div></div><p>Imprint",
     f"<form><div class=sidebar-left><article><h1>Title</h1>{BODY}</article>Imprint</div></form>",
     f"<div class='page has-sidebar'><section>Title</section><section>{BODY}</section></div>",
+    f"<div id=header>Us</div><ul><li>{LINKS}</ul><h1><a href=/>Title</a></h1><p>{BODY}</p>{LINKS}",
     f"Title {BODY}",
 ]
 
