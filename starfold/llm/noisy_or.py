@@ -39,13 +39,13 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit(bags: Bags, cues: int, l1: float, l2: float) -> tuple[np.ndarray, float, float]:
+def fit(bags: Bags, cues: int, penalty: float) -> tuple[np.ndarray, float, float]:
     """The weights, bias and logit of the leak that maximize the penalized likelihood, by Adam."""
     values = np.append(np.full(cues, _FIRST_WEIGHT), [_FIRST_BIAS, _FIRST_LEAK_LOGIT])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         slope = loss_gradient(bags, values[:-2], *values[-2:])
-        slope[:-2] += l1 + l2 * values[:-2]
+        slope[:-2] += penalty * values[:-2]
         slope[-2:] += values[-2:] - [_FIRST_BIAS, _FIRST_LEAK_LOGIT]
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)

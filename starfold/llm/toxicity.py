@@ -46,12 +46,11 @@ class ToxicityModel(NamedTuple):
 
 
 class Training(NamedTuple):
-    """The bounds on the sample and the vocabulary, and the penalties on weights."""
+    """The bounds on the sample and the vocabulary, and the penalty on squared weights."""
 
     max_examples: int = 40_000
     max_cues: int = 5_000
-    l1: float = 0.05
-    l2: float = 0.01
+    penalty: float = 0.01
 
 
 class _CueSentences(NamedTuple):
@@ -88,7 +87,7 @@ def train_toxicity(
 
     cues = _choose_cues(examples, training.max_cues)
     bags = _collect_bags(examples, cues, training.max_examples)
-    weights, bias, leak_logit = noisy_or.fit(bags, len(cues), training.l1, training.l2)
+    weights, bias, leak_logit = noisy_or.fit(bags, len(cues), training.penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, leak_logit)
 
 
