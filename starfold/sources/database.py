@@ -14,7 +14,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from threading import Lock
+from threading import RLock
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -30,7 +30,7 @@ _DESCRIPTION = "_table.json"
 _CHANGES, _PENDING, _LATEST = "_changes", "_pending.json", "_latest.json"
 
 # Views belong to the whole session, so a query must be resolved before others replace them.
-_VIEWS_LOCK = Lock()
+_VIEWS_LOCK = RLock()
 
 
 class _Table(NamedTuple):
@@ -86,8 +86,9 @@ class Database:
 
     def register_views(self, *names: str) -> None:
         """Put these tables, or all, into the session's catalog under their plain names."""
-        for name in names or self.table_names():
-            self.read(name).createOrReplaceTempView(name)
+        with _VIEWS_LOCK:
+            for name in names or self.table_names():
+                self.read(name).createOrReplaceTempView(name)
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Register all tables and run a Spark SQL query, with ``:name`` for each parameter."""
