@@ -57,7 +57,9 @@ def segment_users(mixes: DataFrame, segments: int = 8, starts: int = 3) -> DataF
     vectors = mixes.withColumn("features", array_to_vector(shares))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=2e-3, predictionCol="segment").fit(vectors)
+        # For wide vectors Spark would pick a solver that fails with fewer mixes than segments.
+        kmeans = KMeans(k=segments, seed=seed, tol=2e-3, solver="row", predictionCol="segment")
+        return kmeans.fit(vectors)
 
     models = map_concurrently(mixes.sparkSession, fit, range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
