@@ -62,11 +62,10 @@ def scratch_scope() -> Iterator[None]:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files as it ends, not at some later garbage collection.
 
-    Meant for a long chain of ``materialize`` steps, which then needs the disk of its largest step
-    and not of all together. A session that has made its own choice is left as it is.
+    A session that has made its own choice is left as it is.
     """
     if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
         yield
@@ -92,6 +91,18 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a long computation, and keep nothing else of it.
+
+    Its shuffle files go after each step, and its intermediate tables at the end.
+    """
+    path = scratch_folder(spark, "result")
+    with scratch_scope(), _releasing_shuffles(spark):
+        result = steps()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     """``materialize`` for a list of exceptions, giving ``None`` if there are none."""
     staged = materialize(rows)

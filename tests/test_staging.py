@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from starfold.plans.parallel import map_concurrently
-from starfold.plans.staging import materialize, scratch_folder, scratch_scope
+from starfold.plans.staging import materialize, materialize_steps, scratch_folder, scratch_scope
 
 
 def folder_of(frame):
@@ -20,6 +20,18 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert outside.exists() and not any(folder.exists() for folder in inside)
 
 
+def test_of_a_long_computation_only_the_result_is_kept(spark):
+    settings, folders = spark.conf.getAll, []
+
+    def steps():
+        halfway = materialize(spark.range(4))
+        folders.append(folder_of(halfway))
+        return halfway.distinct()
+
+    assert materialize_steps(spark, steps).count() == 4
+    assert not folders[0].exists() and spark.conf.getAll == settings
+
+
 def test_staging_uses_the_sessions_checkpoint_folder(spark):
     path = scratch_folder(spark, "probe")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
