@@ -11,6 +11,8 @@ stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from starfold.llm.piece_model import load_model
 from starfold.llm.pieces import encode_texts
 from starfold.llm.queries import read_corpus_table, read_training_labels
 from starfold.llm.toxicity import drop_toxic, train_toxicity
-from starfold.plans.staging import scratch_folder, scratch_scope
+from starfold.plans.staging import materialize_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +72,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     A stage's intermediate tables are removed as soon as its result is written.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_folder(spark, name)
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    for _, stage in STAGES:
+        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs

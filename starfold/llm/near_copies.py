@@ -7,6 +7,7 @@ shingles are compared by their 64-bit hashes.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ from starfold.llm.exact_copies import first_of_each
 from starfold.llm.keys import KeySet, attach, spare_name
 from starfold.llm.prefix_join import Threshold, similar_components, similar_pairs
 from starfold.llm.shingles import shingle_set
-from starfold.plans.staging import materialize, releasing_shuffles
+from starfold.plans.staging import materialize, materialize_steps
 
 # The census covers the share of a set that a partner may lack, plus this much. Any value gives the
 # same links: a wider census costs more and sets more texts aside.
@@ -56,7 +57,8 @@ def mark_near_copies(
     similarity. A null, empty or blank text links with nothing and keeps its own id. Each row is
     judged on its own text, whatever its id; ``component_id`` is null only if all ids reached are.
     """
-    classes = _classes(docs, shingle_words, similarity, id_col, text_col)
+    classify = partial(_classes, docs, shingle_words, similarity, id_col, text_col)
+    classes = materialize_steps(docs.sparkSession, classify)
     labels = classes.select("key", F.col("size").alias("n_shingles"), "component_id")
     own = {"n_shingles": F.zeroifnull("n_shingles"), "component_id": F.nvl("component_id", id_col)}
     return attach(docs, row_key(id_col, text_col), labels).withColumns(own)
@@ -74,7 +76,8 @@ def drop_near_copies(
     It is the row with the smallest id, null ids last. All rows without words stay.
     """
     key, family = row_key(id_col, text_col), spare_name("family", docs)
-    classes = _classes(docs, shingle_words, similarity, id_col, text_col)
+    classify = partial(_classes, docs, shingle_words, similarity, id_col, text_col)
+    classes = materialize_steps(docs.sparkSession, classify)
     in_company = classes.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     name = F.struct("component", F.when(F.col("component").isNull(), F.col("digest")).alias("set"))
     families = materialize(in_company.select("key", name.alias(family)))
@@ -92,9 +95,8 @@ def link_near_copies(
     text_col: str = "text",
 ) -> Links:
     """All links behind ``mark_near_copies``. This costs at least as much as there are links."""
-    with releasing_shuffles(docs.sparkSession):
-        corpus = _profile(docs, shingle_words, similarity, id_col, text_col)
-        pairs = similar_pairs(corpus.suspects, Threshold(similarity))
+    corpus = _profile(docs, shingle_words, similarity, id_col, text_col)
+    pairs = similar_pairs(corpus.suspects, Threshold(similarity))
     set_ids = attach(corpus.rows, F.col("digest"), corpus.sets).select("key", "set_id")
     members = attach(docs, row_key(id_col, text_col), set_ids)
     names = corpus.suspects.select("node", "set_id")
@@ -112,9 +114,8 @@ def _classes(
     docs: DataFrame, shingle_words: int, similarity: float, id_col: str, text_col: str
 ) -> DataFrame:
     """For the ``key`` of each row with words: its set, and the ``component`` if that is linked."""
-    with releasing_shuffles(docs.sparkSession):
-        corpus = _profile(docs, shingle_words, similarity, id_col, text_col)
-        components = similar_components(corpus.suspects, Threshold(similarity))
+    corpus = _profile(docs, shingle_words, similarity, id_col, text_col)
+    components = similar_components(corpus.suspects, Threshold(similarity))
     linked = materialize(components.join(corpus.suspects.drop("size", "elements"), "node"))
     smallest = linked.groupBy("component").agg(F.min("set_id").alias("component_id"))
     named = attach(linked.select("digest", "component"), F.col("component"), smallest)
