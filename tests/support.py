@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starfold.schema import SCHEMAS
 from starfold.sources.tables import table_path
@@ -57,6 +58,26 @@ def stopping(owner: type, method: str, afterwards: bool = False) -> AbstractCont
     return mock.patch.object(owner, method, die)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Now and then, forget all shuffle output, as Spark does when an executor is lost."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose_repeatedly() -> None:
+        for _ in range(20):
+            if finished.wait(0.4):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose_repeatedly)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows)
     return sorted(rows, key=_sort_key)

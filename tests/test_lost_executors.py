@@ -1,33 +1,14 @@
 """Jobs whose rows depend on partition numbers must give the same result when stages are redone."""
 
-import threading
-
 import pytest
 
 from starfold.queries.catalogue import all_queries
-from tests.support import assert_same_rows, duckdb_over
-
-
-@pytest.fixture
-def shuffle_losses(spark):
-    """Now and then, forget all shuffle output, as Spark does when an executor is lost."""
-    environment, finished = spark._jsc.sc().env(), threading.Event()
-
-    def lose_repeatedly():
-        for _ in range(20):
-            if finished.wait(0.4):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose_repeatedly)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
+from tests.support import assert_same_rows, duckdb_over, losing_shuffle_output
 
 
 @pytest.mark.parametrize("name", ["insert_admission", "round_robin_partition", "movie_clusters"])
-def test_lost_shuffle_output_changes_no_result(spark, sample_dir, many_tasks, shuffle_losses, name):
+def test_lost_shuffle_output_changes_no_result(spark, sample_dir, many_tasks, name):
     query = all_queries()[name]
     expected = duckdb_over(sample_dir).execute(query.sql).fetchall()
-    assert_same_rows(query.run(spark, sample_dir), expected)
+    with losing_shuffle_output(spark):
+        assert_same_rows(query.run(spark, sample_dir), expected)
