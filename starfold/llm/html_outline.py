@@ -54,6 +54,8 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_SURPLUS_DIGITS = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -111,7 +113,7 @@ class Outline:
         self._settle()
 
     def _add_text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
+        self._pieces.append(unescape(_SURPLUS_DIGITS.sub(r"&#\1", text)) if "&" in text else text)
         if self._open_count["a"]:
             self._linked += len(self._pieces[-1].strip())
 
@@ -128,7 +130,12 @@ class Outline:
         is_empty = attributes.endswith("/") and not is_block and tag != "a"
         if is_empty or tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
-        if is_block:
+        if tag == "a":
+            # Links do not nest, and an anchor without an address is no link.
+            self._end("a")
+            if "href" not in attributes.lower():
+                return
+        elif is_block:
             self._end("p")
             while self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._end(self._current.tag)

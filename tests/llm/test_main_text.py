@@ -25,6 +25,7 @@ LAYOUTS = [
     f"<form><div class=sidebar-left><article><h1>Title</h1>{BODY}</article>Imprint</div></form>",
     f"<div class='page has-sidebar'><section>Title</section><section>{BODY}</section></div>",
     f"<div id=header>Us</div><ul><li>{LINKS}</ul><h1><a href=/>Title</a></h1><p>{BODY}</p>{LINKS}",
+    f"<a name=top><article>Title <a href=/>{BODY[:20]}<a name=rest>{BODY[20:]}</article>",
     f"Title {BODY}",
 ]
 
@@ -38,6 +39,7 @@ LAYOUTS = [
         ("<p title='a>b' class=x>1 < 2 <3", ["1 < 2 <3"]),
         ("<ul><li class=ad>x<li>a</ul></div></span>b", ["a", "b"]),
         ("a<p hidden>x<p style='display: none'>x<p>b<svg/>c<svg><text>x</svg>", ["a", "bc"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
         ("a<script>never closed", ["a"]),
         ("a<!-- never closed", ["a"]),
         ("a<p class='cut off", ["a"]),
