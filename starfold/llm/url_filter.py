@@ -12,7 +12,7 @@ import math
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starfold.llm.columns import text_of
@@ -87,16 +87,17 @@ def host_reputation(
     )
     evidence, strengths, overall = _pool_upwards(_with_ancestors(counts, suffixes))
 
+    # A beta distribution is kept as its ``weight`` in pages, of which ``alpha`` are bad.
     rated = _with_ancestors(hosts.select("host").distinct(), suffixes)
-    rated = rated.withColumn("bad_rate", F.lit(overall))
+    root = {"alpha": F.lit(overall.bad + 0.5), "weight": F.lit(overall.pages + 1)}
+    rated = rated.withColumns(root)
     for level in reversed(_LEVELS):
-        weight = strengths[level] + F.zeroifnull("pages")
-        mean = (strengths[level] * F.col("bad_rate") + F.zeroifnull("bad")) / weight
         rated = attach(rated, F.col(level), evidence[level].select(level, "pages", "bad"))
-        rated = rated.withColumns({"bad_rate": mean, "weight": weight})
+        rated = rated.fillna(0, ["pages", "bad"]).withColumns(_child_posterior(strengths[level]))
+    mean = F.col("alpha") / F.col("weight")
     margin = F.sqrt(-math.log(1 - credibility) / (2 * (F.col("weight") + 1)))
-    floor = F.greatest(F.col("bad_rate") - margin, F.lit(0.0))
-    return rated.select("host", "bad_rate", floor.alias("bad_rate_floor"))
+    floor = F.greatest(mean - margin, F.lit(0.0))
+    return rated.select("host", mean.alias("bad_rate"), floor.alias("bad_rate_floor"))
 
 
 def prior_strength(groups: DataFrame, parents: Sequence[str]) -> float:
@@ -123,22 +124,40 @@ def prior_strength(groups: DataFrame, parents: Sequence[str]) -> float:
     return min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR)
 
 
-def _pool_upwards(counts: DataFrame) -> tuple[dict[str, DataFrame], dict[str, float], float]:
-    """Each level's counts and prior strength, and the rate over all.
-
-    Pages of one group are correlated, so they count for fewer in its parent: never for more than
-    the prior's strength plus one. A huge host therefore cannot speak for its whole domain.
-    """
+def _pool_upwards(counts: DataFrame) -> tuple[dict[str, DataFrame], dict[str, float], Row]:
+    """Each level's counts and prior strength, and the counts over all."""
     evidence, strengths = {}, {}
     for depth, level in enumerate(_LEVELS, start=1):
         parents = _LEVELS[depth:]
         evidence[level] = materialize(counts)
         strengths[level] = prior_strength(evidence[level], parents)
-        worth = (strengths[level] + 1) / (strengths[level] + F.col("pages"))
+        worth = _worth_to_parent(strengths[level])
         discounted = (F.sum(F.col(name) * worth).alias(name) for name in ("pages", "bad"))
         counts = evidence[level].groupBy(*parents).agg(*discounted)
-    pages, bad = counts.fillna(0).first()
-    return evidence, strengths, (bad + 0.5) / (pages + 1)
+    return evidence, strengths, counts.fillna(0).first()
+
+
+def _worth_to_parent(strength: float) -> Column:
+    """What each page of a group counts for in its parent, given that they are correlated.
+
+    All together count for the strength plus one at most, so a huge host cannot speak for a domain.
+    """
+    return (strength + 1) / (strength + F.col("pages"))
+
+
+def _child_posterior(strength: float) -> dict[str, Column]:
+    """Turn a parent's posterior into that of a child with these ``pages`` and ``bad`` ones.
+
+    The prior is what the parent knows without the child, so that no page counts twice. It is as
+    strong as the level allows only where that is a lot.
+    """
+    worth = _worth_to_parent(strength)
+    others = F.col("weight") - worth * F.col("pages")
+    inherited = strength / (strength + others + 1)
+    return {
+        "alpha": inherited * (F.col("alpha") - worth * F.col("bad")) + F.col("bad"),
+        "weight": inherited * others + F.col("pages"),
+    }
 
 
 def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:

@@ -78,6 +78,14 @@ def test_hosts_inherit_their_domains_standing_until_they_have_their_own(spark):
     assert dict(results(judged, "url", "verdict")) == expected
 
 
+def test_two_bad_pages_condemn_no_domain_however_alike_its_hosts_may_be(spark):
+    counts = {f"h{n}.{'ab'[n % 2]}.com": (2 + 36 * (n % 2), 40) for n in range(10)}
+    urls = ["http://new.b.com/", "http://new.c.com/", "http://seen.c.com/"]
+    pages = frame(spark, [(1, url, "") for url in urls], "pages")
+    judged = judge_urls(pages, outcomes(spark, counts | {"seen.c.com": (2, 2)}))
+    assert_same_rows(results(judged, "url", "verdict"), zip(urls, ["block", "allow", "allow"]))
+
+
 def test_the_prior_strength_is_recovered_from_simulated_hosts(spark):
     chance = np.random.default_rng(0)
     means = np.repeat([0.1, 0.4, 0.7], 700)
