@@ -50,9 +50,7 @@ def in_first_only(first: DataFrame, second: DataFrame) -> DataFrame:
 def genre_matrix(per_genre: DataFrame) -> DataFrame:
     """Lay a table with one row per genre out as a matrix, with columns ``a_*`` and ``b_*``.
 
-    Genres are a fixed vocabulary, so the matrix does not grow with movies, users or ratings.
+    This is the library's one cross join, and its rows are the result. Genres are a fixed
+    vocabulary, so the matrix does not grow with movies, users or ratings.
     """
-    vocabulary = per_genre.agg(F.collect_list("genreid")).scalar()
-    cells = prefixed(per_genre, "a_").withColumn("_vocabulary", vocabulary)
-    cells = cells.withColumn("b_genreid", F.explode("_vocabulary")).drop("_vocabulary")
-    return cells.join(prefixed(per_genre, "b_"), "b_genreid")
+    return prefixed(per_genre, "a_").crossJoin(prefixed(per_genre, "b_"))

@@ -17,13 +17,15 @@ UNSCALABLE_STEPS = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
     r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 )
+# The one cross join that is meant: each genre with each genre.
+GENRE_MATRIX = re.compile(r"(CartesianProduct|BroadcastNestedLoopJoin).*a_genreid.*b_genreid.*")
 
 write_parquet = DataFrameWriter.parquet
 
 
 def assert_scalable(frame):
     plan = frame._jdf.queryExecution().executedPlan().toString()
-    assert not UNSCALABLE_STEPS.search(plan), plan
+    assert not UNSCALABLE_STEPS.search(GENRE_MATRIX.sub("", plan)), plan
 
 
 def write_if_scalable(writer, *args, **kwargs):
