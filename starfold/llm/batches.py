@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text, or list elements, that a task works on at once. No value is ever cut.
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
@@ -22,14 +24,27 @@ def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, returns
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, _slices(batch))
+        pa.default_memory_pool().release_unused()
+
+    return map_batches(apply, returns, values)
+
 
+def map_batches(function: Callable, returns: str, *columns: Column | str) -> Column:
+    """Call a function from an iterator of Arrow batches to an iterator of their results.
+
+    Unless the session has chosen a batch size, this sets it to that of a slice. A batch is held
+    several times outside the heap, which at Spark's default is hundreds of megabytes a task.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, SLICE_SIZE)
     # Spark would otherwise be free to copy the call into each filter and projection that uses it.
-    return F.arrow_udf(apply, returns).asNondeterministic()(values)
+    return F.arrow_udf(function, returns).asNondeterministic()(*columns)
 
 
 def _slices(batch: pa.Array) -> Iterator[pa.Array]:
     measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
-    numbers = np.cumsum(measure(batch).to_numpy()) // SLICE_SIZE
+    numbers = offsets_of(measure(batch))[:-1] // SLICE_SIZE
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(numbers)) + 1), len(batch)]):
         yield batch.slice(start, end - start)
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.llm.batches import map_slices
+from starfold.llm.batches import map_batches, map_slices
 from starfold.llm.columns import text_of
 from starfold.llm.html_outline import Block, Element, Outline, name_words
 from starfold.llm.keys import attach, spare_name
@@ -72,7 +72,7 @@ def extract_main_text(
             texts = (_main_text(a.as_py(), b.as_py() or ()) for a, b in zip(sources, choices))
             yield pa.array(texts, pa.string())
 
-    text = F.arrow_udf(extract, "string").asNondeterministic()(text_of(html_col), paths)
+    text = map_batches(extract, "string", text_of(html_col), paths)
     return attach(pages, host_of(text_of(url_col)), winners).withColumn("text", text).drop(paths)
 
 

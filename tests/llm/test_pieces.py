@@ -18,7 +18,8 @@ def library():
     return sentencepiece.SentencePieceProcessor(model_file=str(path))
 
 
-def test_awkward_texts_encode_and_decode_as_in_the_library(spark, library, monkeypatch):
+def test_awkward_texts_encode_and_decode_as_in_the_library(spark, configure, library, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
     monkeypatch.setattr(batches, "SLICE_SIZE", 500)
     monkeypatch.setattr(pieces, "REMEMBERED_CHARACTERS", 2000)
     chance = random.Random(0)
