@@ -133,6 +133,7 @@ class Database:
         if self._at(_PENDING).exists():
             for source, target in json.loads(self._at(_PENDING).read_text()):
                 self._at(source).move_unless_taken(self._at(target))
+            self.spark.catalog.refreshByPath(self.root)
 
 
 class Change(Database):

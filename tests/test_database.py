@@ -58,6 +58,14 @@ def test_tables_are_plain_folders_that_can_be_moved(spark, tmp_path):
     assert Database(spark, str(tmp_path / "there")).read("t").count() == 3
 
 
+def test_a_cached_table_does_not_outlive_its_replacement(spark, database):
+    for size in (2, 5):
+        with database.change() as change:
+            change.replace("t", spark.range(size))
+        assert database.read("t").cache().count() == size
+    database.read("t").unpersist()
+
+
 def test_a_folder_that_is_no_table_is_left_alone(spark, tmp_path):
     (tmp_path / "notes").mkdir()
     (tmp_path / "notes" / "keep.txt").touch()
