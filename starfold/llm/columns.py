@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,15 @@ def row_key(id_col: str, text_col: str) -> Column:
     return hash128(F.concat(name, F.lit(":"), text_of(text_col)))
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A column name that none of the frames uses."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def struct_of(names: list[str]) -> Column:
     """The named columns as one struct. Names are taken literally, dots and all."""
     return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in names))

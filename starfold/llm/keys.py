@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.llm import bloom
+from starfold.llm.columns import spare_name
 from starfold.plans.staging import materialize
 
 # So many keys of at most 16 bytes make a hash table of about 40 MB.
 MAX_BROADCAST_KEYS = 500_000
 
 
-def spare_name(stem: str, *frames: DataFrame) -> str:
-    """A column name that none of the frames uses."""
-    taken = {name.lower() for frame in frames for name in frame.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing columns of the same name."""
     name = spare_name("fields", rows)
@@ -41,27 +34,48 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") ->
     return keyed.join(table.toDF(other, *added), matching, how).drop(own, other)
 
 
-class KeySet:
-    """The distinct values of a column of short keys, stored once, for filtering wide rows.
+class SideTable:
+    """A narrow table, keyed by its first column and stored once, that few of the wide rows match.
 
-    The keys are counted. Up to ``MAX_BROADCAST_KEYS`` they are broadcast and the rows stay where
-    they are; beyond that both sides are shuffled. The answer is the same either way.
+    Its rows are counted, which picks the plan but never the answer. Between ``MAX_BROADCAST_KEYS``
+    and ``bloom.CAPACITY`` rows, a Bloom filter of the keys is broadcast and only the wide rows that
+    pass it enter the join. Spark broadcasts the table itself only if it measures it as small.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
-        stored = materialize(keys.toDF("key").distinct())
-        self._keys = F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+    def __init__(self, table: DataFrame) -> None:
+        self._table = materialize(table)
+        self._count = self._table.count()
+        self._filter = None
+        if MAX_BROADCAST_KEYS < self._count <= bloom.CAPACITY:
+            self._filter = bloom.BloomFilter(self._table.select(table.columns[0]), self._count)
 
-    def flag(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
-        """Add the boolean column ``name``: whether the row's key is in the set."""
-        marked = attach(rows, key, self._keys.select("key", F.lit(True).alias(name)))
-        return marked.withColumn(name, F.col(name).isNotNull())
+    def attach_to(self, rows: DataFrame, key: Column) -> DataFrame:
+        """All rows, with this table's other columns as ``attach`` adds them."""
+        return self._left_join(rows, key, self._table)
 
     def keep(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows whose key is in the set."""
-        return attach(rows, key, self._keys, "inner")
+        """``attach_to`` for only the rows whose key is in the table."""
+        possible = rows if self._filter is None else self._filter.split(rows, key)[0]
+        return attach(possible, key, self._table, "inner")
+
+    def _left_join(self, rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+        if self._filter is None:
+            return attach(rows, key, table)
+        possible, absent = self._filter.split(rows, key)
+        unmatched = absent.drop(*table.columns[1:])
+        return attach(possible, key, table).unionByName(unmatched, allowMissingColumns=True)
+
+
+class KeySet(SideTable):
+    """The distinct values of a column of short keys, broadcast up to ``MAX_BROADCAST_KEYS``."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        super().__init__(keys.toDF("key").distinct())
+        if self._count <= MAX_BROADCAST_KEYS:
+            self._table = F.broadcast(self._table)
 
     def drop(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose key is not in the set."""
         found = spare_name("found", rows)
-        return self.flag(rows, key, found).where(~F.col(found)).drop(found)
+        marked = self._left_join(rows, key, self._table.withColumn(found, F.lit(True)))
+        return marked.where(F.col(found).isNull()).drop(found)

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.batches import map_batches, map_slices
-from starfold.llm.columns import text_of
+from starfold.llm.columns import spare_name, text_of
 from starfold.llm.html_outline import Block, Element, Outline, name_words
-from starfold.llm.keys import attach, spare_name
+from starfold.llm.keys import attach
 from starfold.llm.urls import host_of
 from starfold.plans.ranking import top_per_group
 from starfold.plans.staging import materialize

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.llm.columns import row_key, text_of
+from starfold.llm.columns import row_key, spare_name, text_of
 from starfold.llm.exact_copies import first_of_each
-from starfold.llm.keys import KeySet, attach, spare_name
+from starfold.llm.keys import KeySet, attach
 from starfold.llm.prefix_join import Threshold, similar_components, similar_pairs
 from starfold.llm.shingles import shingle_set
 from starfold.plans.staging import materialize, materialize_steps

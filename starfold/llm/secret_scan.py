@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm import trigrams
-from starfold.llm.columns import let, running_sums, text_of
-from starfold.llm.keys import attach, spare_name
-from starfold.plans.staging import materialize
+from starfold.llm.columns import let, running_sums, spare_name, text_of
+from starfold.llm.keys import SideTable
 
 
 class SecretRule(NamedTuple):
@@ -82,7 +81,7 @@ def find_secrets(
     if index is None:
         index = trigrams.build_index(docs, id_col, text_col, trigrams.trigrams_in(queries.values()))
     suspected = spare_name("suspected", docs)
-    candidates = materialize(trigrams.search_index(index, queries)).toDF("doc", suspected)
+    candidates = SideTable(trigrams.search_index(index, queries).toDF("doc", suspected))
 
     def verify(text: Column) -> Column:
         found = []
@@ -95,7 +94,7 @@ def find_secrets(
         let(text_of(text_col), verify),
         lambda span: F.struct(*(span[field].alias(field) for field in ("kind", "start", "end"))),
     )
-    return attach(docs, F.col(id_col), candidates).withColumn("secrets", spans).drop(suspected)
+    return candidates.attach_to(docs, F.col(id_col)).withColumn("secrets", spans).drop(suspected)
 
 
 def _matches(text: Column, rule: SecretRule, rank: int) -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.errors import require_positive_int
-from starfold.llm.columns import struct_of
-from starfold.llm.keys import spare_name, with_fields
+from starfold.llm.columns import spare_name, struct_of
+from starfold.llm.keys import with_fields
 from starfold.plans.ordering import with_ordinal
 
 # The ring is sent to every task, and one count per node is collected.

@@ -21,7 +21,8 @@ SCHEMAS = {
 
 # Names that the operators use inside, and one that needs quoting.
 CLASHING = """key count hash content group row doc id size digest component value rank point
-    _own _other _found _fields _family _paths _place _suspected _slice _index a.b""".split()
+    _own _other _found _fields _family _paths _place _suspected _slice _index _hash _block
+    _words a.b""".split()
 
 
 def as_table(name: str, rows: Iterable[tuple]) -> pa.Table:
