@@ -7,6 +7,7 @@ of the same lines with their numbers already attached.
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from starfold.plans.joins import lookup
 from starfold.plans.ordering import with_running_sums
 from starfold.plans.staging import materialize
 from starfold.schema import DUMP_LINES, LINES, MOVIE_TABLES
-from starfold.sources.files import Location
+from starfold.sources.files import FreshFolder, Location
 
 # What the files in a folder of text written by Spark are called, checksums included.
 _EXPORT_FILE = re.compile(r"\.?(part-\d+-[-0-9a-f]+\.txt|_SUCCESS|_temporary)(\.crc)?")
@@ -63,10 +64,23 @@ def read_dump(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the column ``line`` as a folder of headerless UTF-8 text, replacing an earlier export.
 
-    A path that holds anything other than an earlier export is refused, so that a mistyped
-    argument cannot cost any data.
+    A path that holds anything other than an earlier export is refused. Nothing is deleted: the
+    earlier export stays in place until the new one is whole, and is then kept in the folder
+    ``_replaced`` beside it.
     """
-    target = Location(lines.sparkSession, path)
+    spark, writer = lines.sparkSession, lines.select("line").write
+    target = Location(spark, path)
     if target.is_file() or not all(map(_EXPORT_FILE.fullmatch, target.names())):
         raise FileExistsError(f"{path} exists and is not an earlier text export")
-    lines.select("line").write.mode("overwrite").text(path)
+    if not target.names():
+        writer.mode("append").text(path)
+        return
+    parent, name = target.absolute_url().rsplit("/", 1)
+    draft = FreshFolder(spark, parent, "_draft")
+    try:
+        writer.text(draft.url)
+        target.move_unless_taken(Location(spark, f"{parent}/_replaced/{name}-{uuid4().hex}"))
+        draft.move_unless_taken(target)
+    finally:
+        draft.remove()
+    spark.catalog.refreshByPath(path)

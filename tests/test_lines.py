@@ -37,6 +37,17 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     assert_same_rows(spark.read.text(str(tmp_path)), [("0",), ("1",), ("2",)])
 
 
+def test_the_export_before_survives_a_failed_run_and_is_kept_after_a_good_one(spark, tmp_path):
+    output = str(tmp_path / "report")
+    write_lines(spark.sql("SELECT 'first' AS line"), output)
+    with pytest.raises(Exception, match="stopped halfway"):
+        write_lines(spark.sql("SELECT string(raise_error('stopped halfway')) AS line"), output)
+    write_lines(spark.read.text(output).selectExpr("upper(value) AS line"), output)
+    assert_same_rows(spark.read.text(output), [("FIRST",)])
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_replaced", "report"]
+    assert [part.read_text() for part in tmp_path.glob("_replaced/*/part-*")] == ["first\n"]
+
+
 @pytest.mark.parametrize("name", ["notes.txt", "part-00000.snappy.parquet", "part-time.csv"])
 def test_an_export_never_replaces_other_data(spark, tmp_path, name):
     (tmp_path / name).write_text("keep me")
