@@ -87,8 +87,7 @@ def partition(spark: SparkSession, args: Namespace) -> None:
     with Database(spark, args.database).change() as change:
         columns = change.read(args.table).columns
         order = [name for name in ("line_no", *RATING_ORDER) if name in columns]
-        ratings.partition_base(change, [scheme], order, args.table, args.check_keys)
-        ratings.verify_base(change, scheme, order, args.table).require_sound()
+        ratings.partition_base(change, [scheme], order, args.table, args.check_keys, verify=True)
     layouts.summarize(change, ratings.layout_name(scheme, args.table)).show(args.partitions)
 
 

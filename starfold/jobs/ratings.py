@@ -109,17 +109,22 @@ def partition_base(
     order: Sequence[str],
     table: str = BASE_TABLE,
     check_keys: bool = False,
+    verify: bool = False,
 ) -> None:
     """Build one layout of the base table per scheme, replacing an earlier one of its kind.
 
-    With ``check_keys``, a null or repeated pair of user and movie in a partition is an error.
+    With ``check_keys``, a null or repeated pair of user and movie in a partition is an error. With
+    ``verify``, so is a row that is lost, doubled or misplaced when the layout is read back.
     """
 
     def build(scheme: Scheme) -> None:
+        name = layout_name(scheme, table)
         placement = scheme.place(_as_not_inserted(change.read(table)), order)
-        layouts.store_layout(change, layout_name(scheme, table), placement)
+        layouts.store_layout(change, name, placement)
         if check_keys:
-            _require_keys(change.read(layout_name(scheme, table)))
+            _require_keys(change.read(name))
+        if verify:
+            layouts.verify_layout(change, name, placement, VALUES).require_sound()
 
     map_concurrently(change.spark, build, schemes)
 
@@ -349,8 +354,7 @@ def _load_and_insert(
 ) -> DataFrame:
     with Database(spark, output).change() as change:
         load_base(change, path)
-        partition_base(change, [scheme], ["line_no"])
-        verify_base(change, scheme, ["line_no"]).require_sound()
+        partition_base(change, [scheme], ["line_no"], verify=True)
         if requests is not None:
             insert_requests(change, requests)
     return change.read(layout_name(scheme))
