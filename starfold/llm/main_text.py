@@ -2,8 +2,9 @@
 
 Each page scores its containers and votes for the tag-and-class path of the best one. Spark counts
 the votes per host, and a path wins if it was chosen on most of the pages that offered it. Every
-page is then read again and cut at a winning path. So a short article beside a long unmarked column
-still comes out right, because the host's other pages know where articles stand.
+page is then read again and cut at the most-voted winner that it holds, or else at its own best
+path. So a short article beside a long unmarked column still comes out right, because the host's
+other pages know where articles stand.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.batches import map_batches, map_slices
-from starfold.llm.columns import spare_name, text_of
+from starfold.llm.columns import row_key, spare_name, text_of
 from starfold.llm.html_outline import Block, Element, Outline, name_words
-from starfold.llm.keys import attach
+from starfold.llm.keys import SideTable
 from starfold.llm.urls import host_of
-from starfold.plans.ranking import top_per_group
+from starfold.plans.joins import lookup
 from starfold.plans.staging import materialize
 
 # Elements that can hold an article, and words in classes, ids and roles that say they do.
@@ -36,10 +37,8 @@ TAG_BONUS = {"article": 2.5, "main": 1.5}
 NAME_BONUS = 1.5
 HEADLINE_BONUS = 2.0
 
-# A page offers its best paths for the vote, and a host keeps its most popular winners. A page
-# that has none of them is cut at its own best path, so neither number can cost a page its text.
+# A page offers its best paths for the vote.
 BALLOT_PATHS = 8
-HOST_PATHS = 32
 
 # Outside an article element, a list item or loose text with this share of links is a menu.
 MENU_LINK_SHARE = 0.7
@@ -47,6 +46,10 @@ _MENU_HOLDERS = CONTAINER_TAGS | {"li"}
 
 _SERIAL_NUMBER = re.compile(r"[0-9]{2,}")
 
+# The distinct paths that a page holds, best first, and how many of them it offers for the vote.
+_BALLOT = pa.struct({"paths": pa.list_(pa.int64()), "offered": pa.int32()})
+_BALLOTS = "struct<paths:array<long>,offered:int>"
+
 
 class _Container(NamedTuple):
     score: float
@@ -64,50 +67,64 @@ def extract_main_text(
     A page without a host goes by its own scores. Repeated pages vote as often as they come and get
     equal texts. Of equally good containers, the first on the page is taken.
     """
-    paths = spare_name("paths", pages)
-    winners = materialize(winning_paths(pages, min_votes, url_col, html_col)).toDF("host", paths)
+    key, html, host = row_key(url_col, html_col), text_of(html_col), host_of(text_of(url_col))
+    ballot = map_slices(_ballots, html, _BALLOTS).alias("ballot")
+    voters = pages.where(host != "").select(key.alias("key"), host.alias("host"), ballot)
+    held = _held_paths(materialize(voters))
+    path = spare_name("path", pages)
+    overruled = _overruled(held, materialize(_winners(held, min_votes))).toDF("key", path)
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for sources, choices in batches:
-            texts = (_main_text(a.as_py(), b.as_py() or ()) for a, b in zip(sources, choices))
+            texts = (_main_text(a.as_py(), b.as_py()) for a, b in zip(sources, choices))
             yield pa.array(texts, pa.string())
 
-    text = map_batches(extract, "string", text_of(html_col), paths)
-    return attach(pages, host_of(text_of(url_col)), winners).withColumn("text", text).drop(paths)
+    text = map_batches(extract, "string", html, path)
+    return SideTable(overruled).attach_to(pages, key).withColumn("text", text).drop(path)
 
 
-def winning_paths(
-    pages: DataFrame, min_votes: int = 2, url_col: str = "url", html_col: str = "html"
-) -> DataFrame:
-    """Each ``host`` that has winners, with their hashes in ``paths``, most votes first."""
-    ballot = map_slices(_ballots, text_of(html_col), "array<long>")
-    offers = pages.select(host_of(text_of(url_col)).alias("host"), ballot.alias("ballot"))
-    tally = (
-        offers.where(F.col("host") != "")
-        .select("host", F.posexplode("ballot").alias("choice", "path"))
+def _held_paths(voters: DataFrame) -> DataFrame:
+    """A row for each page and ``path``, saying whether the page offers it and votes for it."""
+    places = F.posexplode("ballot.paths").alias("place", "path")
+    is_offer = F.col("place") < F.col("offered")
+    flags = {"is_offer": is_offer, "is_vote": is_offer & (F.col("place") == 0)}
+    return voters.select("key", "host", "ballot.offered", places).withColumns(flags)
+
+
+def _winners(held: DataFrame, min_votes: int) -> DataFrame:
+    """Every winning ``path`` of every ``host``, with its ``votes``."""
+    return (
+        held.where("is_offer")
         .groupBy("host", "path")
-        .agg(F.count_if(F.col("choice") == 0).alias("votes"), F.count("*").alias("offers"))
+        .agg(F.count_if("is_vote").alias("votes"), F.count("*").alias("offers"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("offers")))
+        .drop("offers")
     )
-    leaders = top_per_group(tally, ["host"], [F.desc("votes"), "path"], HOST_PATHS)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "path")))["path"]
-    return leaders.groupBy("host").agg(in_order.alias("paths"))
+
+
+def _overruled(held: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each page's ``key`` and most-voted winning ``path``, unless it chose that path itself."""
+    ranked = F.struct(-F.col("votes"), "path", "is_vote")
+    matches = lookup(held, winners, ["host", "path"], "inner")
+    best = matches.groupBy("key").agg(F.min(ranked).alias("best"))
+    return best.where(~F.col("best.is_vote")).select("key", "best.path")
 
 
 def _ballots(sources: pa.Array) -> pa.Array:
-    def ballot(html: str) -> list[int]:
-        paths = (found.path for found in _containers(Outline(html)) if found.score > 0)
-        return list(dict.fromkeys(paths))[:BALLOT_PATHS]
+    def ballot(html: str) -> tuple[list[int], int]:
+        containers = _containers(Outline(html))
+        paths = list(dict.fromkeys(found.path for found in containers))
+        offered = {found.path for found in containers if found.score > 0}
+        return paths, min(len(offered), BALLOT_PATHS)
 
-    return pa.array(map(ballot, sources.to_pylist()), pa.list_(pa.int64()))
+    return pa.array(map(ballot, sources.to_pylist()), _BALLOT)
 
 
-def _main_text(html: str, winners: Sequence[int]) -> str:
+def _main_text(html: str, path: int | None) -> str:
     outline = Outline(html)
     containers = _containers(outline)
-    offered = {found.path for found in containers}
-    own = [found.path for found in containers[:1] if found.score > 0]
-    path = next((path for path in (*winners, *own) if path in offered), None)
+    if path is None and containers and containers[0].score > 0:
+        path = containers[0].path
     chosen = [found.element for found in containers if found.path == path]
     inside = {number for element in chosen for number in range(element.number, element.last + 1)}
     blocks = (block for block in outline.blocks if block.element.number in inside)

@@ -69,6 +69,27 @@ def test_the_hosts_vote_corrects_a_page_that_misleads(spark, names):
     assert_same_rows(results(extract_main_text(pages), "url", "html", "text"), cases)
 
 
+def test_every_template_of_a_host_keeps_its_vote(spark):
+    def page(template, article, column):
+        return f"<div class={template}>{article}</div><div class=k2>{column}</div>"
+
+    cases = []
+    for template in (f"k{first}{second}" for first in "uvwxy" for second in "ghijklmn"):
+        cases += [(page(template, BODY, "About us"), BODY)] * 2
+        cases += [(page(template, "Short news.", NOISE), "Short news.")]
+    pages = frame(spark, [(None, "http://a.test/", html) for html, _ in cases], "pages")
+    assert_same_rows(results(extract_main_text(pages), "html", "text"), cases)
+
+
+def test_a_page_is_cut_at_the_most_voted_winner_that_it_holds(spark):
+    often, seldom = "<article class=k1>{}</article>", "<div class=k2>{}</div>"
+    cases = [(often.format(BODY), BODY)] * 6 + [(seldom.format(BODY), BODY)] * 2
+    cases += [(seldom.format(NOISE) + often.format("Short news."), "Short news.")] * 2
+    cases += [(seldom.format(NOISE) + often.format("<a href=/>Only a link</a>"), "Only a link")]
+    pages = frame(spark, [(None, "http://a.test/", html) for html, _ in cases], "pages")
+    assert_same_rows(results(extract_main_text(pages), "html", "text"), cases)
+
+
 def test_odd_pages(spark):
     cases = [
         (None, ""),
