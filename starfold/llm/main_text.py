@@ -37,16 +37,14 @@ TAG_BONUS = {"article": 2.5, "main": 1.5}
 NAME_BONUS = 1.5
 HEADLINE_BONUS = 2.0
 
-# A page offers its best paths for the vote.
-BALLOT_PATHS = 8
-
 # Outside an article element, a list item or loose text with this share of links is a menu.
 MENU_LINK_SHARE = 0.7
 _MENU_HOLDERS = CONTAINER_TAGS | {"li"}
 
 _SERIAL_NUMBER = re.compile(r"[0-9]{2,}")
 
-# The distinct paths that a page holds, best first, and how many of them it offers for the vote.
+# The distinct paths that a page holds, best first, and how many of them it offers for the vote:
+# all that have a positive score.
 _BALLOT = pa.struct({"paths": pa.list_(pa.int64()), "offered": pa.int32()})
 _BALLOTS = "struct<paths:array<long>,offered:int>"
 
@@ -115,7 +113,7 @@ def _ballots(sources: pa.Array) -> pa.Array:
         containers = _containers(Outline(html))
         paths = list(dict.fromkeys(found.path for found in containers))
         offered = {found.path for found in containers if found.score > 0}
-        return paths, min(len(offered), BALLOT_PATHS)
+        return paths, len(offered)
 
     return pa.array(map(ballot, sources.to_pylist()), _BALLOT)
 

@@ -90,6 +90,15 @@ def test_a_page_is_cut_at_the_most_voted_winner_that_it_holds(spark):
     assert_same_rows(results(extract_main_text(pages), "html", "text"), cases)
 
 
+def test_a_block_that_most_pages_rank_low_does_not_win(spark):
+    blurb = "<div class=k1>About us</div>"
+    boxes = "<div>A somewhat longer box</div>" * 20
+    cases = [(blurb, "About us")] * 2
+    cases += [(f"<article class={name}>{BODY}</article>{boxes}{blurb}", BODY) for name in "xyz"]
+    pages = frame(spark, [(None, "http://a.test/", html) for html, _ in cases], "pages")
+    assert_same_rows(results(extract_main_text(pages), "html", "text"), cases)
+
+
 def test_odd_pages(spark):
     cases = [
         (None, ""),
