@@ -10,11 +10,12 @@ learnt from international numbers, finds a local one, which can vouch for furthe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.errors import require_positive_int
@@ -53,9 +54,12 @@ _MENTION = pa.struct(
 )
 _MENTIONS = "array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>>>"
 
+# A confidence that rises by no more than this has only been rounded differently.
+_ROUNDING = 1e-12
+
 
 class Trust(NamedTuple):
-    """What a pattern needs to be trusted, and how many turns trust may spread for.
+    """What a pattern needs to be trusted, and optionally how many turns trust may spread for.
 
     A pattern's confidence is the sum of its distinct values' scores over their number plus one,
     and its support is the number of them that have a score. Copies of a text add to neither.
@@ -63,7 +67,7 @@ class Trust(NamedTuple):
 
     min_confidence: float = 0.7
     min_support: int = 3
-    max_turns: int = 3
+    max_turns: int | None = None
 
 
 def find_personal_data(
@@ -104,32 +108,61 @@ def find_personal_data(
 def bootstrap(graph: DataFrame, seeds: DataFrame, trust: Trust = Trust()) -> DataFrame:
     """Each seed or discovered ``value`` with its ``confidence``, from edges ``(pattern, value)``.
 
-    Stops after the first turn that discovers nothing. Each turn's scores are stored, so a lost
-    executor undoes one turn at most.
+    Stops after the first turn that neither discovers a value nor raises a confidence. Each turn's
+    scores are stored, so a lost executor undoes one turn at most.
     """
-    require_positive_int("max_turns", trust.max_turns)
+    if trust.max_turns is not None:
+        require_positive_int("max_turns", trust.max_turns)
     edges = materialize(graph.distinct())
     sizes = materialize(edges.groupBy("pattern").count().where(F.col("count") >= trust.min_support))
     edges = materialize(attach(edges, F.col("pattern"), sizes, "inner"))
     scores = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
-    for _ in range(trust.max_turns):
-        patterns = (
-            attach(edges, F.col("value"), scores, "inner")
-            .groupBy("pattern")
-            .agg((F.sum("confidence") / (F.max("count") + 1)), F.count("*"))
-            .toDF("pattern", "confidence", "support")
-        )
-        trusted = patterns.where(
-            (F.col("confidence") >= trust.min_confidence) & (F.col("support") >= trust.min_support)
-        )
+    has_risen = F.col("earlier").isNull() | (F.col("confidence") > F.col("earlier") + _ROUNDING)
+    for turn in count(1):
+        trusted = _trusted_patterns(edges, scores, trust)
         vouched = attach(edges, F.col("pattern"), trusted, "inner").select(scores.columns)
-        best = scores.union(vouched).groupBy("value").agg(F.max("confidence").alias("confidence"))
-        earlier, scores = scores, materialize(best)
-        if scores.count() == earlier.count():
+        best = materialize(
+            scores.withColumn("earlier", F.col("confidence"))
+            .unionByName(vouched, allowMissingColumns=True)
+            .groupBy("value")
+            .agg(F.max("confidence").alias("confidence"), F.max("earlier").alias("earlier"))
+        )
+        scores = best.drop("earlier")
+        if turn == trust.max_turns or best.where(has_risen).isEmpty():
             break
     return scores
 
 
+def _trusted_patterns(edges: DataFrame, scores: DataFrame, trust: Trust) -> DataFrame:
+    """Each trusted ``pattern``, with the ``confidence`` at which it and its values settle.
+
+    A pattern raises its weaker values, which raise it in turn. That tends to the highest
+    confidence that any number of its best values would give it alone, so this limit is taken at
+    once and not approached over many turns.
+    """
+    levels = (
+        attach(edges, F.col("value"), scores, "inner")
+        .groupBy("pattern", "count", "confidence")
+        .agg(F.count("*").alias("values"))
+    )
+    best_first = Window.partitionBy("pattern").orderBy(F.desc("confidence"))
+    running = {
+        "total": F.sum(F.col("confidence") * F.col("values")).over(best_first),
+        "support": F.sum("values").over(best_first),
+    }
+    is_pure = F.max("total") / (F.max("count") + 1) >= trust.min_confidence
+    return (
+        levels.withColumns(running)
+        .groupBy("pattern")
+        .agg(
+            F.max(F.col("total") / (F.col("support") + 1)).alias("confidence"),
+            (is_pure & (F.max("support") >= trust.min_support)).alias("is_trusted"),
+        )
+        .where("is_trusted")
+        .drop("is_trusted")
+    )
+
+
 def _ordered_spans() -> Column:
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     spans = F.collect_set(F.struct(rank, "kind", "start", "end", "confidence"))

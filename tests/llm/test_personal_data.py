@@ -3,7 +3,7 @@ import re
 from hashlib import sha256
 
 from starfold.llm import queries
-from starfold.llm.personal_data import Trust, find_personal_data
+from starfold.llm.personal_data import Trust, bootstrap, find_personal_data
 from tests.llm.corpus import frame, odd_rows, read_rows, results
 from tests.support import assert_same_rows
 
@@ -50,6 +50,13 @@ def discovered(spark, texts, **options):
     )
 
 
+def confidences(spark, patterns, seeds):
+    edges = [(pattern, value) for pattern, values in patterns.items() for value in values]
+    graph = spark.createDataFrame(edges, "pattern string, value long")
+    known = spark.createDataFrame([(seed,) for seed in seeds], "value long")
+    return bootstrap(graph, known)
+
+
 def test_seeds_equal_the_plain_patterns(spark):
     chance = random.Random(0)
     parts = [*"..@@ -+_(a😀٣", "1.", "25", "0.0", "007", "+1 (555) "]
@@ -77,6 +84,31 @@ def test_trust_spreads_from_seeds_to_patterns_to_unseen_identifiers(spark):
     assert discovered(spark, texts) == sorted([*local, "PX-99812"] * 2)
 
 
+def test_trust_spreads_along_a_chain_until_confidence_runs_out(spark):
+    # Each pattern is trusted only once the one before it has found its value.
+    seeds, chain = range(5), range(100, 105)
+    patterns = {f"step {value} _": [*seeds, value - 1, value] for value in chain[1:]}
+    patterns |= {"first _": [*seeds, chain[0]], "too loose _": [*seeds, chain[-1], 200, 201]}
+    expected = dict.fromkeys(seeds, 1.0) | dict.fromkeys(chain, 5 / 6)
+    assert_same_rows(confidences(spark, patterns, seeds), expected.items())
+
+
+def test_a_rise_in_confidence_alone_can_lift_another_pattern(spark):
+    # The second turn finds no value, but raises 100 to 102 enough for the last pattern.
+    patterns = {f"weak {value} _": [0, 1, 2, 3, 4, value] for value in (100, 101, 102)}
+    patterns["strong _"] = range(56)
+    patterns["raising _"] = [*range(20, 56), 100, 101, 102]
+    patterns["last _"] = [100, 101, 102, 40, 41, 42, 200]
+    expected = dict.fromkeys(range(40), 1.0)
+    for _ in range(500):
+        for values in patterns.values():
+            scores = [expected[value] for value in values if value in expected]
+            if len(scores) >= 3 and (confidence := sum(scores) / (len(values) + 1)) >= 0.7:
+                expected |= {value: max(confidence, expected.get(value, 0)) for value in values}
+    assert 200 in expected
+    assert_same_rows(confidences(spark, patterns, range(40)), expected.items())
+
+
 def test_known_values_are_seeds_too(spark):
     badges = [f"EMP-{n:04}" for n in range(10)]
     known = spark.createDataFrame([(badge,) for badge in [*badges[:9], None]], "value string")
