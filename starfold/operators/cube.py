@@ -15,10 +15,18 @@ from starfold.functions.ratings import (
 from starfold.functions.times import utc_date
 from starfold.functions.titles import title_year
 from starfold.plans.joins import lookup
+from starfold.plans.ranking import aggregate_by_key
 
 ALL, UNKNOWN = "all", "unknown"
 
 _PERIODS = ("release_decade", "rating_year")
+_CELL = ("genre", *_PERIODS)
+
+# Periods stay numbers until the end. No decade or year is negative.
+_ALL_PERIODS = -1
+
+# A movie has about two genres. With the subtotals, that is three genres by four periods.
+_CELLS_PER_RATING = 12
 
 
 def cube_of_ratings(ratings: DataFrame, movies: DataFrame, links: DataFrame, now: int) -> DataFrame:
@@ -26,31 +34,31 @@ def cube_of_ratings(ratings: DataFrame, movies: DataFrame, links: DataFrame, now
 
     A rating counts once in each genre of its movie and once in ``ALL``. Subtotals are first made
     per user, so that ``raters`` is an exact count of rows and no set of users is ever gathered.
+    A rating is copied to its cells only in its user's task, so those subtotals are not shuffled.
     """
     genre_id = F.col("genreid").cast("string")
     genres = links.groupBy("movieid").agg(F.collect_list(genre_id).alias("genres"))
-    decade = F.floor(title_year(F.col("title")) / 10) * 10
-    described = movies.select("movieid", decade.alias("decade")).join(genres, "movieid", "full")
+    decade = (F.floor(title_year(F.col("title")) / 10) * 10).alias("release_decade")
+    described = movies.select("movieid", decade).join(genres, "movieid", "full")
     own_genres = F.coalesce("genres", F.array(F.lit(UNKNOWN)))
-    rated = lookup(ratings.where(valid_rating()), described, "movieid").select(
-        "userid",
-        "rating",
-        _label(F.col("decade")).alias("release_decade"),
-        _label(F.when(valid_time(now), F.year(utc_date(F.col("ts"))))).alias("rating_year"),
-        F.array_append(own_genres, ALL).alias("genre"),
-    )
-    cell = ["genre", *_PERIODS]
-    subtotals = [["userid", "genre", *kept] for kept in ((), *zip(_PERIODS), _PERIODS)]
+    year = F.when(valid_time(now), F.year(utc_date(F.col("ts")))).alias("rating_year")
+    valid = ratings.where(valid_rating()).select("userid", "movieid", "rating", year)
+
+    def per_user(rated: DataFrame) -> DataFrame:
+        rated = rated.withColumn("genre", F.explode(F.array_append(own_genres, ALL)))
+        for period in _PERIODS:
+            rated = rated.withColumn(period, F.explode(F.array(period, F.lit(_ALL_PERIODS))))
+        return rated.groupBy("userid", *_CELL).agg(*rating_totals())
+
+    rated = lookup(valid, described, "movieid")
     return (
-        rated.withColumn("genre", F.explode("genre"))
-        .groupingSets(subtotals, "userid", *cell)
-        .agg(*rating_totals())
-        .groupBy(cell)
+        aggregate_by_key(rated, ["userid"], per_user, valid, _CELLS_PER_RATING)
+        .groupBy(*_CELL)
         .agg(*merged_totals(), F.count("userid").alias("raters"))
-        .select(*cell, "rating_count", "raters", mean_rating().alias("average"))
-        .fillna(ALL, list(_PERIODS))
+        .withColumns({period: _label(F.col(period)) for period in _PERIODS})
+        .select(*_CELL, "rating_count", "raters", mean_rating().alias("average"))
     )
 
 
-def _label(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(UNKNOWN))
+def _label(period: Column) -> Column:
+    return F.coalesce(F.when(period == _ALL_PERIODS, ALL), period.cast("string"), F.lit(UNKNOWN))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
@@ -16,6 +17,9 @@ Result = TypeVar("Result")
 
 _JOBS_AT_ONCE = 8
 
+# So many narrow rows are sorted or grouped in some tens of megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at the same time, and return their results in order."""
@@ -34,6 +38,21 @@ def map_concurrently(
     return run_concurrently(spark, *(partial(action, item) for item in items))
 
 
+def task_count(spark: SparkSession, size: int) -> int | None:
+    """The tasks that share ``size`` rows, or ``None`` if they are few enough to leave to Spark.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's fixed number.
+    """
+    tasks = math.ceil(size / ROWS_PER_TASK)
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def spread_by(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Shuffle about ``size`` rows by key, so that more rows make more tasks and not larger ones."""
+    tasks = task_count(rows.sparkSession, size)
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
 def widen(scan: DataFrame) -> DataFrame:
     """Spread a scan of few splits over all cores before costly per-row work.
 

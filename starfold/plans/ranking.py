@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.errors import require_positive_int
+from starfold.plans.parallel import spread_by
 
 _HEAT = "_heat"
 
@@ -48,13 +49,39 @@ def may_be_hot(rows: DataFrame, key: Sequence[str]) -> Column | None:
     Keys are counted in eight hash slots per task, so this shuffles little and collects fewer
     numbers than there are tasks. A few ordinary keys pass the test as well.
     """
+    return _census(rows, key)[1]
+
+
+def _census(rows: DataFrame, key: Sequence[str]) -> tuple[int, Column | None]:
+    """The number of rows and the test ``may_be_hot``, from one pass."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*key), 8 * tasks)
     sizes = rows.rollup(slot.alias("slot")).count()
     fullest = sizes.orderBy(F.desc("count"), "slot").take(tasks // 2 + 1)
-    limit = max(2 * fullest[0]["count"] / tasks, MIN_HOT_ROWS) if fullest else 0
+    total = fullest[0]["count"] if fullest else 0
+    limit = max(2 * total / tasks, MIN_HOT_ROWS)
     hot = [number for number, size in fullest[1:] if size > limit]
-    return slot.isin(hot) if hot else None
+    return total, slot.isin(hot) if hot else None
+
+
+def aggregate_by_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    keys: DataFrame | None = None,
+    fan_out: int = 1,
+) -> DataFrame:
+    """Apply ``aggregate``, whose groups are small and each lie within one value of ``key``.
+
+    Such groups hardly shrink before a shuffle. So the rows are shuffled first, once, to tasks of a
+    bounded size, which allows for each row to become about ``fan_out`` rows there. Hot keys do
+    shrink, and are aggregated where they lie. They are looked for in ``keys``, if that is cheaper.
+    """
+    size, hot = _census(rows if keys is None else keys, key)
+    if hot is None:
+        return aggregate(spread_by(rows, key, size * fan_out))
+    ordinary = spread_by(rows.where(~hot), key, size * fan_out)
+    return aggregate(ordinary).unionByName(aggregate(rows.where(hot)))
 
 
 def mark_first(
