@@ -30,7 +30,7 @@ from starfold.plans.parallel import map_concurrently, run_concurrently
 from starfold.plans.staging import materialize
 from starfold.schema import CATALOGUE_TABLES, FACT_TABLES, MOVIE_TABLES, RATINGS, TableSpec
 from starfold.sources.database import Change, Database
-from starfold.sources.delimited import DUMP_DELIMITER, parse_dump
+from starfold.sources.delimited import DUMP_DELIMITER, format_line, parse_dump
 from starfold.sources.lines import read_dump
 
 Result = TypeVar("Result")
@@ -251,8 +251,12 @@ def _parents_first(spark: SparkSession, action: Callable[[TableSpec], Result]) -
 
 
 def _check_lines(database: Database, lines: DataFrame, spec: TableSpec, now: int) -> DataFrame:
+    """Parse and assess lines. Text that their values spell anyway is not shuffled with them."""
     parents = {parent: database.read(parent) for parent in spec.parents.values()}
-    return assess(parse_dump(lines, spec), spec, parents, now, ["line_no"], accepted="loaded")
+    spelled = F.when(F.col("well_formed"), format_line(spec.schema, DUMP_DELIMITER))
+    parsed = parse_dump(lines, spec).withColumn("line", F.nullif("line", spelled))
+    assessed = assess(parsed, spec, parents, now, ["line_no"], accepted="loaded")
+    return assessed.withColumn("line", F.coalesce("line", spelled))
 
 
 def _store_loaded(

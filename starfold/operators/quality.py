@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.ratings import valid_rating, valid_time
 from starfold.functions.text import unpadded_length
-from starfold.plans.joins import mark_present, union_all
+from starfold.plans.joins import mark_missing, union_all
 from starfold.plans.ranking import mark_first
 from starfold.schema import TableSpec
 
@@ -101,14 +101,14 @@ def assess(
     ``order`` is accepted and the others are ``duplicate_key``. A rejected row claims no key.
     """
     columns, keys = rows.columns, rows.select(*spec.key).dropna()
-    for column, parent in spec.parents.items():
-        rows = mark_present(rows, parents[parent], column, f"_known_{column}")
+    referred = {column: parents[parent] for column, parent in spec.parents.items()}
+    rows = mark_missing(rows, referred, "_unknown_")
     rules = {
         "malformed": ~F.col("well_formed") if "well_formed" in columns else F.lit(False),
         "null_key": any_of(_null_keys(spec).values()),
         "too_long": any_of(_over_lengths(spec).values()),
         "out_of_range": any_of(_out_of_range(spec, now).values()),
-        "orphan": any_of(~F.col(f"_known_{column}") for column in spec.parents),
+        "orphan": any_of(F.col(f"_unknown_{column}") for column in spec.parents),
     }
     checked = rows.select(*columns, first_broken(rules).alias("verdict"))
     passed = F.col("verdict").isNull()

@@ -81,6 +81,25 @@ def mark_present(
     return lookup(rows, present, on).withColumn(flag, F.col(flag).isNotNull())
 
 
+def mark_missing(rows: DataFrame, tables: Mapping[str, DataFrame], prefix: str) -> DataFrame:
+    """For each id column in ``tables``, add ``<prefix><column>``: whether its table lacks the id.
+
+    This is for references that mostly hold. Only distinct ids meet the tables, and the rows are
+    joined to the missing ones, which takes no shuffle unless they are many. Null is not missing.
+    """
+    if not tables:
+        return rows
+    named = (F.struct(F.lit(name).alias("name"), F.col(name).alias("id")) for name in tables)
+    used = rows.select(F.inline(F.array(*named))).dropna().distinct()
+    held = {name: table.select(F.col(name).alias("id")) for name, table in tables.items()}
+    missing = materialize(used.join(union_labelled(held, "name"), ["name", "id"], "left_anti"))
+    for name in tables:
+        flag = prefix + name
+        ids = missing.where(F.col("name") == name).select("id", F.lit(True)).toDF(name, flag)
+        rows = lookup(rows, ids, name).withColumn(flag, F.col(flag).isNotNull())
+    return rows
+
+
 def keep_present(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key ``table`` holds. The key may be hot on both sides."""
     return lookup(rows, table.select(on).distinct(), on, "left_semi")

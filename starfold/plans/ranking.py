@@ -99,15 +99,16 @@ def mark_first(
     are looked for in ``keys``, where that is a cheaper table with all the competing rows' keys.
     """
     competes, partition = F.lit(True) if among is None else among, F.spark_partition_id()
+    size, hot = _census(rows.where(competes) if keys is None else keys, group)
     leads = F.row_number().over(Window.partitionBy(*group, _HEAT).orderBy(*order)) == 1
 
     def final_heat(entrants: DataFrame) -> DataFrame:
+        entrants = spread_by(entrants, [*group, _HEAT], size)
         return entrants.withColumn(flag, leads & F.col(_HEAT).isNull()).drop(_HEAT)
 
     def at_once(part: DataFrame) -> DataFrame:
         return final_heat(part.withColumn(_HEAT, F.when(~competes, partition)))
 
-    hot = may_be_hot(rows.where(competes) if keys is None else keys, group)
     if hot is None:
         return at_once(rows)
     heats = rows.where(hot & competes).withColumn(_HEAT, partition)

@@ -91,6 +91,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """``materialize`` for bulky rows such as lines of text, in the least room.
+
+    Their size on disk then understates that in memory, so they should not be a lookup table.
+    """
+    path = scratch_folder(rows.sparkSession, "stage")
+    rows.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` the result of a long computation, and keep nothing else of it.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starfold.plans.joins import lookup
 from starfold.plans.ordering import with_running_sums
-from starfold.plans.staging import materialize
+from starfold.plans.staging import materialize, materialize_compactly
 from starfold.schema import DUMP_LINES, LINES, MOVIE_TABLES
 from starfold.sources.files import FreshFolder, Location
 
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     if is_archive(path):
         return spark.read.schema(LINES).parquet(path)
     split = ["file_path", "file_block_start"]
-    scanned = materialize(
+    scanned = materialize_compactly(
         spark.read.text(path, lineSep=line_end).select(
             *(f"_metadata.{name}" for name in split),
             F.monotonically_increasing_id().alias("scan_id"),
