@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.literals import array_literal
-from starfold.operators.affinity import viewings
+from starfold.functions.ratings import has_ids
 from starfold.operators.genres import members
 from starfold.operators.splits import FOLDS
 from starfold.plans.joins import lookup, mark_present
 from starfold.plans.parallel import map_concurrently
+from starfold.plans.ranking import aggregate_by_key
 from starfold.plans.staging import materialize
 
 
@@ -24,18 +25,24 @@ def genre_mixes(ratings: DataFrame, links: DataFrame, min_movies: int = 10) -> D
     per_movie = links.groupBy("movieid").agg(F.collect_list("genreid").alias("genres"))
     genres_and_overall = F.concat(F.coalesce("genres", F.array()), F.array(F.lit(None)))
     is_genre, movies = F.col("genreid").isNotNull(), F.col("count")
-    per_user = (
-        lookup(viewings(ratings), per_movie, "movieid")
-        .select("userid", F.explode(genres_and_overall).alias("genreid"))
-        .groupBy("userid", "genreid")
-        .count()
-        .groupBy("userid")
-        .agg(
-            F.max(movies).alias("movie_count"),
-            F.sum(F.when(is_genre, movies)).alias("link_count"),
-            F.collect_list(F.when(is_genre, F.struct("genreid", movies))).alias("per_genre"),
+
+    def count_genres(seen: DataFrame) -> DataFrame:
+        return (
+            seen.distinct()
+            .select("userid", F.explode(genres_and_overall).alias("genreid"))
+            .groupBy("userid", "genreid")
+            .count()
+            .groupBy("userid")
+            .agg(
+                F.max(movies).alias("movie_count"),
+                F.sum(F.when(is_genre, movies)).alias("link_count"),
+                F.collect_list(F.when(is_genre, F.struct("genreid", movies))).alias("per_genre"),
+            )
         )
-    )
+
+    pairs = ratings.where(has_ids()).select("userid", "movieid")
+    linked = lookup(pairs, per_movie, "movieid")
+    per_user = aggregate_by_key(linked, ["userid"], count_genres, pairs, fan_out=2)
     mix = F.transform_values(F.map_from_entries("per_genre"), lambda _, n: n / F.col("link_count"))
     active = per_user.where((F.col("movie_count") >= min_movies) & (F.col("link_count") > 0))
     return active.select("userid", "movie_count", mix.alias("mix"))
