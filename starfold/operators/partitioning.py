@@ -22,6 +22,7 @@ from starfold.errors import IntegrityError, require_positive_int
 from starfold.functions.literals import array_literal
 from starfold.operators.quality import any_of, first_broken
 from starfold.plans.ordering import with_ordinal
+from starfold.plans.ranking import aggregate_by_key
 from starfold.schema import MAX_RATING, MIN_RATING
 
 PART_ID = "part_id"
@@ -137,7 +138,7 @@ class RoundRobin:
 
     def place(self, rows: DataFrame, order: Sequence[str]) -> Placement:
         """Continue the cycle. Rows also keep their ``turn``."""
-        numbered, total = with_ordinal(rows, order, "turn")
+        numbered, total = with_ordinal(rows, order, "turn", rows.count())
         turn = F.col("turn") + self.dealt
         placed = numbered.withColumns({"turn": turn, PART_ID: (turn % self.partitions).cast("int")})
         return Placement(placed, replace(self, dealt=self.dealt + total))
@@ -238,12 +239,16 @@ def key_violations(layout: DataFrame, key: Sequence[str]) -> DataFrame:
         "null_key": any_of(F.col(name).isNull() for name in key),
         "duplicate_key": F.count("*") > 1,
     }
-    counted = layout.groupBy(PART_ID, *key).agg(
-        first_broken(rules).alias("problem"),
-        F.count_if(F.col("insert_id").isNull()).alias("stored_rows"),
-        F.count("insert_id").alias("new_rows"),
-    )
-    return counted.dropna(subset="problem")
+
+    def violations(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(PART_ID, *key).agg(
+            first_broken(rules).alias("problem"),
+            F.count_if(F.col("insert_id").isNull()).alias("stored_rows"),
+            F.count("insert_id").alias("new_rows"),
+        )
+        return counted.dropna(subset="problem")
+
+    return aggregate_by_key(layout, [PART_ID, *key], violations)
 
 
 def partition_moves(layout: DataFrame, scheme: Ranges) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from starfold.plans.parallel import map_concurrently
 from starfold.sources.files import Location
+from starfold.sources.writers import write_parquet
 
 _NAME = re.compile(r"[A-Za-z0-9]\w*", re.ASCII)
 _DESCRIPTION = "_table.json"
@@ -163,7 +164,7 @@ class Change(Database):
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table, with one folder per value of ``partition_by``."""
         folder = self._new_folder(name)
-        rows.write.parquet(self._at(folder).url, partitionBy=partition_by)
+        write_parquet(rows, self._at(folder).url, partition_by)
         table = _Table(rows.schema.toNullable().jsonValue(), partition_by, {})
         self._drafts[name] = _Draft(table, folder, whole=True)
 
