@@ -166,7 +166,7 @@ class LeastLoaded:
 
         There are no more such phases than partitions, so a row's position alone gives its target.
         """
-        numbered, total = with_ordinal(rows, order, "_turn")
+        numbered, total = with_ordinal(rows, order, "_turn", rows.count())
         turn, phases, start = F.col("_turn"), [], 0
         sizes = list(self.sizes)
         while start < total:
