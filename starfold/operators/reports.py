@@ -21,7 +21,7 @@ from starfold.functions.ratings import (
 from starfold.functions.times import utc_date
 from starfold.operators.genres import genre_matrix, genre_names
 from starfold.plans.ordering import with_running_sums
-from starfold.plans.ranking import top_per_group
+from starfold.plans.ranking import aggregate_by_key, top_per_group
 from starfold.plans.staging import materialize
 
 FREQUENT_FROM = 10
@@ -169,8 +169,9 @@ def genre_monthly_trend(
 def running_averages(ratings: DataFrame, now: int) -> DataFrame:
     """The count and mean that each movie showed after every second in which it was rated."""
     dated = ratings.where(F.col("movieid").isNotNull() & valid_rating() & valid_time(now))
-    moments = dated.groupBy("movieid", "ts").agg(*rating_totals())
+    key = ["movieid", "ts"]
+    moments = aggregate_by_key(dated, key, lambda rows: rows.groupBy(key).agg(*rating_totals()))
     amounts = {name: F.col(name) for name in ("rating_count", "rating_sum")}
     sizes = dated.groupBy("movieid").count()
-    running = with_running_sums(moments, ["movieid"], ["ts"], amounts, sizes)
+    running = with_running_sums(moments, ["movieid"], ["ts"], amounts, sizes, ratings.count())
     return running.select("movieid", "ts", "rating_count", mean_rating().alias("average"))

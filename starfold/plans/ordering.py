@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.literals import array_literal
 from starfold.plans.joins import lookup
-from starfold.plans.parallel import task_count
+from starfold.plans.parallel import spread_by, task_count
 from starfold.plans.staging import materialize, materialize_if_any
 
 SLICE = "_slice"
@@ -91,21 +91,23 @@ def with_running_sums(
     order: Sequence[str],
     amounts: Mapping[str, Column],
     sizes: DataFrame | None = None,
+    size: int = 0,
 ) -> DataFrame:
     """Add, for each named non-null amount, its sum from the group's first row up to this one.
 
     Groups of a checked size take a plain window, and hot ones are summed slice by slice. Pass
     ``sizes``, each group's ``count`` or an upper bound, where that is cheaper than counting rows.
+    Given about how many rows there are in all (``size``), no task grows with them.
     """
     rows = rows.withColumns(dict(amounts))
     plain_sums = {name: F.sum(name).over(_so_far(group, order)) for name in amounts}
     hot = hot_groups(rows.groupBy(*group).count() if sizes is None else sizes)
     if hot is None:
-        return rows.withColumns(plain_sums)
+        return spread_by(rows, group, size).withColumns(plain_sums)
     ordinary, crowded = _separate(rows, hot)
-    sliced = sort_into_slices(crowded, [*group, *order])
-    carried = _sum_across_slices(sliced, group, list(amounts))
-    return ordinary.withColumns(plain_sums).unionByName(carried)
+    sliced = sort_into_slices(crowded, [*group, *order], size)
+    carried = _sum_across_slices(sliced, group, list(amounts), size)
+    return spread_by(ordinary, group, size).withColumns(plain_sums).unionByName(carried)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
@@ -147,7 +149,9 @@ def _separate(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _sum_across_slices(sliced: DataFrame, group: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _sum_across_slices(
+    sliced: DataFrame, group: Sequence[str], names: Sequence[str], size: int = 0
+) -> DataFrame:
     """Replace columns by their running sums, in slices whose order begins with ``group``.
 
     Only hot groups come here, so there are few totals per slice and group to carry forward.
@@ -156,6 +160,7 @@ def _sum_across_slices(sliced: DataFrame, group: Sequence[str], names: Sequence[
     carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in names)).alias("_carry")
     totals = sliced.groupBy(SLICE, *group).agg(*(F.sum(name).alias(name) for name in names))
     joined = lookup(sliced, totals.select(SLICE, *group, carry), [SLICE, *group], null_safe=True)
+    joined = spread_by(joined, [SLICE, *group], size)
     in_slice = _so_far([SLICE, *group], [INDEX])
     sums = {name: F.sum(name).over(in_slice) + F.zeroifnull(f"_carry.{name}") for name in names}
     return joined.withColumns(sums).drop("_carry", SLICE, INDEX)
