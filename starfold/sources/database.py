@@ -184,8 +184,8 @@ class Change(Database):
             self.replace(name, rows, partition_by)
             return
         draft = self._draft(name)
-        writer = self._conformed(name, rows).write.mode("append")
-        writer.parquet(self._at(draft.folder).url, partitionBy=draft.table.partition_by)
+        path = self._at(draft.folder).url
+        write_parquet(self._conformed(name, rows), path, draft.table.partition_by, "append")
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable) -> None:
         """Make ``rows`` the content of some partitions. This must be the table's first write."""
