@@ -30,3 +30,18 @@ def test_rows_are_added_to_a_layout_without_a_sort(database, ratings, open_files
         store_layout(change, "layout", EqualRanges(5).place(ratings))
         append_to_layout(change, "layout", ratings, [])
     assert open_files[1] > 5 and database.read("layout").count() == 22
+
+
+def test_a_layout_is_stored_without_a_sort(spark, database, ratings, open_files):
+    settings = spark.conf.getAll
+    with database.change() as change:
+        store_layout(change, "layout", EqualRanges(5).place(ratings))
+    assert open_files[0] > 5 and spark.conf.getAll == settings
+    assert [database.read("layout", [part]).count() for part in range(5)] == [3, 2, 2, 2, 2]
+
+
+def test_a_session_keeps_its_own_number_of_open_files(configure, database, ratings, open_files):
+    configure({OPEN_FILES: "2"})
+    with database.change() as change:
+        store_layout(change, "layout", EqualRanges(5).place(ratings))
+    assert open_files == [2] and database.spark.conf.get(OPEN_FILES) == "2"
